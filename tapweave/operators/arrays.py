@@ -1,0 +1,98 @@
+"""NumPy arrays inside tasks, and their sums across tasks."""
+
+from __future__ import annotations
+
+import io
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# Turns the batches of one task into named arrays. Arrays of one name must agree in shape.
+Terms = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
+
+_CHUNK_BYTES = 1 << 20
+_CHUNKS = "name string, chunk int, values binary"
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View an Arrow array of bytes or text as all its bytes in a row, and the offsets of its values among them."""
+    _, offsets, data = values.buffers()
+    is_large = pa.types.is_large_binary(values.type) or pa.types.is_large_string(values.type)
+    offsets = np.frombuffer(offsets, np.int64 if is_large else np.int32, values.offset + len(values) + 1)
+    offsets = offsets[values.offset:]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def as_matrix(values: pa.Array, width: int) -> np.ndarray:
+    """Give vectors, padded or not, as a matrix of unsigned bytes."""
+    data, offsets = flat_bytes(values)
+    if len(data) == len(values) * width:
+        return data.reshape(len(values), width)
+    matrix = np.zeros((len(values), width), np.uint8)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = data
+    return matrix
+
+
+def as_numbers(batch: pa.RecordBatch | pa.Table, columns: Iterable[str]) -> np.ndarray:
+    """Give numeric columns as a matrix of doubles, with 0 for what is null or not finite."""
+    matrix = np.column_stack([np.asarray(batch[name], np.float64) for name in columns])
+    return np.where(np.isfinite(matrix), matrix, 0.0)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that none is empty or longer than ``num_rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, num_rows):
+            yield batch.slice(start, num_rows)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Turn an array into one BINARY value, which Spark moves far faster than an ARRAY."""
+    buffer = io.BytesIO()
+    np.save(buffer, values)
+    return buffer.getvalue()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed))
+
+
+def _add_up(terms: Iterable[tuple]) -> dict:
+    totals = {}
+    for key, values in terms:
+        totals[key] = totals[key] + values if key in totals else values
+    return totals
+
+
+def _chunk_row(name: str, chunk: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"name": [name], "chunk": pa.array([chunk], pa.int32()), "values": [pack(values)]})
+
+
+def _sum_task(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[pa.RecordBatch]:
+    for name, total in _add_up(terms(batches)).items():
+        for chunk, values in enumerate(np.array_split(total, 1 + total.nbytes // _CHUNK_BYTES)):
+            yield _chunk_row(name, chunk, values)
+
+
+def _sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (name, chunk), total in _add_up(((row["name"], row["chunk"]), unpack(row["values"])) for row in rows).items():
+        yield _chunk_row(name, chunk, total)
+
+
+def sum_arrays(rows: DataFrame, terms: Terms) -> dict[str, np.ndarray]:
+    """Sum named arrays over all rows in one pass, such as the statistics that a model is solved from.
+
+    Each task adds up its own terms. The partial sums are shuffled in chunks, so that many tasks finish
+    them, and only one copy of the result is fetched, however many tasks there were.
+    """
+    partial_sums = rows.mapInArrow(partial(_sum_task, terms=terms), _CHUNKS)
+    chunks = partial_sums.repartition("name", "chunk").mapInArrow(_sum_chunks, _CHUNKS).toArrow()
+    totals = defaultdict(list)
+    for row in chunks.sort_by("chunk").to_pylist():
+        totals[row["name"]].append(unpack(row["values"]))
+    return {name: np.concatenate(parts) for name, parts in totals.items()}

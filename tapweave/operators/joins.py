@@ -1,0 +1,58 @@
+"""Joins that stay safe when one key is hot or the small side turns out not to be small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tapweave.storage import materialize
+
+BROADCAST_BYTES = 32 << 20
+_SALTS = 1024
+
+# The length of rows as JSON, which is a generous measure of what they take in a broadcast.
+_NUM_BYTES = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))) + 16) AS num_bytes"
+
+
+def fits_broadcast(cached: DataFrame) -> bool:
+    """Measure rows that are cheap to read again, and tell whether they may be broadcast."""
+    return (cached.selectExpr(_NUM_BYTES).first().num_bytes or 0) <= BROADCAST_BYTES
+
+
+def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.expr(_NUM_BYTES)), "lookup")
+    return stored, (measured.get.get("num_bytes") or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
+    stored, is_small = _store_and_measure(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def with_group_summary(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str], spread_by: str, measure: bool = True
+) -> DataFrame:
+    """Give each row aggregates of its group, as a window would, but without moving a group into one task.
+
+    A summary of measured small size is broadcast, and the rows are not shuffled at all. Otherwise rows are
+    salted by the expression ``spread_by``, and a summary is copied only to the salts that its group uses. Null
+    is a key like any other. ``measure=False`` skips the measuring job, for rows that are being shuffled anyway.
+    """
+
+    def joined(left: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+        same = " AND ".join(f"{key} <=> _{key}" for key in on)
+        return left.join(summary, F.expr(same)).drop("_salt", *(f"_{key}" for key in on))
+
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_SALTS}) AS _salt")
+    summary = salted.groupBy(*(F.expr(f"{key} AS _{key}") for key in keys)).agg(
+        *map(F.expr, aggregates), F.expr("collect_set(_salt) AS _salts")
+    )
+    if measure:
+        summary, is_small = _store_and_measure(summary)
+        if is_small:
+            return joined(rows, F.broadcast(summary.drop("_salts")), keys)
+    return joined(salted, summary.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS __salt"), [*keys, "_salt"])
