@@ -11,12 +11,17 @@ from tapweave.sinks.csv import write_csv
 from tapweave.storage import Location, materialize
 
 
-def fail_if_strict(rows: DataFrame, settings: Settings, where: Sequence[str] = ("path",)) -> DataFrame:
-    """In strict mode, make the first row with a ``problem`` fail the job, naming it by the columns ``where``."""
+def fail_if_strict(
+    rows: DataFrame, settings: Settings, place: Sequence[str] = ("path",), unless: str = "false"
+) -> DataFrame:
+    """In strict mode, make the first row with a ``problem`` fail the job, naming it by the columns in ``place``.
+
+    Rows that meet the SQL condition ``unless`` are excused.
+    """
     if not settings.strict:
         return rows
-    place = ", ".join(f"string({name})" for name in where)
-    return rows.where(f"if(problem IS NULL, true, raise_error(concat_ws(': ', {place}, problem)))")
+    message = f"concat_ws(': ', {', '.join(f'string({name})' for name in place)}, problem)"
+    return rows.where(f"if(problem IS NULL OR {unless}, true, raise_error({message}))")
 
 
 def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:

@@ -27,16 +27,17 @@ MERGED_TOTALS = (
     "max(https) AS https",
     "max(http2) AS http2",
 )
+_VOLUME = ("count(idx) AS num_packets", "coalesce(sum(frame_len), 0) AS num_bytes")
 PACKET_TOTALS = (
-    "count(idx) AS num_packets",
-    "coalesce(sum(frame_len), 0) AS num_bytes",
+    *_VOLUME,
     "int(bool_or(has_tls)) AS tls",
     "int(bool_or(has_h1)) AS https",
     "int(bool_or(has_h2)) AS http2",
 )
 PACKET_FACTS = ("ts_ns", "size", "heading", "frame_len", "has_tls", "has_h1", "has_h2")
 
-_BLOCKS_PER_MERGE_BITS = 10
+# 4096 neighbouring blocks make a stretch.
+_STRETCH_BITS = 12
 
 
 def fixed_length(values: str, length: int, pad: str = "0") -> str:
@@ -60,17 +61,14 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], settings: Setting
     return summaries.groupBy(*keys).agg(*map(F.expr, (*MERGED_TOTALS, head)))
 
 
-def summarise_stretches(facts: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce delivered packets to one summary per flow and stretch of about four million positions.
-
-    Blocks are summarised first and merged a thousand at a time, so no group grows with the flow.
-    """
+def summarise_blocks(blocks: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """Reduce blocks of distinct ``packets`` to one summary per flow and stretch, so no group grows with the flow."""
     head = f"""transform(
         slice(packets, 1, {_head_length(settings)}),
         packet -> struct(packet.idx, packet.ts_ns, packet.size, packet.heading))"""
-    blocks = packet_blocks(facts, PACKET_FACTS, keys).selectExpr(
+    summaries = blocks.selectExpr(
         *keys,
-        f"shiftright(block, {_BLOCKS_PER_MERGE_BITS}) AS stretch",
+        f"shiftright(block, {_STRETCH_BITS}) AS stretch",
         "bigint(size(packets)) AS num_packets",
         "aggregate(packets.frame_len, 0L, (total, frame_len) -> total + frame_len) AS num_bytes",
         "int(array_max(packets.has_tls)) AS tls",
@@ -78,7 +76,7 @@ def summarise_stretches(facts: DataFrame, keys: Sequence[str], settings: Setting
         "int(array_max(packets.has_h2)) AS http2",
         f"{head} AS head",
     )
-    return merge_summaries(blocks, [*keys, "stretch"], settings).drop("stretch")
+    return merge_summaries(summaries, [*keys, "stretch"], settings).drop("stretch")
 
 
 def with_sequences(summaries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,8 +93,8 @@ def drop_tiny(flows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _flows(facts: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    summaries = merge_summaries(summarise_stretches(facts, keys, settings), keys, settings)
-    return with_sequences(drop_tiny(summaries, settings), settings)
+    stretches = summarise_blocks(packet_blocks(facts, PACKET_FACTS, keys), keys, settings)
+    return with_sequences(drop_tiny(merge_summaries(stretches, keys, settings), settings), settings)
 
 
 def flow_features(
@@ -139,6 +137,12 @@ def summarise_files(files: DataFrame, settings: Settings = DEFAULTS, keep: Seque
     return facts.groupBy("path", *keep, "problem").agg(*map(F.expr, (*PACKET_TOTALS, head)))
 
 
+def count_files(files: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``summarise_files``, but with only ``num_packets`` and ``num_bytes``, for which no frame is decoded."""
+    lengths = extend(read_records(files, settings, keep=keep), {"frame_len": "length(frame)"})
+    return lengths.groupBy("path", *keep, "problem").agg(*map(F.expr, _VOLUME))
+
+
 def check_flows(flows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Pass flow rows through, failing with the path and column of a value that is null or not finite."""
     values = ", ".join(

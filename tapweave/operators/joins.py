@@ -13,24 +13,27 @@ BROADCAST_BYTES = 32 << 20
 _SALTS = 1024
 
 # The length of rows as JSON, which is a generous measure of what they take in a broadcast.
-_NUM_BYTES = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))) + 16) AS num_bytes"
+NUM_BYTES = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))) + 16) AS num_bytes"
 
 
-def fits_broadcast(cached: DataFrame) -> bool:
-    """Measure rows that are cheap to read again, and tell whether they may be broadcast."""
-    return (cached.selectExpr(_NUM_BYTES).first().num_bytes or 0) <= BROADCAST_BYTES
+def _is_small(num_bytes: int | None) -> bool:
+    return (num_bytes or 0) <= BROADCAST_BYTES
 
 
-def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
     measured = Observation()
-    stored = materialize(rows.observe(measured, F.expr(_NUM_BYTES)), "lookup")
-    return stored, (measured.get.get("num_bytes") or 0) <= BROADCAST_BYTES
+    stored = materialize(rows.observe(measured, F.expr(NUM_BYTES)), "lookup")
+    return stored, measured.get.get("num_bytes")
+
+
+def broadcast_up_to_limit(rows: DataFrame, num_bytes: int | None) -> DataFrame:
+    """Mark rows for broadcast if their size, as measured by ``NUM_BYTES``, allows it."""
+    return F.broadcast(rows) if _is_small(num_bytes) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
-    stored, is_small = _store_and_measure(rows)
-    return F.broadcast(stored) if is_small else stored
+    return broadcast_up_to_limit(*_store_and_measure(rows))
 
 
 def with_group_summary(
@@ -52,7 +55,7 @@ def with_group_summary(
         *map(F.expr, aggregates), F.expr("collect_set(_salt) AS _salts")
     )
     if measure:
-        summary, is_small = _store_and_measure(summary)
-        if is_small:
+        summary, num_bytes = _store_and_measure(summary)
+        if _is_small(num_bytes):
             return joined(rows, F.broadcast(summary.drop("_salts")), keys)
     return joined(salted, summary.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS __salt"), [*keys, "_salt"])

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapweave import schemas
 from tapweave.plans import read_classes
-from tapweave.sources.tables import read_table
+from tapweave.sources.tables import read_table, table_path
 from tapweave.storage import scratch_folder
-from tapweave.streaming.captures import ArrivingFlows, FlowMirror, LiveClassSummary
-from tapweave.streaming.feeds import replay
+from tapweave.streaming.captures import ArrivingFlows, FlowMirror, FolderMirror, LiveClassSummary
+from tapweave.streaming.feeds import backfill
 from tapweave.streaming.flows import LiveFlows, LiveTlsMix
-from tapweave.streaming.packets import LiveSamples, LiveSessions, LiveSizeHistogram, LiveTraffic
+from tapweave.streaming.packets import LiveSamples, LiveSizeHistogram, LiveTraffic
+from tapweave.streaming.sessions import LiveSessions
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str = "packets") -> DataFrame:
-    return replay(read_table(spark, data_dir, table))
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill(spark, table_path(data_dir, "packets"), schemas.PACKETS)
 
 
-def _mirrored(mirror: FlowMirror, data_dir: str) -> DataFrame:
+def _mirrored(mirror: FolderMirror, data_dir: str) -> DataFrame:
     mirror.load(read_table(mirror.spark, data_dir, "captures"))
-    return mirror.catch_up(_feed(mirror.spark, data_dir, "capture_changes"))
+    return mirror.catch_up(backfill(mirror.spark, table_path(data_dir, "capture_changes"), schemas.CAPTURE_CHANGES))
 
 
 def stream_capture_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flow row for each capture file, appended as the files arrive."""
     live = ArrivingFlows(spark, scratch_folder(spark, "arriving-flows"), read_classes(spark, data_dir))
-    return live.catch_up(_feed(spark, data_dir, "captures"))
+    return live.catch_up(backfill(spark, table_path(data_dir, "captures"), schemas.CAPTURES))
 
 
 def flow_features_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

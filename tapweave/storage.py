@@ -17,7 +17,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self.fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self.fs.makeQualified(given)
         self.uri: str = self.path.toString()
@@ -32,10 +32,23 @@ class Location:
     def exists(self) -> bool:
         return self.fs.exists(self.path)
 
-    def sizes(self) -> dict[str, int]:
-        """Give the length of each entry of this folder by name; a missing folder has none."""
+    def is_folder(self) -> bool:
+        return self.exists() and self.fs.getFileStatus(self.path).isDirectory()
+
+    def make_folder(self) -> None:
+        self.fs.mkdirs(self.path)
+
+    def names(self) -> list[str]:
+        """Name the entries of this folder; a missing folder has none. The names leave the JVM in one call."""
         if not self.exists():
-            return {}
+            return []
+        jvm = self.spark._jvm
+        entries = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.fs.listStatus(self.path))
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", entries)
+        return [uri.rpartition("/")[2] for uri in joined.split("\0") if uri]
+
+    def sizes(self) -> dict[str, int]:
+        """Give the length of each entry of this folder by name."""
         return {entry.getPath().getName(): entry.getLen() for entry in self.fs.listStatus(self.path)}
 
     def create(self, content: bytes = b"") -> None:
@@ -79,7 +92,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = Location(spark, f"{_shared_root(spark)}/tapweave-{purpose}-{uuid.uuid4().hex}")
-    folder.fs.mkdirs(folder.path)
+    folder.make_folder()
     folder.fs.deleteOnExit(folder.path)
     return folder.uri
 
@@ -88,7 +101,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def staging_folder(parent: Location) -> Iterator[Location]:
     """Make a new hidden folder for unfinished output, and remove that same folder afterwards."""
     folder = parent / f".staging-{uuid.uuid4().hex}"
-    folder.fs.mkdirs(folder.path)
+    folder.make_folder()
     try:
         yield folder
     finally:
@@ -106,10 +119,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. The lineage stays, so lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(stored: DataFrame, *by: str) -> DataFrame:
-    """Before heavy work on each row of a stored table, deal the rows to all cores if it has fewer splits than that."""
+    """Before heavy work on each row of a ``materialize``d table, deal the rows to all cores if it has fewer files."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *by) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores, *by) if len(stored.inputFiles()) < cores else stored
 
 
 def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave.jobs.rejects import fail_if_strict
 from tapweave.operators import reports
-from tapweave.operators.flows import drop_tiny, summarise_files, with_sequences
+from tapweave.operators.flows import count_files, drop_tiny, summarise_files, with_sequences
 from tapweave.operators.labels import Classes, label_files
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW
 from tapweave.settings import DEFAULTS, Settings
@@ -15,6 +18,7 @@ from tapweave.sinks.tables import BatchTable, KeyedTable, TotalsTable
 from tapweave.streaming.live import LiveTable
 
 _DELETED = "deleted"
+_VERSION = "path string, version_at timestamp_ntz, change_id bigint, problem string"
 
 
 class ArrivingFlows(LiveTable):
@@ -28,42 +32,44 @@ class ArrivingFlows(LiveTable):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         summaries = summarise_files(label_files(batch, self._classes), self.settings, keep=["label"])
         kept = summaries.where(f"problem IS NOT NULL OR num_packets >= {self.settings.min_packets}")
-        rows = with_sequences(fail_if_strict(kept, self.settings), self.settings).select("path", *FLOW_FIELDS, "problem")
-        self._result.append(batch_id, rows, aside="problem IS NOT NULL")
+        rows = with_sequences(fail_if_strict(kept, self.settings), self.settings)
+        self._result.append(batch_id, rows.select("path", *FLOW_FIELDS, "problem"), aside="problem IS NOT NULL")
 
     def rejected(self) -> DataFrame:
+        """List the quarantined files with their ``reason``."""
         return self._result.read_aside("path string, problem string").withColumnRenamed("problem", "reason")
 
 
-class FlowMirror(LiveTable):
-    """A flow table that mirrors a folder whose files are added, replaced and deleted.
+class FolderMirror(LiveTable):
+    """Measurements of the current version of every file in a folder whose files are added, replaced and deleted.
 
-    ``load`` it with the folder's files, then feed it changes, as a stream or with ``apply``. Per path the newest
-    version wins; on a tie a change beats the loaded file, and the higher ``change_id`` wins. The table also keeps
-    the winners that give no flow row, such as deletions, so an older upload that arrives late revives nothing.
-    Only the files in a batch are parsed.
+    ``load`` it with the folder's files, then let it follow a stream of changes. Per path the newest version wins;
+    on a tie a change beats the loaded file, and the higher ``change_id`` wins. Winners that are no flow, such as
+    deletions, are kept too, so an older upload that arrives late revives nothing. Only a batch's files are parsed.
     """
 
-    _VERSION = "path string, version_at timestamp_ntz, change_id bigint, problem string"
+    # The schema of what ``_measure`` gives per file.
+    _MEASURES: str
 
     def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
         self._classes = classes
-        self._rejected = BatchTable(spark, f"{location}/rejected", self._VERSION)
-        self._result = self._flows = KeyedTable(spark, f"{location}/flows", f"{self._VERSION}, {FLOW_ROW}", ["path"])
+        schema = f"{_VERSION}, {self._MEASURES}"
+        self._history = BatchTable(spark, f"{location}/history", schema)
+        self._result = self._winners = KeyedTable(spark, f"{location}/flows", schema, ["path"])
+
+    @abstractmethod
+    def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Give one row per file, with its ``problem`` and the columns in ``keep``."""
 
     def load(self, files: DataFrame) -> None:
         """Write the first table. This must come before any change, and does nothing when repeated."""
         if self._result.has(0):
             return
-        if self._flows.next_batch_id() > 1:
+        if self._history.next_batch_id() > 1:
             raise RuntimeError(f"{self.location} has already taken changes and cannot be loaded any more")
         self._merge_versions(files.selectExpr("*", "modified_at AS version_at", "bigint(NULL) AS change_id"), 0)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of changes into a table that no stream follows. Applying one again changes no row."""
-        self._merge(changes, max(self._result.next_batch_id(), 1))
-
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         versions = batch.dropDuplicates(["change_id"]).selectExpr(
             "*", "changed_at AS version_at", f"if(deleted, '{_DELETED}', NULL) AS problem"
@@ -71,41 +77,56 @@ class FlowMirror(LiveTable):
         self._merge_versions(versions, batch_id)
 
     def _merge_versions(self, files: DataFrame, batch_id: int) -> None:
-        keep = ["version_at", "change_id", "label"]
-        summaries = summarise_files(label_files(files, self._classes), self.settings, keep)
-        arrived = with_sequences(summaries, self.settings).drop("head")
-        age = "row_number() OVER (PARTITION BY path ORDER BY version_at DESC, change_id DESC NULLS LAST) AS age"
-        with self._flows.lookup(batch_id, arrived) as stored:
-            self._rejected.append(batch_id, fail_if_strict(arrived.where(f"problem != '{_DELETED}'"), self.settings))
-            self._store(batch_id, stored, arrived.unionByName(stored).selectExpr("*", age).where("age = 1"))
+        measured = self._measure(label_files(files, self._classes), ["version_at", "change_id", "label"])
+        self._history.append(batch_id, fail_if_strict(measured, self.settings, unless=f"problem = '{_DELETED}'"))
+        arrived = self._history.read_batch(batch_id)
+        self._store_winners(batch_id, arrived, self._winners.lookup(batch_id, arrived))
 
-    def _store(self, batch_id: int, before: DataFrame, after: DataFrame) -> None:
-        """Record the winning versions of the paths that a batch touched."""
-        self._flows.upsert(batch_id, after)
-
-    def _flow_rows(self, versions: DataFrame) -> DataFrame:
-        return drop_tiny(versions.where("problem IS NULL"), self.settings).select("path", "change_id", *FLOW_FIELDS)
+    def _store_winners(self, batch_id: int, arrived: DataFrame, stored: DataFrame) -> None:
+        age = "row_number() OVER (PARTITION BY path ORDER BY version_at DESC, change_id DESC NULLS LAST) AS age"
+        self._winners.upsert(batch_id, arrived.unionByName(stored).selectExpr("*", age).where("age = 1"))
 
-    def read(self) -> DataFrame:
-        return self._flow_rows(self._flows.read())
+    def _flows_among(self, versions: DataFrame) -> DataFrame:
+        return drop_tiny(versions.where("problem IS NULL"), self.settings)
 
     def rejected(self) -> DataFrame:
         """List every unsound or unlabelled version that was seen, whether or not it won."""
-        return self._rejected.read().distinct().withColumnRenamed("problem", "reason")
+        bad = self._history.read().where(f"problem != '{_DELETED}'")
+        return bad.selectExpr("path", "version_at", "change_id", "problem AS reason").distinct()
+
 
+class FlowMirror(FolderMirror):
+    """The flow row of every current file, with the ``change_id`` that brought it (null for a loaded file)."""
 
-class LiveClassSummary(FlowMirror):
+    _MEASURES = FLOW_ROW
+
+    def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return with_sequences(summarise_files(files, self.settings, keep), self.settings)
+
+    def read(self) -> DataFrame:
+        return self._flows_among(self._winners.read()).select("path", "change_id", *FLOW_FIELDS)
+
+
+class LiveClassSummary(FolderMirror):
     """Flows, bytes and packets per class. A replaced or deleted flow is taken back from its class's totals."""
 
+    _MEASURES = "label bigint, num_packets bigint, num_bytes bigint"
+
     def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, classes, settings)
         schema = "label bigint, num_flows bigint, total_bytes bigint, total_packets bigint"
         self._result = TotalsTable(spark, f"{location}/summary", schema, ["label"])
 
-    def _store(self, batch_id: int, before: DataFrame, after: DataFrame) -> None:
-        super()._store(batch_id, before, after)
-        plus, minus = (reports.class_totals(self._flow_rows(versions)) for versions in (after, before))
-        self._result.adjust(batch_id, plus, minus)
+    def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return count_files(files, self.settings, keep)
+
+    def _store_winners(self, batch_id: int, arrived: DataFrame, stored: DataFrame) -> None:
+        super()._store_winners(batch_id, arrived, stored)
+        self._result.adjust(
+            batch_id,
+            plus=reports.class_totals(self._flows_among(self._winners.written_by(batch_id))),
+            minus=reports.class_totals(self._flows_among(stored)),
+        )
 
     def read(self) -> DataFrame:
         named = self._result.read().join(self._classes.table, F.expr("label = label_id"))

@@ -5,31 +5,35 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tapweave import schemas
 from tapweave.sources.folders import list_files
 from tapweave.storage import Location, scratch_folder
 
 
-def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``."""
-    reader = spark.readStream.schema(schema)
+def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in ``folder``, however old their time stamps are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(table: DataFrame, num_batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored table, unchanged, in about ``num_batches`` micro-batches, to backfill a live table.
+def backfill(spark: SparkSession, path: str, schema: str, min_batches: int = 3) -> DataFrame:
+    """Stream all rows of a stored Parquet table, unchanged, in micro-batches of at most one file per core.
 
-    A file stream cannot take part of a file, so the rows are first copied to smaller files in scratch space.
+    A table of many files is streamed where it lies. A file stream cannot take part of a file, so a table with
+    fewer files than ``min_batches`` is first copied to smaller ones in scratch space. Such a copy ends with the
+    application, so a backfill from it cannot be resumed by a later one.
     """
-    spark = table.sparkSession
-    folder = Location(spark, f"{scratch_folder(spark, 'replay')}/feed")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / num_batches)).parquet(folder.uri)
-    num_files = sum(name.startswith("part-") for name in folder.sizes())
-    return read_feed(spark, folder.uri, table.schema, math.ceil(num_files / num_batches))
+    table = spark.read.schema(schema).parquet(path)
+    num_files = len(table.inputFiles())
+    if num_files < min_batches:
+        largest_split = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+        copy = Location(spark, f"{scratch_folder(spark, 'backfill')}/feed")
+        table.write.option("maxRecordsPerFile", math.ceil(largest_split / min_batches)).parquet(copy.uri)
+        path, num_files = copy.uri, sum(name.startswith("part-") for name in copy.names())
+    files_per_batch = min(math.ceil(num_files / min_batches), spark.sparkContext.defaultParallelism)
+    return read_feed(spark, path, schema, files_per_batch)
 
 
 def announce_new_files(spark: SparkSession, folder: str, feed: str) -> None:

@@ -10,10 +10,12 @@ from tapweave.operators.labels import Classes
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.tables import KeyedTable, TotalsTable
-from tapweave.streaming.live import LiveTable, first_deliveries
+from tapweave.storage import cached
+from tapweave.streaming.ledger import each_packet
+from tapweave.streaming.live import LivePacketTable
 
 
-class LiveFlows(LiveTable):
+class LiveFlows(LivePacketTable):
     """Each capture's flow row, current while its packets arrive repeated, late and out of order.
 
     A stored row keeps the flow's summary beside its features, so a late packet can still move into the head.
@@ -25,20 +27,20 @@ class LiveFlows(LiveTable):
         self._result = KeyedTable(spark, f"{location}/flows", f"path string, {FLOW_ROW}, {flows.HEAD}", ["path"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(flows.packet_facts(stream, self.settings), flows.PACKET_FACTS)
+        return flows.packet_facts(stream, self.settings).select("path", "idx", *flows.PACKET_FACTS)
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = flows.summarise_stretches(batch, ["path"], self.settings)
-        with self._result.lookup(batch_id, arrived) as stored:
-            merged = flows.merge_summaries(arrived.unionByName(stored.select(arrived.columns)), ["path"], self.settings)
-            self._result.upsert(batch_id, self._classes.label(flows.with_sequences(merged, self.settings)))
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        arrived = flows.summarise_blocks(blocks, ["path"], self.settings)
+        stored = self._result.lookup(batch_id, blocks).select(arrived.columns)
+        merged = flows.merge_summaries(arrived.union(stored), ["path"], self.settings)
+        self._result.upsert(batch_id, self._classes.label(flows.with_sequences(merged, self.settings)))
 
     def read(self) -> DataFrame:
         return flows.drop_tiny(self._result.read(), self.settings).select("path", *FLOW_FIELDS)
 
 
-class LiveTlsMix(LiveTable):
-    """Flows, packets and bytes by TLS use. A flow that changes is taken out of its old group and put in its new one."""
+class LiveTlsMix(LivePacketTable):
+    """Flows, packets and bytes by TLS use. A flow that changes leaves its old group and enters its new one."""
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
@@ -47,14 +49,15 @@ class LiveTlsMix(LiveTable):
         self._result = TotalsTable(spark, f"{location}/report", schema, ["http2", "https", "tls"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(flows.packet_facts(stream, self.settings), ["frame_len", "has_tls", "has_h1", "has_h2"])
+        facts = flows.packet_facts(stream, self.settings)
+        return facts.select("path", "idx", "ts_ns", "frame_len", "has_tls", "has_h1", "has_h2")
 
     def _mix(self, totals: DataFrame) -> DataFrame:
         return reports.tls_mix(flows.drop_tiny(totals, self.settings))
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("path").agg(*map(F.expr, flows.PACKET_TOTALS))
-        with self._flows.lookup(batch_id, arrived) as stored:
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        arrived = each_packet(blocks).groupBy("path").agg(*map(F.expr, flows.PACKET_TOTALS))
+        with cached(arrived), cached(self._flows.lookup(batch_id, arrived)) as stored:
             merged = arrived.unionByName(stored).groupBy("path").agg(*map(F.expr, flows.MERGED_TOTALS))
             self._flows.upsert(batch_id, merged)
-            self._result.adjust(batch_id, plus=self._mix(merged), minus=self._mix(stored))
+            self._result.adjust(batch_id, plus=self._mix(self._flows.written_by(batch_id)), minus=self._mix(stored))

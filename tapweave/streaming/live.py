@@ -3,45 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import BatchTable, KeyedTable
-
-# The identities of seen packets outgrow the heap, so they live in RocksDB, which uploads only what changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the state settings that the session leaves open. A query copies them when it starts."""
-    chosen = spark.conf.getAll
-    missing = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
-def first_deliveries(packets: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass on each packet of a stream once, reduced to its identity and ``columns``.
-
-    There is no watermark: probes resend packets and deliver them days late, and all of those must be judged
-    rightly. The state is one small key per packet, spread evenly even if one capture dominates.
-    """
-    return packets.selectExpr("path", "idx", *columns).dropDuplicates(["path", "idx"])
+from tapweave.sinks.tables import BatchTable, FoldingTable
+from tapweave.streaming.ledger import PacketLedger
 
 
 class LiveTable(ABC):
@@ -51,16 +19,16 @@ class LiveTable(ABC):
     have, so starting again with the same location neither loses nor doubles a row.
     """
 
+    # The table that ``_merge`` writes last. Once it has a batch, all tables have.
+    _result: BatchTable | FoldingTable
+
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.location = location
         self.settings = settings
 
-    # The table that ``_merge`` writes last. Once it has a batch, all tables have.
-    _result: BatchTable | KeyedTable
-
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """Do the part of the work that needs Spark's stream state."""
+        """Reduce the stream to the rows and columns that ``_merge`` needs."""
         return stream
 
     @abstractmethod
@@ -70,18 +38,14 @@ class LiveTable(ABC):
     def _handle(self, batch: DataFrame, stream_batch_id: int) -> None:
         # Batch 0 is left for what a table holds before its stream starts.
         batch_id = stream_batch_id + 1
-        if self._result.has(batch_id):
-            # Spark saves its own state only while the rows of a batch are read.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not self._result.has(batch_id):
             self._merge(batch, batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream``: at an interval such as ``"1 minute"``, or else until what is there now is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._prepare(stream).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        with _state_settings(self.spark):
-            return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that the stream holds now, and read the result."""
@@ -90,3 +54,19 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         return self._result.read()
+
+
+class LivePacketTable(LiveTable):
+    """A live table over a packet feed, in which every packet counts once however often and late it is delivered."""
+
+    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, location, settings)
+        self._ledger = PacketLedger(spark, f"{location}/ledger")
+
+    @abstractmethod
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        """Add packets that are seen for the first time, given in blocks as ``PacketLedger.admit`` describes."""
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        with self._ledger.admit(batch_id, batch) as blocks:
+            self._merge_new(blocks, batch_id)

@@ -1,28 +1,23 @@
-"""Samples, size histograms, traffic windows and sessions over a live packet feed."""
+"""Samples, size histograms and traffic windows over a live packet feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.functions.addresses import endpoint_text
-from tapweave.operators.decode import decode, extend
+from tapweave.functions import times
+from tapweave.operators.decode import decode
 from tapweave.operators.labels import Classes
 from tapweave.operators.relevance import keep_relevant
 from tapweave.operators.samples import align, with_vector
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import BatchTable, KeyedTable, TotalsTable
-from tapweave.streaming.live import LiveTable, first_deliveries
+from tapweave.sinks.tables import DAY, BatchTable, KeyedTable, TotalsTable
+from tapweave.storage import cached
+from tapweave.streaming.ledger import each_packet
+from tapweave.streaming.live import LivePacketTable
 
-_SECOND_NS = 10**9
 
-
-def _period(seconds: int) -> str:
-    """SQL for the start, in seconds since 1970, of the period of that length in which a packet was captured."""
-    return f"(ts_ns - pmod(ts_ns, {seconds * _SECOND_NS})) div {_SECOND_NS}"
-
-
-class LiveSamples(LiveTable):
+class LiveSamples(LivePacketTable):
     """The masked vector and label of every relevant packet, each stored exactly once."""
 
     def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
@@ -32,10 +27,10 @@ class LiveSamples(LiveTable):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         relevant = keep_relevant(decode(stream, self.settings), self.settings)
-        return first_deliveries(align(relevant, self.settings), ["* EXCEPT (path, idx, full_len)"])
+        return align(relevant, self.settings, keep=["ts_ns"]).drop("full_len")
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        samples = with_vector(self._classes.label(batch), self.settings)
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        samples = with_vector(each_packet(self._classes.label(blocks)), self.settings)
         rows = samples.selectExpr("path", "idx", "label", "if(label IS NULL, NULL, vector) AS vector")
         self._result.append(batch_id, rows, aside="label IS NULL")
 
@@ -44,7 +39,7 @@ class LiveSamples(LiveTable):
         return self._result.read_aside("path string").groupBy("path").agg(F.count("*").alias("num_packets"))
 
 
-class LiveSizeHistogram(LiveTable):
+class LiveSizeHistogram(LivePacketTable):
     """The number of relevant packets per label and size."""
 
     def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
@@ -54,18 +49,20 @@ class LiveSizeHistogram(LiveTable):
         self._result = TotalsTable(spark, f"{location}/histogram", schema, ["label", "size"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(keep_relevant(decode(stream, self.settings), self.settings), ["size"])
+        return keep_relevant(decode(stream, self.settings), self.settings).select("path", "idx", "ts_ns", "size")
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._result.adjust(batch_id, plus=self._classes.label(batch).selectExpr("label", "size", "1L AS cnt"))
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        packets = each_packet(self._classes.label(blocks))
+        self._result.adjust(batch_id, plus=packets.selectExpr("label", "size", "1L AS cnt"))
 
 
-class LiveTraffic(LiveTable):
+class LiveTraffic(LivePacketTable):
     """Packets, bytes and active flows per label, in windows of capture time. A late packet reopens its window.
 
     To count flows exactly, a second table remembers which flows each window has seen.
     """
 
+    _WINDOW = (DAY, "window_start")
     _SUMS = ("num_packets", "tls_packets", "num_bytes", "num_flows")
 
     def __init__(
@@ -79,94 +76,33 @@ class LiveTraffic(LiveTable):
         super().__init__(spark, location, settings)
         self._classes = classes
         self._window_seconds = window_seconds
-        self._seen = KeyedTable(spark, f"{location}/seen", "window_start bigint, path string", ["window_start", "path"])
-        schema = ", ".join(f"{name} bigint" for name in ("window_start", "label", *self._SUMS))
-        self._result = KeyedTable(spark, f"{location}/windows", schema, ["window_start", "label"])
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        columns = [f"{_period(self._window_seconds)} AS window_start", "frame_len", "has_tls"]
-        return first_deliveries(decode(stream, self.settings), columns)
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._classes.label(
-            batch.groupBy("window_start", "path").agg(
-                F.count("*").alias("num_packets"),
-                F.count_if("has_tls").alias("tls_packets"),
-                F.sum("frame_len").alias("num_bytes"),
-                F.lit(1).alias("num_flows"),
-            )
+        window, sums = f"{DAY} int, window_start bigint", ", ".join(f"{name} bigint" for name in self._SUMS)
+        self._active = KeyedTable(spark, f"{location}/active", f"{window}, path string", [*self._WINDOW, "path"])
+        self._result = KeyedTable(
+            spark, f"{location}/windows", f"{window}, label bigint, {sums}", [*self._WINDOW, "label"]
         )
-        with self._seen.lookup(batch_id, arrived) as seen, self._result.lookup(batch_id, arrived) as stored:
-            counted_before = self._classes.label(seen).withColumn("num_flows", F.lit(-1))
-            terms = arrived.unionByName(counted_before, True).unionByName(stored, True)
-            self._seen.upsert(batch_id, arrived)
-            self._result.upsert(
-                batch_id, terms.groupBy("window_start", "label").agg(*(F.sum(name).alias(name) for name in self._SUMS))
-            )
-
-
-class LiveSessions(LiveTable):
-    """Flow records of connections that are cut where they idle for longer than ``idle_seconds``.
-
-    A late packet can extend a stored session or join two, and then replaces them.
-    """
-
-    _CONNECTION = ("path", "transport", "endpoint_a", "endpoint_b")
-    _SUMS = ("num_packets", "num_bytes", "packets_from_a")
-
-    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS, idle_seconds: int = 60) -> None:
-        super().__init__(spark, location, settings)
-        self._idle_seconds = idle_seconds
-        texts = [f"{name} string" for name in self._CONNECTION]
-        numbers = [f"{name} bigint" for name in ("start_ns", "end_ns", *self._SUMS)]
-        keys = [*self._CONNECTION, "start_ns"]
-        self._result = KeyedTable(spark, f"{location}/sessions", ", ".join(texts + numbers), keys)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        connected = decode(stream, self.settings).where("transport IS NOT NULL")
-        return first_deliveries(connected, ["ts_ns", "frame_len", "transport", "src_endpoint", "dst_endpoint"])
-
-    def _spans(self, batch: DataFrame) -> DataFrame:
-        """Collapse packets by periods of the idle time. No session can end within one, however busy it is."""
-        period = F.expr(_period(self._idle_seconds))
-        spans = batch.groupBy("path", "transport", "src_endpoint", "dst_endpoint", period).agg(
-            F.min("ts_ns").alias("start_ns"),
-            F.max("ts_ns").alias("end_ns"),
+        return decode(stream, self.settings).select("path", "idx", "ts_ns", "frame_len", "has_tls")
+
+    def _per_flow_and_window(self, blocks: DataFrame) -> DataFrame:
+        window_start = F.expr(times.period_start(self._window_seconds)).alias("window_start")
+        totals = each_packet(blocks).groupBy(window_start, "path").agg(
             F.count("*").alias("num_packets"),
+            F.count_if("has_tls").alias("tls_packets"),
             F.sum("frame_len").alias("num_bytes"),
         )
-        return extend(spans, {"src": endpoint_text("src_endpoint"), "dst": endpoint_text("dst_endpoint")}).selectExpr(
-            "path",
-            "transport",
-            "least(src, dst) AS endpoint_a",
-            "greatest(src, dst) AS endpoint_b",
-            "start_ns",
-            "end_ns",
-            "num_packets",
-            "num_bytes",
-            "if(src <= dst, num_packets, 0) AS packets_from_a",
-            "true AS is_new",
-        )
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        in_time = f"PARTITION BY {', '.join(self._CONNECTION)} ORDER BY start_ns"
-        reached = f"max(end_ns) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        arrived = self._spans(batch)
-        with self._result.lookup(batch_id, arrived, on=self._CONNECTION) as stored:
-            sessions = (
-                arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
-                .selectExpr("*", f"start_ns - {reached} > {self._idle_seconds * _SECOND_NS} AS follows_pause")
-                .selectExpr("*", f"count_if(follows_pause) OVER ({in_time}) AS session")
-                .groupBy(*self._CONNECTION, "session")
-                .agg(
-                    F.min("start_ns").alias("first_ns"),
-                    F.max("end_ns").alias("end_ns"),
-                    *(F.sum(name).alias(name) for name in self._SUMS),
-                    F.bool_or("is_new").alias("changed"),
-                    F.expr("collect_list(start_ns) FILTER (WHERE NOT is_new) AS stored_starts"),
-                )
-                .where("changed")
-            )
-            # A session is written under its start, and removes the stored sessions that it has swallowed.
-            rows = sessions.selectExpr("*", "explode(array_union(array(first_ns), stored_starts)) AS start_ns")
-            self._result.upsert(batch_id, extend(rows, {"removed": "start_ns != first_ns"}))
+        day = times.floor_div("window_start", times.DAY_SECONDS)
+        return self._classes.label(totals.selectExpr("*", "1L AS num_flows", f"int({day}) AS {DAY}"))
+
+    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+        with cached(self._per_flow_and_window(blocks)) as arrived:
+            counted_before = self._classes.label(self._active.lookup(batch_id, arrived))
+            terms = arrived.unionByName(counted_before.selectExpr("*", "-1L AS num_flows"), allowMissingColumns=True)
+            terms = terms.unionByName(self._result.lookup(batch_id, arrived), allowMissingColumns=True)
+            windows = terms.groupBy(*self._WINDOW, "label").agg(*(F.sum(name).alias(name) for name in self._SUMS))
+            self._active.upsert(batch_id, arrived)
+            self._result.upsert(batch_id, windows)
+
+    def read(self) -> DataFrame:
+        return self._result.read().drop(DAY)
