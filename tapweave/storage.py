@@ -39,13 +39,8 @@ class Location:
         self.fs.mkdirs(self.path)
 
     def names(self) -> list[str]:
-        """Name the entries of this folder; a missing folder has none. The names leave the JVM in one call."""
-        if not self.exists():
-            return []
-        jvm = self.spark._jvm
-        entries = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.fs.listStatus(self.path))
-        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", entries)
-        return [uri.rpartition("/")[2] for uri in joined.split("\0") if uri]
+        """Name the entries of this folder; a missing folder has none."""
+        return [entry.getPath().getName() for entry in self.fs.listStatus(self.path)] if self.exists() else []
 
     def sizes(self) -> dict[str, int]:
         """Give the length of each entry of this folder by name."""
