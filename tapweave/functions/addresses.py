@@ -11,12 +11,15 @@ from tapweave.functions.binary import cut, uint
 
 def address_text(address: str) -> str:
     """Four bytes as dotted decimal, six as a MAC address, sixteen as eight groups of four hex digits."""
-    digits = f"lower(hex({address}))"
-    return f"""CASE length({address})
-        WHEN 4 THEN concat_ws('.', {", ".join(f"conv(hex({cut(address, at, 1)}), 16, 10)" for at in range(4))})
-        WHEN 6 THEN regexp_replace({digits}, '(..)(?!$)', '$1:')
-        WHEN 16 THEN regexp_replace({digits}, '(....)(?!$)', '$1:')
-    END"""
+    number, digits = uint(f"if(length({address}) = 4, {address}, NULL)", 0, 4), f"lower(hex({address}))"
+    # The dotted form comes first, outside any branch, because only there does Spark compute the number just once.
+    dotted = ", '.', ".join(f"string(shiftright({number}, {bits}) & 255)" for bits in (24, 16, 8, 0))
+    return f"""coalesce(
+        concat({dotted}),
+        CASE length({address})
+            WHEN 6 THEN regexp_replace({digits}, '(..)(?!$)', '$1:')
+            WHEN 16 THEN regexp_replace({digits}, '(....)(?!$)', '$1:')
+        END)"""
 
 
 def endpoint_address(endpoint: str) -> str:

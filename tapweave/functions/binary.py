@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 Offset = str | int
 
 
 def cut(data: str, offset: Offset, length: Offset) -> str:
     """Up to ``length`` bytes from ``offset`` on; fewer if the data ends sooner."""
-    return f"substring({data}, {offset} + 1, {length})"
+    position = offset + 1 if isinstance(offset, int) else f"{offset} + 1"
+    return f"substring({data}, {position}, {length})"
 
 
 def between(data: str, start: Offset, end: Offset) -> str:
@@ -15,9 +19,16 @@ def between(data: str, start: Offset, end: Offset) -> str:
     return cut(data, start, f"{end} - ({start})")
 
 
-def uint(data: str, offset: Offset, width: int) -> str:
-    """A big-endian unsigned field of up to seven bytes; null if it starts beyond the data."""
-    return f"cast(conv(hex({cut(data, offset, width)}), 16, 10) AS {'int' if width < 4 else 'bigint'})"
+def uint(data: str, offset: Offset, width: int, usual: Sequence[int] = ()) -> str:
+    """A big-endian unsigned field of up to seven bytes; null if it starts beyond the data.
+
+    Spark can only turn bytes into a number by way of text, which is slow. The ``usual`` values of a field are
+    recognised by comparison instead.
+    """
+    field = cut(data, offset, width)
+    converted = f"{'int' if width < 4 else 'bigint'}(conv(hex({field}), 16, 10))"
+    shortcuts = " ".join(f"WHEN {literal(value.to_bytes(width, 'big'))} THEN {value}" for value in usual)
+    return f"CASE {field} {shortcuts} ELSE {converted} END" if usual else converted
 
 
 def overwrite(data: str, offset: Offset, replacement: bytes) -> str:
@@ -26,8 +37,10 @@ def overwrite(data: str, offset: Offset, replacement: bytes) -> str:
 
 
 def literal(value: bytes | str) -> str:
-    """A constant that needs no quoting, whatever it holds."""
-    return f"x'{value.hex()}'" if isinstance(value, bytes) else f"cast(x'{value.encode().hex()}' AS string)"
+    """A constant. Text that would need escaping is given by its bytes, so no session setting can change it."""
+    if isinstance(value, bytes):
+        return f"x'{value.hex()}'"
+    return f"'{value}'" if re.fullmatch(r"[\w ,./-]*", value) else f"string(x'{value.encode().hex()}')"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -15,6 +15,8 @@ TCP, UDP = 6, 17
 _VLAN_TYPES = "(x'8100', x'88A8')"
 _FRAGMENT_HEADER = 44
 _EXTENSION_HEADERS = f"(0, 43, {_FRAGMENT_HEADER}, 60)"
+_DONT_FRAGMENT = 0x4000
+_IPV4_FRAGMENT_OFFSET = f"({uint('frame', '_at + 6', 2, usual=[_DONT_FRAGMENT, 0])} & {0x1FFF})"
 
 # Untagged and singly tagged frames are settled by a comparison; only deeper stacks are measured.
 _TAG_BYTES = f"""CASE
@@ -44,7 +46,7 @@ def _header_after(header: str) -> str:
 # Each step may use the columns of the steps before it. Those starting with "_" are dropped afterwards.
 LAYOUT_STEPS = (
     {"_at": f"CASE link_type WHEN {RAW_IP} THEN 0 WHEN {ETHERNET} THEN 14 + {_TAG_BYTES} END"},
-    {"_lead": uint("frame", "_at", 1)},
+    {"_lead": uint("frame", "_at", 1, usual=[0x45])},
     {
         "ip_version": f"""CASE
             WHEN _lead >= {0x45} AND _lead <= {0x4F} AND {_announces("0800")}
@@ -57,7 +59,7 @@ LAYOUT_STEPS = (
         "ip_header_len": "CASE ip_version WHEN 4 THEN 4 * (_lead & 15) WHEN 6 THEN 40 END",
         "_stated_len": f"""CASE ip_version
             WHEN 4 THEN {uint("frame", "_at + 2", 2)} WHEN 6 THEN 40 + {uint("frame", "_at + 4", 2)} END""",
-        "_protocol": uint("frame", "_at + CASE ip_version WHEN 4 THEN 9 WHEN 6 THEN 6 END", 1),
+        "_protocol_byte": cut("frame", "_at + CASE ip_version WHEN 4 THEN 9 WHEN 6 THEN 6 END", 1),
     },
     {
         # Segmentation offload leaves a stated length of 0; the datagram then ends with the frame.
@@ -66,13 +68,13 @@ LAYOUT_STEPS = (
             WHEN _stated_len >= ip_header_len THEN least(_at + _stated_len, length(frame))
         END""",
         "_next": f"""named_struct(
-            'protocol', _protocol,
+            'protocol', {uint("_protocol_byte", 0, 1, usual=[TCP, UDP])},
             'at', _at + ip_header_len,
-            'later_fragment', ip_version = 4 AND {uint("frame", "_at + 6", 2)} & {0x1FFF} > 0)""",
+            'later_fragment', ip_version = 4 AND {_IPV4_FRAGMENT_OFFSET} > 0)""",
     },
     {
         "_last": f"""if(
-            ip_version = 6 AND _protocol IN {_EXTENSION_HEADERS},
+            ip_version = 6 AND _next.protocol IN {_EXTENSION_HEADERS},
             aggregate(array_repeat(0, shiftright(ip_end - _next.at, 3)), _next, (h, step) -> {_header_after("h")}),
             _next)"""
     },
@@ -82,7 +84,7 @@ LAYOUT_STEPS = (
             WHEN _last.later_fragment THEN NULL
             WHEN _last.protocol = {UDP} THEN 8
             WHEN _last.protocol = {TCP} AND {cut("frame", "_last.at + 12", 1)} >= x'50'
-                THEN 4 * shiftright({uint("frame", "_last.at + 12", 1)}, 4)
+                THEN 4 * shiftright({uint("frame", "_last.at + 12", 1, usual=[0x50, 0x80])}, 4)
         END""",
     },
 )

@@ -33,7 +33,7 @@ def validate_dataset(lines: DataFrame, quarantine: str, settings: Settings = DEF
     return _quarantine(exports.validate_lines(lines, settings), quarantine, settings).drop("problem")
 
 
-def merge_datasets(lines: DataFrame, output: str, settings: Settings = DEFAULTS, single_file: bool = True) -> DataFrame:
+def merge_datasets(lines: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge exports with any column order into one typed CSV file, and return the accepted rows.
 
     All other data lines are listed in ``<output>.rejected.csv``.
@@ -41,7 +41,7 @@ def merge_datasets(lines: DataFrame, output: str, settings: Settings = DEFAULTS,
     Location(lines.sparkSession, output).require_absent()
     typed = _quarantine(exports.type_lines(lines, settings), f"{output}.rejected.csv", settings)
     accepted = typed.where("problem IS NULL").drop("problem")
-    write_csv(to_wide(accepted, settings), output, single_file)
+    write_csv(to_wide(accepted, settings), output, settings.single_file)
     return accepted
 
 

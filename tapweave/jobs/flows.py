@@ -1,8 +1,9 @@
-"""From capture files to the flow data set and its two standard reports. One file is one flow."""
+"""From capture files to the flow data set and its two standard reports. One file is one flow.
 
-from __future__ import annotations
+Every job here lists the unsound and unlabelled files in ``<output or name>.rejected.csv``.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
@@ -13,46 +14,48 @@ from tapweave.operators.labels import Classes, label_files
 from tapweave.schemas import FLOW_FIELDS
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.csv import write_csv
+from tapweave.sources.captures import count_records
 
-# The reports, and what each adds to the output name.
-REPORT_SUFFIXES = {"classes": "-1.csv", "tls": "-2.csv"}
+_CLASS_SUMMARY, _TLS_MIX = "-1.csv", "-2.csv"
 
 
 def _summaries(files: DataFrame, classes: Classes, settings: Settings) -> DataFrame:
     return summarise_files(label_files(files, classes), settings, keep=["label"])
 
 
-def write_flow_dataset(
-    files: DataFrame, output: str, classes: Classes, settings: Settings = DEFAULTS, single_file: bool = True
-) -> DataFrame:
-    """Write the wide flow row of every labelled, sound file that is not tiny as CSV, and return the flow rows.
+def _accepted(rows: DataFrame, name: str, settings: Settings, *suffixes: str) -> DataFrame:
+    outputs = [name + suffix for suffix in suffixes]
+    return drop_tiny(screen(rows, f"{name}.rejected.csv", settings, outputs), settings)
+
+
+def _written(report: DataFrame, path: str) -> DataFrame:
+    write_csv(report, path)
+    return report
+
 
-    Unsound and unlabelled files are listed in ``<output>.rejected.csv``.
-    """
+def write_flow_dataset(files: DataFrame, output: str, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the wide flow row of every labelled, sound file that is not tiny as CSV, and return the flow rows."""
     rows = with_sequences(_summaries(files, classes, settings), settings).select("path", *FLOW_FIELDS, "problem")
-    flows = drop_tiny(screen(rows, f"{output}.rejected.csv", settings, [output]), settings)
-    write_csv(to_wide(check_flows(flows, settings), settings), output, single_file)
+    flows = _accepted(rows, output, settings, "")
+    write_csv(to_wide(check_flows(flows, settings), settings), output, settings.single_file)
     return flows
 
 
-def write_flow_reports(
-    files: DataFrame,
-    name: str,
-    classes: Classes,
-    settings: Settings = DEFAULTS,
-    wanted: Sequence[str] = tuple(REPORT_SUFFIXES),
-) -> dict[str, DataFrame]:
-    """Write the class summary as ``<name>-1.csv`` and the TLS mix as ``<name>-2.csv``, from one read of the files.
-
-    Unsound and unlabelled files are listed in ``<name>.rejected.csv``.
-    """
-    outputs = {report: name + REPORT_SUFFIXES[report] for report in wanted}
-    totals = _summaries(files, classes, settings).drop("head")
-    flows = drop_tiny(screen(totals, f"{name}.rejected.csv", settings, list(outputs.values())), settings)
-    tables = {
-        report: reports.class_summary(flows, classes).orderBy("class_id") if report == "classes" else reports.tls_mix(flows)
-        for report in wanted
-    }
-    for report, table in tables.items():
-        write_csv(table, outputs[report])
-    return tables
+def write_class_summary(files: DataFrame, name: str, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write and return the flows, bytes and packets of each class as ``<name>-1.csv``. No frame is decoded."""
+    counts = count_records(label_files(files, classes), settings, keep=["label"])
+    flows = _accepted(counts, name, settings, _CLASS_SUMMARY)
+    return _written(reports.class_summary(flows, classes), name + _CLASS_SUMMARY)
+
+
+def write_tls_mix(files: DataFrame, name: str, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write and return the flows, packets and bytes by TLS use and HTTP version as ``<name>-2.csv``."""
+    flows = _accepted(_summaries(files, classes, settings).drop("head"), name, settings, _TLS_MIX)
+    return _written(reports.tls_mix(flows), name + _TLS_MIX)
+
+
+def write_flow_reports(files: DataFrame, name: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
+    """Write both reports from one read of the files."""
+    flows = _accepted(_summaries(files, classes, settings).drop("head"), name, settings, _CLASS_SUMMARY, _TLS_MIX)
+    write_csv(reports.class_summary(flows, classes), name + _CLASS_SUMMARY)
+    write_csv(reports.tls_mix(flows), name + _TLS_MIX)

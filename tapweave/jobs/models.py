@@ -62,9 +62,10 @@ def detect_http2(dataset: DataFrame) -> DataFrame:
     return scored.select("flow_id", "held_out", "http2", "score")
 
 
-def train_capture_model(dataset: DataFrame, classes: Classes, path: str) -> None:
+def train_capture_model(dataset: DataFrame, classes: Classes, path: str, settings: Settings = DEFAULTS) -> None:
     """Learn from all wide flow rows whose label is in the class list, and save the model at ``path``."""
-    [model] = flow_models.fit(dataset.join(classes.table, F.expr("label = label_id"), "left_semi"), "label")
+    listed = dataset.join(classes.table, F.expr("label = label_id"), "left_semi")
+    [model] = flow_models.fit(listed, "label", [FlowEncoding(settings.sequence_length, settings.sequence_length)])
     model.save(dataset.sparkSession, path)
 
 

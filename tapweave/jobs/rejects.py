@@ -24,13 +24,18 @@ def fail_if_strict(
     return rows.where(f"if(problem IS NULL OR {unless}, true, raise_error({message}))")
 
 
-def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:
-    """Write the rows that have a ``problem`` as a CSV file. A list from an earlier attempt stays; this one is numbered."""
-    spark, target, attempt = rows.sparkSession, path, 1
-    while Location(spark, target).exists():
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Write a list of rejects as a CSV file. A list from an earlier run stays; this one is then numbered."""
+    target, attempt = path, 1
+    while Location(rejects.sparkSession, target).exists():
         attempt += 1
         target = f"{path.removesuffix('.csv')}.{attempt}.csv"
-    write_csv(rows.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason"), target)
+    write_csv(rejects, target)
+
+
+def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:
+    """Write the rows that have a ``problem``, with that as their ``reason``."""
+    write_rejects(rows.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason"), path)
 
 
 def screen(rows: DataFrame, rejects_path: str, settings: Settings, outputs: Sequence[str] = ()) -> DataFrame:

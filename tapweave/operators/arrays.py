@@ -79,19 +79,23 @@ def _sum_task(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[pa.Re
 
 
 def _sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in in_slices(batches, 1) for row in batch.to_pylist())
     for (name, chunk), total in _add_up(((row["name"], row["chunk"]), unpack(row["values"])) for row in rows).items():
         yield _chunk_row(name, chunk, total)
 
 
-def sum_arrays(rows: DataFrame, terms: Terms) -> dict[str, np.ndarray]:
+def sum_arrays(rows: DataFrame, terms: Terms, fan_in: int = 32) -> dict[str, np.ndarray]:
     """Sum named arrays over all rows in one pass, such as the statistics that a model is solved from.
 
-    Each task adds up its own terms. The partial sums are shuffled in chunks, so that many tasks finish
-    them, and only one copy of the result is fetched, however many tasks there were.
+    Each task adds up its own terms. The partial sums are then merged in a tree whose levels narrow by
+    ``fan_in``, so no task receives all of them, and only one copy of the result is fetched.
     """
-    partial_sums = rows.mapInArrow(partial(_sum_task, terms=terms), _CHUNKS)
-    chunks = partial_sums.repartition("name", "chunk").mapInArrow(_sum_chunks, _CHUNKS).toArrow()
+    sums = rows.mapInArrow(partial(_sum_task, terms=terms), _CHUNKS)
+    branches = rows.sparkSession.sparkContext.defaultParallelism
+    while (branches := branches // fan_in) > 1:
+        branched = sums.withColumn("branch", F.spark_partition_id() % branches)
+        sums = branched.repartition(branches * fan_in, "name", "chunk", "branch").mapInArrow(_sum_chunks, _CHUNKS)
+    chunks = sums.repartition("name", "chunk").mapInArrow(_sum_chunks, _CHUNKS).toArrow()
     totals = defaultdict(list)
     for row in chunks.sort_by("chunk").to_pylist():
         totals[row["name"]].append(unpack(row["values"]))

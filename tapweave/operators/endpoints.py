@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tapweave.functions import frames
 from tapweave.functions.addresses import address_text, endpoint_address, endpoint_text
+from tapweave.functions.times import CAPTURE_DAY
 from tapweave.operators.decode import decode
 from tapweave.operators.joins import with_group_summary
 from tapweave.operators.labels import Classes
 from tapweave.operators.ordering import distinct_packets
 from tapweave.settings import DEFAULTS, Settings
 
-_DAY_NS = 86_400 * 10**9
-
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -94,8 +93,7 @@ def heavy_host_pairs(packets: DataFrame, one_in: int = 1000, settings: Settings
 
 def endpoint_variety(packets: DataFrame, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate each label's distinct hosts and endpoints per UTC day and for ``all`` days, with HyperLogLog."""
-    day = f"int((ts_ns - pmod(ts_ns, {_DAY_NS})) div {_DAY_NS}) AS day"
-    ends = ["src_endpoint", "dst_endpoint"]
+    day, ends = f"{CAPTURE_DAY} AS day", ["src_endpoint", "dst_endpoint"]
     sent = distinct_packets(decode(packets, settings).where("transport IS NOT NULL"), [day, *ends])
     return (
         classes.label(sent.groupBy("path", "block", "day", *ends).count())

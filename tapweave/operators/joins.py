@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapweave.storage import materialize
@@ -12,28 +12,28 @@ from tapweave.storage import materialize
 BROADCAST_BYTES = 32 << 20
 _SALTS = 1024
 
-# The length of rows as JSON, which is a generous measure of what they take in a broadcast.
-NUM_BYTES = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))) + 16) AS num_bytes"
 
+def measure_bytes(columns: Sequence[str] = ("*",)) -> Column:
+    """The aggregate ``num_bytes``: the length of the columns as JSON, a generous measure of their broadcast size."""
+    as_json = f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+    return F.expr(f"sum(octet_length({as_json}) + 16) AS num_bytes")
 
-def _is_small(num_bytes: int | None) -> bool:
+
+def is_small(num_bytes: int | None) -> bool:
+    """Whether rows of this measured size may be broadcast. Without rows the size is null."""
     return (num_bytes or 0) <= BROADCAST_BYTES
 
 
 def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
     measured = Observation()
-    stored = materialize(rows.observe(measured, F.expr(NUM_BYTES)), "lookup")
+    stored = materialize(rows.observe(measured, measure_bytes()), "lookup")
     return stored, measured.get.get("num_bytes")
 
 
-def broadcast_up_to_limit(rows: DataFrame, num_bytes: int | None) -> DataFrame:
-    """Mark rows for broadcast if their size, as measured by ``NUM_BYTES``, allows it."""
-    return F.broadcast(rows) if _is_small(num_bytes) else rows
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
-    return broadcast_up_to_limit(*_store_and_measure(rows))
+    stored, num_bytes = _store_and_measure(rows)
+    return F.broadcast(stored) if is_small(num_bytes) else stored
 
 
 def with_group_summary(
@@ -56,6 +56,6 @@ def with_group_summary(
     )
     if measure:
         summary, num_bytes = _store_and_measure(summary)
-        if _is_small(num_bytes):
+        if is_small(num_bytes):
             return joined(rows, F.broadcast(summary.drop("_salts")), keys)
     return joined(salted, summary.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS __salt"), [*keys, "_salt"])

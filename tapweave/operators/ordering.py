@@ -20,23 +20,26 @@ def with_block(packets: DataFrame) -> DataFrame:
     return packets.selectExpr("*", f"coalesce(shiftright(idx, {BLOCK_BITS}), 0) AS block")
 
 
+def _gather(deliveries: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    # With keys known not to be null, later joins infer no filters, and all branches share this one shuffle.
+    keyed = with_block(deliveries).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return keyed.groupBy(*keys, "block").agg(
+        F.expr(f"collect_set(struct({', '.join(['idx', *columns])})) AS packets"), F.expr("count(*) AS num_rows")
+    )
+
+
 def packet_blocks(deliveries: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("path",)) -> DataFrame:
     """Gather each block's distinct packets into ``packets``, in ``idx`` order, and count its ``num_rows``.
 
     Deliveries with the same path and ``idx`` must be copies. They collapse before the shuffle, which carries
     only ``columns`` (SQL expressions; keep them narrow) and each key once per block.
     """
-    # With keys known not to be null, later joins infer no filters, and all branches share this one shuffle.
-    keyed = with_block(deliveries).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return keyed.groupBy(*keys, "block").agg(
-        F.expr(f"sort_array(collect_set(struct({', '.join(['idx', *columns])}))) AS packets"),
-        F.expr("count(*) AS num_rows"),
-    )
+    return _gather(deliveries, columns, keys).withColumn("packets", F.sort_array("packets"))
 
 
 def distinct_packets(deliveries: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("path",)) -> DataFrame:
     """Give one row per packet, partitioned so that grouping or ordering within a block needs no new shuffle."""
-    return packet_blocks(deliveries, columns, keys).selectExpr(*keys, "block", "inline_outer(packets)")
+    return _gather(deliveries, columns, keys).selectExpr(*keys, "block", "inline_outer(packets)")
 
 
 def scan(

@@ -40,9 +40,9 @@ def class_totals(flows: DataFrame) -> DataFrame:
 
 
 def class_summary(flows: DataFrame, classes: Classes) -> DataFrame:
-    """Give ``class_totals`` with the class names. Labels that are not in the class list are left out."""
+    """Give ``class_totals`` with the class names, in class order. Labels that are not listed are left out."""
     totals = class_totals(flows).withColumnRenamed("label", "class_id")
-    return totals.join(classes.table, F.expr("class_id = label_id"))
+    return totals.join(classes.table, F.expr("class_id = label_id")).orderBy("class_id")
 
 
 def tls_mix(flows: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions.times import floor_div
 from tapweave.operators.decode import decode, extend, with_heading
 from tapweave.operators.ordering import distinct_packets, first_packets, packet_blocks, scan
 from tapweave.settings import DEFAULTS, Settings
+from tapweave.storage import materialize
 
 # A feature group maps feature names to aggregates, as Columns or SQL text, over the rows of ``in_sequence``.
 FeatureGroup = Mapping[str, Column | str]
@@ -73,19 +75,17 @@ def group_features(
     return flows.where(f"_num_packets >= {settings.min_packets}").drop("_num_packets")
 
 
-def bursts(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cut each flow into its longest runs of packets with one direction, and measure them."""
+def _burst_pieces(packets: DataFrame, settings: Settings) -> DataFrame:
+    """Measure the part of each burst that lies within one block. ``opened`` counts the block's bursts up to it."""
     facts = with_heading(decode(packets, settings), settings)
     rows = scan(distinct_packets(facts, ["ts_ns", "size", "heading"]), first=["heading"], previous=["heading"])
-    opens = "int(NOT ((heading = first_heading) <=> (previous_heading = first_heading)))"
-    # A piece is the part of a burst that lies within one block.
-    pieces = (
-        extend(rows, {"opens": opens})
-        .selectExpr("*", "sum(opens) OVER (PARTITION BY path, block ORDER BY idx ROWS UNBOUNDED PRECEDING) AS piece")
-        .groupBy("path", "block", "piece")
+    turns = "NOT ((heading = first_heading) <=> (previous_heading = first_heading))"
+    opened = f"count_if({turns}) OVER (PARTITION BY path, block ORDER BY idx ROWS UNBOUNDED PRECEDING)"
+    return (
+        extend(rows, {"opened": opened})
+        .groupBy("path", "block", "opened")
         .agg(
-            F.max("opens").alias("opens"),
-            F.min("idx").alias("idx"),
+            F.min("idx").alias("first_idx"),
             F.max("idx").alias("last_idx"),
             F.count("*").alias("num_packets"),
             F.sum("size").alias("total_size"),
@@ -93,15 +93,26 @@ def bursts(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.max_by("ts_ns", "idx").alias("last_ns"),
         )
     )
+
+
+def bursts(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cut each flow into its longest runs of packets with one direction, and measure them."""
+    pieces = materialize(_burst_pieces(packets, settings), "bursts")
+    earlier = (
+        pieces.groupBy("path", "block")
+        .agg(F.max("opened").alias("opened"))
+        .selectExpr("path", "block", "sum(opened) OVER (PARTITION BY path ORDER BY block) - opened AS opened_before")
+        .where("opened_before > 0")
+    )
     return (
-        scan(pieces, running=["opens"])
-        .groupBy("path", F.col("running_opens").alias("burst_no"))
+        pieces.join(earlier, ["path", "block"], "left")
+        .groupBy("path", F.expr("opened + coalesce(opened_before, 0) AS burst_no"))
         .agg(
-            F.min("idx").alias("first_idx"),
+            F.min("first_idx").alias("first_idx"),
             F.max("last_idx").alias("last_idx"),
             F.sum("num_packets").alias("num_packets"),
             F.sum("total_size").alias("total_size"),
-            F.expr("max_by(last_ns, idx) - min_by(first_ns, idx) AS duration_ns"),
+            F.expr("max_by(last_ns, block) - min_by(first_ns, block) AS duration_ns"),
         )
         .selectExpr("path", "burst_no", "if(burst_no & 1 = 1, 1, -1) AS direction", "* EXCEPT (path, burst_no)")
     )
@@ -116,7 +127,7 @@ def payload_lengths(packets: DataFrame, count: int = 784, settings: Settings = D
 def audit_feed(deliveries: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Count per capture the repeated, missing, backward, cut and late packets of a feed."""
     exported_us = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', exported_at)"
-    captured_us = "(ts_ns - pmod(ts_ns, 1000)) div 1000"
+    captured_us = floor_div("ts_ns", 1000)
     facts = [
         "ts_ns",
         "coalesce(orig_len > length(frame), false) AS is_cut",

@@ -70,19 +70,16 @@ def flow_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.write_flow_dataset(_files(spark, data_dir), output, read_classes(spark, data_dir))
 
 
-def _flow_report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
-    name = f"{scratch_folder(spark, 'report')}/output"
-    return flows.write_flow_reports(_files(spark, data_dir), name, read_classes(spark, data_dir), wanted=[report])[report]
-
-
 def class_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and give the flows, bytes and packets of each class."""
-    return _flow_report(spark, data_dir, "classes")
+    name = f"{scratch_folder(spark, 'report')}/output"
+    return flows.write_class_summary(_files(spark, data_dir), name, read_classes(spark, data_dir))
 
 
 def tls_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and give the flows, packets and bytes by TLS use and HTTP version."""
-    return _flow_report(spark, data_dir, "tls")
+    name = f"{scratch_folder(spark, 'report')}/output"
+    return flows.write_tls_mix(_files(spark, data_dir), name, read_classes(spark, data_dir))
 
 
 def size_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:

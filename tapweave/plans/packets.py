@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave.functions.vectors import hex_digits
 from tapweave.operators import attributes, endpoints, flows, handshakes, hosts, profiles, reports, samples, sequences
 from tapweave.operators.decode import decode
 from tapweave.operators.packets import application_packets, header_fields, tls_flags
 from tapweave.plans import read_classes
-from tapweave.settings import Settings
+from tapweave.settings import DEFAULTS, Settings
 from tapweave.sources.tables import read_table
 
 
@@ -61,8 +62,9 @@ def reassembled_server_hellos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_packet_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked 1500-byte vector of every relevant packet, as hex digits."""
-    labelled = read_classes(spark, data_dir).label(samples.packet_vectors(_packets(spark, data_dir)))
-    return labelled.selectExpr("path", "idx", "label", "full_len", "lower(hex(vector)) AS vector_hex")
+    labelled = read_classes(spark, data_dir).label(samples.packet_vectors(_packets(spark, data_dir), pad=False))
+    digits = hex_digits("vector", DEFAULTS.vector_width)
+    return labelled.selectExpr("path", "idx", "label", "full_len", f"{digits} AS vector_hex")
 
 
 def packet_bytes_mask_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 # File endings of the notes and exports that lie among captures. Every other file counts as a capture.
 SKIPPED_EXTENSIONS = ("json", "csv", "txt", "data")
@@ -27,47 +27,32 @@ CHOICES = {
 }
 
 
+def _option(default, about: str):
+    return field(default=default, metadata={"help": about})
+
+
 @dataclass(frozen=True)
 class Settings:
-    """How captures are read, labelled and turned into features.
-
-    Attributes:
-        formats: File formats to accept. Files in any other format are rejected.
-        strict: Fail on the first bad file or line instead of listing it and going on.
-        partitions: Spread the packets of a folder over this many tasks after reading. None avoids the shuffle.
-        split_bytes: Pcap files larger than this are read by several tasks, one byte range each.
-        label_match: Which of several class names in a path wins: the last in the class list, or the longest.
-        label_from: Look for class names in the whole path, or in the file name only.
-        dns_ports: A TCP or UDP packet is DNS if either of its ports is one of these.
-        tls_ports: Recognise TLS on these ports only. Empty means on any port.
-        count_padding: Let link-layer trailer padding count as payload when empty TCP packets are dropped.
-        sequence_length: Number of leading packets whose size, direction and gap describe a flow.
-        min_packets: Flows with fewer packets are left out of the flow table.
-        direction_by: Tell directions apart by the outermost addresses (MAC on Ethernet) or by IP addresses.
-        vector_width: Number of bytes to which a packet sample is cut or padded.
-        mask_ip: Blank the IP addresses in packet samples.
-        mask_port: Blank the TCP and UDP ports in packet samples.
-        num_shards: Number of shards over which packet samples are shuffled.
-        seed: Seed of that shuffle.
-    """
+    """How captures are read, labelled and turned into features."""
 
-    formats: tuple[str, ...] = ("pcap",)
-    strict: bool = False
-    partitions: int | None = None
-    split_bytes: int = 128 << 20
-    label_match: str = "last"
-    label_from: str = "path"
-    dns_ports: tuple[int, ...] = (53,)
-    tls_ports: tuple[int, ...] = ()
-    count_padding: bool = False
-    sequence_length: int = 30
-    min_packets: int = 10
-    direction_by: str = "outer"
-    vector_width: int = 1500
-    mask_ip: bool = True
-    mask_port: bool = True
-    num_shards: int = 16384
-    seed: int = 0
+    formats: tuple[str, ...] = _option(("pcap",), "file formats to accept; files in any other are rejected")
+    strict: bool = _option(False, "fail on the first bad file or line instead of listing it and going on")
+    single_file: bool = _option(True, "write a CSV data set as one file rather than as a folder of parts")
+    partitions: int | None = _option(None, "shuffle the packets of a folder into this many tasks after reading")
+    split_bytes: int = _option(128 << 20, "a larger pcap file is read by several tasks, one byte range each")
+    label_match: str = _option("last", "which of several class names in a path wins: the last listed or the longest")
+    label_from: str = _option("path", "look for class names in the whole relative path, or in the file name only")
+    dns_ports: tuple[int, ...] = _option((53,), "a TCP or UDP packet is DNS if either of its ports is one of these")
+    tls_ports: tuple[int, ...] = _option((), "recognise TLS on these ports only; none means on any port")
+    count_padding: bool = _option(False, "let trailer padding count as payload when empty TCP packets are dropped")
+    sequence_length: int = _option(30, "number of leading packets whose size, direction and gap describe a flow")
+    min_packets: int = _option(10, "flows with fewer packets are left out of the flow table")
+    direction_by: str = _option("outer", "tell directions apart by the outermost (on Ethernet, MAC) or IP addresses")
+    vector_width: int = _option(1500, "number of bytes to which a packet sample is cut or padded")
+    mask_ip: bool = _option(True, "blank the IP addresses in samples and copies")
+    mask_port: bool = _option(True, "blank the TCP and UDP ports in samples and copies")
+    num_shards: int = _option(16384, "number of shards over which packet samples are shuffled")
+    seed: int = _option(0, "seed of that shuffle and of the models")
 
     def __post_init__(self) -> None:
         for name, allowed in CHOICES.items():

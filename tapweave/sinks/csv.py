@@ -94,7 +94,11 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = True) -> None:
         rows.write.csv(parts, **_CSV_OPTIONS)
 
 
-def write_csv_lines(lines: DataFrame, columns: list[str], path: str) -> None:
-    """Write lines that are already formatted as one new file, under a header of ``columns``."""
+def write_csv_lines(lines: DataFrame, columns: list[str], path: str, single_file: bool = True) -> None:
+    """Like ``write_csv``, for lines that are already formatted and need no quoting. ``columns`` make the header."""
+    if not single_file:
+        # As a single tab-separated column, the header and the lines pass through the writer unchanged.
+        lines.toDF(",".join(columns)).write.csv(path, header=True, sep="\t")
+        return
     with _one_file(lines.sparkSession, path, columns) as parts:
         lines.write.text(parts)

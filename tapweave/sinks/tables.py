@@ -8,24 +8,19 @@ again is ignored, and nothing is ever renamed, overwritten or removed.
 from __future__ import annotations
 
 import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapweave.operators import joins
 from tapweave.storage import Location
 
-# A key column of this name holds days since 1970. Files are sorted by it, so that lookups can skip other days.
-DAY = "day"
+_DELTA, _FULL = "delta", "full"
 
 
 class _Commit(NamedTuple):
     batch_id: int
-    is_full: bool
+    kind: str
     name: str
 
 
@@ -37,18 +32,22 @@ class BatchTable:
         self.root = Location(spark, location)
         self.schema = StructType.fromDDL(schema)
         self._markers = self.root / "commits"
+        self._marker_names: list[str] = []
 
     def _commits(self) -> list[_Commit]:
-        commits: dict[int, _Commit] = {}
-        for name in sorted(self._markers.names()):
+        # Markers are only ever added, so their number tells whether the remembered names are complete.
+        if self._markers.num_entries() != len(self._marker_names):
+            self._marker_names = self._markers.names()
+        commits: dict[tuple[str, str], _Commit] = {}
+        for name in sorted(self._marker_names):
             number, kind, _ = name.split("-")
-            commits.setdefault(int(number), _Commit(int(number), kind == "full", name))
+            commits.setdefault((number, kind), _Commit(int(number), kind, name))
         return list(commits.values())
 
     def _current(self, before: int | None = None) -> list[_Commit]:
         """The last full batch and the ones appended since."""
         commits = [commit for commit in self._commits() if before is None or commit.batch_id < before]
-        last_full = max((at for at, commit in enumerate(commits) if commit.is_full), default=0)
+        last_full = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
         return commits[last_full:]
 
     def _load(self, commits: list[_Commit], section: str, schema: StructType) -> DataFrame:
@@ -58,7 +57,7 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame, aside: str | None = None) -> None:
-        if self.has(batch_id):
+        if any((commit.batch_id, commit.kind) == (batch_id, kind) for commit in self._commits()):
             return
         name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
         folder = self.root / f"data/{name}"
@@ -70,139 +69,48 @@ class BatchTable:
             for section in ("rows", "aside"):
                 (folder / f"section={section}").make_folder()
         (self._markers / name).create()
+        self._marker_names.append(name)
 
     def has(self, batch_id: int) -> bool:
         return any(commit.batch_id == batch_id for commit in self._commits())
 
-    def is_empty(self, before: int | None = None) -> bool:
-        return not self._current(before)
+    def num_parts(self, before: int | None = None) -> int:
+        """Count the batches that a read has to open."""
+        return len(self._current(before))
 
     def next_batch_id(self) -> int:
         return max((commit.batch_id + 1 for commit in self._commits()), default=0)
 
     def append(self, batch_id: int, rows: DataFrame, aside: str | None = None) -> None:
         """Add rows. Those meeting the SQL condition ``aside``, such as rejects, are kept apart in the same commit."""
-        self._write(batch_id, "delta", rows, aside)
+        self._write(batch_id, _DELTA, rows, aside)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        self._write(batch_id, "full", rows)
+        """Let ``rows`` stand for everything up to and including this batch."""
+        self._write(batch_id, _FULL, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is now, or as it was before a batch."""
         return self._load(self._current(before), "rows", self.schema)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._load([commit for commit in self._commits() if commit.batch_id == batch_id], "rows", self.schema)
+    def read_appended(self, batch_id: int | None = None) -> DataFrame:
+        """Read what one batch has appended, even if it was replaced since; or else all that housekeeping has left."""
+        deltas = [commit for commit in self._commits() if commit.kind == _DELTA and batch_id in (None, commit.batch_id)]
+        if batch_id is None:
+            present = set((self.root / "data").names())
+            deltas = [commit for commit in deltas if commit.name in present]
+        return self._load(deltas, "rows", self.schema)
 
     def read_aside(self, schema: str) -> DataFrame:
         """Read what was kept apart, from a table whose batches were all appended with ``aside``."""
         return self._load(self._commits(), "aside", StructType.fromDDL(schema))
 
     def unused_folders(self) -> list[str]:
-        """Name the folders of replaced batches and failed attempts, for the owner's housekeeping between runs."""
-        used = {commit.name for commit in self._current()}
-        return [f"{self.root.uri}/data/{name}" for name in sorted((self.root / "data").names()) if name not in used]
-
-
-class FoldingTable(ABC):
-    """A table with one row per key. A batch writes only what it changes, and reads fold each key's versions.
-
-    Every ``compact_every`` batches the folded table is written anew, which bounds the versions of a key.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 16
-    ) -> None:
-        self.versions = BatchTable(spark, location, schema)
-        self.keys = list(keys)
-        self._compact_every = compact_every
-
-    @abstractmethod
-    def _fold(self, versions: DataFrame) -> DataFrame:
-        """Reduce versions to at most one row per key, keeping their schema."""
-
-    def _add(self, batch_id: int, rows: DataFrame) -> None:
-        rows, write = rows.selectExpr(*self.versions.schema.names), self.versions.append
-        if (batch_id + 1) % self._compact_every == 0:
-            rows, write = self._fold(self.versions.read(before=batch_id).union(rows)), self.versions.replace
-        write(batch_id, rows.sortWithinPartitions(DAY) if DAY in self.keys else rows)
+        """Name the folders of replaced batches and failed attempts, for the owner's housekeeping between runs.
 
-    def has(self, batch_id: int) -> bool:
-        return self.versions.has(batch_id)
-
-    def next_batch_id(self) -> int:
-        return self.versions.next_batch_id()
-
-    def read(self) -> DataFrame:
-        return self._fold(self.versions.read())
-
-    def lookup(self, batch_id: int, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Give the rows, as they were before the batch, that share their key (or the part ``on``) with ``wanted``.
-
-        ``wanted`` is read twice, so it should be cached or stored. If its keys are measured to be few, they are
-        broadcast and the table is filtered without a shuffle.
+        What a repeat of the newest batch would read is not among them.
         """
-        on, stored = list(on) or self.keys, self.versions.read(before=batch_id)
-        if self.versions.is_empty(before=batch_id):
-            return stored
-        keys = wanted.selectExpr(*(f"{key} AS _{key}" for key in on))
-        # All times that fit 64 bits of nanoseconds lie within 213,504 days, which bounds this list.
-        days = [f"collect_set(_{DAY}) AS days"] if DAY in on else []
-        measured = keys.selectExpr(joins.NUM_BYTES, *days).first()
-        if days:
-            stored = stored.where(F.col(DAY).isin(measured.days))
-        same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in on))
-        return self._fold(stored.join(joins.broadcast_up_to_limit(keys, measured.num_bytes), same_key, "left_semi"))
-
-
-class KeyedTable(FoldingTable):
-    """A table whose rows are inserted, replaced and deleted by key."""
-
-    _BOOKKEEPING = ("removed", "batch_id")
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 16
-    ) -> None:
-        super().__init__(spark, location, f"{schema}, removed boolean, batch_id bigint", keys, compact_every)
-
-    def _fold(self, versions: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_id DESC) AS _age"
-        return versions.selectExpr("*", age).where("_age = 1 AND NOT removed").drop("_age")
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key. A row whose optional ``removed`` column is true deletes its key."""
-        flag = [] if "removed" in rows.columns else ["false AS removed"]
-        self._add(batch_id, rows.selectExpr("*", *flag, f"{batch_id}L AS batch_id"))
-
-    def read(self) -> DataFrame:
-        return super().read().drop(*self._BOOKKEEPING)
-
-    def lookup(self, batch_id: int, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        return super().lookup(batch_id, wanted, on).drop(*self._BOOKKEEPING)
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """Give the rows that a batch inserted or replaced."""
-        rows = self.versions.read_batch(batch_id).where(f"batch_id = {batch_id} AND NOT removed")
-        return rows.drop(*self._BOOKKEEPING)
-
-
-class TotalsTable(FoldingTable):
-    """A report of bounded size whose other columns are sums. Groups whose sums all return to 0 disappear."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, location, schema, keys, compact_every=1)
-        self._sums = [name for name in self.versions.schema.names if name not in keys]
-
-    def _fold(self, versions: DataFrame) -> DataFrame:
-        totals = versions.groupBy(*self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
-        return totals.where(" OR ".join(f"{name} != 0" for name in self._sums))
-
-    def adjust(self, batch_id: int, plus: DataFrame, minus: DataFrame | None = None) -> None:
-        """Add the rows of ``plus`` to their groups and take those of ``minus`` back."""
-        terms = plus.selectExpr(*self.keys, *self._sums)
-        if minus is not None:
-            terms = terms.union(minus.selectExpr(*self.keys, *(f"-{name}" for name in self._sums)))
-        self._add(batch_id, terms)
-
-    def read(self) -> DataFrame:
-        return self.versions.read()
+        newest = self.next_batch_id() - 1
+        used = {commit.name for commit in self._current(before=newest)}
+        used |= {commit.name for commit in self._commits() if commit.batch_id == newest}
+        return [f"{self.root.uri}/data/{name}" for name in sorted((self.root / "data").names()) if name not in used]

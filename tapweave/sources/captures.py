@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,14 @@ _ARROW_AUDIT = pa.schema(
     }
 )
 
-# Consecutive packets of one file: the first one's idx (None in a verdict), the packets, file header and problem.
-_Run = tuple[int | None, list, bytes | None, str | None]
+
+class _Run(NamedTuple):
+    """Consecutive packets of one file or, without a ``first_idx``, the verdict on it."""
+
+    first_idx: int | None
+    packets: list[Packet]
+    file_header: bytes | None
+    problem: str | None = None
 
 
 def _source_column(files: DataFrame) -> str:
@@ -92,14 +99,14 @@ def _read_piece(piece: dict, accepted: tuple[str, ...], raw: bool) -> Iterator[_
                 else:
                     runs = _sound_runs(stream, accepted, raw)
                 for run in runs:
-                    yield idx, run, file_header, None
+                    yield _Run(idx, run, file_header)
                     idx += len(run)
     except UnsoundCapture as error:
         if idx or is_range:
             raise OSError(f"{piece['source']} changed while it was being read") from error
         problem = str(error)
     if starts_file:
-        yield None, _NO_PACKET, None if problem else file_header, problem
+        yield _Run(None, _NO_PACKET, None if problem else file_header, problem)
 
 
 def _to_batch(kept: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
@@ -109,11 +116,10 @@ def _to_batch(kept: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
     run_of = np.repeat(np.arange(len(runs)), counts)
     starts = np.array([first or 0 for first in firsts]) - (counts.cumsum() - counts)
     is_verdict = np.array([first is None for first in firsts])
-    packets = [packet for packets in packet_lists for packet in packets]
     columns = [
         *kept.take(np.array(rows)[run_of]).columns,
         pa.array(starts[run_of] + np.arange(len(run_of)), mask=is_verdict[run_of]),
-        *(pa.array([packet[at] for packet in packets], kind) for at, kind in enumerate(_PACKET_TYPES)),
+        *map(pa.array, zip(*chain.from_iterable(packet_lists)), _PACKET_TYPES),
         pa.array(file_headers, pa.binary()).take(run_of),
         pa.array(problems, pa.string()).take(run_of),
     ]
@@ -136,6 +142,17 @@ def _split(
             yield _to_batch(kept, runs)
 
 
+def _pieces(files: DataFrame, settings: Settings, keep: list[str], whole_files: bool = False) -> DataFrame:
+    """Give the columns in ``keep``, then what ``_read_piece`` needs. Listed files are dealt out to tasks."""
+    files, source = only_captures(files), _source_column(files)
+    if "problem" not in files.columns:
+        files = files.selectExpr("*", "string(NULL) AS problem")
+    if source == "uri":
+        files = (ranges.deal_files if whole_files else ranges.deal_ranges)(files, settings.split_bytes)
+    extent = [name for name in ("start", "first_idx", "num_records") if name in files.columns]
+    return files.selectExpr(*keep, f"{source} AS source", "problem", *extent)
+
+
 def read_records(
     files: DataFrame,
     settings: Settings = DEFAULTS,
@@ -158,15 +175,8 @@ def read_records(
         raw: Also give ``file_header`` and ``record_header``, to rebuild files byte for byte. Pcap only.
         whole_files: Keep each file's rows in one task, in file order, with its verdict last.
     """
-    files = only_captures(files)
-    if "problem" not in files.columns:
-        files = files.selectExpr("*", "string(NULL) AS problem")
-    source = _source_column(files)
-    if source == "uri":
-        files = (ranges.deal_files if whole_files else ranges.deal_ranges)(files, settings.split_bytes)
     keep = ["path", *keep]
-    extent = [name for name in ("start", "first_idx", "num_records") if name in files.columns]
-    pieces = files.selectExpr(*keep, f"{source} AS source", "problem", *extent)
+    pieces = _pieces(files, settings, keep, whole_files)
     records = pieces.mapInArrow(
         partial(_split, keep=keep, accepted=("pcap",) if raw else settings.formats, raw=raw),
         StructType([*pieces.schema[: len(keep)], *StructType.fromDDL(_RECORDS)]),
@@ -183,6 +193,30 @@ def read_records(
     )
 
 
+def _count(batches: Iterator[pa.RecordBatch], keep: list[str], accepted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (num_packets, num_bytes), problems = np.zeros((2, len(batch)), np.int64), [None] * len(batch)
+        for row, piece in enumerate(batch.drop_columns(keep).to_pylist()):
+            for run in _read_piece(piece, accepted, raw=False):
+                problems[row] = run.problem
+                if run.first_idx is not None:
+                    num_packets[row] += len(run.packets)
+                    num_bytes[row] += sum([len(frame) for _, _, _, frame in run.packets])
+        counts = {"problem": pa.array(problems, pa.string()), "num_packets": num_packets, "num_bytes": num_bytes}
+        yield pa.record_batch({**{name: batch[name] for name in keep}, **counts})
+
+
+def count_records(files: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
+    """Give each capture's ``problem``, ``num_packets`` and ``num_bytes``, without a row per packet."""
+    keep = ["path", *keep]
+    pieces = _pieces(files, settings, keep)
+    counted = StructType.fromDDL("problem string, num_packets bigint, num_bytes bigint")
+    counts = pieces.mapInArrow(
+        partial(_count, keep=keep, accepted=settings.formats), StructType([*pieces.schema[: len(keep)], *counted])
+    )
+    return counts.groupBy(*keep, "problem").agg(*(F.sum(name).alias(name) for name in ("num_packets", "num_bytes")))
+
+
 def in_format(files: DataFrame, kind: str) -> DataFrame:
     """Keep the rows of a table of files whose ``content`` starts like a ``pcap``, ``pcapng`` or ``gzip`` file."""
     return files.where(" OR ".join(f"startswith(content, {literal(magic)})" for magic in formats.MAGIC[kind]))

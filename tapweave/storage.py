@@ -42,6 +42,9 @@ class Location:
         """Name the entries of this folder; a missing folder has none."""
         return [entry.getPath().getName() for entry in self.fs.listStatus(self.path)] if self.exists() else []
 
+    def num_entries(self) -> int:
+        return len(self.fs.listStatus(self.path)) if self.exists() else 0
+
     def sizes(self) -> dict[str, int]:
         """Give the length of each entry of this folder by name."""
         return {entry.getPath().getName(): entry.getLen() for entry in self.fs.listStatus(self.path)}
@@ -78,7 +81,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tapweave-"))
     return context.getCheckpointDir()
@@ -103,25 +106,24 @@ def staging_folder(parent: Location) -> Iterator[Location]:
         folder.fs.delete(folder.path, True)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block runs. The lineage stays, so lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but give the space back when the block ends, for jobs that run for ever."""
+    with staging_folder(Location(rows.sparkSession, _shared_root(rows.sparkSession))) as folder:
+        yield _store(rows, folder.uri)
 
 
 def spread(stored: DataFrame, *by: str) -> DataFrame:

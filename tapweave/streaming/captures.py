@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave.jobs.rejects import fail_if_strict
-from tapweave.operators import reports
-from tapweave.operators.flows import count_files, drop_tiny, summarise_files, with_sequences
+from tapweave.operators.flows import drop_tiny, summarise_files, with_sequences
 from tapweave.operators.labels import Classes, label_files
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import BatchTable, KeyedTable, TotalsTable
+from tapweave.sinks.tables import BatchTable
+from tapweave.sinks.upserts import Batch, KeyedTable, TotalsTable
+from tapweave.sources.captures import count_records
 from tapweave.streaming.live import LiveTable
 
 _DELETED = "deleted"
@@ -29,11 +30,11 @@ class ArrivingFlows(LiveTable):
         self._classes = classes
         self._result = BatchTable(spark, f"{location}/flows", f"path string, {FLOW_ROW}")
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = summarise_files(label_files(batch, self._classes), self.settings, keep=["label"])
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
+        summaries = summarise_files(label_files(rows, self._classes), self.settings, keep=["label"])
         kept = summaries.where(f"problem IS NOT NULL OR num_packets >= {self.settings.min_packets}")
-        rows = with_sequences(fail_if_strict(kept, self.settings), self.settings)
-        self._result.append(batch_id, rows.select("path", *FLOW_FIELDS, "problem"), aside="problem IS NOT NULL")
+        flows = with_sequences(fail_if_strict(kept, self.settings), self.settings)
+        self._result.append(batch_id, flows.select("path", *FLOW_FIELDS, "problem"), aside="problem IS NOT NULL")
 
     def rejected(self) -> DataFrame:
         """List the quarantined files with their ``reason``."""
@@ -54,44 +55,40 @@ class FolderMirror(LiveTable):
     def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
         self._classes = classes
-        schema = f"{_VERSION}, {self._MEASURES}"
-        self._history = BatchTable(spark, f"{location}/history", schema)
-        self._result = self._winners = KeyedTable(spark, f"{location}/flows", schema, ["path"])
+        schema, newest = f"{_VERSION}, {self._MEASURES}", "version_at DESC, change_id DESC NULLS LAST"
+        self._result = self._files = KeyedTable(spark, f"{location}/flows", schema, ["path"], winner_first=newest)
 
     @abstractmethod
     def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Give one row per file, with its ``problem`` and the columns in ``keep``."""
 
+    def is_loaded(self) -> bool:
+        return self._result.has(0)
+
     def load(self, files: DataFrame) -> None:
         """Write the first table. This must come before any change, and does nothing when repeated."""
-        if self._result.has(0):
+        if self.is_loaded():
             return
-        if self._history.next_batch_id() > 1:
+        if self._files.versions.next_batch_id() > 1:
             raise RuntimeError(f"{self.location} has already taken changes and cannot be loaded any more")
         self._merge_versions(files.selectExpr("*", "modified_at AS version_at", "bigint(NULL) AS change_id"), 0)
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        versions = batch.dropDuplicates(["change_id"]).selectExpr(
-            "*", "changed_at AS version_at", f"if(deleted, '{_DELETED}', NULL) AS problem"
-        )
-        self._merge_versions(versions, batch_id)
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
+        problem = f"if(deleted, '{_DELETED}', NULL) AS problem"
+        self._merge_versions(rows.selectExpr("*", "changed_at AS version_at", problem), batch_id)
 
     def _merge_versions(self, files: DataFrame, batch_id: int) -> None:
-        measured = self._measure(label_files(files, self._classes), ["version_at", "change_id", "label"])
-        self._history.append(batch_id, fail_if_strict(measured, self.settings, unless=f"problem = '{_DELETED}'"))
-        arrived = self._history.read_batch(batch_id)
-        self._store_winners(batch_id, arrived, self._winners.lookup(batch_id, arrived))
-
-    def _store_winners(self, batch_id: int, arrived: DataFrame, stored: DataFrame) -> None:
-        age = "row_number() OVER (PARTITION BY path ORDER BY version_at DESC, change_id DESC NULLS LAST) AS age"
-        self._winners.upsert(batch_id, arrived.unionByName(stored).selectExpr("*", age).where("age = 1"))
+        # A repeated change is measured apart and then ties with itself, which spares a shuffle of the contents.
+        deliveries = label_files(files, self._classes).withColumn("delivery", F.monotonically_increasing_id())
+        measured = self._measure(deliveries, ["version_at", "change_id", "label", "delivery"])
+        self._files.upsert(batch_id, fail_if_strict(measured, self.settings, unless=f"problem = '{_DELETED}'"))
 
     def _flows_among(self, versions: DataFrame) -> DataFrame:
         return drop_tiny(versions.where("problem IS NULL"), self.settings)
 
     def rejected(self) -> DataFrame:
         """List every unsound or unlabelled version that was seen, whether or not it won."""
-        bad = self._history.read().where(f"problem != '{_DELETED}'")
+        bad = self._files.upserted().where(f"problem != '{_DELETED}'")
         return bad.selectExpr("path", "version_at", "change_id", "problem AS reason").distinct()
 
 
@@ -104,7 +101,7 @@ class FlowMirror(FolderMirror):
         return with_sequences(summarise_files(files, self.settings, keep), self.settings)
 
     def read(self) -> DataFrame:
-        return self._flows_among(self._winners.read()).select("path", "change_id", *FLOW_FIELDS)
+        return self._flows_among(self._files.read()).select("path", "change_id", *FLOW_FIELDS)
 
 
 class LiveClassSummary(FolderMirror):
@@ -118,15 +115,17 @@ class LiveClassSummary(FolderMirror):
         self._result = TotalsTable(spark, f"{location}/summary", schema, ["label"])
 
     def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return count_files(files, self.settings, keep)
-
-    def _store_winners(self, batch_id: int, arrived: DataFrame, stored: DataFrame) -> None:
-        super()._store_winners(batch_id, arrived, stored)
-        self._result.adjust(
-            batch_id,
-            plus=reports.class_totals(self._flows_among(self._winners.written_by(batch_id))),
-            minus=reports.class_totals(self._flows_among(stored)),
-        )
+        return count_records(files, self.settings, keep)
+
+    def _merge_versions(self, files: DataFrame, batch_id: int) -> None:
+        super()._merge_versions(files, batch_id)
+        arrived = Batch.of_stored(batch_id, self._files.upserted(batch_id), ["path"])
+        rank = f"{self._files.rank} AS rank"
+        newest = arrived.rows.selectExpr("*", rank).where("rank = 1").selectExpr("* EXCEPT (rank)", "0L AS counted")
+        rivals = newest.unionByName(self._files.lookup(arrived).selectExpr("*", "1L AS counted")).selectExpr("*", rank)
+        moves = self._flows_among(rivals).selectExpr("*", "int(rank = 1) - counted AS sign")
+        signed = ("sign AS num_flows", "sign * num_bytes AS total_bytes", "sign * num_packets AS total_packets")
+        self._result.adjust(batch_id, moves.selectExpr("label", *signed))
 
     def read(self) -> DataFrame:
         named = self._result.read().join(self._classes.table, F.expr("label = label_id"))

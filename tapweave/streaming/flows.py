@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.operators import flows, reports
+from tapweave.operators import flows
 from tapweave.operators.labels import Classes
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import KeyedTable, TotalsTable
-from tapweave.storage import cached
+from tapweave.sinks.upserts import Batch, KeyedTable, TotalsTable
 from tapweave.streaming.ledger import each_packet
 from tapweave.streaming.live import LivePacketTable
 
@@ -29,11 +28,12 @@ class LiveFlows(LivePacketTable):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return flows.packet_facts(stream, self.settings).select("path", "idx", *flows.PACKET_FACTS)
 
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
-        arrived = flows.summarise_blocks(blocks, ["path"], self.settings)
-        stored = self._result.lookup(batch_id, blocks).select(arrived.columns)
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
+        in_order = blocks.withColumn("packets", F.sort_array("packets"))
+        arrived = flows.summarise_blocks(in_order, ["path"], self.settings)
+        stored = self._result.lookup(batch).select(arrived.columns)
         merged = flows.merge_summaries(arrived.union(stored), ["path"], self.settings)
-        self._result.upsert(batch_id, self._classes.label(flows.with_sequences(merged, self.settings)))
+        self._result.upsert(batch.id, self._classes.label(flows.with_sequences(merged, self.settings)))
 
     def read(self) -> DataFrame:
         return flows.drop_tiny(self._result.read(), self.settings).select("path", *FLOW_FIELDS)
@@ -44,7 +44,8 @@ class LiveTlsMix(LivePacketTable):
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
-        self._flows = KeyedTable(spark, f"{location}/flows", f"path string, {flows.TOTALS}", ["path"])
+        totals = f"path string, {flows.TOTALS}, before struct<{flows.TOTALS}>"
+        self._flows = KeyedTable(spark, f"{location}/flows", totals, ["path"])
         schema = "http2 int, https int, tls int, num_flows bigint, num_packets bigint, total_bytes bigint"
         self._result = TotalsTable(spark, f"{location}/report", schema, ["http2", "https", "tls"])
 
@@ -52,12 +53,16 @@ class LiveTlsMix(LivePacketTable):
         facts = flows.packet_facts(stream, self.settings)
         return facts.select("path", "idx", "ts_ns", "frame_len", "has_tls", "has_h1", "has_h2")
 
-    def _mix(self, totals: DataFrame) -> DataFrame:
-        return reports.tls_mix(flows.drop_tiny(totals, self.settings))
-
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
+        totals = "struct(num_packets, num_bytes, tls, https, http2)"
         arrived = each_packet(blocks).groupBy("path").agg(*map(F.expr, flows.PACKET_TOTALS))
-        with cached(arrived), cached(self._flows.lookup(batch_id, arrived)) as stored:
-            merged = arrived.unionByName(stored).groupBy("path").agg(*map(F.expr, flows.MERGED_TOTALS))
-            self._flows.upsert(batch_id, merged)
-            self._result.adjust(batch_id, plus=self._mix(self._flows.written_by(batch_id)), minus=self._mix(stored))
+        stored = self._flows.lookup(batch).withColumn("before", F.expr(totals))
+        merged = arrived.unionByName(stored, allowMissingColumns=True).groupBy("path")
+        self._flows.upsert(batch.id, merged.agg(*map(F.expr, flows.MERGED_TOTALS), F.max("before").alias("before")))
+        moves = (
+            self._flows.upserted(batch.id)
+            .selectExpr(f"stack(2, 1L, {totals}, -1L, before) AS (sign, flow)")
+            .selectExpr("sign", "flow.*")
+        )
+        signed = ("sign AS num_flows", "sign * num_packets AS num_packets", "sign * num_bytes AS total_bytes")
+        self._result.adjust(batch.id, flows.drop_tiny(moves, self.settings).selectExpr("http2", "https", "tls", *signed))

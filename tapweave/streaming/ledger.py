@@ -8,15 +8,11 @@ only the days that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave.functions.times import CAPTURE_DAY
-from tapweave.sinks.tables import DAY, FoldingTable
-from tapweave.storage import cached
+from tapweave.sinks.upserts import DAY, Batch, FoldingTable
 
 
 def _bit(idx: str) -> str:
@@ -26,35 +22,33 @@ def _bit(idx: str) -> str:
 class PacketLedger(FoldingTable):
     """For each ``day``, ``path`` and ``block`` of 64 positions, the ``bits`` of the packets that have arrived."""
 
-    def __init__(self, spark: SparkSession, location: str, compact_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         schema = f"{DAY} int, path string, block bigint, bits bigint"
-        super().__init__(spark, location, schema, [DAY, "path", "block"], compact_every)
+        super().__init__(spark, location, schema, [DAY, "path", "block"])
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self.keys).agg(F.bit_or("bits").alias("bits"))
 
-    @contextmanager
-    def admit(self, batch_id: int, deliveries: DataFrame) -> Iterator[DataFrame]:
-        """Record a batch, and offer the packets in it that no earlier batch had. Repeating a batch offers the same.
+    def blocks_of(self, deliveries: DataFrame) -> DataFrame:
+        """Gather deliveries, which need ``path``, ``idx`` and ``ts_ns``, into a row per key of the ledger.
 
-        ``deliveries`` need ``path``, ``idx`` and ``ts_ns``. The result has a row per ``path`` and ``block``, whose
-        ``packets`` hold all the other columns, in ``idx`` order. Copies collapse before the only shuffle.
+        A row's ``packets`` hold all the other columns. Copies within the batch collapse before the shuffle.
         """
         fields = ", ".join(["idx", *(name for name in deliveries.columns if name not in ("path", "idx"))])
         delivered = deliveries.selectExpr("*", f"{CAPTURE_DAY} AS {DAY}", "shiftright(idx, 6) AS block")
-        blocks = delivered.groupBy(*self.keys).agg(
-            F.expr(f"bit_or({_bit('idx')}) AS bits"),
-            F.expr(f"sort_array(collect_set(struct({fields}))) AS packets"),
+        return delivered.groupBy(*self.keys).agg(
+            F.expr(f"bit_or({_bit('idx')}) AS bits"), F.expr(f"collect_set(struct({fields})) AS packets")
+        )
+
+    def admit(self, batch: Batch) -> DataFrame:
+        """Record a batch of blocks, and give them without the packets of earlier batches. A repeat gives the same."""
+        self._add(batch.id, batch.rows)
+        unseen = f"filter(packets, packet -> seen & {_bit('packet.idx')} = 0)"
+        return (
+            batch.rows.join(self.lookup(batch).withColumnRenamed("bits", "seen"), self.keys, "left")
+            .where("seen IS NULL OR bits & ~seen != 0")
+            .selectExpr("path", "block", f"if(bits & seen != 0, {unseen}, packets) AS packets")
         )
-        with cached(blocks):
-            self._add(batch_id, blocks)
-            earlier = self.lookup(batch_id, blocks).withColumnRenamed("bits", "seen")
-            unseen = f"filter(packets, packet -> seen & {_bit('packet.idx')} = 0)"
-            yield (
-                blocks.join(earlier, self.keys, "left")
-                .where("seen IS NULL OR bits & ~seen != 0")
-                .selectExpr("path", "block", f"if(bits & seen != 0, {unseen}, packets) AS packets")
-            )
 
 
 def each_packet(blocks: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import BatchTable, FoldingTable
+from tapweave.sinks.tables import BatchTable
+from tapweave.sinks.upserts import Batch, FoldingTable
 from tapweave.streaming.ledger import PacketLedger
 
 
@@ -32,14 +33,14 @@ class LiveTable(ABC):
         return stream
 
     @abstractmethod
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one micro-batch."""
 
-    def _handle(self, batch: DataFrame, stream_batch_id: int) -> None:
+    def _handle(self, rows: DataFrame, stream_batch_id: int) -> None:
         # Batch 0 is left for what a table holds before its stream starts.
         batch_id = stream_batch_id + 1
         if not self._result.has(batch_id):
-            self._merge(batch, batch_id)
+            self._merge(rows, batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream``: at an interval such as ``"1 minute"``, or else until what is there now is used up."""
@@ -64,9 +65,9 @@ class LivePacketTable(LiveTable):
         self._ledger = PacketLedger(spark, f"{location}/ledger")
 
     @abstractmethod
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
-        """Add packets that are seen for the first time, given in blocks as ``PacketLedger.admit`` describes."""
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
+        """Add ``blocks``, which hold those ``packets`` of the batch that are seen for the first time."""
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        with self._ledger.admit(batch_id, batch) as blocks:
-            self._merge_new(blocks, batch_id)
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
+        with Batch.staged(batch_id, self._ledger.blocks_of(rows), self._ledger.keys) as batch:
+            self._merge_new(self._ledger.admit(batch), batch)

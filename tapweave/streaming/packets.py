@@ -11,8 +11,8 @@ from tapweave.operators.labels import Classes
 from tapweave.operators.relevance import keep_relevant
 from tapweave.operators.samples import align, with_vector
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import DAY, BatchTable, KeyedTable, TotalsTable
-from tapweave.storage import cached
+from tapweave.sinks.tables import BatchTable
+from tapweave.sinks.upserts import DAY, Batch, KeyedTable, TotalsTable
 from tapweave.streaming.ledger import each_packet
 from tapweave.streaming.live import LivePacketTable
 
@@ -29,10 +29,10 @@ class LiveSamples(LivePacketTable):
         relevant = keep_relevant(decode(stream, self.settings), self.settings)
         return align(relevant, self.settings, keep=["ts_ns"]).drop("full_len")
 
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
         samples = with_vector(each_packet(self._classes.label(blocks)), self.settings)
         rows = samples.selectExpr("path", "idx", "label", "if(label IS NULL, NULL, vector) AS vector")
-        self._result.append(batch_id, rows, aside="label IS NULL")
+        self._result.append(batch.id, rows, aside="label IS NULL")
 
     def unlabelled_paths(self) -> DataFrame:
         """List the paths whose packets were not stored because they name no class, with how many those were."""
@@ -51,9 +51,9 @@ class LiveSizeHistogram(LivePacketTable):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return keep_relevant(decode(stream, self.settings), self.settings).select("path", "idx", "ts_ns", "size")
 
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
         packets = each_packet(self._classes.label(blocks))
-        self._result.adjust(batch_id, plus=packets.selectExpr("label", "size", "1L AS cnt"))
+        self._result.adjust(batch.id, packets.selectExpr("label", "size", "1L AS cnt"))
 
 
 class LiveTraffic(LivePacketTable):
@@ -95,14 +95,15 @@ class LiveTraffic(LivePacketTable):
         day = times.floor_div("window_start", times.DAY_SECONDS)
         return self._classes.label(totals.selectExpr("*", "1L AS num_flows", f"int({day}) AS {DAY}"))
 
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
-        with cached(self._per_flow_and_window(blocks)) as arrived:
-            counted_before = self._classes.label(self._active.lookup(batch_id, arrived))
-            terms = arrived.unionByName(counted_before.selectExpr("*", "-1L AS num_flows"), allowMissingColumns=True)
-            terms = terms.unionByName(self._result.lookup(batch_id, arrived), allowMissingColumns=True)
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
+        keys = [*self._WINDOW, "path", "label"]
+        with Batch.staged(batch.id, self._per_flow_and_window(blocks), keys) as arrived:
+            counted_before = self._classes.label(self._active.lookup(arrived)).selectExpr("*", "-1L AS num_flows")
+            terms = arrived.rows.unionByName(counted_before, allowMissingColumns=True)
+            terms = terms.unionByName(self._result.lookup(arrived), allowMissingColumns=True)
             windows = terms.groupBy(*self._WINDOW, "label").agg(*(F.sum(name).alias(name) for name in self._SUMS))
-            self._active.upsert(batch_id, arrived)
-            self._result.upsert(batch_id, windows)
+            self._active.upsert(batch.id, arrived.rows)
+            self._result.upsert(batch.id, windows)
 
     def read(self) -> DataFrame:
         return self._result.read().drop(DAY)

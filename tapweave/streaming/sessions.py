@@ -9,8 +9,7 @@ from tapweave.functions import times
 from tapweave.functions.addresses import endpoint_text
 from tapweave.operators.decode import decode, extend
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.tables import KeyedTable
-from tapweave.storage import cached
+from tapweave.sinks.upserts import Batch, KeyedTable
 from tapweave.streaming.ledger import each_packet
 from tapweave.streaming.live import LivePacketTable
 
@@ -79,9 +78,9 @@ class LiveSessions(LivePacketTable):
             .where("changed")
         )
 
-    def _merge_new(self, blocks: DataFrame, batch_id: int) -> None:
-        with cached(self._spans(each_packet(blocks))) as arrived:
-            sessions = self._changed_sessions(arrived, self._result.lookup(batch_id, arrived, on=_CONNECTION))
+    def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
+        with Batch.staged(batch.id, self._spans(each_packet(blocks)), _CONNECTION) as arrived:
+            sessions = self._changed_sessions(arrived.rows, self._result.lookup(arrived, on=_CONNECTION))
             # A session is written under its start, and removes the stored sessions that it has swallowed.
             rows = sessions.selectExpr("*", "explode(array_union(array(first_ns), stored_starts)) AS start_ns")
-            self._result.upsert(batch_id, extend(rows, {"removed": "start_ns != first_ns"}))
+            self._result.upsert(batch.id, extend(rows, {"removed": "start_ns != first_ns"}))
