@@ -1,6 +1,6 @@
 """Compact embeddings of packet vectors from a deep autoencoder.
 
-Training is data-parallel: in each epoch, every stretch of samples trains its own copy of the weights, and the
+Training is data-parallel: in each step, every stretch of samples trains its own copy of the weights, and the
 copies are averaged (Stich, "Local SGD converges fast and communicates little", 2019). Only weights travel.
 """
 
@@ -73,19 +73,25 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int)
 
 
 def fit(
-    samples: DataFrame, widths: Sequence[int] = (64, 32, 16), epochs: int = 4, settings: Settings = DEFAULTS
+    samples: DataFrame, widths: Sequence[int] = (64, 32, 16), steps: int = 4, settings: Settings = DEFAULTS
 ) -> Layers:
-    """Train on every ``vector`` of stored samples. The encoder has layers of ``widths``; the decoder mirrors it."""
+    """Train on every ``vector`` of stored samples. The encoder has layers of ``widths``; the decoder mirrors it.
+
+    Averaging more copies soon stops helping. So where there are enough samples to keep all cores busy, the steps
+    share them out instead of each going through all of them.
+    """
     random = np.random.default_rng(settings.seed)
     sizes = [settings.vector_width, *widths, *reversed(widths[:-1]), settings.vector_width]
     layers = [random.normal(0, below**-0.5, (below + 1, above)).astype(np.float32) for below, above in pairwise(sizes)]
-    for epoch in range(1, epochs + 1):
-        sums = sum_arrays(samples.select("vector"), partial(_train_copies, shared=layers, seed=epoch))
-        if not sums:
-            break
-        num_rows, error = sums["rows and error"]
-        layers = [sums[f"layer {number}"] / np.float32(num_rows) for number in range(len(layers))]
-        log.info("epoch %d: mean squared error %.5f", epoch, error / num_rows)
+    busy = _ROWS_PER_COPY * samples.sparkSession.sparkContext.defaultParallelism
+    num_shares = min(steps, max(1, samples.count() // busy))
+    for step in range(steps):
+        share = samples.where(f"pmod(xxhash64(path, idx), {num_shares}) = {step % num_shares}")
+        sums = sum_arrays(share.select("vector"), partial(_train_copies, shared=layers, seed=step))
+        if sums:
+            num_rows, error = sums["rows and error"]
+            layers = [sums[f"layer {number}"] / np.float32(num_rows) for number in range(len(layers))]
+            log.info("step %d: mean squared error %.5f", step + 1, error / num_rows)
     return layers
 
 

@@ -5,6 +5,7 @@ A flow's *shape* is its signed sizes: each leading packet's size times its direc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapweave.operators.arrays import as_numbers, sum_arrays
 from tapweave.operators.joins import with_group_summary
@@ -52,8 +54,8 @@ def moments(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 def feature_correlation(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the Pearson correlation of every two flow features, over the rows in which all are finite numbers."""
     features = [name for name in flow_columns(settings.sequence_length) if name != "label"]
-    is_finite = f"array_distinct(array({', '.join(f'abs({name} * 0D)' for name in features)})) = array(0D)"
-    count, _, scatter = moments(dataset.selectExpr(*features).where(is_finite))
+    longest_gap = F.array_max(F.array(*map(F.abs, sequence_columns("t", settings.sequence_length))))
+    count, _, scatter = moments(dataset.selectExpr(*features).dropna().where(longest_gap < math.inf))
     a, b = np.triu_indices(len(features), 1)
     spread = np.sqrt(np.maximum(scatter.diagonal(), 0))
     scale = spread[a] * spread[b]

@@ -18,10 +18,19 @@ from tapweave.schemas import FLOW_FIELDS, SEQUENCES, flow_columns, sequence_colu
 from tapweave.settings import DEFAULTS, Settings
 
 _HEADER = "min_by(line, line_no)"
+_INTEGER = "-?[0-9]{1,18}+"
+# A number with so few digits cannot overflow.
+_SHORT_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{{1,2}}+)?+"
 
 
 def _is_integer(field: str) -> str:
-    return rf"({field} RLIKE r'\A-?[0-9]{{1,18}}\z')"
+    return rf"({field} RLIKE r'\A{_INTEGER}\z')"
+
+
+def _cells_match(*runs: tuple[str, int]) -> str:
+    """Whether ``cells`` match these patterns, each so many times. One match clears most lines of any further test."""
+    pattern = "".join(f"(?:{cell},){{{count}}}+" for cell, count in runs)
+    return rf"(concat(array_join(cells, ',', ''), ',') RLIKE r'\A{pattern}\z')"
 
 
 def _number(field: str) -> str:
@@ -66,9 +75,9 @@ def validate_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     faults = f"""transform(cells, cell -> CASE
         WHEN coalesce(cell, '') = '' THEN 'missing' WHEN {_number("cell")} IS NULL THEN 'not a finite number' END)"""
     found = f"filter(arrays_zip({_names(columns)}, {faults}), fault -> fault['1'] IS NOT NULL)"
-    return extend(
-        pick_cells(lines, columns), {"faults": f"cast({found} AS array<struct<name: string, kind: string>>)"}
-    ).selectExpr(
+    typed = f"cast({found} AS array<struct<name: string, kind: string>>)"
+    checked = f"if({_cells_match((_SHORT_NUMBER, len(columns)))}, array(), {typed})"
+    return extend(pick_cells(lines, columns), {"faults": checked}).selectExpr(
         "file_name",
         "line_no",
         "size(faults) = 0 AND NOT ragged AS valid",
@@ -102,7 +111,9 @@ def type_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             return f"cast(slice(cells, {columns.index(sequence_columns(name)[0]) + 1}, {length}) AS array<{kind}>)"
         return f"{kind}(cells[{columns.index(name)}])"
 
-    return extend(pick_cells(lines, columns), {"misfit": f"int(array_position({fits}, false)) - 1"}).selectExpr(
+    is_plain = _cells_match((_INTEGER, first_gap), (_SHORT_NUMBER, length), (_INTEGER, len(columns) - first_gap - length))
+    misfit = f"if({is_plain}, 0, int(array_position({fits}, false))) - 1"
+    return extend(pick_cells(lines, columns), {"misfit": misfit}).selectExpr(
         "file_name",
         "line_no",
         *(f"if(ragged OR misfit >= 0, NULL, {value(name)}) AS {name}" for name in FLOW_FIELDS),

@@ -21,8 +21,8 @@ def with_block(packets: DataFrame) -> DataFrame:
 
 
 def _gather(deliveries: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    # With keys known not to be null, later joins infer no filters, and all branches share this one shuffle.
-    keyed = with_block(deliveries).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    # With the path known not to be null, later joins infer no filters, and all branches share this one shuffle.
+    keyed = with_block(deliveries).where("path IS NOT NULL")
     return keyed.groupBy(*keys, "block").agg(
         F.expr(f"collect_set(struct({', '.join(['idx', *columns])})) AS packets"), F.expr("count(*) AS num_rows")
     )

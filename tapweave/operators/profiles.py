@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.functions.binary import cut
-from tapweave.operators.arrays import as_matrix, pack, unpack
+from tapweave.operators.arrays import flat_bytes, in_slices, pack, unpack
 from tapweave.operators.decode import decode
 from tapweave.operators.joins import with_group_summary
 from tapweave.operators.labels import Classes
@@ -24,7 +23,7 @@ from tapweave.settings import DEFAULTS, Settings
 # A KLL sketch of this size misplaces a rank by less than 0.1% of the values.
 _SKETCH_SIZE = 4096
 _BRACKET_ACCURACY = 10_000
-_STRIPE_LEN = 100
+_VECTORS_AT_ONCE, _LABELS_AT_ONCE = 2048, 16
 
 
 def size_gap_quantiles(
@@ -89,27 +88,32 @@ def sequence_profile(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def _label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    for batch in in_slices(batches, _VECTORS_AT_ONCE):
+        labels, firsts, counts = np.unique(batch["label"].to_numpy(), return_index=True, return_counts=True)
+        yield from ((int(label), batch["vector"].slice(*run)) for label, *run in zip(labels, firsts, counts))
+
+
+def _value_counts(runs: Iterator[tuple[int, pa.Array]], width: int) -> np.ndarray:
+    """Count vectors by position and byte value. Padding is never looked at: it is what the other values leave."""
+    counts, num_vectors = np.zeros((width, 256), np.int64), 0
+    for _, vectors in runs:
+        data, offsets = flat_bytes(vectors)
+        positions = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+        counts += np.bincount(256 * positions + data, minlength=counts.size).reshape(counts.shape)
+        num_vectors += len(vectors)
+    counts[:, 0] += num_vectors - counts.sum(axis=1)
+    return counts.astype(np.min_scalar_type(num_vectors))
+
+
 def _count_bytes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Count byte values per stripe and label; give one row per position with a matrix of labels by values."""
-    cells = np.arange(_STRIPE_LEN) * 256
-    counts = defaultdict(lambda: defaultdict(lambda: np.zeros(_STRIPE_LEN * 256, np.int64)))
-    for batch in filter(len, batches):
-        batch = batch.sort_by([("start", "ascending"), ("label", "ascending")])
-        starts, labels = batch["start"].to_numpy(), batch["label"].to_numpy()
-        firsts = np.flatnonzero(np.append(True, (starts[1:] != starts[:-1]) | (labels[1:] != labels[:-1])))
-        for first, stripes in zip(firsts, np.split(as_matrix(batch["stripe"], _STRIPE_LEN), firsts[1:])):
-            np.add.at(counts[int(starts[first])][int(labels[first])], (stripes + cells).ravel(), 1)
-    for start, by_label in counts.items():
-        cube = np.stack(list(by_label.values()))
-        cube = cube.astype(np.min_scalar_type(cube.max())).reshape(len(by_label), _STRIPE_LEN, 256)
-        positions = range(start, min(start + _STRIPE_LEN, width))
-        yield pa.record_batch(
-            {
-                "position": pa.array(positions, pa.int32()),
-                "labels": [list(by_label)] * len(positions),
-                "counts": [pack(np.ascontiguousarray(cube[:, position - start])) for position in positions],
-            }
-        )
+    """Turn vectors in label order into rows of a position, some labels and their matrix of value counts."""
+    by_label = groupby(_label_runs(batches), key=itemgetter(0))
+    counted = ((label, _value_counts(runs, width)) for label, runs in by_label)
+    while some := dict(islice(counted, _LABELS_AT_ONCE)):
+        matrices = list(map(pack, np.stack(list(some.values()), axis=1)))
+        positions = pa.array(range(width), pa.int32())
+        yield pa.record_batch({"position": positions, "labels": [list(some)] * width, "counts": matrices})
 
 
 def _surprise(counts: np.ndarray, totals: np.ndarray) -> float:
@@ -138,18 +142,16 @@ def _describe_position(partial_counts: pa.Table) -> pa.Table:
 def byte_profile(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure for each position of labelled ``vector``s how much it varies and how much it says about the label.
 
-    A row per byte would be 1500 times the input. Instead, vectors (padded or not) are cut into stripes, and
-    each task counts a few stripes for a share of the samples. Only one count matrix per share and position
-    is merged. Entropies are in bits; ``label_entropy`` is that of the label given the byte.
+    A row per byte would be 1500 times the input, so vectors (padded or not) are counted within tasks, and only
+    count matrices are merged. Samples are first ranged by label: a task then needs matrices for few labels, while
+    a large class still spreads over many tasks. Entropies are in bits; ``label_entropy`` is that of the label
+    given the byte.
     """
-    starts = range(0, settings.vector_width, _STRIPE_LEN)
-    num_shares = math.ceil(samples.sparkSession.sparkContext.defaultParallelism / len(starts))
-    stripes = ", ".join(f"{start}, {cut('vector', start, _STRIPE_LEN)}" for start in starts)
     return (
         samples.where("label IS NOT NULL")
-        .selectExpr("label", "vector", f"pmod(hash(path, idx), {num_shares}) AS share")
-        .selectExpr("label", "share", f"stack({len(starts)}, {stripes}) AS (start, stripe)")
-        .repartitionById(num_shares * len(starts), F.expr(f"int(share * {len(starts)} + start div {_STRIPE_LEN})"))
+        .select("label", "vector", F.hash("path", "idx").alias("share"))
+        .repartitionByRange("label", "share")
+        .sortWithinPartitions("label")
         .drop("share")
         .mapInArrow(partial(_count_bytes, width=settings.vector_width), "position int, labels array<bigint>, counts binary")
         .groupBy("position")

@@ -21,11 +21,24 @@ from tapweave.storage import Location, materialize, staging_folder, task_filesys
 
 _FILES_PER_BATCH = 4096
 
+# Common file systems allow 255 bytes for a name and 4096 for a path, part of which the output folder takes.
+_LONGEST_NAME, _LONGEST_PATH = 255, 3072
+
+
+def _shortened(text: str, limit: int) -> str:
+    """Cut text to ``limit`` bytes if need be, ending it in a digest so that different texts stay different."""
+    encoded = text.encode()
+    if len(encoded) <= limit:
+        return text
+    ending = f"~{hashlib.md5(encoded).hexdigest()}"
+    return encoded[: limit - len(ending)].decode(errors="ignore") + ending
+
 
 def _inside(name: str) -> str:
-    """Escape the path segments that could lead out of the output folder or make two names one."""
+    """Change only those path segments that could lead out of the output folder, make two names one, or be refused."""
     escapes = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
-    return "/".join(escapes.get(segment, segment) for segment in name.split("/"))
+    segments = _shortened(name.replace("\0", "%00"), _LONGEST_PATH).split("/")
+    return "/".join(_shortened(escapes.get(segment, segment), _LONGEST_NAME) for segment in segments)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], by: list[str], totals: list[str]) -> Iterator[tuple[dict, np.ndarray]]:

@@ -16,10 +16,13 @@ def read_flow_csv(spark: SparkSession, path: str, settings: Settings = DEFAULTS,
 
     With ``infer``, any headered CSV is read and its types are inferred, at the cost of a second pass.
     """
+    Location(spark, path).require_present()
     reader = spark.read.options(header=True, recursiveFileLookup=True)
     if infer:
         return reader.csv(path, inferSchema=True)
-    schema = ", ".join(f"{name} {kind}" for name, kind in flow_columns(settings.sequence_length).items())
+    # Merged exports may hold any 64-bit integer, also in columns that are narrower when made from captures.
+    columns = flow_columns(settings.sequence_length).items()
+    schema = ", ".join(f"{name} {'bigint' if kind == 'int' else kind}" for name, kind in columns)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
@@ -31,7 +34,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     from the splits before it.
     """
     root = Location(spark, path)
-    prefix = root.uri if root.fs.getFileStatus(root.path).isDirectory() else root.parent.uri
+    root.require_present()
+    prefix = root.uri if root.is_folder() else root.parent.uri
     file_uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Row ids are only stable within one scan, so the lines are stored before they are numbered.
     lines = materialize(

@@ -48,8 +48,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     the same files as the first attempt.
     """
     root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"no such folder: {root.uri}")
+    root.require_present()
     entries = spark.sql(
         "SELECT '' AS path, true AS is_folder, bigint(NULL) AS num_bytes, cast(NULL AS timestamp_ntz) AS modified_at"
     )

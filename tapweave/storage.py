@@ -71,6 +71,10 @@ class Location:
         if not self.fs.rename(self.path, target.path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def require_present(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.uri} does not exist")
+
     def require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.uri} already exists")

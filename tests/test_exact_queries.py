@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tapweave.plans import captures, datasets, models, packets, streams
-from tests.brute_force import captures as expected_of_captures
-from tests.brute_force import datasets as expected_of_datasets
-from tests.brute_force import packets as expected_of_packets
+from tapweave.plans.catalog import all_queries
+from tests.brute_force import captures, datasets, packets
 from tests.compare import assert_same_rows
 
 CASES = [
     pytest.param(query, getattr(expectations, name), id=name)
-    for plans in (captures, packets, datasets, streams, models)
-    for name, query in vars(plans).items()
-    for expectations in (expected_of_captures, expected_of_packets, expected_of_datasets)
-    if getattr(query, "__module__", None) == plans.__name__ and not name.startswith("_") and hasattr(expectations, name)
+    for name, query in all_queries().items()
+    for expectations in (captures, packets, datasets)
+    if hasattr(expectations, name)
 ]
 
 
 @pytest.mark.parametrize(("query", "expected"), CASES)
-def test_query_equals_brute_force(spark, tables, query, expected):
-    assert_same_rows(query(spark, tables.folder), expected(tables))
+def test_query_equals_brute_force(spark, recorded, odd, empty, query, expected):
+    def check(tables):
+        assert_same_rows(query(spark, tables.folder), expected(tables))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [recorded, odd, empty]))
