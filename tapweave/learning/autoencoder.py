@@ -25,6 +25,8 @@ Layers = list[np.ndarray]
 
 _ROWS_PER_COPY = 16384
 _MINI_BATCH = 128
+# A short stretch is gone through repeatedly, so that its copy still gets this many updates.
+_LEAST_UPDATES = 48
 _LEARNING_RATE = 2e-3
 
 
@@ -58,11 +60,12 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int)
         layers = [layer.copy() for layer in shared]
         momenta, scales = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
         order = np.random.default_rng(seed).permutation(batch.num_rows)
-        for step, start in enumerate(range(0, batch.num_rows, _MINI_BATCH), 1):
+        order = np.resize(order, max(len(order), _LEAST_UPDATES * _MINI_BATCH))
+        for update, start in enumerate(range(0, len(order), _MINI_BATCH), 1):
             inputs = _inputs(batch["vector"].take(order[start:start + _MINI_BATCH]), layers)
             error, gradients = _gradients(layers, inputs)
             yield "rows and error", np.array([1, error]) * len(inputs)
-            rate = _LEARNING_RATE * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            rate = _LEARNING_RATE * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
             for layer, gradient, momentum, scale in zip(layers, gradients, momenta, scales):
                 momentum += 0.1 * (gradient - momentum)
                 scale += 0.01 * (gradient * gradient - scale)

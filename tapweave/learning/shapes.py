@@ -11,8 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,17 +96,3 @@ def anomaly_scores(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return with_group_summary(shapes, ["label"], usual, _FLOW_SALT).selectExpr(
         "flow_id", "label", "class_flows", f"({terms}) / {len(names)} AS score"
     )
-
-
-def shape_clusters(dataset: DataFrame, count: int = 16, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group shapes by k-means, and give each flow its squared distance to the exact mean of its cluster."""
-    shapes, names = signed_sizes(dataset, settings)
-    if shapes.isEmpty():
-        return shapes.selectExpr("flow_id", "0 AS cluster", "0D AS distance_sq")
-    points = shapes.selectExpr("*", f"array({', '.join(names)}) AS shape").withColumn("shape", array_to_vector("shape"))
-    k_means = KMeans(k=count, maxIter=20, seed=settings.seed, featuresCol="shape", predictionCol="cluster")
-    assigned = k_means.fit(points).transform(points)
-    terms = " + ".join(f"pow({name} - means[{at}], 2)" for at, name in enumerate(names))
-    return with_group_summary(assigned, ["cluster"], [f"{_per_position('avg', names)} AS means"], _FLOW_SALT).selectExpr(
-        "flow_id", "cluster", f"{terms} AS distance_sq"
-    )

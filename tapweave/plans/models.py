@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave.jobs import models
-from tapweave.learning import neighbours, shapes
+from tapweave.learning import clusters, neighbours, shapes
 from tapweave.learning.flow_models import FlowModel
 from tapweave.plans import read_classes
 from tapweave.sources.tables import read_table
@@ -61,7 +61,7 @@ def approx_similar_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to sixteen kinds of opening, found without labels."""
-    return shapes.shape_clusters(_flows(spark, data_dir))
+    return clusters.shape_clusters(_flows(spark, data_dir))
 
 
 def flow_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
