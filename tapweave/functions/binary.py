@@ -31,6 +31,22 @@ def uint(data: str, offset: Offset, width: int, usual: Sequence[int] = ()) -> st
     return f"CASE {field} {shortcuts} ELSE {converted} END" if usual else converted
 
 
+def field_end(data: str, at: Offset, width: int) -> str:
+    """Where a field ends whose length is given by the ``width`` bytes at ``at``."""
+    return f"({at} + {width} + {uint(data, at, width)})"
+
+
+def field(data: str, at: Offset, width: int) -> str:
+    """The content of such a field; null if it overruns the data."""
+    content = cut(data, f"{at} + {width}", uint(data, at, width))
+    return f"if({field_end(data, at, width)} <= length({data}), {content}, NULL)"
+
+
+def latin1(data: str) -> str:
+    """Text with one character per byte, which no bytes can make fail."""
+    return f"decode({data}, 'ISO-8859-1')"
+
+
 def overwrite(data: str, offset: Offset, replacement: bytes) -> str:
     """The data with the bytes at ``offset`` replaced."""
     return f"overlay({data} PLACING {literal(replacement)} FROM {offset} + 1)"

@@ -1,0 +1,27 @@
+"""The name that a DNS query asks for (RFC 1035)."""
+
+from __future__ import annotations
+
+from tapweave.functions.binary import cut, field, field_end, latin1, let
+
+_HEADER_LEN = 12
+# A name has at most 255 bytes, so at most 127 labels and the empty one that ends it.
+_MOST_LABELS = 128
+
+# Over TCP, a message follows its own two-byte length.
+MESSAGE = "if(transport = 'tcp', substring(payload, 3), payload)"
+
+
+def question_name(message: str) -> str:
+    """The name in a query's first question, with dots. Null for a response, and for a cut or compressed name."""
+    is_query = f"{cut('message', 2, 1)} < x'80' AND {cut('message', 4, 2)} != x'0000'"
+    label_len, label = cut("message", "walk.at", 1), field("message", "walk.at", 1)
+    read_labels = f"""aggregate(
+        array_repeat(0, {_MOST_LABELS}),
+        named_struct('at', {_HEADER_LEN}, 'labels', cast(array() AS array<string>)),
+        (walk, step) -> if(
+            {label_len} > x'00' AND {label_len} < x'40',
+            named_struct('at', {field_end("message", "walk.at", 1)}, 'labels', walk.labels || array({latin1(label)})),
+            walk),
+        done -> if({cut("message", "done.at", 1)} = x'00', array_join(done.labels, '.'), NULL))"""
+    return let("message", message, f"if({is_query}, {read_labels}, NULL)")

@@ -125,6 +125,7 @@ FIELDS = {
 SRC_IP = address_text("src_address")
 DST_IP = address_text("dst_address")
 TCP_SEQUENCE = uint("frame", "transport_offset + 4", 4)
+TCP_FLAGS = uint("frame", "transport_offset + 13", 1)
 
 
 def uses_port(ports: tuple[int, ...]) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tapweave.functions.binary import Offset, between, cut, let, uint
+from tapweave.functions.binary import cut, field, field_end, latin1, let, uint
 from tapweave.functions.frames import TCP
 
 CLIENT_HELLO, SERVER_HELLO = "x'01'", "x'02'"
@@ -26,57 +26,59 @@ HELLO_SIDE = f"""CASE {HANDSHAKE_TYPE}
     WHEN {SERVER_HELLO} THEN if({HANDSHAKE_LEN} <= payload_len, 'server', NULL)
 END"""
 
-_ALPN_EXTENSION = "x'0010'"
+_SERVER_NAME_EXTENSION, _ALPN_EXTENSION = "x'0000'", "x'0010'"
 _NO_NAMES = "cast(array() AS array<string>)"
 
 
-def _field_end(data: str, at: Offset, width: int) -> str:
-    """Where a field ends whose length is given by the ``width`` bytes at ``at``."""
-    return f"({at} + {width} + {uint(data, at, width)})"
+def _items(data: str, lead: int, width: int) -> str:
+    """Cut data into its whole ``items``, each of ``lead`` bytes, a length of ``width`` bytes and the content.
 
-
-def _field(data: str, at: Offset, width: int) -> str:
-    """The content of such a field; null if it overruns the data."""
-    end = _field_end(data, at, width)
-    return f"if({end} <= length({data}), {between(data, f'{at} + {width}', end)}, NULL)"
-
-
-def _extension_block(hello: str) -> str:
-    after_session_id = _field_end("body", 34, 1)
-    after_compressions = _field_end("body", _field_end("body", after_session_id, 2), 1)
-    start = f"if({cut(hello, 5, 1)} = {CLIENT_HELLO}, {after_compressions}, {after_session_id} + 3)"
-    return let("body", _field(hello, 6, 3), let("block_at", start, _field("body", "block_at", 2)))
+    ``rest`` is what is left from the first item on that overruns the data. SQL has no loop, so this folds over
+    as many steps as there could be items.
+    """
+    take_item = """if(
+        item_len <= length(walk.rest),
+        named_struct(
+            'items', walk.items || array(substring(walk.rest, 1, item_len)),
+            'rest', substring(walk.rest, item_len + 1)),
+        walk)"""
+    return f"""aggregate(
+        array_repeat(0, int(length({data}) div {lead + width})),
+        named_struct('items', cast(array() AS array<binary>), 'rest', {data}),
+        (walk, step) -> if(walk.rest = x'', walk, {let("item_len", field_end("walk.rest", lead, width), take_item)}))"""
+
+
+def _extensions(hello: str, kind: str) -> str:
+    """The whole extensions of one type in a hello, each still with its type and length in front."""
+    after_session_id = field_end("body", 34, 1)
+    after_compressions = field_end("body", field_end("body", "ciphers_at", 2), 1)
+    start = f"if({cut(hello, 5, 1)} = {CLIENT_HELLO}, {after_compressions}, ciphers_at + 3)"
+    tail = let("body", field(hello, 6, 3), let("ciphers_at", after_session_id, f"substring(body, {start} + 1)"))
+    extensions = let("block", let("tail", tail, field("tail", 0, 2)), f"{_items('block', 2, 2)}.items")
+    return f"filter({extensions}, extension -> substring(extension, 1, 2) = {kind})"
 
 
 def alpn_names(hello: str) -> str:
     """The ALPN names, in wire order, of the bytes of a whole client or server hello.
 
-    Reading ends at the first item that overruns what holds it; the names before it count. Both walks
-    fold over as many steps as there could be items, and a null position means that reading has ended.
+    Reading ends at the first item that overruns what holds it; the names before it count.
     """
-    extension_end = _field_end("extensions", "walk.at + 2", 2)
-    name_end = _field_end("listed", "item.at", 1)
-    name = f"decode({between('listed', 'item.at + 1', name_end)}, 'ISO-8859-1')"
-    read_names = f"""aggregate(
-        array_repeat(0, coalesce(length(listed), 0)),
-        named_struct('at', 0, 'names', walk.names),
-        (item, name_step) -> if(
-            item.at < length(listed) AND {name_end} <= length(listed),
-            named_struct('at', {name_end}, 'names', concat(item.names, array({name}))),
-            item),
-        done -> named_struct('at', if(done.at = length(listed), {extension_end}, NULL), 'names', done.names))"""
-    name_list = let("content", between("extensions", "walk.at + 4", extension_end), _field("content", 0, 2))
-    read_extensions = f"""aggregate(
-        array_repeat(0, shiftright(length(extensions), 2)),
-        named_struct('at', 0, 'names', {_NO_NAMES}),
-        (walk, step) -> CASE
-            WHEN walk.at IS NULL THEN walk
-            WHEN walk.at + 4 > length(extensions) OR {extension_end} > length(extensions)
-                THEN named_struct('at', int(NULL), 'names', walk.names)
-            WHEN {cut("extensions", "walk.at", 2)} = {_ALPN_EXTENSION} THEN {let("listed", name_list, read_names)}
-            ELSE named_struct('at', {extension_end}, 'names', walk.names)
-        END).names"""
-    return f"coalesce({let('extensions', _extension_block(hello), read_extensions)}, {_NO_NAMES})"
+    name_list = let("listed", field("extension", 4, 2), _items("listed", 0, 1))
+    names = f"coalesce(transform(list.items, item -> {latin1('substring(item, 2)')}), array())"
+    return f"""coalesce(
+        aggregate(
+            transform({_extensions(hello, _ALPN_EXTENSION)}, extension -> {name_list}),
+            named_struct('names', {_NO_NAMES}, 'goes_on', true),
+            (found, list) -> if(
+                found.goes_on, named_struct('names', found.names || {names}, 'goes_on', list.rest <=> x''), found)
+        ).names,
+        {_NO_NAMES})"""
+
+
+def server_name(hello: str) -> str:
+    """The host name that a whole client hello asks for (RFC 6066); null without one."""
+    name = let("listed", field("extension", 4, 2), f"if({cut('listed', 0, 1)} = x'00', {field('listed', 1, 2)}, NULL)")
+    return latin1(f"get(transform({_extensions(hello, _SERVER_NAME_EXTENSION)}, extension -> {name}), 0)")
 
 
 def names_http1(names: str) -> str:

@@ -55,7 +55,7 @@ def _gradients(layers: Layers, inputs: np.ndarray) -> tuple[float, Layers]:
 
 
 def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int) -> Iterator[tuple[str, np.ndarray]]:
-    """Train with Adam from the shared weights on each stretch, and weigh the result by the stretch's length."""
+    """Train with Adam from the shared weights on each stretch, and weigh the result by the rows it has seen."""
     for batch in in_slices(batches, _ROWS_PER_COPY):
         layers = [layer.copy() for layer in shared]
         momenta, scales = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
@@ -72,7 +72,7 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int)
                 # Wide layers take smaller steps, or their many inputs would saturate the units at once.
                 layer -= rate * min(1, 128 / len(layer)) * momentum / (np.sqrt(scale) + 1e-6)
         for number, layer in enumerate(layers):
-            yield f"layer {number}", layer * batch.num_rows
+            yield f"layer {number}", layer * len(order)
 
 
 def fit(

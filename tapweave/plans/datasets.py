@@ -8,6 +8,8 @@ from tapweave.jobs.exports import log_tls_counts, merge_datasets, validate_datas
 from tapweave.learning import shapes
 from tapweave.operators import attributes, exports, profiles, reports
 from tapweave.plans import read_classes
+from tapweave.sinks.csv import write_csv
+from tapweave.sources.csv_exports import read_flow_csv
 from tapweave.sources.tables import read_table
 from tapweave.storage import scratch_folder
 
@@ -38,6 +40,13 @@ def feature_fragment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.merge_fragments(read_table(spark, data_dir, "feature_fragments"))
 
 
+def flow_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored flows as one CSV file of the 96 flow columns, and give its rows as they read back."""
+    output = f"{scratch_folder(spark, 'export')}/output.csv"
+    write_csv(read_table(spark, data_dir, "flow_dataset").drop("flow_id"), output)
+    return read_flow_csv(spark, output)
+
+
 def dataset_class_tls_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the stored flows by class, by TLS flags, by both and overall."""
     return reports.class_tls_rollup(read_table(spark, data_dir, "flow_dataset"), read_classes(spark, data_dir))

@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave.functions.vectors import hex_digits
-from tapweave.operators import attributes, endpoints, flows, handshakes, hosts, profiles, reports, samples, sequences
+from tapweave.operators import (
+    attributes,
+    connections,
+    endpoints,
+    flows,
+    handshakes,
+    hosts,
+    names,
+    profiles,
+    reports,
+    samples,
+    sequences,
+)
 from tapweave.operators.decode import decode
 from tapweave.operators.packets import application_packets, header_fields, tls_flags
 from tapweave.plans import read_classes
@@ -83,6 +95,11 @@ def flow_features_from_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.flow_features(_packets(spark, data_dir), read_classes(spark, data_dir))
 
 
+def flow_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with one column per value: the path, then the 96 columns of the flow data set."""
+    return flows.to_wide(flow_features_from_packets(spark, data_dir), keep=["path"])
+
+
 def connection_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow row of every connection, for captures that hold more than one."""
     return flows.connection_features(_packets(spark, data_dir), read_classes(spark, data_dir))
@@ -140,6 +157,21 @@ def top_endpoints_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoints.top_endpoints(_packets(spark, data_dir), read_classes(spark, data_dir))
 
 
+def server_names_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server names that client hellos show despite masking, and how far each gives the class away."""
+    return names.server_names(_packets(spark, data_dir), read_classes(spark, data_dir))
+
+
+def dns_names_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that DNS queries ask for, and how far each would give the class away if DNS were kept."""
+    return names.dns_names(_packets(spark, data_dir), read_classes(spark, data_dir))
+
+
+def tcp_connection_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each TCP connection was recorded from its opening to its end, and how many segments were resent."""
+    return connections.tcp_states(_packets(spark, data_dir))
+
+
 def approx_size_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of packet size and inter-arrival time per class."""
     return profiles.size_gap_quantiles(_packets(spark, data_dir), read_classes(spark, data_dir))

@@ -222,11 +222,6 @@ def in_format(files: DataFrame, kind: str) -> DataFrame:
     return files.where(" OR ".join(f"startswith(content, {literal(magic)})" for magic in formats.MAGIC[kind]))
 
 
-def packets_of(records: DataFrame) -> DataFrame:
-    """Keep the packets among the rows of ``read_records``."""
-    return records.where("idx IS NOT NULL").drop("problem")
-
-
 def _audit_file(source: bytes | str | None) -> dict:
     found = {"format": "unreadable"}
     try:

@@ -85,6 +85,10 @@ def feature_fragment_merge(tables):
         yield *key, entry["value"], row.fragment_id, row.extractor, len({row.fragment_id for row, _ in given})
 
 
+def flow_dataset_csv_export(tables):
+    return [list(vars(row).values())[1:] for row in tables.rows("flow_dataset")]
+
+
 def dataset_class_tls_rollup(tables):
     flows = [row for row in tables.rows("flow_dataset") if row.label in tables.names]
     levels = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 
 def number(data: bytes) -> int:
     return int.from_bytes(data, "big")
@@ -27,28 +29,49 @@ class _Cursor:
         return _Cursor(self.take(number(self.take(width))))
 
 
+def _extensions_of(hello: bytes):
+    body = _Cursor(hello[6:]).field(3)
+    body.take(34)
+    body.field(1)
+    if hello[5] == 1:
+        body.field(2)
+        body.field(1)
+    else:
+        body.take(3)
+    extensions = body.field(2)
+    while extensions.rest:
+        yield number(extensions.take(2)), extensions.field(2)
+
+
 def alpn_of(hello: bytes) -> list[str]:
     names = []
-    try:
-        body = _Cursor(hello[6:]).field(3)
-        body.take(34)
-        body.field(1)
-        if hello[5] == 1:
-            body.field(2)
-            body.field(1)
-        else:
-            body.take(3)
-        extensions = body.field(2)
-        while extensions.rest:
-            kind, content = number(extensions.take(2)), extensions.field(2)
+    with suppress(IndexError):
+        for kind, content in _extensions_of(hello):
             listed = content.field(2) if kind == 16 else _Cursor(b"")
             while listed.rest:
                 names.append(listed.field(1).rest.decode("latin-1"))
-    except IndexError:
-        pass
     return names
 
 
+def server_name_of(hello: bytes) -> str | None:
+    with suppress(IndexError, StopIteration):
+        listed = next(content for kind, content in _extensions_of(hello) if kind == 0).field(2)
+        if listed.take(1) == b"\0":
+            return listed.field(2).rest.decode("latin-1")
+    return None
+
+
+def question_of(message: bytes) -> str | None:
+    with suppress(IndexError):
+        cursor, labels = _Cursor(message), []
+        header = cursor.take(12)
+        while label := cursor.field(1).rest:
+            labels.append(label)
+        if header[2] < 128 and number(header[4:6]) and all(len(label) < 64 for label in labels):
+            return b".".join(labels).decode("latin-1")
+    return None
+
+
 class Packet:
     version = ip_offset = header_len = protocol = src_ip = dst_ip = outer_src = outer_dst = None
     transport = src_port = dst_port = payload = src = dst = side = None

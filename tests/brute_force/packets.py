@@ -12,7 +12,17 @@ import numpy as np
 
 from tests.brute_force import grouped, lower_median
 from tests.brute_force.captures import tls_mix
-from tests.brute_force.frames import alpn_of, directions, flow_row, gaps_ns, num_bytes, number, padded
+from tests.brute_force.frames import (
+    alpn_of,
+    directions,
+    flow_row,
+    gaps_ns,
+    num_bytes,
+    number,
+    padded,
+    question_of,
+    server_name_of,
+)
 
 
 def _relevant(tables, labelled=False):
@@ -202,6 +212,37 @@ def top_endpoints_by_class(tables):
             yield label, rank, endpoint, num_bytes(sent), len({p.path for p in sent}), len(sent) / overall[endpoint]
 
 
+def flow_feature_columns(tables):
+    for row in flow_features_from_packets(tables):
+        yield [cell for value in row for cell in (value if isinstance(value, list) else [value])]
+
+
+def _names_by_class(named):
+    for name, found in grouped(((name, p) for name, p in named if name is not None), lambda pair: pair[0]).items():
+        for label, own in grouped((p for _, p in found), lambda p: p.label).items():
+            num_flows = len({p.path for p in own})
+            yield label, name, len(own), num_flows, num_flows / len({p.path for _, p in found})
+
+
+def server_names_by_class(tables):
+    return _names_by_class((server_name_of(p.payload), p) for p in tables.packets if p.side == "client")
+
+
+def dns_names_by_class(tables):
+    return _names_by_class((question_of(p.payload[2 * (p.transport == "tcp"):]), p) for p in tables.packets if p.is_dns)
+
+
+def tcp_connection_states(tables):
+    for (path, transport, *_), flow in _connections(tables).items():
+        if transport == "tcp":
+            flags = [p.datagram[p.inner_at + 13] for p in flow]
+            syns, answers = ([p.ts_ns for p, bits in zip(flow, flags) if bits & 0x12 == kind] for kind in (0x02, 0x12))
+            segments = [(p.src, p.seq, len(p.payload)) for p in flow if p.payload]
+            handshake_ns = min(answers) - min(syns) if syns and answers else None
+            closed = any(bits & 0x05 for bits in flags)
+            yield path, flow[0].idx, len(flow), bool(syns), closed, handshake_ns, len(segments) - len(set(segments))
+
+
 def approx_heavy_host_pairs(tables):
     pairs = Counter((p.src_ip, p.dst_ip) for p in tables.packets if p.version)
     total = pairs.total()

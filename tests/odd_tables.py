@@ -100,6 +100,22 @@ def _split_hellos(rng: random.Random) -> list[bytes]:
     return frames
 
 
+def _names_and_flags() -> list[bytes]:
+    """Sound and damaged host names in hellos and DNS messages, and connections in every state."""
+    named = wire.server_name(b"a.example")
+    hellos = [named, wire.alpn(b"h2") + named + wire.server_name(b"b"), wire.server_name(b"\xe9"), named[:-1]]
+    hellos += [wire.server_name(b"c", kind=b"\1"), wire.extension(0, b""), wire.server_name(b"")]
+    query = wire.dns_query(b"a", b"example")
+    messages = [query, query[:17], query[:22], query[:14] + b"\xc0\x0c", wire.dns_query(), wire.dns_query(*[b"x"] * 127)]
+    messages += [wire.dns_query(b"b", flags=0x8180), wire.dns_query(b"c", questions=0), wire.dns_query(b"d" * 64)]
+    segments = [wire.tcp(wire.hello(extensions, server=False)) for extensions in hellos]
+    segments += [wire.tcp(wire.sized(message, 2), dport=53) for message in messages]
+    for port, sent in enumerate([(0x02, 0x02, 0x12, 0x11), (0x02,), (0x12, 0x04), (0x10,)]):
+        segments += [wire.tcp(sport=port, flags=flags) for flags in sent]
+    datagrams = [*map(wire.ipv4, segments), *(wire.ipv4(wire.udp(message, dport=53), 17) for message in messages)]
+    return list(map(wire.ethernet, datagrams))
+
+
 def _packets(rng: random.Random) -> list[dict]:
     flows = [("gateway/vpn_chat.pcap", 1, *_flow(rng, 900, 1))]
     for number in range(70):
@@ -108,6 +124,8 @@ def _packets(rng: random.Random) -> list[dict]:
         flows.append((f"tap/{rng.choice(STEMS)}{number}.pcap", link_type, *_flow(rng, length, link_type)))
     split = _split_hellos(rng)
     flows.append(("tap/split_mail.pcap", 1, split, [START_NS] * len(split)))
+    named = _names_and_flags()
+    flows += [(f"tap/named_{stem}.pcap", 1, named, range(START_NS, START_NS + len(named))) for stem in ("chat", "none")]
     entries = [None, (None, "x"), ("size", "old"), ("a", "1"), ("a", None), ("a", "2"), ("A ", "3"), ("", "")]
     rows = []
     for path, link_type, frames, times in flows:

@@ -12,9 +12,9 @@ def sized(data: bytes, width: int) -> bytes:
     return len(data).to_bytes(width, "big") + data
 
 
-def tcp(payload=b"", sport=40000, dport=443, seq=1, options=b"") -> bytes:
+def tcp(payload=b"", sport=40000, dport=443, seq=1, options=b"", flags=0x18) -> bytes:
     offset = (20 + len(options)) // 4 << 4
-    return struct.pack(">HHIIBBHHH", sport, dport, seq % 2**32, 1, offset, 0x18, 100, 0xABCD, 0) + options + payload
+    return struct.pack(">HHIIBBHHH", sport, dport, seq % 2**32, 1, offset, flags, 100, 0xABCD, 0) + options + payload
 
 
 def udp(payload=b"", sport=40000, dport=7777) -> bytes:
@@ -56,6 +56,14 @@ def alpn(*names: bytes) -> bytes:
     return extension(16, sized(b"".join(sized(name, 1) for name in names), 2))
 
 
+def server_name(name: bytes, kind=b"\0") -> bytes:
+    return extension(0, sized(kind + sized(name, 2), 2))
+
+
+def dns_query(*labels: bytes, flags=0x0100, questions=1) -> bytes:
+    return struct.pack(">6H", 7, flags, questions, 0, 0, 0) + b"".join(sized(label, 1) for label in labels) + bytes(5)
+
+
 def hello(extensions: bytes | None, server=True, session=b"") -> bytes:
     middle = b"\x13\x01\x00" if server else sized(b"\x13\x01\x13\x02", 2) + sized(b"\x00", 1)
     body = b"\x03\x03" + bytes(range(32)) + sized(session, 1) + middle
