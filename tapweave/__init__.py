@@ -1,5 +1,6 @@
 """Turn packet captures into flow tables, byte samples, reports and models on Apache Spark."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
@@ -11,3 +12,5 @@ __version__ = "0.1.0"
 
 # The few helpers that run inside tasks travel with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -121,55 +121,58 @@ class Commands:
         saved, rejects = FlowModel.load(self.spark, model), f"{output}.rejected.csv"
         write_csv(models.classify_files(self._files(captures), saved, self._classes, rejects, self.settings), output)
 
-    def _follow(self, live: LiveTable, feed: str, schema: str = schemas.PACKETS) -> None:
-        live.catch_up(read_feed(self.spark, feed, schema, self.spark.sparkContext.defaultParallelism))
+    def _follow(self, live: LiveTable, feed: str, snapshot: str | None, schema: str = schemas.PACKETS) -> None:
+        """Take in what is new in the feed. ``snapshot`` names a new folder for a plain Parquet copy of the result."""
+        rows = live.catch_up(read_feed(self.spark, feed, schema, self.spark.sparkContext.defaultParallelism))
+        if snapshot:
+            rows.write.parquet(snapshot)
 
-    def _mirror(self, mirror: FolderMirror, captures: str, changes: str) -> None:
+    def _mirror(self, mirror: FolderMirror, captures: str, changes: str, snapshot: str | None) -> None:
         if not mirror.is_loaded():
             mirror.load(self._files(captures))
-        self._follow(mirror, changes, schemas.CAPTURE_CHANGES)
+        self._follow(mirror, changes, snapshot, schemas.CAPTURE_CHANGES)
         write_rejects(mirror.rejected(), f"{mirror.location}/rejected.csv")
 
-    def watch(self, captures: str, table: str) -> None:
+    def watch(self, captures: str, table: str, snapshot: str | None = None) -> None:
         """Append a flow row for each capture that has arrived since the last run."""
         live, arrivals = ArrivingFlows(self.spark, table, self._classes, self.settings), f"{table}/arrivals"
         announce_new_files(self.spark, captures, arrivals)
-        self._follow(live, arrivals, schemas.FILE_LISTING)
+        self._follow(live, arrivals, snapshot, schemas.FILE_LISTING)
         write_rejects(live.rejected(), f"{table}/rejected.csv")
 
-    def mirror_flows(self, captures: str, changes: str, table: str) -> None:
+    def mirror_flows(self, captures: str, changes: str, table: str, snapshot: str | None = None) -> None:
         """Keep a flow table in step with a capture folder, given a feed of its uploads and deletions."""
-        self._mirror(FlowMirror(self.spark, table, self._classes, self.settings), captures, changes)
+        self._mirror(FlowMirror(self.spark, table, self._classes, self.settings), captures, changes, snapshot)
 
-    def mirror_class_summary(self, captures: str, changes: str, table: str) -> None:
+    def mirror_class_summary(self, captures: str, changes: str, table: str, snapshot: str | None = None) -> None:
         """Keep the class summary in step with a capture folder, given a feed of its uploads and deletions."""
-        self._mirror(LiveClassSummary(self.spark, table, self._classes, self.settings), captures, changes)
+        self._mirror(LiveClassSummary(self.spark, table, self._classes, self.settings), captures, changes, snapshot)
 
-    def follow_flows(self, feed: str, table: str) -> None:
+    def follow_flows(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring each flow's row up to date with a packet feed."""
-        self._follow(LiveFlows(self.spark, table, self._classes, self.settings), feed)
+        self._follow(LiveFlows(self.spark, table, self._classes, self.settings), feed, snapshot)
 
-    def follow_tls_mix(self, feed: str, table: str) -> None:
+    def follow_tls_mix(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring the TLS report up to date with a packet feed."""
-        self._follow(LiveTlsMix(self.spark, table, self.settings), feed)
+        self._follow(LiveTlsMix(self.spark, table, self.settings), feed, snapshot)
 
-    def follow_samples(self, feed: str, table: str) -> None:
+    def follow_samples(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Store the samples of the new packets in a feed."""
         live = LiveSamples(self.spark, table, self._classes, self.settings)
-        self._follow(live, feed)
+        self._follow(live, feed, snapshot)
         write_rejects(live.unlabelled_paths(), f"{table}/unlabelled.csv")
 
-    def follow_size_histogram(self, feed: str, table: str) -> None:
+    def follow_size_histogram(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring each class's size histogram up to date with a packet feed."""
-        self._follow(LiveSizeHistogram(self.spark, table, self._classes, self.settings), feed)
+        self._follow(LiveSizeHistogram(self.spark, table, self._classes, self.settings), feed, snapshot)
 
-    def follow_traffic(self, feed: str, table: str) -> None:
-        """Bring the five-minute traffic windows up to date with a packet feed."""
-        self._follow(LiveTraffic(self.spark, table, self._classes, self.settings), feed)
+    def follow_traffic(self, feed: str, table: str, snapshot: str | None = None) -> None:
+        """Bring each class's traffic windows up to date with a packet feed."""
+        self._follow(LiveTraffic(self.spark, table, self._classes, self.settings), feed, snapshot)
 
-    def follow_sessions(self, feed: str, table: str) -> None:
+    def follow_sessions(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring the sessions of each connection up to date with a packet feed."""
-        self._follow(LiveSessions(self.spark, table, self.settings), feed)
+        self._follow(LiveSessions(self.spark, table, self.settings), feed, snapshot)
 
     def query(self, name: str, tables: str, output: str) -> None:
         """Run a ready-made query on a folder of Parquet tables, and write its result as Parquet."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tapweave.settings import Settings
 from tapweave.sinks.csv import write_csv
 from tapweave.storage import Location, materialize
 
+log = logging.getLogger(__name__)
+
 
 def fail_if_strict(
     rows: DataFrame, settings: Settings, place: Sequence[str] = ("path",), unless: str = "false"
@@ -30,7 +34,10 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     while Location(rejects.sparkSession, target).exists():
         attempt += 1
         target = f"{path.removesuffix('.csv')}.{attempt}.csv"
-    write_csv(rejects, target)
+    counted = Observation()
+    write_csv(rejects.observe(counted, F.count("*").alias("num_rejects")), target)
+    if num_rejects := counted.get.get("num_rejects"):
+        log.warning("%d inputs were left out; they are listed in %s", num_rejects, target)
 
 
 def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave.jobs.pinning import pin_settings
 from tapweave.jobs.rejects import fail_if_strict
 from tapweave.operators.joins import broadcast_if_small
+from tapweave.operators.labels import Classes
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.tables import BatchTable
 
-_WAVE_BYTES = 1 << 42
+log = logging.getLogger(__name__)
+
+_TASKS_PER_CORE_AND_WAVE = 16
 
 
 class ResumableTable(ABC):
@@ -24,8 +28,11 @@ class ResumableTable(ABC):
     """
 
     schema: str
+    _classes: Classes | None = None
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
+        self.spark = spark
+        self.location = location
         self.settings = settings
         self._table = BatchTable(spark, location, self.schema)
 
@@ -33,30 +40,41 @@ class ResumableTable(ABC):
     def _rows_and_verdicts(self, files: DataFrame) -> DataFrame:
         """Give the table's columns and ``problem``, with a null ``idx`` in each file's verdict."""
 
+    def _num_waves(self, files: DataFrame) -> int:
+        if "num_bytes" not in files.columns:
+            return 1
+        wave_bytes = _TASKS_PER_CORE_AND_WAVE * self.spark.sparkContext.defaultParallelism * self.settings.split_bytes
+        return 1 + (files.agg(F.sum("num_bytes")).first()[0] or 0) // wave_bytes
+
     def add(self, files: DataFrame, waves: int | None = None) -> None:
-        """Store the files that have no verdict yet.
+        """Store the files that are not finished yet.
 
-        They are committed in ``waves``, so that a stop loses at most one. By default, a listed folder gets a
-        wave per 4 TiB, and a table of files, which every wave would have to scan, gets one.
+        They are committed in ``waves``, so that a stop loses at most one. By default, the waves of a listed
+        folder take some minutes each, and a table of files, which every wave would have to scan, gets one.
         """
+        pin_settings(self.spark, self.location, self.settings, self._classes)
         batch_id = self._table.next_batch_id()
         if batch_id:
-            files = files.join(broadcast_if_small(self.verdicts().select("path")), "path", "left_anti")
-        if waves is None and "num_bytes" in files.columns:
-            waves = math.ceil((files.agg(F.sum("num_bytes")).first()[0] or 0) / _WAVE_BYTES)
-        waves = waves or 1
+            finished = self._stored_paths() if self.settings.retry_rejected else self.verdicts().select("path")
+            files = files.join(broadcast_if_small(finished), "path", "left_anti")
+        waves = waves or self._num_waves(files)
         for wave in range(waves):
             share = files.where(f"pmod(xxhash64(path), {waves}) = {wave}") if waves > 1 else files
             rows = fail_if_strict(self._rows_and_verdicts(share), self.settings)
             self._table.append(batch_id + wave, rows, aside="idx IS NULL")
+            log.info("%s: wave %d of %d is stored", self.location, wave + 1, waves)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def verdicts(self) -> DataFrame:
-        """List the finished files, each with its ``problem`` or null."""
+        """List every reading of a file, with its ``problem`` or null."""
         return self._table.read_aside("path string, problem string")
 
+    def _stored_paths(self) -> DataFrame:
+        return self.verdicts().where("problem IS NULL").select("path")
+
     def rejected(self) -> DataFrame:
-        """List the quarantined files with their ``reason``."""
-        return self.verdicts().where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+        """List the files that are still quarantined, with their ``reason``."""
+        bad = self.verdicts().where("problem IS NOT NULL").join(self._stored_paths(), "path", "left_anti")
+        return bad.withColumnRenamed("problem", "reason").distinct()

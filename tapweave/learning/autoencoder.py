@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapweave.operators.arrays import as_matrix, in_slices, sum_arrays
+from tapweave.operators.arrays import as_lists, as_matrix, in_slices, sum_arrays
 from tapweave.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
@@ -102,12 +102,11 @@ def _embed(batches: Iterator[pa.RecordBatch], layers: Layers) -> Iterator[pa.Rec
     for batch in in_slices(batches, 16 * _MINI_BATCH):
         activations = _forward(layers, _inputs(batch["vector"], layers))
         codes = activations[len(layers) // 2]
-        offsets = np.arange(0, codes.size + 1, codes.shape[1], dtype=np.int32)
         yield pa.record_batch(
             {
                 "path": batch["path"],
                 "idx": batch["idx"],
-                "embedding": pa.ListArray.from_arrays(offsets, codes.ravel()),
+                "embedding": as_lists(codes.ravel(), codes.shape[1]),
                 "reconstruction_error": np.square(activations[-1] - activations[0]).mean(axis=1, dtype=np.float64),
             }
         )

@@ -9,6 +9,7 @@ per level, and levels are logarithmically few.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.learning.shapes import signed_sizes
+from tapweave.operators.arrays import as_lists, flat_bytes, in_slices
 from tapweave.operators.joins import with_group_summary
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import materialize
@@ -26,15 +28,9 @@ _FAN_OUT = 2048
 _TILE_ROWS = 8192
 _SEEKERS_AT_ONCE = 512
 
-_FOUND = "flow_id bigint, is_resident boolean, distances array<double>, ids array<bigint>, labels array<bigint>"
-
-
-def _matrix(shapes: pa.Array) -> np.ndarray:
-    return shapes.flatten().to_numpy().reshape(len(shapes), -1)
-
-
-def _lists(values: pa.Array, width: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+# Once routed, a shape travels as the bytes of its doubles, which Spark moves far faster than an array.
+_ROUTED = "flow_id bigint, label bigint, lot double, shape binary, cells array<bigint>"
+_FOUND = "flow_id bigint, distances array<double>, ids array<bigint>, labels array<bigint>"
 
 
 def _closest(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,48 +45,78 @@ def _closest(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.n
     return np.concatenate(rows), np.concatenate(distances)
 
 
+def _route(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, pivot_ids: np.ndarray, probes: int
+) -> Iterator[pa.RecordBatch]:
+    """Give each flow the ``cells`` of its nearest top-level pivots."""
+    for batch in in_slices(batches, _TILE_ROWS):
+        shapes = batch["shape"].flatten().to_numpy().reshape(len(batch), -1)
+        rows, _ = _closest(shapes, pivots, probes)
+        packed, cells = pa.array(map(bytes, shapes), pa.binary()), as_lists(pivot_ids[rows.ravel()], rows.shape[1])
+        yield batch.select(["flow_id", "label", "lot"]).append_column("shape", packed).append_column("cells", cells)
+
+
+def _unpacked(flows: pa.Table) -> np.ndarray:
+    return flat_bytes(flows["shape"].combine_chunks())[0].view(np.float64).reshape(len(flows), -1)
+
+
 def _search_tile(seekers: pa.Table, targets: pa.Table, count: int) -> pa.Table:
     if len(seekers) and len(targets):
         targets = targets.sort_by("flow_id")
-        rows, distances = _closest(*(_matrix(side["shape"].combine_chunks()) for side in (seekers, targets)), count)
+        rows, distances = _closest(_unpacked(seekers), _unpacked(targets), count)
     else:
         seekers, rows, distances = seekers[:0], np.empty((0, 1), np.int64), np.empty((0, 1))
-    found = targets.select(["flow_id", "label"]).take(rows.ravel())
-    columns = (pa.array(distances.ravel()), found["flow_id"].combine_chunks(), found["label"].combine_chunks())
-    lists = {name: _lists(values, rows.shape[1]) for name, values in zip(("distances", "ids", "labels"), columns)}
-    return pa.table({"flow_id": seekers["flow_id"], "is_resident": seekers["is_resident"], **lists})
+    found, width = targets.select(["flow_id", "label"]).take(rows.ravel()), rows.shape[1]
+    return pa.table(
+        {
+            "flow_id": seekers["flow_id"],
+            "distances": as_lists(distances.ravel(), width),
+            "ids": as_lists(found["flow_id"].combine_chunks(), width),
+            "labels": as_lists(found["label"].combine_chunks(), width),
+        }
+    )
 
 
-def _search(routed: DataFrame, seeks: str, is_target: str, count: int) -> DataFrame:
-    """Give each point that ``seeks`` its ``nearest`` targets within its ``cells``.
+def _search(routed: DataFrame, highest_lot: float, count: int) -> DataFrame:
+    """Give each flow its ``nearest`` targets within its ``cells``. Targets are the flows up to ``highest_lot``.
 
     A crowded cell is cut into tiles of bounded size on both sides, and every tile is searched.
     """
-    visits = routed.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (choice, cell)").selectExpr(
-        "*", f"{seeks} AS seeks", f"choice = 0 AND {is_target} AS is_target"
-    )
-    sizes = [f"1 + count_if({role}) div {_TILE_ROWS} AS {role}_tiles" for role in ("seeks", "is_target")]
-    tiled = with_group_summary(visits.where("seeks OR is_target"), ["cell"], sizes, "shiftright(flow_id, 12)")
-    own, every = "pmod(xxhash64(flow_id, cell), {}_tiles)".format, "explode(sequence(0, {}_tiles - 1))".format
-    seekers = tiled.where("seeks").selectExpr(
-        "cell", f"{own('seeks')} AS down", f"{every('is_target')} AS across", "flow_id", "is_resident", "shape"
-    )
-    targets = tiled.where("is_target").selectExpr(
-        "cell", f"{every('seeks')} AS down", f"{own('is_target')} AS across", "flow_id", "label", "shape"
+    visits = routed.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (choice, cell)").withColumn(
+        "is_target", (F.col("choice") == 0) & (F.col("lot") <= highest_lot)
     )
+    sizes = [f"1 + count(*) div {_TILE_ROWS} AS num_down", f"1 + count_if(is_target) div {_TILE_ROWS} AS num_across"]
+    tiled = with_group_summary(visits, ["cell"], sizes, "shiftright(flow_id, 12)")
+
+    def in_tiles(flows: DataFrame, own: str, every: str) -> DataFrame:
+        place = f"pmod(xxhash64(flow_id, cell), num_{own}) AS {own}"
+        return flows.selectExpr("*", place, f"explode(sequence(0, num_{every} - 1)) AS {every}")
+
     tile = ("cell", "down", "across")
+    seekers = in_tiles(tiled, "down", "across").select(*tile, "flow_id", "shape")
+    targets = in_tiles(tiled.where("is_target"), "across", "down").select(*tile, "flow_id", "label", "shape")
+    nearest = f"slice(sort_array(flatten(collect_list(arrays_zip(distances, ids, labels)))), 1, {count}) AS nearest"
     return (
         seekers.groupBy(*tile)
         .cogroup(targets.toDF(*targets.columns).groupBy(*tile))
         .applyInArrow(lambda left, right: _search_tile(left, right, count), _FOUND)
-        .groupBy("flow_id", "is_resident")
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list(arrays_zip(distances, ids, labels)))), 1, {count}) AS nearest"))
+        .groupBy("flow_id")
+        .agg(F.expr(nearest))
     )
 
 
-def _top_cells(shapes: pa.Array, pivots: np.ndarray, ids: np.ndarray, probes: int) -> pa.Array:
-    rows, _ = _closest(_matrix(shapes), pivots, probes)
-    return _lists(pa.array(ids[rows.ravel()]), rows.shape[1])
+def _residents(flows: DataFrame, copies: int, seed: int) -> DataFrame:
+    """Keep the lowest ids of each shape. The first draws a ``lot`` from 0 to 1 to be a pivot; the others get 2."""
+    lot = f"if(copy = 1, xxhash64(shape, {seed}L) / {2**64}D + 0.5, 2D) AS lot"
+    numbered = flows.selectExpr("*", "row_number() OVER (PARTITION BY hash(shape), shape ORDER BY flow_id) AS copy")
+    return numbered.where(f"copy <= {copies}").selectExpr("flow_id", lot)
+
+
+def _pivots_per_level(num_shapes: int) -> list[int]:
+    sizes = [1 + num_shapes // _SHAPES_PER_CELL]
+    while sizes[0] > _FAN_OUT:
+        sizes.insert(0, max(math.isqrt(sizes[0]), math.ceil(sizes[0] / _FAN_OUT)))
+    return sizes
 
 
 def similar_flows(dataset: DataFrame, count: int = 5, probes: int = 8, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,31 +127,24 @@ def similar_flows(dataset: DataFrame, count: int = 5, probes: int = 8, settings:
     """
     shapes, names = signed_sizes(dataset, settings)
     flows = shapes.selectExpr("flow_id", "label", f"array({', '.join(names)}) AS shape")
-    residents = materialize(
-        flows.selectExpr("*", "row_number() OVER (PARTITION BY shape ORDER BY flow_id) AS copy")
-        .where(f"copy <= {count + 1}")
-        .selectExpr("* EXCEPT (copy)", f"if(copy = 1, xxhash64(shape, {settings.seed}L) / {2**64}D + 0.5, NULL) AS lot"),
-        "residents",
-    )
-    num_shapes = residents.where("lot IS NOT NULL").count()
-    level_sizes = [1 + num_shapes // _SHAPES_PER_CELL]
-    while level_sizes[0] > _FAN_OUT:
-        level_sizes.insert(0, max(math.isqrt(level_sizes[0]), math.ceil(level_sizes[0] / _FAN_OUT)))
+    residents = materialize(_residents(flows, count + 1, settings.seed), "residents")
+    flows = flows.join(residents, "flow_id", "left")
+    num_shapes = residents.where("lot <= 1").count()
+    top_size, *lower_sizes = _pivots_per_level(num_shapes)
 
     # Each cell holds its own pivot, so this many probes always find enough neighbours.
     probes = max(probes, count + 1)
-    top = residents.where("lot IS NOT NULL").orderBy("lot", "flow_id").take(level_sizes[0])
-    ids, pivots = np.array([row.flow_id for row in top]), np.array([row.shape for row in top])
-    route = partial(_top_cells, pivots=pivots, ids=ids, probes=probes)
-    points = residents.selectExpr("*", "true AS is_resident").union(flows.selectExpr("*", "NULL", "false"))
-    routed = materialize(points.withColumn("cells", F.arrow_udf(lambda shape: route(shape), "array<bigint>")("shape")), "cells")
-    for size in level_sizes[1:]:
-        found = _search(routed, "true", f"lot <= {max(size / num_shapes, top[-1].lot):.17e}D", probes)
-        rerouted = points.join(found, ["flow_id", "is_resident"]).selectExpr("* EXCEPT (nearest)", "nearest.ids AS cells")
-        routed = materialize(rerouted, "cells")
+    top = flows.where("lot <= 1").orderBy("lot", "flow_id").take(top_size)
+    pivots, pivot_ids = np.array([row.shape for row in top]), np.array([row.flow_id for row in top])
+    route = partial(_route, pivots=pivots, pivot_ids=pivot_ids, probes=probes)
+    routed = materialize(flows.mapInArrow(route, _ROUTED), "cells")
+    for size in lower_sizes:
+        found = _search(routed, max(size / num_shapes, top[-1].lot), probes)
+        cells = found.selectExpr("flow_id", "nearest.ids AS cells")
+        routed = materialize(routed.drop("cells").join(cells, "flow_id"), "cells")
     others = f"slice(filter(nearest, other -> other.ids != flow_id), 1, {count})"
     return (
-        _search(routed, "NOT is_resident", "is_resident", count + 1)
+        _search(routed, math.inf, count + 1)
         .selectExpr("flow_id", f"posexplode({others}) AS (at, other)")
         .selectExpr(
             "flow_id",

@@ -44,6 +44,11 @@ def as_numbers(batch: pa.RecordBatch | pa.Table, columns: Iterable[str]) -> np.n
     return np.where(np.isfinite(matrix), matrix, 0.0)
 
 
+def as_lists(values: np.ndarray | pa.Array, width: int) -> pa.ListArray:
+    """Group flat values into lists of one length."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that none is empty or longer than ``num_rows``."""
     for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -50,6 +51,12 @@ class Classes:
         """The classes as the small side of a join; broadcast if the list was found to be short."""
         return self._table if self._inline is None else F.broadcast(self._table)
 
+    def fingerprint(self) -> int:
+        """A number that changes when a class is added, renamed or renumbered."""
+        if self._inline is None:
+            return self._table.selectExpr("sum(crc32(concat(label_id, ' ', name)))").first()[0]
+        return sum(zlib.crc32(f"{label} {name}".encode()) for label, name in self._inline)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``label`` to rows that have a ``path``; null where no name matches."""
         if not self._inline:

@@ -37,6 +37,7 @@ class Settings:
 
     formats: tuple[str, ...] = _option(("pcap",), "file formats to accept; files in any other are rejected")
     strict: bool = _option(False, "fail on the first bad file or line instead of listing it and going on")
+    retry_rejected: bool = _option(False, "when adding to a table, read the files that it has rejected again")
     single_file: bool = _option(True, "write a CSV data set as one file rather than as a folder of parts")
     partitions: int | None = _option(None, "shuffle the packets of a folder into this many tasks after reading")
     split_bytes: int = _option(128 << 20, "a larger pcap file is read by several tasks, one byte range each")
@@ -53,13 +54,15 @@ class Settings:
     mask_port: bool = _option(True, "blank the TCP and UDP ports in samples and copies")
     num_shards: int = _option(16384, "number of shards over which packet samples are shuffled")
     seed: int = _option(0, "seed of that shuffle and of the models")
+    window_seconds: int = _option(300, "length of the windows in which live traffic is reported")
+    idle_seconds: int = _option(60, "a longer pause in a connection ends its session")
 
     def __post_init__(self) -> None:
         for name, allowed in CHOICES.items():
             value = getattr(self, name)
             if not set([value] if isinstance(value, str) else value) <= set(allowed):
                 raise ValueError(f"{name} must be among {allowed}, not {value!r}")
-        for name in ("split_bytes", "sequence_length", "vector_width", "num_shards"):
+        for name in ("split_bytes", "sequence_length", "vector_width", "num_shards", "window_seconds", "idle_seconds"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

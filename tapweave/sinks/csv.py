@@ -65,7 +65,7 @@ def _join_remote(folder: Location, sizes: dict[str, int]) -> Location:
     try:
         folder.fs.concat(parts[0].path, rest)
     except UnsupportedOperationException:
-        log.warning("This file system cannot join files; the output is a folder with the header and the parts.")
+        log.warning("This file system cannot join files; the output is a folder with a header and the parts.")
         return folder
     return parts[0]
 
@@ -83,6 +83,7 @@ def _one_file(spark: SparkSession, path: str, columns: list[str]) -> Iterator[st
         (folder / "header").create(header)
         join = _join_in_place if folder.uri.startswith("file:") else _join_remote
         join(folder, {"header": len(header), **{name: written[name] for name in in_order}}).move_to(target)
+    log.info("wrote %s", target.uri)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = True) -> None:

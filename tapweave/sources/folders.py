@@ -48,7 +48,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     the same files as the first attempt.
     """
     root = Location(spark, folder)
-    root.require_present()
+    if not root.is_folder():
+        raise FileNotFoundError(f"no such folder: {root.uri}")
     entries = spark.sql(
         "SELECT '' AS path, true AS is_folder, bigint(NULL) AS num_bytes, cast(NULL AS timestamp_ntz) AS modified_at"
     )

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave.jobs.pinning import pin_settings
 from tapweave.jobs.rejects import fail_if_strict
+from tapweave.operators.decode import extend
 from tapweave.operators.flows import drop_tiny, summarise_files, with_sequences
 from tapweave.operators.labels import Classes, label_files
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW
@@ -71,16 +73,20 @@ class FolderMirror(LiveTable):
             return
         if self._files.versions.next_batch_id() > 1:
             raise RuntimeError(f"{self.location} has already taken changes and cannot be loaded any more")
-        self._merge_versions(files.selectExpr("*", "modified_at AS version_at", "bigint(NULL) AS change_id"), 0)
+        pin_settings(self.spark, self.location, self.settings, self._classes)
+        self._merge_versions(extend(files, {"version_at": "modified_at", "change_id": "bigint(NULL)", "copy": "0"}), 0)
 
     def _merge(self, rows: DataFrame, batch_id: int) -> None:
-        problem = f"if(deleted, '{_DELETED}', NULL) AS problem"
-        self._merge_versions(rows.selectExpr("*", "changed_at AS version_at", problem), batch_id)
+        # A repeated change is measured apart and then ties with itself, which spares a shuffle of the contents.
+        version = {
+            "version_at": "changed_at",
+            "problem": f"if(deleted, '{_DELETED}', NULL)",
+            "copy": "monotonically_increasing_id()",
+        }
+        self._merge_versions(extend(rows, version), batch_id)
 
     def _merge_versions(self, files: DataFrame, batch_id: int) -> None:
-        # A repeated change is measured apart and then ties with itself, which spares a shuffle of the contents.
-        deliveries = label_files(files, self._classes).withColumn("delivery", F.monotonically_increasing_id())
-        measured = self._measure(deliveries, ["version_at", "change_id", "label", "delivery"])
+        measured = self._measure(label_files(files, self._classes), ["version_at", "change_id", "label", "copy"])
         self._files.upsert(batch_id, fail_if_strict(measured, self.settings, unless=f"problem = '{_DELETED}'"))
 
     def _flows_among(self, versions: DataFrame) -> DataFrame:

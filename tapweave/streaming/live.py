@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapweave.jobs.pinning import pin_settings
+from tapweave.operators.labels import Classes
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.tables import BatchTable
 from tapweave.sinks.upserts import Batch, FoldingTable
+from tapweave.storage import Location
 from tapweave.streaming.ledger import PacketLedger
 
+log = logging.getLogger(__name__)
+
 
 class LiveTable(ABC):
     """A result under ``location`` that follows a stream.
@@ -22,6 +28,7 @@ class LiveTable(ABC):
 
     # The table that ``_merge`` writes last. Once it has a batch, all tables have.
     _result: BatchTable | FoldingTable
+    _classes: Classes | None = None
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
@@ -41,12 +48,17 @@ class LiveTable(ABC):
         batch_id = stream_batch_id + 1
         if not self._result.has(batch_id):
             self._merge(rows, batch_id)
+            log.info("%s: batch %d is stored", self.location, batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream``: at an interval such as ``"1 minute"``, or else until what is there now is used up."""
+        checkpoint = Location(self.spark, f"{self.location}/checkpoint")
+        if self._result.has(1) and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.uri} is gone, so new batches would be taken for stored ones")
+        pin_settings(self.spark, self.location, self.settings, self._classes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._prepare(stream).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint.uri).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that the stream holds now, and read the result."""

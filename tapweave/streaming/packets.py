@@ -65,17 +65,9 @@ class LiveTraffic(LivePacketTable):
     _WINDOW = (DAY, "window_start")
     _SUMS = ("num_packets", "tls_packets", "num_bytes", "num_flows")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        classes: Classes,
-        settings: Settings = DEFAULTS,
-        window_seconds: int = 300,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, classes: Classes, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
         self._classes = classes
-        self._window_seconds = window_seconds
         window, sums = f"{DAY} int, window_start bigint", ", ".join(f"{name} bigint" for name in self._SUMS)
         self._active = KeyedTable(spark, f"{location}/active", f"{window}, path string", [*self._WINDOW, "path"])
         self._result = KeyedTable(
@@ -86,7 +78,7 @@ class LiveTraffic(LivePacketTable):
         return decode(stream, self.settings).select("path", "idx", "ts_ns", "frame_len", "has_tls")
 
     def _per_flow_and_window(self, blocks: DataFrame) -> DataFrame:
-        window_start = F.expr(times.period_start(self._window_seconds)).alias("window_start")
+        window_start = F.expr(times.period_start(self.settings.window_seconds)).alias("window_start")
         totals = each_packet(blocks).groupBy(window_start, "path").agg(
             F.count("*").alias("num_packets"),
             F.count_if("has_tls").alias("tls_packets"),

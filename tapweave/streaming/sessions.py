@@ -18,17 +18,14 @@ _SUMS = ("num_packets", "num_bytes", "packets_from_a")
 
 
 class LiveSessions(LivePacketTable):
-    """Connections, cut into sessions where they idle for longer than ``idle_seconds``.
+    """Connections, cut into sessions where they idle for longer than ``Settings.idle_seconds``.
 
     A late packet can extend a stored session or join two, and then replaces them. Spark's ``session_window``
     would drop such a packet or hold every session in memory, and it rounds times to microseconds.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, settings: Settings = DEFAULTS, idle_seconds: int = 60
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
-        self._idle_seconds = idle_seconds
         texts = [f"{name} string" for name in _CONNECTION]
         numbers = [f"{name} bigint" for name in ("start_ns", "end_ns", *_SUMS)]
         self._result = KeyedTable(spark, f"{location}/sessions", ", ".join(texts + numbers), [*_CONNECTION, "start_ns"])
@@ -39,7 +36,7 @@ class LiveSessions(LivePacketTable):
 
     def _spans(self, packets: DataFrame) -> DataFrame:
         """Collapse packets by periods of the idle time. No session can end within one, however busy it is."""
-        period = F.expr(times.period_start(self._idle_seconds))
+        period = F.expr(times.period_start(self.settings.idle_seconds))
         spans = packets.groupBy("path", "transport", "src_endpoint", "dst_endpoint", period).agg(
             F.min("ts_ns").alias("start_ns"),
             F.max("ts_ns").alias("end_ns"),
@@ -60,12 +57,13 @@ class LiveSessions(LivePacketTable):
 
     def _changed_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """Chain new spans and stored sessions in time order, and keep the chains that have a new span."""
+        idle_ns = self.settings.idle_seconds * times.SECOND_NS
         in_time = f"PARTITION BY {', '.join(_CONNECTION)} ORDER BY start_ns"
         reached = f"max(end_ns) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
             arrived.selectExpr("*", "true AS is_new")
             .unionByName(stored.selectExpr("*", "false AS is_new"))
-            .selectExpr("*", f"start_ns - {reached} > {self._idle_seconds * times.SECOND_NS} AS follows_pause")
+            .selectExpr("*", f"start_ns - {reached} > {idle_ns} AS follows_pause")
             .selectExpr("*", f"count_if(follows_pause) OVER ({in_time}) AS session")
             .groupBy(*_CONNECTION, "session")
             .agg(

@@ -17,7 +17,8 @@ from tests.rows import capture_table, write_folder
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",

@@ -1,10 +1,13 @@
-"""Stop a job at the worst moment: after it has written a batch, but before it has committed it."""
+"""Failures at the worst moment: after the work is written, but before it is committed."""
 
 from __future__ import annotations
 
 from itertools import count
 from unittest import mock
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from tapweave.storage import Location
 
 
@@ -22,3 +25,14 @@ def stop_before_commit(number: int):
         create(location, *content)
 
     return mock.patch.object(Location, "create", create_or_stop)
+
+
+def with_lost_first_attempts(rows: DataFrame) -> DataFrame:
+    """Make the first attempt of every task fail once it has passed on all its rows."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a loss that is made up for a test")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)

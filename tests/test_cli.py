@@ -9,7 +9,6 @@ from tapweave import schemas
 from tapweave.cli import main
 from tapweave.jobs.ingest import PacketTable
 from tapweave.streaming.captures import ArrivingFlows, LiveClassSummary
-from tapweave.streaming.packets import LiveSizeHistogram
 from tests import wire
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, read_csv, reasons, write_folder
@@ -86,8 +85,8 @@ def test_feeds_are_followed(spark, run, folder, classes, tmp_path):
     (tmp_path / "changes").mkdir()
     rows = [("mail.pcap", 0, 0, 1, None, wire.tcp_frame(b"x"))] * 2
     pq.write_table(arrow_table(rows, schemas.PACKETS), tmp_path / "packets/0.parquet")
-    assert run("follow-size-histogram", f"{tmp_path}/packets", f"{tmp_path}/sizes") == 0
-    assert_same_rows(LiveSizeHistogram(spark, f"{tmp_path}/sizes", classes).read(), [(1, 41, 1)])
+    assert run("follow-size-histogram", f"{tmp_path}/packets", f"{tmp_path}/sizes", f"{tmp_path}/snapshot") == 0
+    assert pq.read_table(tmp_path / "snapshot").to_pylist() == [{"label": 1, "size": 41, "cnt": 1}]
     assert run("mirror-class-summary", folder, f"{tmp_path}/changes", f"{tmp_path}/summary") == 0
     summary = LiveClassSummary(spark, f"{tmp_path}/summary", classes).read()
     assert_same_rows(summary.select("name", "total_packets"), [("chat", 10), ("mail", 40)])

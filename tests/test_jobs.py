@@ -13,6 +13,7 @@ import pytest
 from tapweave.jobs import exports, flows, rewrite, samples
 from tapweave.jobs.ingest import PacketTable
 from tapweave.operators.flows import to_wide
+from tapweave.operators.labels import Classes
 from tapweave.plans.captures import packet_matrix_job
 from tapweave.schemas import flow_columns
 from tapweave.settings import Settings
@@ -24,7 +25,7 @@ from tapweave.sources.tables import read_table
 from tests.brute_force import captures as expected_of_captures
 from tests.brute_force import datasets as expected_of_datasets
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_before_commit, with_lost_first_attempts
 from tests.rows import capture_table, read_csv, read_folder, reasons
 
 STRICT = Settings(strict=True)
@@ -35,7 +36,7 @@ REJECTED = {**UNSOUND, "nameless.pcap": "no class name in the path"}
 NUM_SAMPLES = 39 + 9 + 8
 
 
-def test_the_flow_data_set_is_one_file_of_96_columns(spark, files, classes, tmp_path):
+def test_the_flow_data_set_is_one_file_of_96_columns(spark, files, classes, tmp_path, caplog):
     output = f"{tmp_path}/output.csv"
     returned = flows.write_flow_dataset(files, output, classes)
     rows = read_csv(output)
@@ -44,6 +45,7 @@ def test_the_flow_data_set_is_one_file_of_96_columns(spark, files, classes, tmp_
     assert_same_rows(read_flow_csv(spark, output), to_wide(returned))
     assert_same_rows(read_flow_csv(spark, output, infer=True), to_wide(returned))
     assert reasons(f"{output}.rejected.csv") == REJECTED
+    assert "2 inputs were left out" in caplog.text
     assert sorted(path.name for path in tmp_path.iterdir()) == ["output.csv", "output.csv.rejected.csv"]
 
 
@@ -113,6 +115,16 @@ def test_tasks_join_large_csv_parts_in_order(spark, tmp_path, monkeypatch):
     assert list(read_folder(tmp_path)) == ["out.csv"]
 
 
+def test_csv_on_a_store_that_cannot_join_files(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./out", tmp_path.as_uri())
+    numbers, text = spark.range(3, numPartitions=3), b"id\n0\n1\n2\n"
+    csv.write_csv(numbers, "viewfs://store/out/small.csv")
+    assert (tmp_path / "small.csv").read_bytes() == text
+    monkeypatch.setattr(csv, "SMALL_FILE_BYTES", 0)
+    csv.write_csv(numbers, "viewfs://store/out/large.csv")
+    assert b"".join(path.read_bytes() for path in sorted((tmp_path / "large.csv").glob("[hp]*"))) == text
+
+
 def test_shards_hold_every_sample_and_are_drawn_evenly(spark, tables):
     stored = packet_matrix_job(spark, tables.folder)
     assert_same_rows(stored.drop("shard"), expected_of_captures.sample_digests(tables))
@@ -156,6 +168,34 @@ def test_stopped_sharding_loses_and_doubles_nothing(spark, files, classes, tmp_p
     assert len(keys) == len(set(keys)) == NUM_SAMPLES
 
 
+def test_retried_tasks_lose_and_double_nothing(spark, files, contents, classes, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    unsteady = with_lost_first_attempts(capture_table(session, contents).coalesce(1))
+    shards = samples.SampleShards(spark, f"{tmp_path}/shards", classes)
+    shards.add(unsteady)
+    assert shards.read().count() == shards.read().distinct().count() == NUM_SAMPLES
+    assert_same_rows(rewrite.export_masked(unsteady, f"{tmp_path}/a"), rewrite.export_masked(files, f"{tmp_path}/b"))
+    assert read_folder(tmp_path / "a") == read_folder(tmp_path / "b")
+
+
+def test_rejected_files_are_read_again_only_on_request(spark, contents, tmp_path):
+    cut, mended = (capture_table(spark, {"a.pcap": contents[name]}) for name in ("chat_cut.pcap", "nameless.pcap"))
+    table = PacketTable(spark, str(tmp_path))
+    table.add(cut)
+    table.add(mended)
+    assert (table.read().count(), table.rejected().count()) == (0, 1)
+    PacketTable(spark, str(tmp_path), Settings(retry_rejected=True)).add(mended)
+    assert (table.read().count(), table.rejected().count()) == (12, 0)
+
+
+def test_a_table_refuses_to_go_on_with_other_settings_or_classes(spark, files, classes, tmp_path):
+    samples.SampleShards(spark, str(tmp_path), classes).add(files)
+    renumbered, unmasked = Classes.of(spark, ["mail", "chat"]), Settings(mask_ip=False, strict=True)
+    with pytest.raises(ValueError, match="other mask_ip, classes;"):
+        samples.SampleShards(spark, str(tmp_path), renumbered, unmasked).add(files)
+
+
 def test_a_strict_ingest_stores_nothing(spark, files, tmp_path):
     table = PacketTable(spark, str(tmp_path), STRICT)
     with pytest.raises(Exception, match="chat_cut.pcap"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -101,6 +102,13 @@ def test_unlabelled_paths_are_listed_and_a_batch_may_bring_nothing(spark, classe
     assert_same_rows(live.unlabelled_paths(), [("other.pcap", 2)])
 
 
+def test_a_table_without_its_checkpoint_refuses_new_batches(spark, classes, tmp_path, deliver):
+    deliver(LiveSizeHistogram(spark, f"{tmp_path}/live", classes), [packet(0)])
+    shutil.copytree(tmp_path / "live", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        deliver(LiveSizeHistogram(spark, f"{tmp_path}/copy", classes), [packet(1)])
+
+
 def test_a_late_upload_does_not_revive_a_deleted_file(spark, files, contents, classes, tmp_path, deliver):
     mirror, path = FlowMirror(spark, f"{tmp_path}/live", classes), "mail/a b%20+.pcap"
     mirror.load(files)
