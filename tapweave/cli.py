@@ -27,7 +27,8 @@ def _options() -> argparse.ArgumentParser:
             form = {"choices": CHOICES[field.name]} if field.name in CHOICES else {"type": int, "metavar": "N"}
         if isinstance(field.default, tuple):
             form["nargs"] = "*"
-        parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help=field.metadata["help"], **form)
+        flag = f"--{field.name.replace('_', '-')}"
+        parser.add_argument(flag, default=field.default, help=field.metadata["help"], **form)
     return parser
 
 

@@ -72,7 +72,10 @@ def train_capture_model(dataset: DataFrame, classes: Classes, path: str, setting
 def classify_files(
     files: DataFrame, model: FlowModel, classes: Classes, rejects: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Predict the class of each sound capture that is not tiny, from its packets only; list the unsound in ``rejects``."""
+    """Predict the class of each sound capture that is not tiny, from its packets only.
+
+    The unsound files are listed in the CSV file ``rejects``.
+    """
     summaries = summarise_files(classes.label(files), settings, keep=["label"])
     rows = with_sequences(summaries, settings).select("path", *FLOW_FIELDS, "problem")
     flows = to_wide(drop_tiny(screen(rows, rejects, settings), settings), settings, keep=["path"])

@@ -62,9 +62,9 @@ def _assign(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = as_numbers(batch, names)
-        clusters = _nearest(shapes, centres)
+        clusters = _nearest(shapes, centres).astype(np.int32)
         distances = np.square(shapes - means[clusters]).sum(axis=1)
-        yield pa.record_batch({"flow_id": batch["flow_id"], "cluster": clusters.astype(np.int32), "distance_sq": distances})
+        yield pa.record_batch({"flow_id": batch["flow_id"], "cluster": clusters, "distance_sq": distances})
 
 
 def shape_clusters(

@@ -1,7 +1,8 @@
 """Classify flows by regularised linear discriminant analysis.
 
-The model follows from per-class sums and one Gram matrix, so training is a single pass, and several models can
-share it. Those sums are whole numbers, so the result does not depend on how the rows were partitioned.
+The model follows from per-class sums and one Gram matrix, so training is a single pass where MLlib's logistic
+regression or forests would take dozens, and several models can share it. Those sums are whole numbers, so the result
+does not depend on how the rows were partitioned.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class FlowModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
-        row = {**asdict(self.encoding), **{name: getattr(self, name).tolist() for name in ("labels", "weights", "bias")}}
+        row = asdict(self.encoding) | {name: getattr(self, name).tolist() for name in ("labels", "weights", "bias")}
         doubles = pa.list_(pa.float64())
         schema = pa.schema(
             {
@@ -65,7 +66,9 @@ class FlowModel:
         return cls(encoding, np.array(row.labels, np.int64), np.array(row.weights), np.array(row.bias))
 
 
-def _statistics(batches: Iterator[pa.RecordBatch], encodings: Sequence[FlowEncoding]) -> Iterator[tuple[str, np.ndarray]]:
+def _statistics(
+    batches: Iterator[pa.RecordBatch], encodings: Sequence[FlowEncoding]
+) -> Iterator[tuple[str, np.ndarray]]:
     for batch in in_slices(batches, _ROWS_AT_ONCE):
         batch = batch.sort_by("target")
         labels, firsts = np.unique(batch["target"].to_numpy(), return_index=True)
@@ -99,7 +102,9 @@ def fit(flows: DataFrame, target: str, encodings: Sequence[FlowEncoding] = (Flow
     return [_solve(encoding, number, sums) for number, encoding in enumerate(encodings)]
 
 
-def _predict(batches: Iterator[pa.RecordBatch], models: Sequence[FlowModel], keep: list[str]) -> Iterator[pa.RecordBatch]:
+def _predict(
+    batches: Iterator[pa.RecordBatch], models: Sequence[FlowModel], keep: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _ROWS_AT_ONCE):
         for number, model in enumerate(models):
             if len(model.labels):

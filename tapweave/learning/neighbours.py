@@ -109,7 +109,7 @@ def _residents(flows: DataFrame, copies: int, seed: int) -> DataFrame:
     """Keep the lowest ids of each shape. The first draws a ``lot`` from 0 to 1 to be a pivot; the others get 2."""
     lot = f"if(copy = 1, xxhash64(shape, {seed}L) / {2**64}D + 0.5, 2D) AS lot"
     numbered = flows.selectExpr("*", "row_number() OVER (PARTITION BY hash(shape), shape ORDER BY flow_id) AS copy")
-    return numbered.where(f"copy <= {copies}").selectExpr("flow_id", lot)
+    return numbered.where(f"copy <= {copies}").selectExpr("flow_id", "shape", lot)
 
 
 def _pivots_per_level(num_shapes: int) -> list[int]:
@@ -128,13 +128,13 @@ def similar_flows(dataset: DataFrame, count: int = 5, probes: int = 8, settings:
     shapes, names = signed_sizes(dataset, settings)
     flows = shapes.selectExpr("flow_id", "label", f"array({', '.join(names)}) AS shape")
     residents = materialize(_residents(flows, count + 1, settings.seed), "residents")
-    flows = flows.join(residents, "flow_id", "left")
+    flows = flows.join(residents.drop("shape"), "flow_id", "left")
     num_shapes = residents.where("lot <= 1").count()
     top_size, *lower_sizes = _pivots_per_level(num_shapes)
 
     # Each cell holds its own pivot, so this many probes always find enough neighbours.
     probes = max(probes, count + 1)
-    top = flows.where("lot <= 1").orderBy("lot", "flow_id").take(top_size)
+    top = residents.where("lot <= 1").orderBy("lot", "flow_id").take(top_size)
     pivots, pivot_ids = np.array([row.shape for row in top]), np.array([row.flow_id for row in top])
     route = partial(_route, pivots=pivots, pivot_ids=pivot_ids, probes=probes)
     routed = materialize(flows.mapInArrow(route, _ROUTED), "cells")

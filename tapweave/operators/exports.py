@@ -98,7 +98,9 @@ def type_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     columns = list(flow_columns(length))
     first_gap = columns.index(sequence_columns("t", length)[0])
     fits = f"""transform(cells, (cell, at) -> if(
-        at >= {first_gap} AND at < {first_gap + length}, {_number("cell")} IS NOT NULL, {_is_integer("cell")} <=> true))"""
+        at >= {first_gap} AND at < {first_gap + length},
+        {_number("cell")} IS NOT NULL,
+        {_is_integer("cell")} <=> true))"""
     problem = f"""CASE
         WHEN ragged THEN 'the field count differs from the header'
         WHEN misfit >= 0 THEN concat(
@@ -111,7 +113,8 @@ def type_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             return f"cast(slice(cells, {columns.index(sequence_columns(name)[0]) + 1}, {length}) AS array<{kind}>)"
         return f"{kind}(cells[{columns.index(name)}])"
 
-    is_plain = _cells_match((_INTEGER, first_gap), (_SHORT_NUMBER, length), (_INTEGER, len(columns) - first_gap - length))
+    after_gaps = len(columns) - first_gap - length
+    is_plain = _cells_match((_INTEGER, first_gap), (_SHORT_NUMBER, length), (_INTEGER, after_gaps))
     misfit = f"if({is_plain}, 0, int(array_position({fits}, false))) - 1"
     return extend(pick_cells(lines, columns), {"misfit": misfit}).selectExpr(
         "file_name",

@@ -17,6 +17,7 @@ from tapweave.storage import materialize
 _PAGE_BITS, _SPAN_BITS, _SEQUENCE_BITS = 9, 16, 32
 _PAGE_LEN, _SPAN_LEN = 1 << _PAGE_BITS, 1 << _SPAN_BITS
 _STREAM = "concat(src_endpoint, dst_endpoint) AS stream"
+_PROTOCOLS = f"array_join({tls.alpn_names('hello')}, ',')"
 
 
 def hellos(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,8 +121,10 @@ def _stream_pages(segments: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def reassemble_server_hellos(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read every server hello, fetching the rest of a split one from the other segments of its TCP stream.
+def _reassemble(packets: DataFrame, kind: str, settings: Settings, **readings: str) -> DataFrame:
+    """Read every hello of a kind, fetching the rest of a split one from the other segments of its TCP stream.
+
+    ``readings`` are further columns, as SQL over the bytes in ``hello``. They are null unless it is ``complete``.
 
     Streams are resolved page by page, independently of who asks, and hellos then look their pages up. So
     segments and hellos are never paired, and only bytes near a split hello are kept.
@@ -132,7 +135,7 @@ def reassemble_server_hellos(packets: DataFrame, settings: Settings = DEFAULTS)
         .selectExpr("*", _STREAM, f"{frames.TCP_SEQUENCE} AS seq")
     )
     starts = materialize(
-        segments.where(f"{tls.HANDSHAKE_TYPE} = {tls.SERVER_HELLO}")
+        segments.where(f"{tls.HANDSHAKE_TYPE} = {kind}")
         .selectExpr("path", "idx", "stream", "seq", "payload", f"{tls.HANDSHAKE_LEN} AS hello_len")
         .selectExpr("* EXCEPT (payload)", "substring(payload, 1, hello_len) AS opening")
         .distinct()
@@ -156,5 +159,15 @@ def reassemble_server_hellos(packets: DataFrame, settings: Settings = DEFAULTS)
         "bigint(hello_len) AS hello_len",
         "split",
         "length(hello) = hello_len AS complete",
-        f"if(length(hello) = hello_len, array_join({tls.alpn_names('hello')}, ','), NULL) AS chosen",
+        *(f"if(length(hello) = hello_len, {sql}, NULL) AS {name}" for name, sql in readings.items()),
     )
+
+
+def reassemble_server_hellos(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the protocols ``chosen`` in every server hello, also in those that are ``split`` over segments."""
+    return _reassemble(packets, tls.SERVER_HELLO, settings, chosen=_PROTOCOLS)
+
+
+def reassemble_client_hellos(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the protocols ``offered`` and the ``server_name`` in every client hello, split or not."""
+    return _reassemble(packets, tls.CLIENT_HELLO, settings, offered=_PROTOCOLS, server_name=tls.server_name("hello"))

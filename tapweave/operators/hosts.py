@@ -1,4 +1,4 @@
-"""The graph of hosts that packets connect. Both jobs start from ``endpoints.host_traffic``."""
+"""The graph of hosts that packets connect. Its links are rows with ``src_address`` and ``dst_address``."""
 
 from __future__ import annotations
 
@@ -91,9 +91,8 @@ def _rank_graph(traffic: DataFrame) -> tuple[DataFrame, DataFrame]:
     The pool gets a copy of every link to a silent host, so its score is always the sum of theirs, and it has a
     link to every host. That makes the even share-out an ordinary step, with no total to fetch in between.
     """
-    sent = materialize(
-        traffic.selectExpr("src_address AS src", "dst_address AS dst", "num_bytes * int(src != dst) AS num_bytes"), "sent"
-    )
+    to_others = "if(src_address = dst_address, 0, num_bytes) AS num_bytes"
+    sent = materialize(traffic.selectExpr("src_address AS src", "dst_address AS dst", to_others), "sent")
     hosts = broadcast_if_small(
         sent.selectExpr("stack(2, src, num_bytes, dst, 0L) AS (host, num_bytes)")
         .groupBy("host")

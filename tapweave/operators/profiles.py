@@ -23,11 +23,15 @@ from tapweave.settings import DEFAULTS, Settings
 # A KLL sketch of this size misplaces a rank by less than 0.1% of the values.
 _SKETCH_SIZE = 4096
 _BRACKET_ACCURACY = 10_000
-_VECTORS_AT_ONCE, _LABELS_AT_ONCE = 2048, 16
+_VECTORS_AT_ONCE, _LABELS_AT_ONCE, _POSITIONS_AT_ONCE = 2048, 16, 8
+_BYTE_COUNTS = "position int, labels array<bigint>, counts binary"
 
 
 def size_gap_quantiles(
-    packets: DataFrame, classes: Classes, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), settings: Settings = DEFAULTS
+    packets: DataFrame,
+    classes: Classes,
+    percents: Sequence[int] = (5, 25, 50, 75, 95, 99),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Estimate quantiles of packet size and of the gap to the previous packet, per label.
 
@@ -122,21 +126,24 @@ def _surprise(counts: np.ndarray, totals: np.ndarray) -> float:
     return float(counts[seen] @ np.log2(np.broadcast_to(totals, counts.shape)[seen] / counts[seen]))
 
 
-def _describe_position(partial_counts: pa.Table) -> pa.Table:
-    labels, rows = np.unique(np.concatenate(partial_counts["labels"].to_pylist()), return_inverse=True)
-    parts = np.concatenate([unpack(packed) for packed in partial_counts["counts"].to_pylist()])
-    joint = np.bincount((rows[:, None] * 256 + np.arange(256)).ravel(), parts.ravel()).reshape(len(labels), 256)
+def _describe_position(partial_counts: list[dict]) -> dict:
+    labels, rows = np.unique(np.concatenate([part["labels"] for part in partial_counts]), return_inverse=True)
+    counts = np.concatenate([unpack(part["counts"]) for part in partial_counts])
+    joint = np.bincount((rows[:, None] * 256 + np.arange(256)).ravel(), counts.ravel()).reshape(len(labels), 256)
     by_value, total = joint.sum(axis=0), joint.sum()
-    return pa.table(
-        {
-            "position": partial_counts["position"][:1],
-            "num_distinct": pa.array([np.count_nonzero(by_value)], pa.int32()),
-            "num_nonzero": [int(total - by_value[0])],
-            "mean_value": [by_value @ np.arange(256) / total],
-            "byte_entropy": [_surprise(by_value, total) / total],
-            "label_entropy": [_surprise(joint, by_value) / total],
-        }
-    )
+    return {
+        "position": np.int32(partial_counts[0]["position"]),
+        "num_distinct": np.int32(np.count_nonzero(by_value)),
+        "num_nonzero": int(total - by_value[0]),
+        "mean_value": by_value @ np.arange(256) / total,
+        "byte_entropy": _surprise(by_value, total) / total,
+        "label_entropy": _surprise(joint, by_value) / total,
+    }
+
+
+def _describe_positions(partial_counts: pa.Table) -> pa.Table:
+    by_position = groupby(partial_counts.sort_by("position").to_pylist(), key=itemgetter("position"))
+    return pa.Table.from_pylist([_describe_position(list(parts)) for _, parts in by_position])
 
 
 def byte_profile(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -153,10 +160,11 @@ def byte_profile(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .repartitionByRange("label", "share")
         .sortWithinPartitions("label")
         .drop("share")
-        .mapInArrow(partial(_count_bytes, width=settings.vector_width), "position int, labels array<bigint>, counts binary")
-        .groupBy("position")
+        .mapInArrow(partial(_count_bytes, width=settings.vector_width), _BYTE_COUNTS)
+        .withColumn("stripe", F.expr(f"position div {_POSITIONS_AT_ONCE}"))
+        .groupBy("stripe")
         .applyInArrow(
-            _describe_position,
+            _describe_positions,
             "position int, num_distinct int, num_nonzero bigint, "
             "mean_value double, byte_entropy double, label_entropy double",
         )

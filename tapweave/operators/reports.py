@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapweave.functions import vectors
 from tapweave.operators.decode import decode
 from tapweave.operators.labels import Classes
-from tapweave.operators.ordering import distinct_packets
+from tapweave.operators.ordering import distinct_packets, packet_blocks
 from tapweave.operators.relevance import is_relevant, keep_relevant, with_exclusion
 from tapweave.settings import DEFAULTS, Settings
 
@@ -78,8 +78,9 @@ def size_histogram(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def class_size_histogram(packets: DataFrame, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the distinct relevant packets of a feed by label and size."""
-    sizes = keep_relevant(decode(packets, settings), settings).select("path", "idx", "size").distinct()
-    return classes.label(sizes).groupBy("label", "size").agg(F.count("*").alias("cnt"))
+    blocks = packet_blocks(keep_relevant(decode(packets, settings), settings), ["size"])
+    sizes = classes.label(blocks).selectExpr("label", "explode_outer(packets.size) AS size")
+    return sizes.groupBy("label", "size").agg(F.count("*").alias("cnt"))
 
 
 def size_distances(histogram: DataFrame, classes: Classes) -> DataFrame:

@@ -44,8 +44,12 @@ SELECT path, idx, ts_ns, frame_len, ip_version, ip_offset, ip_header_len, ip_end
     link_type = 1 AND frame_len >= 14 AS on_ethernet,
     coalesce(frame_len - if(on_ethernet, 14, ip_header_len), 0) AS size,
     regexp_extract_all(lower(hex(frame))[2 * o + 17:2 * o + 80], '....') AS words,
-    CASE ip_version WHEN 4 THEN array_to_string(b[o + 13:o + 16], '.') WHEN 6 THEN array_to_string(words[:8], ':') END AS src_ip,
-    CASE ip_version WHEN 4 THEN array_to_string(b[o + 17:o + 20], '.') WHEN 6 THEN array_to_string(words[9:], ':') END AS dst_ip,
+    CASE ip_version
+        WHEN 4 THEN array_to_string(b[o + 13:o + 16], '.') WHEN 6 THEN array_to_string(words[:8], ':')
+    END AS src_ip,
+    CASE ip_version
+        WHEN 4 THEN array_to_string(b[o + 17:o + 20], '.') WHEN 6 THEN array_to_string(words[9:], ':')
+    END AS dst_ip,
     regexp_extract_all(lower(hex(frame))[:24], '..') AS octets,
     if(on_ethernet, array_to_string(octets[7:], ':'), src_ip) AS outer_src,
     if(on_ethernet, array_to_string(octets[:6], ':'), dst_ip) AS outer_dst,

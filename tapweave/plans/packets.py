@@ -72,6 +72,11 @@ def reassembled_server_hellos(spark: SparkSession, data_dir: str) -> DataFrame:
     return handshakes.reassemble_server_hellos(_packets(spark, data_dir))
 
 
+def reassembled_client_hellos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offered protocols and server names of all client hellos, including those split over TCP segments."""
+    return handshakes.reassemble_client_hellos(_packets(spark, data_dir))
+
+
 def masked_packet_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked 1500-byte vector of every relevant packet, as hex digits."""
     labelled = read_classes(spark, data_dir).label(samples.packet_vectors(_packets(spark, data_dir), pad=False))

@@ -11,23 +11,25 @@ from tapweave.storage import scratch_folder
 from tapweave.streaming.captures import ArrivingFlows, FlowMirror, FolderMirror, LiveClassSummary
 from tapweave.streaming.feeds import backfill
 from tapweave.streaming.flows import LiveFlows, LiveTlsMix
+from tapweave.streaming.live import LiveTable
 from tapweave.streaming.packets import LiveSamples, LiveSizeHistogram, LiveTraffic
 from tapweave.streaming.sessions import LiveSessions
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill(spark, table_path(data_dir, "packets"), schemas.PACKETS)
+def _filled(live: LiveTable, data_dir: str, table: str = "packets", schema: str = schemas.PACKETS) -> DataFrame:
+    with backfill(live.spark, table_path(data_dir, table), schema) as stream:
+        return live.catch_up(stream)
 
 
 def _mirrored(mirror: FolderMirror, data_dir: str) -> DataFrame:
     mirror.load(read_table(mirror.spark, data_dir, "captures"))
-    return mirror.catch_up(backfill(mirror.spark, table_path(data_dir, "capture_changes"), schemas.CAPTURE_CHANGES))
+    return _filled(mirror, data_dir, "capture_changes", schemas.CAPTURE_CHANGES)
 
 
 def stream_capture_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flow row for each capture file, appended as the files arrive."""
     live = ArrivingFlows(spark, scratch_folder(spark, "arriving-flows"), read_classes(spark, data_dir))
-    return live.catch_up(backfill(spark, table_path(data_dir, "captures"), schemas.CAPTURES))
+    return _filled(live, data_dir, "captures", schemas.CAPTURES)
 
 
 def flow_features_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,32 +46,32 @@ def stream_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's row, kept current while its packets arrive."""
     live = LiveFlows(spark, scratch_folder(spark, "live-flows"), read_classes(spark, data_dir))
-    return live.catch_up(_feed(spark, data_dir))
+    return _filled(live, data_dir)
 
 
 def stream_tls_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TLS report, kept current while flows grow and move between its groups."""
-    return LiveTlsMix(spark, scratch_folder(spark, "tls-mix")).catch_up(_feed(spark, data_dir))
+    return _filled(LiveTlsMix(spark, scratch_folder(spark, "tls-mix")), data_dir)
 
 
 def stream_packet_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and MD5 of every sample stored from the feed."""
     live = LiveSamples(spark, scratch_folder(spark, "live-samples"), read_classes(spark, data_dir))
-    return live.catch_up(_feed(spark, data_dir)).selectExpr("path", "idx", "label", "md5(vector) AS vector_md5")
+    return _filled(live, data_dir).selectExpr("path", "idx", "label", "md5(vector) AS vector_md5")
 
 
 def stream_class_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running histogram of packet sizes per class."""
     live = LiveSizeHistogram(spark, scratch_folder(spark, "live-histogram"), read_classes(spark, data_dir))
-    return live.catch_up(_feed(spark, data_dir))
+    return _filled(live, data_dir)
 
 
 def stream_class_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packets, bytes and active flows per class in five-minute windows of capture time."""
     live = LiveTraffic(spark, scratch_folder(spark, "traffic"), read_classes(spark, data_dir))
-    return live.catch_up(_feed(spark, data_dir))
+    return _filled(live, data_dir)
 
 
 def stream_connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow records of connections, cut where they idle for over a minute."""
-    return LiveSessions(spark, scratch_folder(spark, "sessions")).catch_up(_feed(spark, data_dir))
+    return _filled(LiveSessions(spark, scratch_folder(spark, "sessions")), data_dir)

@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from tapweave.settings import DEFAULTS
 
+# The traffic classes. A name is the text that marks its class in a path.
 CLASS_NAMES = "label_id bigint, name string"
+
+# A folder tree with one row per file, by relative path. The content of an unreadable file is null.
 CAPTURES = "path string, modified_at timestamp_ntz, content binary"
-CAPTURE_CHANGES = "change_id bigint, path string, changed_at timestamp_ntz, deleted boolean, content binary"
+
+# The same for files that stay where they are until a task opens them.
 FILE_LISTING = "path string, modified_at timestamp_ntz, uri string, num_bytes bigint"
+
+# Uploads of whole files to such a folder, and deletions from it. Rows with one change_id are copies.
+CAPTURE_CHANGES = "change_id bigint, path string, changed_at timestamp_ntz, deleted boolean, content binary"
+
+# Frames. idx is the position in the capture from 0, and ts_ns the capture time in nanoseconds since 1970.
 PACKETS = "path string, idx bigint, ts_ns bigint, link_type int, orig_len bigint, frame binary"
+
+# Frames as probes deliver them, with their notes. Rows can be late or lost; those with one path and idx are copies.
 PACKET_FEED = f"{PACKETS}, exported_at timestamp_ntz, attrs array<struct<name: string, value: string>>"
+
+# Measurements of flows from outside extractors. Rows with one fragment_id are copies.
 FEATURE_FRAGMENTS = (
     "fragment_id bigint, path string, extractor string, produced_at timestamp_ntz, "
     "features array<struct<name: string, value: double>>"
 )
+
+# CSV exports of flows, with one row per text line, numbered from 1.
 DATASET_LINES = "file_name string, line_no bigint, line string"
 
 # A flow row in name order: directions (d), sizes (p) and gaps (t) are sequences, the rest single values.
@@ -48,4 +63,5 @@ def flow_columns(length: int = DEFAULTS.sequence_length) -> dict[str, str]:
     }
 
 
+# Stored wide flow rows under a unique id. Any other value can be null.
 FLOW_DATASET = ", ".join(f"{name} {kind}" for name, kind in {"flow_id": "bigint", **flow_columns()}.items())

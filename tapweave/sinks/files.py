@@ -8,10 +8,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from tapweave.operators.arrays import flat_bytes
 from tapweave.storage import Location, materialize, staging_folder, task_filesystem
 
 _FILES_PER_BATCH = 4096
+_CLASHES = "clashing-names"
 
 # Common file systems allow 255 bytes for a name and 4096 for a path, part of which the output folder takes.
 _LONGEST_NAME, _LONGEST_PATH = 255, 3072
@@ -53,7 +56,7 @@ def _runs(batches: Iterator[pa.RecordBatch], by: list[str], totals: list[str]) -
         yield from zip(firsts.to_pylist(), np.split(data, offsets[starts[1:]]))
 
 
-def _publish(filesystem, draft: str, target: str, md5: str) -> None:
+def _move_once(filesystem: FileSystem, draft: str, target: str, md5: str) -> None:
     """Move a finished file into place. One that a retry or an earlier run put there must be the same."""
     if not filesystem.get_file_info(target).is_file:
         filesystem.create_dir(posixpath.dirname(target))
@@ -61,7 +64,15 @@ def _publish(filesystem, draft: str, target: str, md5: str) -> None:
         return
     with filesystem.open_input_file(target) as existing:
         if hashlib.file_digest(existing, "md5").hexdigest() != md5:
-            raise FileExistsError(f"{target} already exists with other content")
+            raise ValueError(f"{target} already exists with other content")
+
+
+def _publish(filesystem: FileSystem, draft: str, folder: str, name: str, md5: str) -> None:
+    """On an object store, one path can be both a file and a folder. Where it cannot, the later file goes aside."""
+    try:
+        _move_once(filesystem, draft, f"{folder}/{_inside(name)}", md5)
+    except (FileExistsError, IsADirectoryError, NotADirectoryError):
+        _move_once(filesystem, draft, f"{folder}/{_CLASHES}/{_inside(quote(name, safe=''))}", md5)
 
 
 def _write_file(runs: Iterator[tuple[dict, np.ndarray]], staging_uri: str, name: str, totals: list[str]) -> dict:
@@ -77,7 +88,7 @@ def _write_file(runs: Iterator[tuple[dict, np.ndarray]], staging_uri: str, name:
             digest.update(piece)
             row.update({total: row[total] + counts[total] for total in totals})
         row.update(file_bytes=stream.tell(), file_md5=digest.hexdigest())
-    _publish(filesystem, draft, f"{posixpath.dirname(staging)}/{_inside(name.format(**row))}", row["file_md5"])
+    _publish(filesystem, draft, posixpath.dirname(staging), name.format(**row), row["file_md5"])
     return row
 
 

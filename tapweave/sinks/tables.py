@@ -2,12 +2,13 @@
 
 Every attempt at a batch writes a folder of its own under ``data/``. The batch counts once an empty marker of
 the same name exists under ``commits/``. So a stop at any moment leaves the table as it was, a batch that comes
-again is ignored, and nothing is ever renamed, overwritten or removed.
+again is ignored, and nothing is ever renamed or overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tapweave.storage import Location
 
 _DELTA, _FULL = "delta", "full"
 
+# Readers may still be at work on a replaced copy of a table, so a writer keeps this many of its latest.
+KEPT_COPIES = 8
+
 
 class _Commit(NamedTuple):
     batch_id: int
@@ -33,6 +37,7 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self._markers = self.root / "commits"
         self._marker_names: list[str] = []
+        self._own_copies: deque[Location] = deque()
 
     def _commits(self) -> list[_Commit]:
         # Markers are only ever added, so their number tells whether the remembered names are complete.
@@ -70,6 +75,8 @@ class BatchTable:
                 (folder / f"section={section}").make_folder()
         (self._markers / name).create()
         self._marker_names.append(name)
+        if kind == _FULL:
+            self._own_copies.append(folder)
 
     def has(self, batch_id: int) -> bool:
         return any(commit.batch_id == batch_id for commit in self._commits())
@@ -86,8 +93,14 @@ class BatchTable:
         self._write(batch_id, _DELTA, rows, aside)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Let ``rows`` stand for everything up to and including this batch."""
+        """Let ``rows`` stand for everything up to and including this batch.
+
+        So that a long run does not fill the disk, old copies that this very object wrote are then removed.
+        """
         self._write(batch_id, _FULL, rows)
+        if len(self._own_copies) > KEPT_COPIES:
+            oldest = self._own_copies.popleft()
+            oldest.fs.delete(oldest.path, True)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is now, or as it was before a batch."""

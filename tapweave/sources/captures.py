@@ -2,6 +2,10 @@
 
 *Files* are a DataFrame with a ``path`` and either the bytes in ``content``, or ``uri`` and ``num_bytes`` as
 ``folders.list_files`` gives them. Every job takes both forms.
+
+A listed file may have any size: a large one is read by many tasks, in byte ranges. A ``content`` value is at most
+2 GiB and is split by the task that scans it; ``Settings.partitions`` then spreads its packets before they are decoded.
+Either way, packets leave Python in batches of a few megabytes.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +110,11 @@ def staging_folder(parent: Location) -> Iterator[Location]:
         folder.fs.delete(folder.path, True)
 
 
+def brief_scratch_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """Like ``scratch_folder``, but the folder lasts only until its block ends."""
+    return staging_folder(Location(spark, _shared_root(spark)))
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -126,7 +131,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but give the space back when the block ends, for jobs that run for ever."""
-    with staging_folder(Location(rows.sparkSession, _shared_root(rows.sparkSession))) as folder:
+    with brief_scratch_folder(rows.sparkSession) as folder:
         yield _store(rows, folder.uri)
 
 

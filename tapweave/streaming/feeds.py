@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave import schemas
 from tapweave.sources.folders import list_files
-from tapweave.storage import Location, scratch_folder
+from tapweave.storage import Location, brief_scratch_folder
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,22 +20,28 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def backfill(spark: SparkSession, path: str, schema: str, min_batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored Parquet table, unchanged, in micro-batches of at most one file per core.
+@contextmanager
+def backfill(spark: SparkSession, path: str, schema: str, min_batches: int = 3) -> Iterator[DataFrame]:
+    """Offer all rows of a stored Parquet table, unchanged, as a stream with at most one file per core in a batch.
 
     A table of many files is streamed where it lies. A file stream cannot take part of a file, so a table with
     fewer files than ``min_batches`` is first copied to smaller ones in scratch space. Such a copy ends with the
-    application, so a backfill from it cannot be resumed by a later one.
+    block, so a backfill from it can be resumed only within the block.
     """
+
+    def stream(folder: str, num_files: int) -> DataFrame:
+        files_per_batch = min(max(1, num_files // min_batches), spark.sparkContext.defaultParallelism)
+        return read_feed(spark, folder, schema, files_per_batch)
+
     table = spark.read.schema(schema).parquet(path)
-    num_files = len(table.inputFiles())
-    if num_files < min_batches:
-        largest_split = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
-        copy = Location(spark, f"{scratch_folder(spark, 'backfill')}/feed")
+    if (num_files := len(table.inputFiles())) >= min_batches:
+        yield stream(path, num_files)
+        return
+    largest_split = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    with brief_scratch_folder(spark) as scratch:
+        copy = scratch / "feed"
         table.write.option("maxRecordsPerFile", math.ceil(largest_split / min_batches)).parquet(copy.uri)
-        path, num_files = copy.uri, sum(name.startswith("part-") for name in copy.names())
-    files_per_batch = min(math.ceil(num_files / min_batches), spark.sparkContext.defaultParallelism)
-    return read_feed(spark, path, schema, files_per_batch)
+        yield stream(copy.uri, sum(name.startswith("part-") for name in copy.names()))
 
 
 def announce_new_files(spark: SparkSession, folder: str, feed: str) -> None:

@@ -65,4 +65,5 @@ class LiveTlsMix(LivePacketTable):
             .selectExpr("sign", "flow.*")
         )
         signed = ("sign AS num_flows", "sign * num_packets AS num_packets", "sign * num_bytes AS total_bytes")
-        self._result.adjust(batch.id, flows.drop_tiny(moves, self.settings).selectExpr("http2", "https", "tls", *signed))
+        terms = flows.drop_tiny(moves, self.settings).selectExpr("http2", "https", "tls", *signed)
+        self._result.adjust(batch.id, terms)

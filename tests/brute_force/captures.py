@@ -31,7 +31,8 @@ def _walk(content: bytes | None, **columns):
         if len(record) < 16 + length:
             break
         ts_ns = seconds * 10**9 + fraction * (1 if nanoseconds else 1000)
-        packets.append(Packet(record[16:], link_type, idx=len(packets), ts_ns=ts_ns, orig_len=orig_len, record=record, **columns))
+        own = {"idx": len(packets), "ts_ns": ts_ns, "orig_len": orig_len, "record": record}
+        packets.append(Packet(record[16:], link_type, **own, **columns))
         at += len(record)
     return packets, len(content) - at, (order == ">", nanoseconds, link_type)
 
@@ -97,9 +98,10 @@ def _pcapng(rest: bytes):
         rest = rest[total:]
         if kind == 1:
             (link_type,), options, v = struct.unpack(f"{order}H6x", body[:8]), body[8:], 6
-            while options:
+            while any(options[:2]):
                 code, length = struct.unpack(f"{order}HH", options[:4])
-                v, options = options[4] if code == 9 else v, options[4 + length + -length % 4:]
+                (value,) = struct.unpack_from(f"{length + -length % 4}s", options, 4)
+                v, options = value[0] if code == 9 and value else v, options[4 + len(value):]
             interfaces.append((link_type, Fraction(1, 2 ** (v - 128) if v >= 128 else 10**v)))
         elif kind == 6:
             interface, high, low, length, orig_len = struct.unpack(f"{order}5I", body[:20])
@@ -182,7 +184,8 @@ def split_captures_by_connection(tables):
     for row, flow in sound_files(tables):
         for packets in grouped((p for p in flow if p.transport), lambda p: p.connection).values():
             first, data = packets[0], row.content[:24] + b"".join(packet.record for packet in packets)
-            yield row.path, first.idx, first.transport, first.src, first.dst, len(packets), len(data), md5(data).hexdigest()
+            written = len(packets), len(data), md5(data).hexdigest()
+            yield row.path, first.idx, first.transport, first.src, first.dst, *written
 
 
 def _current_files(tables: Tables) -> list:

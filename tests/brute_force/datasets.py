@@ -41,7 +41,8 @@ def _data_lines(tables):
 
 
 def tls_stats_job(tables):
-    flags = (tuple(_integer(fields.get(name)) for name in ("tls", "https", "http2")) for _, fields, _ in _data_lines(tables))
+    names = ("tls", "https", "http2")
+    flags = (tuple(_integer(fields.get(name)) for name in names) for _, fields, _ in _data_lines(tables))
     return [(*key, count) for key, count in Counter(flags).items()]
 
 
@@ -57,7 +58,8 @@ def dataset_validation(tables):
     for row, fields, ragged in _data_lines(tables):
         bad = [name for name in COLUMNS if _number(fields.get(name)) is None]
         missing = sum(not fields.get(name) for name in bad)
-        yield row.file_name, row.line_no, not (bad or ragged), ragged, missing, len(bad) - missing, min(bad, default=None)
+        valid = not (bad or ragged)
+        yield row.file_name, row.line_no, valid, ragged, missing, len(bad) - missing, min(bad, default=None)
 
 
 def dataset_column_profile(tables):
@@ -78,7 +80,8 @@ def dataset_column_profile(tables):
 
 
 def feature_fragment_merge(tables):
-    fragments = sorted(tables.rows("feature_fragments"), key=lambda row: (row.produced_at or datetime.min, row.fragment_id))
+    fragments = tables.rows("feature_fragments")
+    fragments.sort(key=lambda row: (row.produced_at or datetime.min, row.fragment_id))
     entries = [(row, entry) for row in fragments for entry in row.features or [] if entry and entry["name"] is not None]
     for key, given in grouped(entries, lambda pair: (pair[0].path, pair[1]["name"])).items():
         row, entry = given[-1]
@@ -99,7 +102,8 @@ def dataset_class_tls_rollup(tables):
     }
     for level, key_of in levels.items():
         for key, rows in grouped(flows, key_of).items():
-            known = ([vars(row)[name] for row in rows if vars(row)[name] is not None] for name in ("num_packets", "num_bytes"))
+            columns = [row.num_packets for row in rows], [row.num_bytes for row in rows]
+            known = ([value for value in column if value is not None] for column in columns)
             yield level, *key, len(rows), *(sum(values) if values else None for values in known)
 
 
@@ -141,5 +145,6 @@ def flow_anomaly_scores(tables):
 def flow_principal_components(tables):
     if flows := tables.rows("flow_dataset"):
         centred = shapes_of(flows) - shapes_of(flows).mean(axis=0)
-        axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centred, full_matrices=False).Vh[:3]]
-        yield from ((row.flow_id, row.label, *place) for row, place in zip(flows, (centred @ np.array(axes).T).tolist()))
+        unsigned = np.linalg.svd(centred, full_matrices=False).Vh[:3]
+        axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in unsigned])
+        yield from ((row.flow_id, row.label, *place) for row, place in zip(flows, (centred @ axes.T).tolist()))

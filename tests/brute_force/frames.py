@@ -83,7 +83,8 @@ class Packet:
             if self.version:
                 self.size, self.outer_src, self.outer_dst = len(frame) - self.header_len, self.src_ip, self.dst_ip
         elif link_type == 1 and len(frame) >= 14:
-            self.size, self.outer_src, self.outer_dst = len(frame) - 14, address_text(frame[6:12]), address_text(frame[:6])
+            self.size = len(frame) - 14
+            self.outer_src, self.outer_dst = address_text(frame[6:12]), address_text(frame[:6])
             at = 12
             while frame[at:at + 2].hex() in ("8100", "88a8"):
                 at += 4
@@ -128,7 +129,8 @@ class Packet:
         inner = data[self.inner_at:]
         length, least = {17: (8, 8), 6: (number(inner[12:13]) // 16 * 4, 20)}.get(self.protocol, (0, 1))
         if not later and least <= length <= len(inner):
-            self.transport, self.payload, self.seq = "tcp" if self.protocol == 6 else "udp", inner[length:], number(inner[4:8])
+            self.transport = "tcp" if self.protocol == 6 else "udp"
+            self.payload, self.seq = inner[length:], number(inner[4:8])
             self.src_port, self.dst_port = number(inner[:2]), number(inner[2:4])
             self.src, self.dst = f"{self.src_ip}:{self.src_port}", f"{self.dst_ip}:{self.dst_port}"
 

@@ -50,7 +50,8 @@ def packet_feed_audit(tables):
 def packet_headers(tables):
     for p in tables.packets:
         network = p.version, p.ip_offset, p.header_len, p.protocol, p.src_ip, p.dst_ip
-        yield p.path, p.idx, p.size, *network, p.transport, p.src_port, p.dst_port, p.transport and len(p.payload), p.is_dns
+        transport = p.transport, p.src_port, p.dst_port, p.transport and len(p.payload)
+        yield p.path, p.idx, p.size, *network, *transport, p.is_dns
 
 
 def relevant_packets(tables):
@@ -84,17 +85,27 @@ def alpn_negotiation(tables):
             yield client.path, client.idx, server.idx, *names, server.ts_ns - client.ts_ns, outcome
 
 
-def reassembled_server_hellos(tables):
-    for stream in grouped((p for p in tables.packets if p.transport == "tcp"), lambda p: (p.path, p.src, p.dst)).values():
-        starts = [p for p in stream if p.opens_handshake and p.payload[5] == 2]
+def _reassembled(tables, kind: int):
+    segments = [p for p in tables.packets if p.transport == "tcp"]
+    for stream in grouped(segments, lambda p: (p.path, p.src, p.dst)).values():
+        starts = [p for p in stream if p.opens_handshake and p.payload[5] == kind]
         seen = starts and {(p.seq + at) % 2**32: byte for p in reversed(stream) for at, byte in enumerate(p.payload)}
         for start in starts:
             length = 9 + number(start.payload[6:9])
             hello = bytearray(start.payload[:length])
             while len(hello) < length and (start.seq + len(hello)) % 2**32 in seen:
                 hello.append(seen[(start.seq + len(hello)) % 2**32])
-            chosen = ",".join(alpn_of(bytes(hello))) if len(hello) == length else None
-            yield start.path, start.idx, length, len(start.payload) < length, len(hello) == length, chosen
+            whole = bytes(hello) if len(hello) == length else None
+            yield (start.path, start.idx, length, len(start.payload) < length, len(hello) == length), whole
+
+
+def reassembled_server_hellos(tables):
+    return [(*row, hello and ",".join(alpn_of(hello))) for row, hello in _reassembled(tables, 2)]
+
+
+def reassembled_client_hellos(tables):
+    for row, hello in _reassembled(tables, 1):
+        yield *row, hello and ",".join(alpn_of(hello)), hello and server_name_of(hello)
 
 
 def masked_packet_bytes(tables):
@@ -176,7 +187,8 @@ def fixed_length_coverage(tables):
         lengths = list(map(len, flows))
         excess = [len(p.full_vector()) - 1500 for flow in flows for p in flow if p.is_relevant]
         kinds = sum(n < 10 for n in lengths), sum(10 <= n < 30 for n in lengths), sum(n > 30 for n in lengths)
-        vectors = len(excess), sum(n > 0 for n in excess), sum(n for n in excess if n > 0), -sum(n for n in excess if n < 0)
+        cut = [n for n in excess if n > 0]
+        vectors = len(excess), len(cut), sum(cut), -sum(n for n in excess if n < 0)
         yield label, len(flows), *kinds, sum(max(n - 30, 0) for n in lengths), *vectors
 
 

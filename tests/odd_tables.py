@@ -19,13 +19,16 @@ from tapweave.sources.tables import TABLES
 from tests import wire
 
 CLASSES = {0: "chat", 1: "vpn_mail", 2: "mail", 3: "a_b", 4: "5%", 7: "it's\\", 8: "vpn_chat", 300: "prüf"}
-STEMS = ["chat", "vpn_mail", "mail/chat", "aXb", "a_b", "5% + x", "it's\\", "vpn_chat", "prüf", "Chat", "_chat", ".mail"]
+STEMS = [
+    "chat", "vpn_mail", "mail/chat", "aXb", "a_b", "5% + x", "it's\\", "vpn_chat", "prüf", "Chat", "_chat", ".mail",
+]
 START = datetime(2025, 3, 3)
 START_NS = 1_740_960_000 * 10**9
 
 
 def _hello(rng: random.Random, server: bool) -> bytes:
-    names = rng.choices([b"h2", b"h2c", b"H2", b"http/1.1", b"http/1", b"xhttp/1", b"", b"\xe9 ,", b"imap"], k=rng.randrange(4))
+    known = [b"h2", b"h2c", b"H2", b"http/1.1", b"http/1", b"xhttp/1", b"", b"\xe9 ,", b"imap"]
+    names = rng.choices(known, k=rng.randrange(4))
     choices = [
         wire.alpn(*names),
         wire.alpn(*names),
@@ -66,7 +69,8 @@ def _frame(rng: random.Random, link_type: int, hosts: tuple[int, int]) -> bytes:
         frame = wire.ipv6(body, protocol, f"2001:db8::a{src:x}", f"2001:db8::a{dst:x}", chain)
     if link_type != 101:
         tags = rng.choices([0x8100, 0x88A8], k=rng.choice([0] * 6 + [1, 2, 40]))
-        frame = wire.ethernet(frame, rng.choice([None] * 20 + [0x0806, 0x0800, 0x86DD]), tags, reply, rng.choice([0, 0, 6]))
+        wrong_type = rng.choice([None] * 20 + [0x0806, 0x0800, 0x86DD])
+        frame = wire.ethernet(frame, wrong_type, tags, reply, rng.choice([0, 0, 6]))
     damage = rng.random()
     if damage < 0.1:
         return frame[: rng.randrange(min(len(frame), 120))]
@@ -106,9 +110,12 @@ def _names_and_flags() -> list[bytes]:
     hellos = [named, wire.alpn(b"h2") + named + wire.server_name(b"b"), wire.server_name(b"\xe9"), named[:-1]]
     hellos += [wire.server_name(b"c", kind=b"\1"), wire.extension(0, b""), wire.server_name(b"")]
     query = wire.dns_query(b"a", b"example")
-    messages = [query, query[:17], query[:22], query[:14] + b"\xc0\x0c", wire.dns_query(), wire.dns_query(*[b"x"] * 127)]
+    messages = [query, query[:17], query[:22], query[:14] + b"\xc0\x0c"]
+    messages += [wire.dns_query(), wire.dns_query(*[b"x"] * 127)]
     messages += [wire.dns_query(b"b", flags=0x8180), wire.dns_query(b"c", questions=0), wire.dns_query(b"d" * 64)]
     segments = [wire.tcp(wire.hello(extensions, server=False)) for extensions in hellos]
+    long = wire.hello(wire.extension(21, bytes(1800)) + named + wire.alpn(b"h2"), server=False)
+    segments += [wire.tcp(long[start:start + 700], sport=77, seq=start) for start in (1400, 0, 700)]
     segments += [wire.tcp(wire.sized(message, 2), dport=53) for message in messages]
     for port, sent in enumerate([(0x02, 0x02, 0x12, 0x11), (0x02,), (0x12, 0x04), (0x10,)]):
         segments += [wire.tcp(sport=port, flags=flags) for flags in sent]
@@ -151,8 +158,8 @@ def _packets(rng: random.Random) -> list[dict]:
 def _pcapng(rng: random.Random) -> bytes:
     blocks = []
     for order in rng.choices("<>", k=rng.choice([1, 2])):
-        blocks += [wire.section(order), wire.interface(1, rng.choice([None, 9, 12]), order), wire.block(5, b"stats", order)]
-        blocks.append(wire.interface(101, rng.choice([3, 128 + 10]), order))
+        blocks += [wire.section(order), wire.interface(1, rng.choice([None, 9, 12]), order)]
+        blocks += [wire.block(5, b"stats", order), wire.interface(101, rng.choice([3, 128 + 10]), order)]
         for frame in _flow(rng, rng.randrange(6), 1)[0]:
             blocks.append(wire.packet_block(frame, rng.randrange(2**40), rng.randrange(2), order))
     flaws = [
@@ -162,6 +169,7 @@ def _pcapng(rng: random.Random) -> bytes:
         wire.packet_block(b"x", 1, 0, order)[:-4] + b"\x09\x00\x00\x09",
         wire.block(6, struct.pack(f"{order}5I", 0, 0, 0, 50, 50), order),
         wire.block(1, b"", order),
+        wire.block(1, bytes(8) + struct.pack(f"{order}HH", 2, 50), order),
         wire.block(0x0A0D0D0A, bytes(16)),
     ]
     return b"".join(blocks) + rng.choice([b""] * 7 + flaws)
@@ -249,7 +257,8 @@ def _dataset(rng: random.Random) -> list[dict]:
 
 
 def _lines(rng: random.Random) -> list[dict]:
-    odd_fields = ["", "NaN", "-Infinity", "1e999", "1.5", " 1", "+1", "1.", "x", "007", "9" * 19, "3000000000", "1\r", "٣"]
+    odd_fields = ["", "NaN", "-Infinity", "1e999", "1.5", " 1", "+1", "1.", "x", "007"]
+    odd_fields += ["9" * 19, "3000000000", "1\r", "٣"]
     columns = list(flow_columns())
     headers = {
         "plain.csv": columns,

@@ -218,10 +218,18 @@ def test_masking_a_masked_copy_changes_nothing(spark, contents, folder, tmp_path
 def test_copies_stay_inside_the_output_folder(spark, contents, tmp_path):
     # Made-up paths that a file system would resolve to other places or to each other, or would refuse.
     paths = ["../escape.pcap", "/rooted.pcap", "a/./b.pcap", "a//b.pcap", "a/b.pcap", "é" * 200 + "1", "é" * 200 + "2"]
+    paths += ["", "both", "both/file/and/folder", "nul\0"]
     rewrite.export_masked(capture_table(spark, dict.fromkeys(paths, contents["nameless.pcap"])), f"{tmp_path}/out")
     assert len(read_folder(tmp_path / "out")) == len(paths)
 
 
+def test_a_copy_never_replaces_another_file(files, tmp_path):
+    (tmp_path / "nameless.pcap").write_text("mine")
+    with pytest.raises(Exception, match="already exists with other content"):
+        rewrite.export_masked(files, str(tmp_path))
+    assert (tmp_path / "nameless.pcap").read_text() == "mine"
+
+
 def test_splitting_again_leaves_the_same_files(files, contents, tmp_path):
     rewrite.split_by_connection(files, f"{tmp_path}/out")
     first = read_folder(tmp_path / "out")

@@ -108,7 +108,8 @@ def test_early_models_do_not_see_later_packets_or_totals(dataset):
 
 
 def test_the_http2_model_sees_only_the_shape(dataset):
-    hidden = dataset.withColumns({"https": F.lit(1), "label": F.lit(3), "http2": F.expr("if(flow_id % 5 = 0, 0, http2)")})
+    training_only = F.expr("if(flow_id % 5 = 0, 0, http2)")
+    hidden = dataset.withColumns({"https": F.lit(1), "label": F.lit(3), "http2": training_only})
     assert_same_rows(*(jobs.detect_http2(rows).drop("http2") for rows in (dataset, hidden)))
 
 

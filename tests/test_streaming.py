@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tapweave import schemas
 from tapweave.operators import joins
 from tapweave.plans import read_classes
-from tapweave.sinks import upserts
+from tapweave.sinks import tables, upserts
 from tapweave.sinks.tables import BatchTable
 from tapweave.sinks.upserts import Batch, KeyedTable
 from tapweave.sources.tables import read_table, table_path
@@ -31,8 +31,8 @@ SECOND = 10**9
 FEEDS = {"packets": schemas.PACKETS, "captures": schemas.CAPTURES, "capture_changes": schemas.CAPTURE_CHANGES}
 
 
-def stored_samples(tables):
-    return [(p.path, p.idx, p.label, p.vector()) for p in tables.packets if p.is_relevant and p.label is not None]
+def stored_samples(data):
+    return [(p.path, p.idx, p.label, p.vector()) for p in data.packets if p.is_relevant and p.label is not None]
 
 
 # A live table, its feed, its expected rows, and the number of a commit in the middle of its second batch.
@@ -55,12 +55,23 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, odd, tmp_path, mon
     monkeypatch.setattr(upserts, "COMPACT_AT", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     needs = [] if kind in (LiveTlsMix, LiveSessions) else [read_classes(spark, odd.folder)]
-    stream, live = backfill(spark, table_path(odd.folder, feed), FEEDS[feed]), kind(spark, str(tmp_path), *needs)
+    live = kind(spark, str(tmp_path), *needs)
     if isinstance(live, FolderMirror):
         live.load(read_table(spark, odd.folder, "captures"))
-    with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
-        live.catch_up(stream)
-    assert_same_rows(kind(spark, str(tmp_path), *needs).catch_up(stream), expected(odd))
+    with backfill(spark, table_path(odd.folder, feed), FEEDS[feed]) as stream:
+        with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
+            live.catch_up(stream)
+        assert_same_rows(kind(spark, str(tmp_path), *needs).catch_up(stream), expected(odd))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, tmp_path):
+    read_table(spark, odd.folder, "packets").repartition(4).write.parquet(f"{tmp_path}/feed")
+    live = LiveSizeHistogram(spark, f"{tmp_path}/live", read_classes(spark, odd.folder))
+    with backfill(spark, f"{tmp_path}/feed", schemas.PACKETS) as stream:
+        query = live.start(stream)
+        query.awaitTermination()
+    assert len(query.recentProgress) >= 3 and f"{tmp_path}/feed" in query.lastProgress.sources[0].description
+    assert_same_rows(live.read(), packets.stream_class_size_histogram(odd))
 
 
 @pytest.fixture
@@ -131,6 +142,16 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     assert len(reader.unused_folders()) == 1
 
 
+def test_a_run_removes_only_old_copies_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_COPIES", 2)
+    BatchTable(spark, str(tmp_path), "id bigint").replace(0, spark.range(1))
+    later_run = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(1, 5):
+        later_run.replace(batch_id, spark.range(batch_id))
+    assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
+    assert (later_run.read(before=4).count(), later_run.read().count()) == (3, 4)
+
+
 def test_compaction_keeps_the_rows_and_what_a_repeated_batch_sees(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "COMPACT_AT", 3)
     keyed = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])

@@ -31,7 +31,8 @@ def ipv6(body: bytes, protocol=6, src="2001:db8::1", dst="2001:db8::2", extensio
     """``extensions`` are pairs of a header's number and its bytes after the first."""
     for number, rest in reversed(extensions):
         body, protocol = bytes([protocol]) + rest + body, number
-    return struct.pack(">IHBB", 6 << 28, len(body), protocol, 64) + ip_address(src).packed + ip_address(dst).packed + body
+    fields = struct.pack(">IHBB", 6 << 28, len(body), protocol, 64)
+    return fields + ip_address(src).packed + ip_address(dst).packed + body
 
 
 def ethernet(body: bytes, ether_type=None, tags=(), reply=False, padding=0) -> bytes:
@@ -102,4 +103,5 @@ def interface(link_type=1, resolution=None, order="<") -> bytes:
 
 
 def packet_block(frame: bytes, ticks: int, number=0, order="<") -> bytes:
-    return block(6, struct.pack(f"{order}5I", number, ticks >> 32, ticks % 2**32, len(frame), len(frame) + 4) + frame, order)
+    fields = struct.pack(f"{order}5I", number, ticks >> 32, ticks % 2**32, len(frame), len(frame) + 4)
+    return block(6, fields + frame, order)
