@@ -15,7 +15,7 @@ from tapweave.jobs.rejects import write_rejects
 from tapweave.learning.flow_models import FlowModel
 from tapweave.operators.labels import Classes
 from tapweave.plans.catalog import find_query
-from tapweave.settings import DEFAULT_CLASSES, DEFAULTS, Settings
+from tapweave.settings import DEFAULTS, DEFAULT_CLASSES, Settings
 from tapweave.sinks.csv import write_csv
 from tapweave.sources.captures import audit_captures
 from tapweave.sources.csv_exports import read_flow_csv, read_lines

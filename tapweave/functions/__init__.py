@@ -1,5 +1,16 @@
 """Spark SQL expressions over bytes, frames, TLS hellos and paths.
 
-Everything here takes and returns SQL text, so that expressions nest freely and reach the JVM in one
-piece. Pass them to ``selectExpr`` or ``pyspark.sql.functions.expr``. Offsets count from 0.
+The modules here take and return SQL text, so that expressions nest freely and reach the JVM in one
+piece. Pass them to ``extend``, ``selectExpr`` or ``pyspark.sql.functions.expr``. Offsets count from 0.
 """
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+
+def extend(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add new columns that are given as SQL text."""
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapweave.jobs.pinning import pin_settings
 from tapweave.jobs.rejects import fail_if_strict
-from tapweave.operators.joins import broadcast_if_small
+from tapweave.joins import broadcast_if_small
 from tapweave.operators.labels import Classes
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.tables import BatchTable

@@ -12,6 +12,9 @@ from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.files import write_files
 from tapweave.sources.captures import read_records
 
+# A part of a connection spans at most 2 ** 17 positions of its source file.
+_PART_BITS = 17
+
 
 def _list_and_drop_rejects(written: DataFrame, folder: str) -> DataFrame:
     # The list lies beside the folder, which then holds nothing but captures and is the same after every run.
@@ -22,12 +25,13 @@ def _list_and_drop_rejects(written: DataFrame, folder: str) -> DataFrame:
 def export_masked(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Copy each sound pcap file to its relative path in ``folder``, with IP addresses and ports blanked.
 
-    Records stream from the reader through the masking into the copy, without a shuffle. Unsound files are
+    Records stream from the reader through the masking into the copy and are never shuffled. Unsound files are
     listed in ``<folder>.rejected.csv``. Returns one row per copy.
     """
-    records = fail_if_strict(read_records(files, settings, raw=True, whole_files=True), settings)
+    records = fail_if_strict(read_records(files, settings, raw=True), settings)
     pieces = mask_frames(decode(records, settings), settings).selectExpr(
         "path",
+        "part",
         "problem",
         "bigint(idx IS NOT NULL) AS num_packets",
         "bigint(ip_version IS NOT NULL) AS num_masked",
@@ -41,7 +45,7 @@ def export_masked(files: DataFrame, folder: str, settings: Settings = DEFAULTS)
 def split_by_connection(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the records of each TCP or UDP connection as ``<folder>/<source path>/<transport>-<first_idx>.pcap``.
 
-    The source path stays part of the name, so labels carry over. Connections, not files, are dealt to tasks.
+    The source path stays part of the name, so labels carry over. A long connection is sorted in parts.
     Unsound files are listed in ``<folder>.rejected.csv``. Returns one row per written file.
     """
     records = fail_if_strict(read_records(files, settings, raw=True), settings)
@@ -52,6 +56,7 @@ def split_by_connection(files: DataFrame, folder: str, settings: Settings = DEFA
             "path",
             "problem",
             f"coalesce({CONNECTION}, x'') AS connection",
+            f"coalesce(shiftright(idx, {_PART_BITS}), 0) AS part",
             "idx AS first_idx",
             "transport",
             "src_endpoint",
@@ -60,7 +65,7 @@ def split_by_connection(files: DataFrame, folder: str, settings: Settings = DEFA
             "file_header AS header",
             "coalesce(concat(record_header, frame), x'') AS data",
         )
-        .repartition("path", "connection")
+        .repartition("path", "connection", "part")
         .sortWithinPartitions("path", "connection", "first_idx")
     )
     name = "{path}/{transport}-{first_idx:010d}.pcap"

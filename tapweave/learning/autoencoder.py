@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapweave.operators.arrays import as_lists, as_matrix, in_slices, sum_arrays
+from tapweave.arrays import as_lists, as_matrix, in_slices, sum_arrays
 from tapweave.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)

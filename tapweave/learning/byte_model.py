@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.arrays import flat_bytes, in_slices, sum_arrays
 from tapweave.functions.frames import TCP, UDP
 from tapweave.learning.flow_models import on_grid
-from tapweave.operators.arrays import flat_bytes, in_slices, sum_arrays
 
 _ROWS_AT_ONCE = 8192
 

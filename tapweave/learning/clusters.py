@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.arrays import as_numbers, sum_arrays
 from tapweave.learning.shapes import signed_sizes
-from tapweave.operators.arrays import as_numbers, sum_arrays
 from tapweave.settings import DEFAULTS, Settings
 
 _SEEDING_ROWS, _SEEDING_STEPS = 4096, 20

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tapweave.operators.arrays import as_numbers
+from tapweave.arrays import as_numbers
 from tapweave.schemas import sequence_columns
 from tapweave.settings import DEFAULTS
 

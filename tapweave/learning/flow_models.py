@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapweave.arrays import in_slices, sum_arrays
 from tapweave.learning.flow_encoding import FlowEncoding
-from tapweave.operators.arrays import in_slices, sum_arrays
 
 _ROWS_AT_ONCE = 4096
 _SHRINKAGE = 0.16

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.arrays import as_lists, flat_bytes, in_slices
+from tapweave.joins import with_group_summary
 from tapweave.learning.shapes import signed_sizes
-from tapweave.operators.arrays import as_lists, flat_bytes, in_slices
-from tapweave.operators.joins import with_group_summary
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import materialize
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.operators.arrays import as_numbers, sum_arrays
-from tapweave.operators.joins import with_group_summary
+from tapweave.arrays import as_numbers, sum_arrays
+from tapweave.joins import with_group_summary
 from tapweave.schemas import flow_columns, sequence_columns
 from tapweave.settings import DEFAULTS, Settings
 

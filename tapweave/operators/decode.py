@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from tapweave.functions import frames, tls
+from tapweave.functions import extend, frames, tls
 from tapweave.settings import DEFAULTS, Settings
 
 CONNECTION = "concat(binary(transport), least(src_endpoint, dst_endpoint), greatest(src_endpoint, dst_endpoint))"
 
 
-def extend(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add new columns that are given as SQL text."""
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-
-
 def decode(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the header layout and fields of ``functions.frames``, ``is_dns`` and ``has_tls`` to packets.
 

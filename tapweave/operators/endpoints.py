@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tapweave.functions import frames
 from tapweave.functions.addresses import address_text, endpoint_address, endpoint_text
 from tapweave.functions.times import CAPTURE_DAY
+from tapweave.joins import with_group_summary
 from tapweave.operators.decode import decode
-from tapweave.operators.joins import with_group_summary
 from tapweave.operators.labels import Classes
 from tapweave.operators.ordering import distinct_packets
 from tapweave.settings import DEFAULTS, Settings

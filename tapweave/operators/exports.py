@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions import extend
 from tapweave.functions.binary import let, literal
-from tapweave.operators.decode import extend
-from tapweave.operators.joins import with_group_summary
+from tapweave.joins import with_group_summary
 from tapweave.schemas import FLOW_FIELDS, SEQUENCES, flow_columns, sequence_columns
 from tapweave.settings import DEFAULTS, Settings
 

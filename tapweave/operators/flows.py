@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.operators.decode import decode, extend, with_connection, with_heading, with_http_flags
+from tapweave.functions import extend
+from tapweave.operators.decode import decode, with_connection, with_heading, with_http_flags
 from tapweave.operators.labels import Classes
 from tapweave.operators.ordering import packet_blocks
 from tapweave.schemas import FLOW_FIELDS, SEQUENCES, flow_columns, sequence_columns

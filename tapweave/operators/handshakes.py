@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.functions import frames, tls
+from tapweave.functions import extend, frames, tls
 from tapweave.functions.binary import between, literal
-from tapweave.operators.decode import decode, extend
-from tapweave.operators.joins import broadcast_if_small
+from tapweave.joins import broadcast_if_small
+from tapweave.operators.decode import decode
 from tapweave.operators.ordering import scan, with_block
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import materialize

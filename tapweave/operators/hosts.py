@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.functions.addresses import address_text
-from tapweave.operators.joins import broadcast_if_small, with_group_summary
+from tapweave.joins import broadcast_if_small, with_group_summary
 from tapweave.storage import materialize
 
 _BATCHES_PER_CONTRACTION = 200

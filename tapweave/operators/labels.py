@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.functions import paths
+from tapweave.functions import extend, paths
 from tapweave.functions.binary import literal
-from tapweave.operators.decode import extend
-from tapweave.settings import DEFAULT_CLASSES, DEFAULTS, Settings
+from tapweave.settings import DEFAULTS, DEFAULT_CLASSES, Settings
 
 UNLABELLED = "no class name in the path"
 

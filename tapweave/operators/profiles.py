@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.operators.arrays import flat_bytes, in_slices, pack, unpack
+from tapweave.arrays import flat_bytes, in_slices, pack, unpack
+from tapweave.joins import with_group_summary
 from tapweave.operators.decode import decode
-from tapweave.operators.joins import with_group_summary
 from tapweave.operators.labels import Classes
 from tapweave.operators.ordering import distinct_packets, scan
 from tapweave.schemas import SEQUENCES, sequence_columns

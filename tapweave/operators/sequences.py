@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions import extend
 from tapweave.functions.times import floor_div
-from tapweave.operators.decode import decode, extend, with_heading
+from tapweave.operators.decode import decode, with_heading
 from tapweave.operators.ordering import distinct_packets, first_packets, packet_blocks, scan
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import materialize

@@ -1,13 +1,19 @@
-"""Write many binary files from tasks, streaming each from its pieces so that none is ever held whole."""
+"""Write many binary files from tasks, without ever holding one whole.
+
+Each *part* of a file is streamed to a draft by whichever task has its pieces. Most files have one part, whose draft
+is just moved into place. The drafts of a large file are joined as bytes, which its MD5 needs one pass for anyway.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
@@ -18,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapweave.operators.arrays import flat_bytes
+from tapweave.arrays import flat_bytes
 from tapweave.storage import Location, materialize, staging_folder, task_filesystem
 
 _FILES_PER_BATCH = 4096
@@ -75,43 +81,81 @@ def _publish(filesystem: FileSystem, draft: str, folder: str, name: str, md5: st
         _move_once(filesystem, draft, f"{folder}/{_CLASHES}/{_inside(quote(name, safe=''))}", md5)
 
 
-def _write_file(runs: Iterator[tuple[dict, np.ndarray]], staging_uri: str, name: str, totals: list[str]) -> dict:
-    row, data = next(runs)
-    if row["header"] is None:
-        return row
-    filesystem, staging = task_filesystem(staging_uri)
-    draft, digest = f"{staging}/{uuid.uuid4().hex}", hashlib.md5(row["header"])
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(row["header"])
-        for counts, piece in chain([(dict.fromkeys(totals, 0), data)], runs):
-            stream.write(piece)
-            digest.update(piece)
-            row.update({total: row[total] + counts[total] for total in totals})
-        row.update(file_bytes=stream.tell(), file_md5=digest.hexdigest())
-    _publish(filesystem, draft, posixpath.dirname(staging), name.format(**row), row["file_md5"])
-    return row
-
-
-def _write(
-    batches: Iterator[pa.RecordBatch], staging_uri: str, name: str, by: list[str], totals: list[str], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    files = groupby(_runs(batches, by, totals), key=lambda run: [run[0][key] for key in by])
-    written = (_write_file(runs, staging_uri, name, totals) for _, runs in files)
-    while rows := list(islice(written, _FILES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def _draft(filesystem: FileSystem, staging: str, chunks: Iterable) -> dict:
+    name, digest = uuid.uuid4().hex, hashlib.md5()
+    with filesystem.open_output_stream(f"{staging}/{name}", compression=None) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+            digest.update(chunk)
+        return {"draft": name, "file_bytes": stream.tell(), "file_md5": digest.hexdigest()}
+
+
+@dataclass(frozen=True)
+class _Writer:
+    """The two steps that tasks run for ``write_files``."""
+
+    staging_uri: str
+    name: str
+    by: list[str]
+    totals: list[str]
+
+    def _summed_into(self, row: dict, runs: Iterator[tuple[dict, np.ndarray]]) -> Iterator[np.ndarray]:
+        for counts, data in runs:
+            row.update({total: row[total] + counts[total] for total in self.totals})
+            yield data
+
+    def draft_parts(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        filesystem, staging = task_filesystem(self.staging_uri)
+        keys = [*self.by, "part"]
+        for _, runs in groupby(_runs(pieces, keys, self.totals), key=lambda run: [run[0][key] for key in keys]):
+            row, data = next(runs)
+            if row["header"] is not None:
+                row |= _draft(filesystem, staging, chain([row["header"], data], self._summed_into(row, runs)))
+            yield row
+
+    def publish_files(self, drafts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        filesystem, staging = task_filesystem(self.staging_uri)
+
+        def data_of(part: dict) -> Iterator[bytes]:
+            with filesystem.open_input_file(f"{staging}/{part['draft']}") as stream:
+                stream.seek(len(part["header"]))
+                yield from iter(partial(stream.read, 1 << 22), b"")
+
+        for _, group in groupby((row for batch in drafts for row in batch.to_pylist()), key=itemgetter(*self.by)):
+            parts = list(group)
+            row = parts[0] | {total: sum(part[total] for part in parts) for total in self.totals}
+            if len(parts) > 1:
+                row |= _draft(filesystem, staging, chain([row["header"]], *map(data_of, parts)))
+            if row["draft"]:
+                draft, folder = f"{staging}/{row['draft']}", posixpath.dirname(staging)
+                _publish(filesystem, draft, folder, self.name.format(**row), row["file_md5"])
+            yield row
+
+
+def _map_to_rows(frame: DataFrame, step: Callable[..., Iterator[dict]], schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = step(batches)
+        while some := list(islice(rows, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return frame.mapInArrow(in_batches, schema)
 
 
 def write_files(pieces: DataFrame, folder: str, name: str, by: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Write one file per value of ``by``: the first piece's ``header``, then the ``data`` of all its pieces.
 
-    A file's pieces must follow each other in one partition. ``name`` is a format string over the first piece's
-    columns. Files appear whole or not at all. Returns a row per file: the first piece's other columns, the
-    sums of ``totals``, ``file_bytes`` and ``file_md5``. A lone piece without a header is passed on unwritten.
+    The column ``part`` orders the parts of a file. A part's pieces must follow each other in one partition.
+    ``name`` is a format string over the first piece's columns. Files appear whole or not at all. Returns a row per
+    file: the first piece's other columns, the sums of ``totals``, ``file_bytes`` and ``file_md5``. A lone piece
+    without a header is passed on unwritten.
     """
-    described = [field for field in pieces.schema if field.name not in ("header", "data")]
-    schema = StructType([*described, *StructType.fromDDL("file_bytes bigint, file_md5 string")])
-    with staging_folder(Location(pieces.sparkSession, folder)) as staging:
-        write = partial(
-            _write, staging_uri=staging.uri, name=name, by=list(by), totals=list(totals), schema=to_arrow_schema(schema)
-        )
-        return materialize(pieces.mapInArrow(write, schema), "written")
+    spark = pieces.sparkSession
+    added = StructType.fromDDL("file_bytes bigint, file_md5 string, draft string")
+    schema = StructType([*pieces.drop("data").schema, *added])
+    with staging_folder(Location(spark, folder)) as staging:
+        writer = _Writer(staging.uri, name, list(by), list(totals))
+        drafts = _map_to_rows(pieces, writer.draft_parts, schema)
+        by_file = drafts.repartition(spark.sparkContext.defaultParallelism, *by).sortWithinPartitions(*by, "part")
+        return materialize(_map_to_rows(by_file, writer.publish_files, schema).drop("header", "part", "draft"), "files")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.operators import joins
+from tapweave import joins
 from tapweave.sinks.tables import BatchTable
 from tapweave.storage import materialized
 

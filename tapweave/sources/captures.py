@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapweave.functions import extend
 from tapweave.functions.binary import literal
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sources import formats, ranges
@@ -61,10 +62,6 @@ class _Run(NamedTuple):
     problem: str | None = None
 
 
-def _source_column(files: DataFrame) -> str:
-    return "content" if "content" in files.columns else "uri"
-
-
 def _in_runs(packets: Iterator[Packet]) -> Iterator[list[Packet]]:
     """Group packets into lists of bounded size."""
     run, room = [], _RUN_BYTES
@@ -89,8 +86,8 @@ def _sound_runs(stream, accepted: tuple[str, ...], raw: bool) -> Iterator[list[P
 
 def _read_piece(piece: dict, accepted: tuple[str, ...], raw: bool) -> Iterator[_Run]:
     """Read a whole file or one confirmed range of it. The piece that starts a file also gives its verdict."""
-    idx, problem = piece.get("first_idx") or 0, piece["problem"]
-    is_range, starts_file = piece.get("start") is not None, idx == 0
+    idx, problem = piece["first_idx"], piece["problem"]
+    is_range, starts_file = piece["start"] is not None, idx == 0
     try:
         if problem is None:
             with formats.open_file(piece["source"]) as stream:
@@ -109,7 +106,7 @@ def _read_piece(piece: dict, accepted: tuple[str, ...], raw: bool) -> Iterator[_
         if idx or is_range:
             raise OSError(f"{piece['source']} changed while it was being read") from error
         problem = str(error)
-    if starts_file:
+    if starts_file or problem:
         yield _Run(None, _NO_PACKET, None if problem else file_header, problem)
 
 
@@ -146,24 +143,21 @@ def _split(
             yield _to_batch(kept, runs)
 
 
-def _pieces(files: DataFrame, settings: Settings, keep: list[str], whole_files: bool = False) -> DataFrame:
+def _pieces(files: DataFrame, settings: Settings, keep: list[str]) -> DataFrame:
     """Give the columns in ``keep``, then what ``_read_piece`` needs. Listed files are dealt out to tasks."""
-    files, source = only_captures(files), _source_column(files)
+    files = only_captures(files)
     if "problem" not in files.columns:
-        files = files.selectExpr("*", "string(NULL) AS problem")
-    if source == "uri":
-        files = (ranges.deal_files if whole_files else ranges.deal_ranges)(files, settings.split_bytes)
-    extent = [name for name in ("start", "first_idx", "num_records") if name in files.columns]
-    return files.selectExpr(*keep, f"{source} AS source", "problem", *extent)
+        files = extend(files, {"problem": "string(NULL)"})
+    if "content" in files.columns:
+        source, pieces = "content", extend(files, ranges.NO_RANGE)
+    else:
+        source, pieces = "uri", ranges.deal_ranges(files, settings.split_bytes)
+    extent = ("start", "coalesce(first_idx, 0) AS first_idx", "num_records")
+    return pieces.selectExpr(*keep, f"{source} AS source", "problem", *extent)
 
 
 def read_records(
-    files: DataFrame,
-    settings: Settings = DEFAULTS,
-    *,
-    keep: Sequence[str] = (),
-    raw: bool = False,
-    whole_files: bool = False,
+    files: DataFrame, settings: Settings = DEFAULTS, *, keep: Sequence[str] = (), raw: bool = False
 ) -> DataFrame:
     """Split the captures among ``files`` into one row per packet, plus one *verdict* row per file.
 
@@ -176,18 +170,19 @@ def read_records(
         files: The files to read.
         settings: Supplies the accepted formats, the split size and the optional repartitioning.
         keep: Columns of ``files`` besides ``path`` to repeat in each row.
-        raw: Also give ``file_header`` and ``record_header``, to rebuild files byte for byte. Pcap only.
-        whole_files: Keep each file's rows in one task, in file order, with its verdict last.
+        raw: Also give ``file_header`` and ``record_header``, to rebuild pcap files byte for byte. The rows of
+            each ``part`` of a file then stay together, in file order.
     """
-    keep = ["path", *keep]
-    pieces = _pieces(files, settings, keep, whole_files)
+    kept = ["path", *keep, *(["coalesce(first_idx, 0) AS part"] if raw else [])]
+    pieces = _pieces(files, settings, kept)
+    kept_fields = pieces.schema[: len(kept)]
     records = pieces.mapInArrow(
-        partial(_split, keep=keep, accepted=("pcap",) if raw else settings.formats, raw=raw),
-        StructType([*pieces.schema[: len(keep)], *StructType.fromDDL(_RECORDS)]),
+        partial(_split, keep=kept_fields.names, accepted=("pcap",) if raw else settings.formats, raw=raw),
+        StructType([*kept_fields, *StructType.fromDDL(_RECORDS)]),
     )
-    if settings.partitions and not whole_files:
-        records = records.repartition(settings.partitions, "path", F.shiftright("idx", 8))
     if not raw:
+        if settings.partitions:
+            records = records.repartition(settings.partitions, "path", F.shiftright("idx", 8))
         return records.drop("file_header")
     return records.withColumns(
         {
@@ -226,15 +221,16 @@ def in_format(files: DataFrame, kind: str) -> DataFrame:
     return files.where(" OR ".join(f"startswith(content, {literal(magic)})" for magic in formats.MAGIC[kind]))
 
 
-def _audit_file(source: bytes | str | None) -> dict:
-    found = {"format": "unreadable"}
+def _audit_file(last_piece: dict) -> dict:
+    found = {"path": last_piece["path"], "format": "unreadable"}
     try:
-        with formats.open_file(source) as stream:
+        with formats.open_file(last_piece["source"]) as stream:
             found["format"] = formats.format_of(stream.read(4))
             file_len = stream.seek(0, 2)
             stream.seek(0)
             header = formats.read_pcap_header(stream)
-            num_packets, end = formats.skip_records(stream, header, FILE_HEADER_LEN, file_len, file_len)
+            start = last_piece["start"] or FILE_HEADER_LEN
+            num_records, end = formats.skip_records(stream, header, start, file_len, file_len)
     except UnsoundCapture:
         return found
     return {
@@ -242,22 +238,19 @@ def _audit_file(source: bytes | str | None) -> dict:
         "big_endian": header.byte_order == ">",
         "nanoseconds": header.fraction_ns == 1,
         "link_type": header.link_type,
-        "num_packets": num_packets,
+        "num_packets": last_piece["first_idx"] + num_records,
         "bytes_left": file_len - end,
     }
 
 
 def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [{"path": path.as_py(), **_audit_file(source.as_py())} for path, source in zip(*batch.columns)]
-        yield pa.RecordBatch.from_pylist(found, _ARROW_AUDIT)
+        yield pa.RecordBatch.from_pylist(list(map(_audit_file, batch.to_pylist())), _ARROW_AUDIT)
 
 
 def audit_captures(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell each capture's format and, for pcap, its variant and how much of it consists of whole records."""
-    files, source = only_captures(files), _source_column(files)
-    if source == "uri":
-        files = ranges.deal_files(files, settings.split_bytes)
-    return files.select("path", source).mapInArrow(_audit, _AUDIT).selectExpr(
+    last_pieces = _pieces(files, settings, ["path", "has_next"]).where("has_next IS NOT TRUE")
+    return last_pieces.mapInArrow(_audit, _AUDIT).selectExpr(
         "path", "format", "bytes_left <=> 0 AS sound", *_ARROW_AUDIT.names[2:]
     )

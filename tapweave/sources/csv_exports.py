@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapweave.operators.joins import broadcast_if_small
+from tapweave.joins import broadcast_if_small
 from tapweave.schemas import flow_columns
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import Location, materialize

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions import extend
 from tapweave.sources import formats
 from tapweave.sources.formats import FILE_HEADER_LEN, RECORD_HEADER_LEN, PcapHeader, UnsoundCapture
 
@@ -23,13 +24,20 @@ _OPEN_COST_BYTES = 64 << 10
 _LARGEST_USUAL_FRAME = 1 << 18
 _RECORDS_TO_CONVINCE = 4
 
+NO_RANGE = {**dict.fromkeys(["start", "first_idx", "num_records"], "bigint(NULL)"), "has_next": "boolean(NULL)"}
+
 _GUESSES = "uri string, num_bytes bigint, stop bigint, start bigint, num_records bigint, end bigint"
 _ARROW_GUESSES = pa.schema(
     {"uri": pa.string(), **dict.fromkeys(["num_bytes", "stop", "start", "num_records", "end"], pa.int64())}
 )
-_RANGES = "uri string, start bigint, first_idx bigint, num_records bigint, damage string"
+_RANGES = "uri string, start bigint, first_idx bigint, num_records bigint, has_next boolean, damage string"
 _ARROW_RANGES = pa.schema(
-    {"uri": pa.string(), **dict.fromkeys(["start", "first_idx", "num_records"], pa.int64()), "damage": pa.string()}
+    {
+        "uri": pa.string(),
+        **dict.fromkeys(["start", "first_idx", "num_records"], pa.int64()),
+        "has_next": pa.bool_(),
+        "damage": pa.string(),
+    }
 )
 
 
@@ -80,9 +88,10 @@ def _follow_chain(stream: BinaryIO, guesses: list[dict]) -> list[dict]:
         else:
             num_records, end = formats.skip_records(stream, header, start, guess["stop"], guess["num_bytes"])
         if end < guess["stop"]:
-            return [{"damage": "a record overruns the file"}]
+            return [{"start": end, "first_idx": first_idx + num_records, "damage": "a record overruns the file"}]
         if num_records:
-            ranges.append({"start": start, "first_idx": first_idx, "num_records": num_records})
+            has_next = end < guess["num_bytes"]
+            ranges.append({"start": start, "first_idx": first_idx, "num_records": num_records, "has_next": has_next})
         start, first_idx = end, first_idx + num_records
     return ranges
 
@@ -100,24 +109,21 @@ def _confirm_ranges(guesses: pa.Table) -> pa.Table:
 
 def _measure(listing: DataFrame, split_bytes: int) -> tuple[int, int]:
     """Give the number of tasks that the listed files call for, and the length of the largest."""
-    cost, largest = listing.agg(F.sum(F.col("num_bytes") + _OPEN_COST_BYTES), F.max("num_bytes")).first()
+    open_cost = min(_OPEN_COST_BYTES, split_bytes)
+    cost, largest = listing.agg(F.sum(F.col("num_bytes") + open_cost), F.max("num_bytes")).first()
     return max(listing.sparkSession.sparkContext.defaultParallelism, (cost or 0) // split_bytes), largest or 0
 
 
-def deal_files(listing: DataFrame, split_bytes: int) -> DataFrame:
-    """Spread whole listed files over tasks of about ``split_bytes`` each."""
-    return listing.repartition(_measure(listing, split_bytes)[0], "uri")
-
-
 def deal_ranges(listing: DataFrame, split_bytes: int) -> DataFrame:
-    """Like ``deal_files``, but a larger pcap file becomes one row per range.
+    """Spread listed files over tasks of about ``split_bytes`` each. A larger pcap file becomes one row per range.
 
-    Those rows have ``start``, ``first_idx`` and ``num_records``. A large file found to be damaged stays
-    one row and gets a ``problem``. ``listing`` must have that column; rows in which it is set are not cut.
+    The columns of ``NO_RANGE`` are added, and set in those rows. A large file found to be damaged stays one row,
+    which starts at the damage and has a ``problem``. ``listing`` must have that column; rows in which it is set
+    are not cut.
     """
     num_tasks, largest = _measure(listing, split_bytes)
     if largest <= FILE_HEADER_LEN + split_bytes:
-        return listing.repartition(num_tasks, "uri")
+        return extend(listing, NO_RANGE).repartition(num_tasks, "uri")
     ranges = (
         listing.where(f"num_bytes > {FILE_HEADER_LEN + split_bytes} AND problem IS NULL")
         .selectExpr("uri", "num_bytes", f"explode(sequence({FILE_HEADER_LEN}, num_bytes - 1, {split_bytes})) AS offset")

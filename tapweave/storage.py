@@ -45,6 +45,10 @@ class Location:
     def num_entries(self) -> int:
         return len(self.fs.listStatus(self.path)) if self.exists() else 0
 
+    def num_bytes(self) -> int:
+        """Sum the lengths of all files at or below this place."""
+        return self.fs.getContentSummary(self.path).getLength()
+
     def sizes(self) -> dict[str, int]:
         """Give the length of each entry of this folder by name."""
         return {entry.getPath().getName(): entry.getLen() for entry in self.fs.listStatus(self.path)}

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave.functions import extend
 from tapweave.jobs.pinning import pin_settings
 from tapweave.jobs.rejects import fail_if_strict
-from tapweave.operators.decode import extend
 from tapweave.operators.flows import drop_tiny, summarise_files, with_sequences
 from tapweave.operators.labels import Classes, label_files
 from tapweave.schemas import FLOW_FIELDS, FLOW_ROW

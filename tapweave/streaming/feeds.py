@@ -13,35 +13,46 @@ from tapweave import schemas
 from tapweave.sources.folders import list_files
 from tapweave.storage import Location, brief_scratch_folder
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, however old their time stamps are."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    """Stream the Parquet files that arrive in ``folder``, however old their time stamps are.
+
+    Without ``files_per_batch``, a backlog is cut into batches that keep each core busy for a few tasks.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _batch_bytes(spark))
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").option(*limit).parquet(folder)
+
+
+def _in_batches(folder: Location, schema: str, num_files: int, min_batches: int) -> DataFrame:
+    if folder.num_bytes() > min_batches * _batch_bytes(folder.spark):
+        return read_feed(folder.spark, folder.uri, schema)
+    even_share, most_allowed = math.ceil(num_files / min_batches), (num_files - 1) // max(min_batches - 1, 1)
+    return read_feed(folder.spark, folder.uri, schema, max(1, min(even_share, most_allowed)))
 
 
 @contextmanager
 def backfill(spark: SparkSession, path: str, schema: str, min_batches: int = 3) -> Iterator[DataFrame]:
-    """Offer all rows of a stored Parquet table, unchanged, as a stream with at most one file per core in a batch.
+    """Offer all rows of a stored Parquet table, unchanged, as a stream of several micro-batches.
 
     A table of many files is streamed where it lies. A file stream cannot take part of a file, so a table with
     fewer files than ``min_batches`` is first copied to smaller ones in scratch space. Such a copy ends with the
     block, so a backfill from it can be resumed only within the block.
     """
-
-    def stream(folder: str, num_files: int) -> DataFrame:
-        files_per_batch = min(max(1, num_files // min_batches), spark.sparkContext.defaultParallelism)
-        return read_feed(spark, folder, schema, files_per_batch)
-
     table = spark.read.schema(schema).parquet(path)
     if (num_files := len(table.inputFiles())) >= min_batches:
-        yield stream(path, num_files)
+        yield _in_batches(Location(spark, path), schema, num_files, min_batches)
         return
     largest_split = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
     with brief_scratch_folder(spark) as scratch:
         copy = scratch / "feed"
         table.write.option("maxRecordsPerFile", math.ceil(largest_split / min_batches)).parquet(copy.uri)
-        yield stream(copy.uri, sum(name.startswith("part-") for name in copy.names()))
+        yield _in_batches(copy, schema, sum(name.startswith("part-") for name in copy.names()), min_batches)
 
 
 def announce_new_files(spark: SparkSession, folder: str, feed: str) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.functions import times
+from tapweave.functions import extend, times
 from tapweave.functions.addresses import endpoint_text
-from tapweave.operators.decode import decode, extend
+from tapweave.operators.decode import decode
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.upserts import Batch, KeyedTable
 from tapweave.streaming.ledger import each_packet

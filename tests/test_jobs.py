@@ -215,6 +215,14 @@ def test_masking_a_masked_copy_changes_nothing(spark, contents, folder, tmp_path
     assert reasons(tmp_path / "once.rejected.csv") == UNSOUND
 
 
+@pytest.mark.parametrize("job", [rewrite.export_masked, rewrite.split_by_connection])
+def test_large_captures_are_rewritten_in_parts_with_the_same_result(spark, folder, files, tmp_path, monkeypatch, job):
+    whole = job(files, f"{tmp_path}/whole")
+    monkeypatch.setattr(rewrite, "_PART_BITS", 2)
+    assert_same_rows(job(list_files(spark, folder), f"{tmp_path}/parts", Settings(split_bytes=1024)), whole)
+    assert read_folder(tmp_path / "parts") == read_folder(tmp_path / "whole")
+
+
 def test_copies_stay_inside_the_output_folder(spark, contents, tmp_path):
     # Made-up paths that a file system would resolve to other places or to each other, or would refuse.
     paths = ["../escape.pcap", "/rooted.pcap", "a/./b.pcap", "a//b.pcap", "a/b.pcap", "é" * 200 + "1", "é" * 200 + "2"]

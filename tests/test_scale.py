@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.operators import hosts, joins
-from tapweave.operators.arrays import sum_arrays
+from tapweave import joins
+from tapweave.arrays import sum_arrays
+from tapweave.operators import hosts
 from tapweave.operators.ordering import packet_blocks, scan, with_block
 from tapweave.plans.catalog import find_query
 from tapweave.storage import materialize, materialized, scratch_folder

@@ -65,6 +65,7 @@ def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path):
         "plain.pcap": wire.pcap(wire.conversation(600)),
         "misleading.pcap": wire.pcap(frames),
         "cut.pcap": wire.pcap(frames)[:-3],
+        "first record cut.pcap": wire.pcap([bytes(20_000)])[:-1],
         "packed.pcap.gz": gzip.compress(wire.pcap(frames), compresslevel=0),
         "junk.pcap": bytes(30_000),
     }
@@ -73,6 +74,7 @@ def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path):
     records = read_records(listing, small_ranges)
     assert_same_rows(records, read_records(whole, small_ranges))
     assert_same_rows(count_records(listing, small_ranges), count_records(whole, small_ranges))
+    assert_same_rows(audit_captures(listing, small_ranges), audit_captures(whole))
     assert records.where("path = 'plain.pcap'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 

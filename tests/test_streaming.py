@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tapweave import schemas
-from tapweave.operators import joins
+from tapweave import joins, schemas
 from tapweave.plans import read_classes
 from tapweave.sinks import tables, upserts
 from tapweave.sinks.tables import BatchTable
