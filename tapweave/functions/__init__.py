@@ -14,3 +14,12 @@ from pyspark.sql import DataFrame
 def extend(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add new columns that are given as SQL text."""
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
+def apart(columns: Mapping[str, str]) -> str:
+    """Select columns through a one-row generator, which Spark merges with nothing before or after it.
+
+    Filters stay above it, and it gets a generated method of its own. The JVM optimises small methods sooner, and
+    never compiles one of over 8000 bytes.
+    """
+    return f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})"

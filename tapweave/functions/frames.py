@@ -44,7 +44,7 @@ def _header_after(header: str) -> str:
 
 
 # Each step may use the columns of the steps before it. Those starting with "_" are dropped afterwards.
-LAYOUT_STEPS = (
+IP_STEPS = (
     {"_at": f"CASE link_type WHEN {RAW_IP} THEN 0 WHEN {ETHERNET} THEN 14 + {_TAG_BYTES} END"},
     {"_lead": uint("frame", "_at", 1, usual=[0x45])},
     {
@@ -72,22 +72,22 @@ LAYOUT_STEPS = (
             'at', _at + ip_header_len,
             'later_fragment', ip_version = 4 AND {_IPV4_FRAGMENT_OFFSET} > 0)""",
     },
-    {
-        "_last": f"""if(
-            ip_version = 6 AND _next.protocol IN {_EXTENSION_HEADERS},
-            aggregate(array_repeat(0, shiftright(ip_end - _next.at, 3)), _next, (h, step) -> {_header_after("h")}),
-            _next)"""
-    },
-    {
-        "protocol": "_last.protocol",
-        "_transport_len": f"""CASE
-            WHEN _last.later_fragment THEN NULL
-            WHEN _last.protocol = {UDP} THEN 8
-            WHEN _last.protocol = {TCP} AND {cut("frame", "_last.at + 12", 1)} >= x'50'
-                THEN 4 * shiftright({uint("frame", "_last.at + 12", 1, usual=[0x50, 0x80])}, 4)
-        END""",
-    },
 )
+EXTENSION_STEP = {
+    "_last": f"""if(
+        ip_version = 6 AND _next.protocol IN {_EXTENSION_HEADERS},
+        aggregate(array_repeat(0, shiftright(ip_end - _next.at, 3)), _next, (h, step) -> {_header_after("h")}),
+        _next)"""
+}
+TRANSPORT_STEP = {
+    "protocol": "_last.protocol",
+    "_transport_len": f"""CASE
+        WHEN _last.later_fragment THEN NULL
+        WHEN _last.protocol = {UDP} THEN 8
+        WHEN _last.protocol = {TCP} AND {cut("frame", "_last.at + 12", 1)} >= x'50'
+            THEN 4 * shiftright({uint("frame", "_last.at + 12", 1, usual=[0x50, 0x80])}, 4)
+    END""",
+}
 
 # The numbers that locate every header. All other fields follow from them without further searching.
 LAYOUT = {

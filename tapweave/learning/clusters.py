@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.arrays import as_numbers, sum_arrays
-from tapweave.learning.shapes import signed_sizes
+from tapweave.learning.shapes import lot, signed_sizes
 from tapweave.settings import DEFAULTS, Settings
 
 _SEEDING_ROWS, _SEEDING_STEPS = 4096, 20
@@ -75,7 +75,8 @@ def shape_clusters(
     Steps go on until at most the share ``unsettled`` of the flows is nearer to another cluster's mean.
     """
     shapes, names = signed_sizes(dataset, settings)
-    sample = shapes.orderBy(F.xxhash64("flow_id", F.lit(settings.seed))).limit(_SEEDING_ROWS).toArrow()
+    chance = _SEEDING_ROWS / max(dataset.count(), 1)
+    sample = shapes.where(F.expr(lot("flow_id", settings.seed)) <= chance).toArrow().sort_by("flow_id")
     if not len(sample):
         return shapes.selectExpr("flow_id", "0 AS cluster", "0D AS distance_sq")
 

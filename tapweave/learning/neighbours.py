@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapweave.arrays import as_lists, flat_bytes, in_slices
 from tapweave.joins import with_group_summary
-from tapweave.learning.shapes import signed_sizes
+from tapweave.learning.shapes import lot, signed_sizes
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.storage import materialize
 
@@ -107,9 +107,9 @@ def _search(routed: DataFrame, highest_lot: float, count: int) -> DataFrame:
 
 def _residents(flows: DataFrame, copies: int, seed: int) -> DataFrame:
     """Keep the lowest ids of each shape. The first draws a ``lot`` from 0 to 1 to be a pivot; the others get 2."""
-    lot = f"if(copy = 1, xxhash64(shape, {seed}L) / {2**64}D + 0.5, 2D) AS lot"
+    drawn = f"if(copy = 1, {lot('shape', seed)}, 2D) AS lot"
     numbered = flows.selectExpr("*", "row_number() OVER (PARTITION BY hash(shape), shape ORDER BY flow_id) AS copy")
-    return numbered.where(f"copy <= {copies}").selectExpr("flow_id", "shape", lot)
+    return numbered.where(f"copy <= {copies}").selectExpr("flow_id", "shape", drawn)
 
 
 def _pivots_per_level(num_shapes: int) -> list[int]:
@@ -134,7 +134,9 @@ def similar_flows(dataset: DataFrame, count: int = 5, probes: int = 8, settings:
 
     # Each cell holds its own pivot, so this many probes always find enough neighbours.
     probes = max(probes, count + 1)
-    top = residents.where("lot <= 1").orderBy("lot", "flow_id").take(top_size)
+    # Without this filter, every task would send its own lowest lots.
+    candidates = residents.where(F.col("lot") <= min(1.0, (2 * top_size + 64) / max(num_shapes, 1)))
+    top = candidates.orderBy("lot", "flow_id").take(top_size)
     pivots, pivot_ids = np.array([row.shape for row in top]), np.array([row.flow_id for row in top])
     route = partial(_route, pivots=pivots, pivot_ids=pivot_ids, probes=probes)
     routed = materialize(flows.mapInArrow(route, _ROUTED), "cells")

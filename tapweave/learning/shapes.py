@@ -5,16 +5,15 @@ A flow's *shape* is its signed sizes: each leading packet's size times its direc
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tapweave.arrays import as_numbers, sum_arrays
+from tapweave.arrays import sum_arrays
+from tapweave.functions import apart
 from tapweave.joins import with_group_summary
 from tapweave.schemas import flow_columns, sequence_columns
 from tapweave.settings import DEFAULTS, Settings
@@ -25,25 +24,33 @@ _FLOW_SALT = "shiftright(flow_id, 12)"
 def signed_sizes(dataset: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, list[str]]:
     """Reduce wide flow rows to ``flow_id``, ``label`` and their shape, and name the shape's columns."""
     names, sizes, directions = (sequence_columns(sequence, settings.sequence_length) for sequence in "spd")
-    shape = (f"coalesce(double({p}) * {d}, 0) + 0 AS {name}" for name, p, d in zip(names, sizes, directions))
-    return dataset.selectExpr("flow_id", "label", *shape), names
+    shape = {name: f"coalesce(double({p}) * {d}, 0) + 0" for name, p, d in zip(names, sizes, directions)}
+    return dataset.selectExpr("flow_id", "label", apart(shape)), names
+
+
+def lot(column: str, seed: int) -> str:
+    """SQL for a number from 0 to 1 that looks random but follows from a column, so that a retry draws it again."""
+    return f"(xxhash64({column}, {seed}L) / {2**64}D + 0.5)"
 
 
 def _products(batches: Iterator[pa.RecordBatch], origin: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
     for batch in batches:
-        values = np.column_stack([np.ones(batch.num_rows), as_numbers(batch, batch.schema.names) - origin])
-        yield "products", values.T @ values
+        values = np.column_stack([np.ones(len(batch)), *(np.asarray(column, np.float64) for column in batch.columns)])
+        complete = values[np.isfinite(values).all(axis=1)] - np.append(0, origin)
+        yield "products", complete.T @ complete
 
 
 def moments(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """Give the number of rows, the column means and the sums of products of deviations, from one pass.
+    """Give the number of rows of finite numbers, their column means and their sums of products of deviations.
 
-    Values are measured from one of the rows, which keeps the sums accurate and a constant column exactly 0.
+    This takes one pass. Values are measured from one of the rows, which keeps the sums accurate and a constant
+    column exactly 0.
     """
-    width, first = len(rows.columns), rows.first()
+    width, is_complete = len(rows.columns), "forall(row, value -> abs(value) < double('Infinity'))"
+    first = rows.selectExpr("cast(array(*) AS array<double>) AS row").where(is_complete).first()
     if first is None:
         return 0, np.zeros(width), np.zeros((width, width))
-    origin = np.array(first, np.float64)
+    origin = np.array(first.row)
     products = sum_arrays(rows, partial(_products, origin=origin))["products"]
     count, sums = products[0, 0], products[0, 1:]
     return int(count), origin + sums / count, products[1:, 1:] - np.outer(sums, sums) / count
@@ -52,8 +59,7 @@ def moments(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 def feature_correlation(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the Pearson correlation of every two flow features, over the rows in which all are finite numbers."""
     features = [name for name in flow_columns(settings.sequence_length) if name != "label"]
-    longest_gap = F.array_max(F.array(*map(F.abs, sequence_columns("t", settings.sequence_length))))
-    count, _, scatter = moments(dataset.selectExpr(*features).dropna().where(longest_gap < math.inf))
+    count, _, scatter = moments(dataset.selectExpr(*features))
     a, b = np.triu_indices(len(features), 1)
     spread = np.sqrt(np.maximum(scatter.diagonal(), 0))
     scale = spread[a] * spread[b]
@@ -76,12 +82,12 @@ def principal_components(dataset: DataFrame, count: int = 3, settings: Settings
         magnitudes = np.abs(axis)
         axis = axis * np.sign(axis[np.argmax(magnitudes >= magnitudes.max() - 1e-12)])
         terms = (f"({name} - {mean:.17e}D) * {entry:.17e}D" for name, mean, entry in zip(names, means, axis))
-        projections.append(f"{' + '.join(terms)} AS pc{number}")
+        projections.append(apart({f"pc{number}": " + ".join(terms)}))
     return shapes.selectExpr("flow_id", "label", *projections)
 
 
-def _per_position(aggregate: str, names: list[str]) -> str:
-    return f"array({', '.join(f'{aggregate}({name})' for name in names)})"
+def _per_position(template: str, names: list[str]) -> str:
+    return f"array({', '.join(map(template.format, names))})"
 
 
 def anomaly_scores(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,10 +95,13 @@ def anomaly_scores(dataset: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     shapes, names = signed_sizes(dataset, settings)
     usual = [
         "count(*) AS class_flows",
-        f"{_per_position('avg', names)} AS means",
-        f"{_per_position('var_pop', names)} AS variances",
+        f"{_per_position('avg({})', names)} AS means",
+        f"{_per_position('1 / (var_pop({}) + 1)', names)} AS weights",
     ]
-    terms = " + ".join(f"pow({name} - means[{at}], 2) / (variances[{at}] + 1)" for at, name in enumerate(names))
-    return with_group_summary(shapes, ["label"], usual, _FLOW_SALT).selectExpr(
-        "flow_id", "label", "class_flows", f"({terms}) / {len(names)} AS score"
+    squares = ", ".join(f"pow({name} - get(means, {at}), 2)" for at, name in enumerate(names))
+    terms = " + ".join(f"get(squares, {at}) * get(weights, {at})" for at in range(len(names)))
+    return (
+        with_group_summary(shapes, ["label"], usual, _FLOW_SALT)
+        .selectExpr("*", apart({"squares": f"array({squares})"}))
+        .selectExpr("flow_id", "label", "class_flows", apart({"score": f"({terms}) / {len(names)}"}))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tapweave.functions import extend, frames, tls
+from tapweave.functions import apart, extend, frames, tls
 from tapweave.settings import DEFAULTS, Settings
 
 CONNECTION = "concat(binary(transport), least(src_endpoint, dst_endpoint), greatest(src_endpoint, dst_endpoint))"
@@ -15,15 +15,15 @@ def decode(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     ``packets`` needs ``frame`` and ``link_type`` and may be a stream.
     """
+    # A filter that was pushed below the steps would carry its own copy of each for every use of a column, which
+    # grows exponentially. So they are kept apart, except for the one with a lambda, which would then not be compiled.
     located = packets
-    for step in frames.LAYOUT_STEPS:
-        located = extend(located, step)
-    # A one-row generator keeps later filters above the steps. Pushed below them, a filter would carry
-    # its own copy of every step for each use of a column, which grows exponentially.
-    layout = f"inline(array(struct({', '.join(frames.LAYOUT.values())}))) AS ({', '.join(frames.LAYOUT)})"
+    for step in frames.IP_STEPS:
+        located = located.selectExpr("*", apart(step))
+    located = extend(located, frames.EXTENSION_STEP).selectExpr("*", apart(frames.TRANSPORT_STEP))
     on_tls_port = frames.uses_port(settings.tls_ports) if settings.tls_ports else "true"
     return extend(
-        located.selectExpr(*(f"`{name}`" for name in packets.columns), layout),
+        located.selectExpr(*(f"`{name}`" for name in packets.columns), apart(frames.LAYOUT)),
         {
             **frames.FIELDS,
             "is_dns": frames.uses_port(settings.dns_ports),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.functions import extend
+from tapweave.functions import apart, extend
 from tapweave.operators.decode import decode, with_connection, with_heading, with_http_flags
 from tapweave.operators.labels import Classes
 from tapweave.operators.ordering import packet_blocks
@@ -158,7 +158,7 @@ def to_wide(flows: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str]
     for name in FLOW_FIELDS:
         if name in SEQUENCES:
             names = sequence_columns(name, settings.sequence_length)
-            columns += [f"{name}[{at}] AS {column}" for at, column in enumerate(names)]
+            columns.append(apart({column: f"get({name}, {at})" for at, column in enumerate(names)}))
         else:
             columns.append(name)
     return flows.selectExpr(*columns)

@@ -24,9 +24,9 @@ from tests.compare import assert_same_rows, rows_of
 from tests.rows import table
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -53,6 +53,16 @@ def test_frames_are_decoded_in_the_jvm_and_never_shuffled(spark, recorded, name)
     assert shuffled and not any("frame#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    "name", ["packet_headers", "flow_feature_columns", "flow_anomaly_scores", "flow_principal_components"]
+)
+def test_generated_methods_are_small_enough_to_be_compiled(spark, recorded, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(find_query(name)(session, recorded.folder), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_labelling_does_not_read_file_contents(spark, recorded):
     assert "content" not in plan_of(find_query("class_name_coverage")(spark, recorded.folder))
 
