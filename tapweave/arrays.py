@@ -56,6 +56,18 @@ def in_slices(batches: Iterator[pa.RecordBatch], num_rows: int) -> Iterator[pa.R
             yield batch.slice(start, num_rows)
 
 
+def in_runs(batches: Iterator[pa.RecordBatch], num_rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables, each closed as soon as it has ``num_rows``."""
+    run, size = [], 0
+    for batch in filter(len, batches):
+        run.append(batch)
+        if (size := size + len(batch)) >= num_rows:
+            yield pa.Table.from_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.Table.from_batches(run)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Turn an array into one BINARY value, which Spark moves far faster than an ARRAY."""
     buffer = io.BytesIO()

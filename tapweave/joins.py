@@ -12,6 +12,10 @@ from tapweave.storage import materialize
 BROADCAST_BYTES = 32 << 20
 _SALTS = 1024
 
+# Where keys are many, the salts that a key uses are kept as the bits of one number, which aggregates far faster.
+_USED_SALTS = "bit_or(shiftleft(1L, _salt)) AS _salts"
+_EACH_SALT = "explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)) AS _salt"
+
 
 def measure_bytes(columns: Sequence[str] = ("*",)) -> Column:
     """The aggregate ``num_bytes``: the length of the columns as JSON, a generous measure of their broadcast size."""
@@ -59,3 +63,36 @@ def with_group_summary(
         if is_small(num_bytes):
             return joined(rows, F.broadcast(summary.drop("_salts")), keys)
     return joined(salted, summary.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS __salt"), [*keys, "_salt"])
+
+
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), 64)) AS _salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one value of ``key`` may be hot, to a ``table`` that has each value once.
+
+    Rows are salted 64 ways by the expression ``spread_by``, and adaptive execution can split each salt further.
+    An entry of the table is copied only to the salts that ask for it.
+    """
+    salted = _with_salt(rows, spread_by)
+    asked = salted.groupBy(key).agg(F.expr(_USED_SALTS))
+    copies = table.join(asked, key).selectExpr("* EXCEPT (_salts)", _EACH_SALT)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def fetch(requests: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Like ``salted_lookup``, but leave a wide table unshuffled if the requests are of measured small size."""
+    stored, num_bytes = _store_and_measure(requests)
+    return table.join(F.broadcast(stored), key) if is_small(num_bytes) else salted_lookup(stored, table, key, spread_by)
+
+
+def sharing(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs more than once, and add its smallest ``member`` as the column ``first``.
+
+    Keys are counted within tasks before the shuffle, and the way back to the rows is salted by ``member``.
+    """
+    salted = _with_salt(rows, member)
+    groups = salted.groupBy(key).agg(F.min(member).alias("first"), F.count("*").alias("_size"), F.expr(_USED_SALTS))
+    shared = groups.where("_size > 1").selectExpr(key, "first", _EACH_SALT)
+    return salted.join(shared, [key, "_salt"]).drop("_salt")

@@ -119,8 +119,8 @@ def brief_scratch_folder(spark: SparkSession) -> AbstractContextManager[Location
     return staging_folder(Location(spark, _shared_root(spark)))
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -133,10 +133,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but give the space back when the block ends, for jobs that run for ever."""
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but give the space back when the block ends."""
     with brief_scratch_folder(rows.sparkSession) as folder:
-        yield _store(rows, folder.uri)
+        yield _store(rows, folder.uri, compression)
 
 
 def spread(stored: DataFrame, *by: str) -> DataFrame:
