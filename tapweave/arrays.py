@@ -6,11 +6,14 @@ import io
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Turns the batches of one task into named arrays. Arrays of one name must agree in shape.
 Terms = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
@@ -68,6 +71,31 @@ def in_runs(batches: Iterator[pa.RecordBatch], num_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(run)
 
 
+def map_to_rows(
+    frame: DataFrame, step: Callable[..., Iterator[dict]], schema: StructType, rows_per_batch: int = 4096
+) -> DataFrame:
+    """Like ``mapInArrow``, for a step that yields rows as dictionaries. Keys that the schema lacks are dropped."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = step(batches)
+        while some := list(islice(rows, rows_per_batch)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return frame.mapInArrow(in_batches, schema)
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in in_slices(batches, 256) for row in batch.to_pylist())
+
+
+def map_rows(
+    frame: DataFrame, step: Callable[..., Iterator[dict]], schema: StructType, rows_per_batch: int = 4096
+) -> DataFrame:
+    """Like ``map_to_rows``, for a step that also takes the rows of a partition as dictionaries."""
+    return map_to_rows(frame, lambda batches: step(each_row(batches)), schema, rows_per_batch)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Turn an array into one BINARY value, which Spark moves far faster than an ARRAY."""
     buffer = io.BytesIO()

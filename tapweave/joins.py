@@ -12,6 +12,9 @@ from tapweave.storage import materialize
 BROADCAST_BYTES = 32 << 20
 _SALTS = 1024
 
+# A key filter has at most this many words of 64 bits, which makes a broadcast of at most 32 MiB.
+_FILTER_WORDS = 1 << 21
+
 # Where keys are many, the salts that a key uses are kept as the bits of one number, which aggregates far faster.
 _USED_SALTS = "bit_or(shiftleft(1L, _salt)) AS _salts"
 _EACH_SALT = "explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)) AS _salt"
@@ -28,7 +31,7 @@ def is_small(num_bytes: int | None) -> bool:
     return (num_bytes or 0) <= BROADCAST_BYTES
 
 
-def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
     measured = Observation()
     stored = materialize(rows.observe(measured, measure_bytes()), "lookup")
     return stored, measured.get.get("num_bytes")
@@ -36,7 +39,7 @@ def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, int | None]:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
-    stored, num_bytes = _store_and_measure(rows)
+    stored, num_bytes = store_and_measure(rows)
     return F.broadcast(stored) if is_small(num_bytes) else stored
 
 
@@ -59,7 +62,7 @@ def with_group_summary(
         *map(F.expr, aggregates), F.expr("collect_set(_salt) AS _salts")
     )
     if measure:
-        summary, num_bytes = _store_and_measure(summary)
+        summary, num_bytes = store_and_measure(summary)
         if is_small(num_bytes):
             return joined(rows, F.broadcast(summary.drop("_salts")), keys)
     return joined(salted, summary.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS __salt"), [*keys, "_salt"])
@@ -83,7 +86,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
 
 def fetch(requests: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Like ``salted_lookup``, but leave a wide table unshuffled if the requests are of measured small size."""
-    stored, num_bytes = _store_and_measure(requests)
+    stored, num_bytes = store_and_measure(requests)
     return table.join(F.broadcast(stored), key) if is_small(num_bytes) else salted_lookup(stored, table, key, spread_by)
 
 
@@ -96,3 +99,17 @@ def sharing(rows: DataFrame, key: str, member: str) -> DataFrame:
     groups = salted.groupBy(key).agg(F.min(member).alias("first"), F.count("*").alias("_size"), F.expr(_USED_SALTS))
     shared = groups.where("_size > 1").selectExpr(key, "first", _EACH_SALT)
     return salted.join(shared, [key, "_salt"]).drop("_salt")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, keep all rows whose ``keys`` are among those ``wanted``, and a few others.
+
+    This is a Bloom filter of fixed greatest size, in which a key sets three bits of one word. It passes about one in
+    a hundred unwanted rows at ten million keys. An exact join has to follow.
+    """
+    draw = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({draw}, {_FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in (40, 46, 52))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
+    probed = rows.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(words), "_word")
+    return probed.where("_set & _bits = _bits").drop("_word", "_bits", "_set")
