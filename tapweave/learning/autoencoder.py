@@ -1,6 +1,6 @@
 """Compact embeddings of packet vectors from a deep autoencoder.
 
-Training is data-parallel: in each step, every stretch of samples trains its own copy of the weights, and the
+Training is data-parallel: in each pass, every stretch of samples trains its own copy of the weights, and the
 copies are averaged (Stich, "Local SGD converges fast and communicates little", 2019). Only weights travel.
 """
 
@@ -55,7 +55,7 @@ def _gradients(layers: Layers, inputs: np.ndarray) -> tuple[float, Layers]:
 
 
 def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int) -> Iterator[tuple[str, np.ndarray]]:
-    """Train with Adam from the shared weights on each stretch, and weigh the result by the rows it has seen."""
+    """Train with Adam from the shared weights on each stretch, and weigh the result by the stretch's rows."""
     for batch in in_slices(batches, _ROWS_PER_COPY):
         layers = [layer.copy() for layer in shared]
         momenta, scales = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
@@ -64,37 +64,34 @@ def _train_copies(batches: Iterator[pa.RecordBatch], shared: Layers, seed: int)
         for update, start in enumerate(range(0, len(order), _MINI_BATCH), 1):
             inputs = _inputs(batch["vector"].take(order[start:start + _MINI_BATCH]), layers)
             error, gradients = _gradients(layers, inputs)
-            yield "rows and error", np.array([1, error]) * len(inputs)
+            yield "rows and error", np.array([0, error * len(inputs) * batch.num_rows / len(order)])
             rate = _LEARNING_RATE * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
             for layer, gradient, momentum, scale in zip(layers, gradients, momenta, scales):
                 momentum += 0.1 * (gradient - momentum)
                 scale += 0.01 * (gradient * gradient - scale)
                 # Wide layers take smaller steps, or their many inputs would saturate the units at once.
                 layer -= rate * min(1, 128 / len(layer)) * momentum / (np.sqrt(scale) + 1e-6)
+        yield "rows and error", np.array([batch.num_rows, 0.0])
         for number, layer in enumerate(layers):
-            yield f"layer {number}", layer * len(order)
+            yield f"layer {number}", layer * batch.num_rows
 
 
 def fit(
-    samples: DataFrame, widths: Sequence[int] = (64, 32, 16), steps: int = 4, settings: Settings = DEFAULTS
+    samples: DataFrame, widths: Sequence[int] = (64, 32, 16), passes: int = 4, settings: Settings = DEFAULTS
 ) -> Layers:
     """Train on every ``vector`` of stored samples. The encoder has layers of ``widths``; the decoder mirrors it.
 
-    Averaging more copies soon stops helping. So where there are enough samples to keep all cores busy, the steps
-    share them out instead of each going through all of them.
+    Each of the ``passes`` goes through all samples, however many they are.
     """
     random = np.random.default_rng(settings.seed)
     sizes = [settings.vector_width, *widths, *reversed(widths[:-1]), settings.vector_width]
     layers = [random.normal(0, below**-0.5, (below + 1, above)).astype(np.float32) for below, above in pairwise(sizes)]
-    busy = _ROWS_PER_COPY * samples.sparkSession.sparkContext.defaultParallelism
-    num_shares = min(steps, max(1, samples.count() // busy))
-    for step in range(steps):
-        share = samples.where(f"pmod(xxhash64(path, idx), {num_shares}) = {step % num_shares}")
-        sums = sum_arrays(share.select("vector"), partial(_train_copies, shared=layers, seed=step))
+    for number_of_pass in range(1, passes + 1):
+        sums = sum_arrays(samples.select("vector"), partial(_train_copies, shared=layers, seed=number_of_pass))
         if sums:
             num_rows, error = sums["rows and error"]
             layers = [sums[f"layer {number}"] / np.float32(num_rows) for number in range(len(layers))]
-            log.info("step %d: mean squared error %.5f", step + 1, error / num_rows)
+            log.info("pass %d over %d samples: mean squared error %.5f", number_of_pass, num_rows, error / num_rows)
     return layers
 
 

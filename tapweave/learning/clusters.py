@@ -1,8 +1,8 @@
 """Kinds of traffic, found by k-means over flow shapes.
 
 MLlib's ``KMeans`` fails when its seeding finds fewer different shapes than clusters, which many equal flows or
-a few extreme ones bring about. Here a bounded sample gives the starting centres, and every later step goes over
-all flows.
+a few extreme ones bring about. Seeding here works alike (Bahmani et al., "Scalable k-means++", 2012): in a few
+rounds, candidates are drawn from all flows by their squared distance from those drawn before.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.arrays import as_numbers, sum_arrays
+from tapweave.arrays import as_lists, as_numbers, sum_arrays
 from tapweave.learning.shapes import lot, signed_sizes
 from tapweave.settings import DEFAULTS, Settings
 
-_SEEDING_ROWS, _SEEDING_STEPS = 4096, 20
+_SEEDING_ROUNDS, _SEEDING_STEPS = 3, 20
 
 
 def _nearest(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -36,16 +36,42 @@ def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.where(totals[:, :1] > 0, totals[:, 1:] / np.maximum(totals[:, :1], 1), centres)
 
 
-def _starting_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Pick centres that lie far apart (Arthur and Vassilvitskii, "k-means++", 2007) and let them settle."""
-    random, centres, distances = np.random.default_rng(seed), sample[:1], np.inf
+def _draws(batches: Iterator[pa.RecordBatch], centres: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """Let each flow wait a random time whose rate is its squared distance, and offer the first different shapes."""
+    for batch in filter(len, batches):
+        shapes = as_numbers(batch, batch.schema.names[1:])
+        distances = np.square(shapes - centres[_nearest(shapes, centres)]).sum(axis=1) if len(centres) else 1.0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            waits = -np.log(batch["lot"].to_numpy()) / distances
+        order = np.argsort(waits)[: np.isfinite(waits).sum()]
+        chosen = order[np.sort(np.unique(shapes[order], axis=0, return_index=True)[1])[:count]]
+        yield pa.record_batch({"wait": waits[chosen], "shape": as_lists(shapes[chosen].ravel(), shapes.shape[1])})
+
+
+def _far_shapes(shapes: DataFrame, centres: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Draw up to ``count`` different shapes from all flows, none of them a centre, the distant ones first."""
+    offers = shapes.selectExpr(f"{lot('flow_id', seed)} AS lot", *shapes.columns[1:]).mapInArrow(
+        partial(_draws, centres=centres, count=count), "wait double, shape array<double>"
+    )
+    drawn = offers.groupBy("shape").agg(F.min("wait").alias("wait")).orderBy("wait").take(count)
+    return np.reshape([row.shape for row in drawn], (-1, centres.shape[1]))
+
+
+def _starting_centres(shapes: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Draw candidates, weigh each by the flows nearest to it, and cluster them (k-means++, then a few steps)."""
+    candidates = np.zeros((0, len(shapes.columns) - 1))
+    for draw in range(_SEEDING_ROUNDS):
+        candidates = np.vstack([candidates, _far_shapes(shapes, candidates, 2 * count, seed + draw)])
+    if len(candidates) <= count:
+        return candidates
+    totals = _sums(shapes, candidates, candidates)["totals"]
+    random, centres, distances = np.random.default_rng(seed), candidates[:1], np.inf
     while len(centres) < count:
-        distances = np.minimum(distances, np.square(sample - centres[-1]).sum(axis=1))
-        if not distances.any():
-            break
-        centres = np.vstack([centres, random.choice(sample, p=distances / distances.sum())])
+        distances = np.minimum(distances, np.square(candidates - centres[-1]).sum(axis=1))
+        weights = distances * totals[:, 0]
+        centres = np.vstack([centres, random.choice(candidates, p=weights / weights.sum())])
     for _ in range(_SEEDING_STEPS):
-        centres = _means(_totals(sample, _nearest(sample, centres), len(centres)), centres)
+        centres = _means(np.eye(count)[_nearest(_means(totals, candidates), centres)].T @ totals, centres)
     return centres
 
 
@@ -57,6 +83,10 @@ def _step(batches: Iterator[pa.RecordBatch], old: np.ndarray, new: np.ndarray) -
         yield "moved and all", np.array([np.count_nonzero(clusters != _nearest(shapes, old)), len(shapes)])
 
 
+def _sums(shapes: DataFrame, old: np.ndarray, new: np.ndarray) -> dict[str, np.ndarray]:
+    return sum_arrays(shapes.drop("flow_id"), partial(_step, old=old, new=new))
+
+
 def _assign(
     batches: Iterator[pa.RecordBatch], names: list[str], centres: np.ndarray, means: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -72,24 +102,26 @@ def shape_clusters(
 ) -> DataFrame:
     """Group flows into at most ``count`` clusters, and give each its squared distance to the exact mean of its own.
 
-    Steps go on until at most the share ``unsettled`` of the flows is nearer to another cluster's mean.
+    Steps go on until at most the share ``unsettled`` of the flows is nearer to another cluster's mean. A cluster that
+    has lost all its flows starts again at a distant one.
     """
-    shapes, names = signed_sizes(dataset, settings)
-    chance = _SEEDING_ROWS / max(dataset.count(), 1)
-    sample = shapes.where(F.expr(lot("flow_id", settings.seed)) <= chance).toArrow().sort_by("flow_id")
-    if not len(sample):
+    labelled, names = signed_sizes(dataset, settings)
+    shapes = labelled.drop("label")
+    centres = _starting_centres(shapes, count, settings.seed)
+    if not len(centres):
         return shapes.selectExpr("flow_id", "0 AS cluster", "0D AS distance_sq")
-
-    def step(old: np.ndarray, new: np.ndarray) -> dict[str, np.ndarray]:
-        return sum_arrays(shapes.selectExpr(*names), partial(_step, old=old, new=new))
-
-    centres = _starting_centres(as_numbers(sample, names), count, settings.seed)
-    sums = step(centres, centres)
+    sums, restarts = _sums(shapes, centres, centres), 0
     while True:
         means = _means(sums["totals"], centres)
-        sums = step(centres, means)
+        # Shapes that differ by no more than rounding could empty each other's clusters for ever.
+        empty = np.flatnonzero(sums["totals"][:, 0] == 0) if restarts < count else []
+        if len(empty):
+            restarts += 1
+            fresh = _far_shapes(shapes, means, len(empty), settings.seed - restarts)
+            means[empty[: len(fresh)]] = fresh
+        sums = _sums(shapes, centres, means)
         num_moved, num_flows = sums["moved and all"]
-        if num_moved <= unsettled * num_flows:
+        if num_moved <= unsettled * num_flows and not len(empty):
             assign = partial(_assign, names=names, centres=centres, means=means)
             return shapes.mapInArrow(assign, "flow_id bigint, cluster int, distance_sq double")
         centres = means

@@ -9,8 +9,9 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tapweave.learning import neighbours
+from tapweave.learning import clusters, neighbours
 from tapweave.plans import models, packets
+from tapweave.settings import Settings
 from tests.brute_force import Tables, grouped
 from tests.brute_force.datasets import shapes_of
 from tests.brute_force.frames import gaps_ns
@@ -108,3 +109,19 @@ def test_few_or_equal_flows_still_get_neighbours_and_clusters(spark, tmp_path, s
     few = Tables(write_tables(tmp_path, {"flow_dataset": rows}))
     check_neighbours(spark, few)
     assert check_clusters(spark, few) == 0
+
+
+def cluster_sizes(spark, count: int, size: str) -> tuple[int, float]:
+    flows = spark.range(count).selectExpr("id AS flow_id", "0L AS label", f"{size} AS p_00001", "1 AS d_00001")
+    found = clusters.shape_clusters(flows, settings=Settings(sequence_length=1))
+    return found.selectExpr("count(DISTINCT cluster)", "sum(distance_sq)").first()
+
+
+def test_a_few_distinct_flows_among_very_many_equal_ones_get_their_clusters(spark):
+    num_clusters, spread = cluster_sizes(spark, 400_000, "if(id % 20000 = 7, 500 * (1 + id div 20000), 0)")
+    assert num_clusters == 16 and spread <= 1_500_000
+
+
+def test_empty_clusters_start_again(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_starting_centres", lambda *_: -1e6 * np.arange(16.0)[:, None])
+    assert cluster_sizes(spark, 1000, "id % 50")[0] == 16
