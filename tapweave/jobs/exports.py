@@ -16,8 +16,6 @@ from tapweave.storage import Location, materialize
 
 log = logging.getLogger(__name__)
 
-_LOGGED_GROUPS = 100
-
 
 def _quarantine(checked: DataFrame, path: str, settings: Settings) -> DataFrame:
     """Compute checked lines once, and write those with a ``problem`` to ``path`` together with their text."""
@@ -48,10 +46,7 @@ def merge_datasets(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
 def log_tls_counts(lines: DataFrame) -> DataFrame:
     """Count an exported data set's flows by TLS use and HTTP version, log the counts and return them."""
     counts = materialize(reports.tls_counts(exports.pick_integers(lines, ["tls", "https", "http2"])), "tls-counts")
-    # Sound flags make at most eight groups, but damaged files can make any number.
-    largest = counts.orderBy(F.desc("num_flows"), "tls", "https", "http2").take(_LOGGED_GROUPS + 1)
-    for group in largest[:_LOGGED_GROUPS]:
+    # Sound flags make at most eight groups, but damaged files can make any number, so they are fetched in parts.
+    for group in counts.orderBy(F.desc("num_flows"), "tls", "https", "http2").toLocalIterator():
         log.info("tls=%s https=%s http2=%s: %d flows", *group)
-    if len(largest) > _LOGGED_GROUPS:
-        log.warning("Only the %d largest groups are logged; the flag columns seem damaged.", _LOGGED_GROUPS)
     return counts

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_LOGGED_ROWS = 500
-
 
 def _tested(predictions: DataFrame) -> DataFrame:
     return predictions.where("held_out AND label IS NOT NULL").selectExpr("*", "int(label <=> predicted) AS is_right")
@@ -38,6 +36,6 @@ def class_report(predictions: DataFrame) -> DataFrame:
 
 
 def log_report(title: str, report: DataFrame) -> None:
-    """Log the first rows of a report, in the order of its first column."""
-    for row in report.orderBy(report.columns[0]).take(_LOGGED_ROWS):
+    """Log every row of a report in the order of its first column, fetching one partition at a time."""
+    for row in report.orderBy(report.columns[0]).toLocalIterator():
         log.info("%s: %s", title, " ".join(f"{name}={value}" for name, value in row.asDict().items()))

@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapweave.jobs import models as jobs
-from tapweave.learning import evaluation
+from tapweave.learning import autoencoder, evaluation
+from tapweave.learning.flow_models import FlowModel
 from tapweave.plans import models, read_classes
+from tapweave.settings import Settings
 from tapweave.sources.tables import read_table
 from tests.brute_force import grouped
 from tests.brute_force.captures import sound_files
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import table
+from tests.rows import capture_table, table
 
 
 def held_out_accuracy(rows) -> float:
@@ -46,10 +48,18 @@ def test_few_flows_already_beat_guessing(spark, recorded):
     assert held_out_accuracy(rows) > guessed
 
 
-def test_few_packets_already_tell_the_class(spark, recorded_large):
+def logged(caplog, title: str) -> list[dict[str, str]]:
+    rows = (message.removeprefix(f"{title}: ") for message in caplog.messages if message.startswith(title))
+    return [dict(cell.split("=") for cell in row.split()) for row in rows]
+
+
+def test_few_packets_already_tell_the_class(spark, recorded_large, caplog):
+    caplog.set_level(logging.INFO, "tapweave")
     by_length = grouped(models.early_flow_classifier(spark, recorded_large.folder).collect(), lambda row: row.first_n)
     assert sorted(by_length) == [5, 10, 20, 30]
     assert all(held_out_accuracy(rows) >= 0.22 for rows in by_length.values())
+    reported = {int(row["first_n"]): float(row["accuracy"]) for row in logged(caplog, "held-out flows")}
+    assert reported == pytest.approx({length: held_out_accuracy(rows) for length, rows in by_length.items()})
 
 
 def test_tunnels_are_detected(spark, recorded_large):
@@ -69,7 +79,8 @@ def test_captures_are_classified_by_a_model_of_stored_flows(spark, recorded_larg
 
 
 @pytest.mark.parametrize(("data", "least"), [("recorded", 0.2), ("recorded_large", 0.35), ("odd", 0)])
-def test_packets_are_classified_by_their_bytes_alone(spark, request, data, least):
+def test_packets_are_classified_by_their_bytes_alone(spark, request, caplog, data, least):
+    caplog.set_level(logging.INFO, "tapweave")
     tables = request.getfixturevalue(data)
     vectors = {(packet.path, packet.idx): packet.vector() for packet in tables.packets if packet.is_relevant}
     rows = models.packet_byte_classifier(spark, tables.folder).collect()
@@ -78,6 +89,9 @@ def test_packets_are_classified_by_their_bytes_alone(spark, request, data, least
     assert all(row.held_out == (md5(row.path.encode()).hexdigest()[0] in "012") for row in rows)
     tested = grouped((row for row in rows if row.held_out and row.label is not None), lambda row: row.path)
     assert fmean(map(held_out_accuracy, tested.values())) >= least
+    by_label = grouped((row for some in tested.values() for row in some), lambda row: str(row.label))
+    recalls = {row["label"]: row["recall"] for row in logged(caplog, "held-out packets")}
+    assert all(float(recalls[label]) == pytest.approx(held_out_accuracy(some)) for label, some in by_label.items())
 
 
 def test_embeddings_rebuild_packets_better_than_their_mean(spark, recorded):
@@ -141,3 +155,32 @@ def test_precision_and_recall(spark):
     expected = [(None, 4, 0.5, 0.5), (0, 2, 1.0, 0.5), (1, 1, 1 / 3, 1.0), (2, 1, None, 0.0)]
     assert_same_rows(evaluation.class_report(predictions), expected)
     assert_same_rows(evaluation.accuracy(predictions), [(4, 0.5)])
+
+
+def test_a_report_of_600_labels_is_logged_whole(spark, caplog):
+    caplog.set_level(logging.INFO, "tapweave")
+    predictions = spark.range(600).selectExpr("true AS held_out", "id AS label", "id AS predicted")
+    evaluation.log_report("report", evaluation.class_report(predictions))
+    assert [row["label"] for row in logged(caplog, "report")] == ["None", *map(str, range(600))]
+
+
+def test_renaming_a_file_does_not_change_its_prediction(spark, odd, dataset, contents, tmp_path):
+    classes = read_classes(spark, odd.folder)
+    jobs.train_capture_model(dataset, classes, f"{tmp_path}/model")
+    files = capture_table(spark, dict.fromkeys(["nameless", *odd.names.values()], contents["nameless.pcap"]))
+    rows = jobs.classify_files(files, FlowModel.load(spark, f"{tmp_path}/model"), classes, f"{tmp_path}/rejected.csv")
+    assert rows.select("label").distinct().count() > 5 and rows.select("predicted").distinct().count() == 1
+
+
+def test_every_pass_of_the_autoencoder_sees_every_sample(spark, caplog):
+    caplog.set_level(logging.INFO, "tapweave")
+    count = 4 * autoencoder._ROWS_PER_COPY * spark.sparkContext.defaultParallelism + 3
+    samples = spark.range(count).selectExpr("unhex(hex(id % 60000)) AS vector")
+    autoencoder.fit(samples, widths=[2], passes=3, settings=Settings(vector_width=2))
+    assert [line.partition(":")[0] for line in caplog.messages] == [f"pass {n} over {count} samples" for n in (1, 2, 3)]
+
+
+def test_a_short_stretch_of_samples_weighs_only_its_own_rows(spark):
+    many, few = (spark.range(n, numPartitions=1).selectExpr(f"x'{byte}' vector") for n, byte in ((9000, 10), (3, "ff")))
+    fitted = (autoencoder.fit(rows, [2], 1, Settings(vector_width=1)) for rows in (many, many.union(few)))
+    assert all(np.abs(alone - together).max() < 1e-3 for alone, together in zip(*fitted))
