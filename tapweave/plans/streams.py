@@ -17,8 +17,7 @@ from tapweave.streaming.sessions import LiveSessions
 
 
 def _filled(live: LiveTable, data_dir: str, table: str = "packets", schema: str = schemas.PACKETS) -> DataFrame:
-    with backfill(live.spark, table_path(data_dir, table), schema) as stream:
-        return live.catch_up(stream)
+    return live.catch_up(backfill(live.spark, table_path(data_dir, table), schema, live.location))
 
 
 def _mirrored(mirror: FolderMirror, data_dir: str) -> DataFrame:

@@ -1,129 +1,203 @@
 """Parquet tables that one writer fills in numbered batches, each exactly once.
 
-Every attempt at a batch writes a folder of its own under ``data/``. The batch counts once an empty marker of
+Every attempt at a batch writes a folder of its own under ``data/``, with a *layer* of files for each *section* of the
+table that it touches, and a list of all layers that then make up the table. The batch counts once an empty marker of
 the same name exists under ``commits/``. So a stop at any moment leaves the table as it was, a batch that comes
 again is ignored, and nothing is ever renamed or overwritten.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections import deque
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapweave.storage import Location
 
-_DELTA, _FULL = "delta", "full"
+# Rows lie in the first of these sections unless the writer names others.
+ROWS, _ASIDE = "rows", "aside"
 
-# Readers may still be at work on a replaced copy of a table, so a writer keeps this many of its latest.
+# Within a batch, markers sort in this order.
+_APPENDED, _REWRITTEN = "appended", "rewritten"
+
+# A section is compacted once it has this many layers.
+COMPACT_AT = 16
+
+# Readers may still be at work on an older state of a table, so a writer keeps this many of its latest.
 KEPT_COPIES = 8
 
 
-class _Commit(NamedTuple):
-    batch_id: int
-    kind: str
-    name: str
+class _Layer(NamedTuple):
+    commit: str
+    section: str
+    num_bytes: int
+
+    @property
+    def folder(self) -> str:
+        return f"data/{self.commit}/section={self.section}"
+
+
+def _batch_of(commit: str) -> int:
+    return int(commit.partition("-")[0])
+
+
+def _worth_merging(layers: list[_Layer]) -> list[_Layer]:
+    """Leave out the old layers that outweigh all later ones, so that a row is rewritten only logarithmically often."""
+    while len(layers) > 2 and layers[0].num_bytes > sum(layer.num_bytes for layer in layers[1:]):
+        layers = layers[1:]
+    return layers
 
 
 class BatchTable:
-    """A table to which batches are appended, or whose content they replace."""
+    """A table to which batches are appended, or whose content they replace. Batch numbers only ever rise."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str) -> None:
         self.spark = spark
         self.root = Location(spark, location)
         self.schema = StructType.fromDDL(schema)
         self._markers = self.root / "commits"
-        self._marker_names: list[str] = []
-        self._own_copies: deque[Location] = deque()
-
-    def _commits(self) -> list[_Commit]:
-        # Markers are only ever added, so their number tells whether the remembered names are complete.
-        if self._markers.num_entries() != len(self._marker_names):
-            self._marker_names = self._markers.names()
-        commits: dict[tuple[str, str], _Commit] = {}
-        for name in sorted(self._marker_names):
-            number, kind, _ = name.split("-")
-            commits.setdefault((number, kind), _Commit(int(number), kind, name))
-        return list(commits.values())
-
-    def _current(self, before: int | None = None) -> list[_Commit]:
-        """The last full batch and the ones appended since."""
-        commits = [commit for commit in self._commits() if before is None or commit.batch_id < before]
-        last_full = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
-
-    def _load(self, commits: list[_Commit], section: str, schema: StructType) -> DataFrame:
-        if not commits:
-            return self.spark.sql(f"SELECT inline(cast(array() AS array<{schema.simpleString()}>)) WHERE false")
-        folders = (f"{self.root.uri}/data/{commit.name}/section={section}" for commit in commits)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, batch_id: int, kind: str, rows: DataFrame, aside: str | None = None) -> None:
-        if any((commit.batch_id, commit.kind) == (batch_id, kind) for commit in self._commits()):
+        self._states: dict[str, dict] = {}
+        self._own_commits: deque[str] = deque()
+        self._own_layers: dict[str, set[_Layer]] = {}
+
+    def _commits(self, before: int | None = None) -> list[str]:
+        return [name for name in sorted(self._markers.names()) if before is None or _batch_of(name) < before]
+
+    def _state(self, commit: str) -> dict:
+        if commit not in self._states:
+            self._states[commit] = json.loads((self.root / f"data/{commit}/_state.json").read())
+        return self._states[commit]
+
+    def _layers(self, commits: Iterable[str]) -> list[_Layer]:
+        return [_Layer(*layer) for commit in commits for layer in self._state(commit)["layers"]]
+
+    def _current(self, before: int | None = None) -> list[_Layer]:
+        return self._layers(self._commits(before)[-1:])
+
+    def _load(self, layers: Iterable[_Layer], schema: StructType) -> DataFrame:
+        if folders := [f"{self.root.uri}/{layer.folder}" for layer in layers]:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.sql(f"SELECT inline(cast(array() AS array<{schema.simpleString()}>)) WHERE false")
+
+    def _write(self, batch_id: int, kind: str, rows: DataFrame, replaced: Collection[_Layer] = ()) -> None:
+        """Commit rows, with or without the column ``section``, in place of some layers."""
+        commits, prefix = self._commits(), f"{batch_id:012d}-{kind}"
+        if commits and commits[-1] >= prefix:
             return
-        name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{prefix}-{uuid.uuid4().hex}"
         folder = self.root / f"data/{name}"
-        if aside is None:
-            rows.to(self.schema).write.parquet(f"{folder.uri}/section=rows")
+        if "section" in rows.columns:
+            rows.write.partitionBy("section").parquet(folder.uri)
         else:
-            sections = rows.selectExpr("*", f"if({aside}, 'aside', 'rows') AS section")
-            sections.write.partitionBy("section").parquet(folder.uri)
-            for section in ("rows", "aside"):
-                (folder / f"section={section}").make_folder()
+            rows.to(self.schema).write.parquet(f"{folder.uri}/section={ROWS}")
+        sections = [entry.removeprefix("section=") for entry in folder.names() if entry.startswith("section=")]
+        written = [_Layer(name, section, (folder / f"section={section}").num_bytes()) for section in sections]
+        self._states[name] = {
+            "first_batch": self._state(commits[-1])["first_batch"] if commits else batch_id,
+            "layers": [*(layer for layer in self._layers(commits[-1:]) if layer not in replaced), *written],
+        }
+        (folder / "_state.json").create(json.dumps(self._states[name]).encode())
         (self._markers / name).create()
-        self._marker_names.append(name)
-        if kind == _FULL:
-            self._own_copies.append(folder)
+        self._own_commits.append(name)
+        self._own_layers[name] = set(written)
+        if len(self._own_commits) > KEPT_COPIES:
+            self._forget(self._own_commits.popleft())
+
+    def _forget(self, oldest: str) -> None:
+        """So that a long run does not fill the disk, remove what this very object wrote and no kept state needs."""
+        needed, unused = set(self._layers(self._own_commits)), [f"commits/{oldest}"]
+        del self._states[oldest]
+        for commit in self._own_layers.keys() - self._own_commits:
+            layers = self._own_layers.pop(commit)
+            if layers & needed:
+                self._own_layers[commit] = layers & needed
+                unused += [layer.folder for layer in layers - needed]
+            else:
+                unused.append(f"data/{commit}")
+        for name in unused:
+            self.root.fs.delete((self.root / name).path, True)
 
     def has(self, batch_id: int) -> bool:
-        return any(commit.batch_id == batch_id for commit in self._commits())
-
-    def num_parts(self, before: int | None = None) -> int:
-        """Count the batches that a read has to open."""
-        return len(self._current(before))
+        return any(self._state(last)["first_batch"] <= batch_id <= _batch_of(last) for last in self._commits()[-1:])
 
     def next_batch_id(self) -> int:
-        return max((commit.batch_id + 1 for commit in self._commits()), default=0)
+        return max((_batch_of(commit) + 1 for commit in self._commits()), default=0)
 
     def append(self, batch_id: int, rows: DataFrame, aside: str | None = None) -> None:
         """Add rows. Those meeting the SQL condition ``aside``, such as rejects, are kept apart in the same commit."""
-        self._write(batch_id, _DELTA, rows, aside)
+        section = [f"if({aside}, '{_ASIDE}', '{ROWS}') AS section"] if aside else []
+        self._write(batch_id, _APPENDED, rows.selectExpr("*", *section))
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Let ``rows`` stand for everything up to and including this batch.
+    def append_by(self, batch_id: int, rows: DataFrame, section: str) -> None:
+        """Add each row to the section that the SQL expression ``section`` names."""
+        self._write(batch_id, _APPENDED, self._in_sections(rows.to(self.schema), section))
 
-        So that a long run does not fill the disk, old copies that this very object wrote are then removed.
+    @staticmethod
+    def _in_sections(rows: DataFrame, section: str) -> DataFrame:
+        return rows.withColumn("section", F.expr(f"string({section})")).hint("rebalance", "section")
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Let ``rows`` stand for everything up to and including this batch."""
+        self._write(batch_id, _REWRITTEN, rows, set(self._current()))
+
+    def _crowded_sections(self) -> dict[str, list[_Layer]]:
+        sections = defaultdict(list)
+        for layer in self._current():
+            sections[layer.section].append(layer)
+        return {name: layers for name, layers in sections.items() if len(layers) >= COMPACT_AT}
+
+    def compact(self, batch_id: int) -> None:
+        """After a batch of a table that only grows, join the newer layers of each section that has too many."""
+        merged, rows = [], None
+        for name, layers in self._crowded_sections().items():
+            merged += (chosen := _worth_merging(layers))
+            some = self.spark.read.parquet(*(f"{self.root.uri}/{layer.folder}" for layer in chosen))
+            some = some.withColumn("section", F.lit(name))
+            rows = some if rows is None else rows.unionByName(some, allowMissingColumns=True)
+        if merged:
+            self._write(batch_id, _REWRITTEN, rows, set(merged))
+
+    def fold(self, batch_id: int, section: str, reduce: Callable[[DataFrame, Column], DataFrame]) -> None:
+        """Like ``compact``, but ``reduce`` the rows, and deal those that were appended without a section into theirs.
+
+        ``reduce`` also gets the condition that all older rows of a row's section are among them.
         """
-        self._write(batch_id, _FULL, rows)
-        if len(self._own_copies) > KEPT_COPIES:
-            oldest = self._own_copies.popleft()
-            oldest.fs.delete(oldest.path, True)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the table as it is now, or as it was before a batch."""
-        return self._load(self._current(before), "rows", self.schema)
-
-    def read_appended(self, batch_id: int | None = None) -> DataFrame:
-        """Read what one batch has appended, even if it was replaced since; or else all that housekeeping has left."""
-        deltas = [commit for commit in self._commits() if commit.kind == _DELTA and batch_id in (None, commit.batch_id)]
-        if batch_id is None:
-            present = set((self.root / "data").names())
-            deltas = [commit for commit in deltas if commit.name in present]
-        return self._load(deltas, "rows", self.schema)
+        crowded = self._crowded_sections()
+        chosen = {name: layers if name == ROWS else _worth_merging(layers) for name, layers in crowded.items()}
+        if merged := {layer for layers in chosen.values() for layer in layers}:
+            is_whole = F.expr(f"string({section})").isin([name for name in chosen if chosen[name] == crowded[name]])
+            rows = reduce(self._load(merged, self.schema), is_whole)
+            self._write(batch_id, _REWRITTEN, self._in_sections(rows, section), merged)
+
+    def read(self, before: int | None = None, sections: Iterable[object] | None = None) -> DataFrame:
+        """Read the table as it is now or was before a batch: all of it, or what may lie in some ``sections``."""
+        layers = self._current(before)
+        wanted = {layer.section for layer in layers} - {_ASIDE} if sections is None else {ROWS, *map(str, sections)}
+        return self._load((layer for layer in layers if layer.section in wanted), self.schema)
+
+    def read_appended(self, batch_id: int) -> DataFrame:
+        """Read what the latest batch has appended, even if that was compacted since."""
+        commits = [name for name in self._commits() if name.startswith(f"{batch_id:012d}-{_APPENDED}")]
+        own = (layer for layer in self._layers(commits) if layer.commit in commits and layer.section != _ASIDE)
+        return self._load(own, self.schema)
 
     def read_aside(self, schema: str) -> DataFrame:
-        """Read what was kept apart, from a table whose batches were all appended with ``aside``."""
-        return self._load(self._commits(), "aside", StructType.fromDDL(schema))
+        """Read what was kept apart."""
+        return self._load((layer for layer in self._current() if layer.section == _ASIDE), StructType.fromDDL(schema))
 
     def unused_folders(self) -> list[str]:
-        """Name the folders of replaced batches and failed attempts, for the owner's housekeeping between runs.
+        """Name the layers of older states and failed attempts, for the owner's housekeeping between runs.
 
         What a repeat of the newest batch would read is not among them.
         """
-        newest = self.next_batch_id() - 1
-        used = {commit.name for commit in self._current(before=newest)}
-        used |= {commit.name for commit in self._commits() if commit.batch_id == newest}
-        return [f"{self.root.uri}/data/{name}" for name in sorted((self.root / "data").names()) if name not in used]
+        commits, earlier = self._commits(), self._commits(before=self.next_batch_id() - 1)
+        used = {layer.folder for layer in self._layers(commits[max(len(earlier) - 1, 0):])}
+        attempts = (f"data/{name}" for name in sorted((self.root / "data").names()))
+        folders = (f"{attempt}/{entry}" for attempt in attempts for entry in (self.root / attempt).names())
+        return [f"{self.root.uri}/{folder}" for folder in folders if "/section=" in folder and folder not in used]

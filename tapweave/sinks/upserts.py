@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,30 +15,29 @@ from tapweave import joins
 from tapweave.sinks.tables import BatchTable
 from tapweave.storage import materialized
 
-# A key column of this name holds days since 1970. Files are sorted by it, so that lookups can skip other days.
+# A key column of this name holds days since 1970.
 DAY = "day"
 
-# A table is written anew once a read would have to open this many batches.
-COMPACT_AT = 16
+# A table is divided by the first of these that is among its keys. Both give a bounded number of sections.
+_SECTIONS = {DAY: f"pmod({DAY}, 1024)", "path": "pmod(xxhash64(path), 64)"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The stored ``rows`` of a micro-batch, with the measured size of their keys and the days among them."""
+    """The stored ``rows`` of a micro-batch, the measured size of their keys, and the sections that each key is in."""
 
     id: int
     rows: DataFrame
-    num_bytes: int | None = None
-    days: Sequence[int] = ()
+    measures: Mapping[str, Any]
 
     @staticmethod
     def _measures(keys: Sequence[str]) -> list[Column]:
-        # All times that fit 64 bits of nanoseconds lie within 213,504 days, which bounds the list of days.
-        return [joins.measure_bytes(keys), *([F.collect_set(DAY).alias("days")] if DAY in keys else [])]
+        sections = (F.expr(f"collect_set({sql}) AS {key}") for key, sql in _SECTIONS.items() if key in keys)
+        return [joins.measure_bytes(keys), *sections]
 
     @classmethod
     def of_stored(cls, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> Batch:
-        return cls(batch_id, rows, **rows.agg(*cls._measures(keys)).first().asDict())
+        return cls(batch_id, rows, rows.agg(*cls._measures(keys)).first().asDict())
 
     @classmethod
     @contextmanager
@@ -45,27 +45,36 @@ class Batch:
         """Compute and measure ``rows`` in one pass, and keep them in scratch space while the block runs."""
         measured = Observation()
         with materialized(rows.observe(measured, *cls._measures(keys))) as stored:
-            yield cls(batch_id, stored, **measured.get)
+            yield cls(batch_id, stored, measured.get)
 
 
 class FoldingTable(ABC):
-    """A batch writes only what it changes, and reads fold each key's versions. Compaction bounds their number."""
+    """A batch writes only what it changes, and reads fold each key's versions.
+
+    The table is divided into sections by day, or else by a hash of the path. A batch reads and compacts only the
+    sections that it touches. Paths scatter over many sections, so they are dealt out only once in several batches.
+    """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> None:
         self.versions = BatchTable(spark, location, schema)
         self.keys = list(keys)
+        self._divided_by = next((key for key in _SECTIONS if key in keys), None)
 
     @abstractmethod
     def _fold(self, versions: DataFrame) -> DataFrame:
-        """Reduce versions to at most one row per key, keeping their schema."""
+        """Reduce all versions of some keys to at most one row per key, keeping their schema."""
 
-    def _add(self, batch_id: int, rows: DataFrame) -> None:
-        self.versions.append(batch_id, self._by_day(rows.selectExpr(*self.versions.schema.names)))
-        if self.versions.num_parts(before=batch_id + 1) >= COMPACT_AT:
-            self.versions.replace(batch_id, self._by_day(self._fold(self.versions.read(before=batch_id + 1))))
+    def _compact(self, versions: DataFrame, is_whole: Column) -> DataFrame:
+        """Reduce the newer versions of some keys. There may be older ones elsewhere, unless ``is_whole``."""
+        return self._fold(versions)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(DAY) if DAY in self.keys else rows
+    def _add(self, batch_id: int, rows: DataFrame) -> None:
+        rows, section = rows.selectExpr(*self.versions.schema.names), _SECTIONS.get(self._divided_by, "0")
+        if self._divided_by == DAY:
+            self.versions.append_by(batch_id, rows, section)
+        else:
+            self.versions.append(batch_id, rows)
+        self.versions.fold(batch_id, section, self._compact)
 
     def has(self, batch_id: int) -> bool:
         return self.versions.has(batch_id)
@@ -78,14 +87,13 @@ class FoldingTable(ABC):
 
         If the batch's keys were measured to be few, they are broadcast and the table is filtered without a shuffle.
         """
-        on, stored = on or self.keys, self.versions.read(before=batch.id)
-        if not self.versions.num_parts(before=batch.id):
+        touched = batch.measures.get(self._divided_by, ()) if self._divided_by else None
+        on, stored = on or self.keys, self.versions.read(batch.id, touched)
+        if not stored.inputFiles():
             return stored
-        if DAY in on:
-            stored = stored.where(F.col(DAY).isin(*batch.days))
         keys = batch.rows.selectExpr(*(f"{key} AS _{key}" for key in on))
         same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in on))
-        wanted = F.broadcast(keys) if joins.is_small(batch.num_bytes) else keys.distinct()
+        wanted = F.broadcast(keys) if joins.is_small(batch.measures.get("num_bytes")) else keys.distinct()
         return self._fold(stored.join(wanted, same_key, "left_semi"))
 
 
@@ -93,19 +101,32 @@ class KeyedTable(FoldingTable):
     """A table whose rows are inserted, replaced and deleted by key.
 
     Of a key's rows, the first in the SQL order ``winner_first`` counts. By default that is the latest batch's.
+    Versions that meet the SQL condition ``remembered`` stay in ``versions`` even after they have lost.
     """
 
     _BOOKKEEPING = ("removed", "batch_id")
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], winner_first: str = "batch_id DESC"
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        winner_first: str = "batch_id DESC",
+        remembered: str = "false",
     ) -> None:
         super().__init__(spark, location, f"{schema}, removed boolean, batch_id bigint", keys)
         self.rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {winner_first})"
+        self._remembered = remembered
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         return versions.selectExpr("*", f"{self.rank} AS _rank").where("_rank = 1 AND NOT removed").drop("_rank")
 
+    def _compact(self, versions: DataFrame, is_whole: Column) -> DataFrame:
+        still_counts = F.expr("_rank = 1") & ~(F.col("removed") & is_whole)
+        ranked = versions.selectExpr("*", f"{self.rank} AS _rank")
+        return ranked.where(still_counts | F.expr(self._remembered)).drop("_rank")
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows. A row whose optional ``removed`` column is true deletes its key."""
         flag = [] if "removed" in rows.columns else ["false AS removed"]
@@ -117,8 +138,8 @@ class KeyedTable(FoldingTable):
     def lookup(self, batch: Batch, on: Sequence[str] = ()) -> DataFrame:
         return super().lookup(batch, on).drop(*self._BOOKKEEPING)
 
-    def upserted(self, batch_id: int | None = None) -> DataFrame:
-        """Give the rows that one batch, or else any batch, has brought, whether or not they still count."""
+    def upserted(self, batch_id: int) -> DataFrame:
+        """Give the rows that the latest batch has brought, whether or not they count."""
         return self.versions.read_appended(batch_id).where("NOT removed").drop(*self._BOOKKEEPING)
 
 

@@ -42,9 +42,6 @@ class Location:
         """Name the entries of this folder; a missing folder has none."""
         return [entry.getPath().getName() for entry in self.fs.listStatus(self.path)] if self.exists() else []
 
-    def num_entries(self) -> int:
-        return len(self.fs.listStatus(self.path)) if self.exists() else 0
-
     def num_bytes(self) -> int:
         """Sum the lengths of all files at or below this place."""
         return self.fs.getContentSummary(self.path).getLength()
@@ -119,9 +116,10 @@ def brief_scratch_folder(spark: SparkSession) -> AbstractContextManager[Location
     return staging_folder(Location(spark, _shared_root(spark)))
 
 
-def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table and read them back."""
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -129,14 +127,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+    return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
 @contextmanager
 def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but give the space back when the block ends."""
     with brief_scratch_folder(rows.sparkSession) as folder:
-        yield _store(rows, folder.uri, compression)
+        yield store(rows, f"{folder.uri}/rows", compression)
 
 
 def spread(stored: DataFrame, *by: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tapweave.sources.captures import count_records
 from tapweave.streaming.live import LiveTable
 
 _DELETED = "deleted"
+_IS_REJECTED = f"problem != '{_DELETED}'"
 _VERSION = "path string, version_at timestamp_ntz, change_id bigint, problem string"
 
 
@@ -37,6 +38,7 @@ class ArrivingFlows(LiveTable):
         kept = summaries.where(f"problem IS NOT NULL OR num_packets >= {self.settings.min_packets}")
         flows = with_sequences(fail_if_strict(kept, self.settings), self.settings)
         self._result.append(batch_id, flows.select("path", *FLOW_FIELDS, "problem"), aside="problem IS NOT NULL")
+        self._result.compact(batch_id)
 
     def rejected(self) -> DataFrame:
         """List the quarantined files with their ``reason``."""
@@ -58,7 +60,7 @@ class FolderMirror(LiveTable):
         super().__init__(spark, location, settings)
         self._classes = classes
         schema, newest = f"{_VERSION}, {self._MEASURES}", "version_at DESC, change_id DESC NULLS LAST"
-        self._result = self._files = KeyedTable(spark, f"{location}/flows", schema, ["path"], winner_first=newest)
+        self._result = self._files = KeyedTable(spark, f"{location}/flows", schema, ["path"], newest, _IS_REJECTED)
 
     @abstractmethod
     def _measure(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -94,7 +96,7 @@ class FolderMirror(LiveTable):
 
     def rejected(self) -> DataFrame:
         """List every unsound or unlabelled version that was seen, whether or not it won."""
-        bad = self._files.upserted().where(f"problem != '{_DELETED}'")
+        bad = self._files.versions.read().where(_IS_REJECTED)
         return bad.selectExpr("path", "version_at", "change_id", "problem AS reason").distinct()
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapweave import schemas
 from tapweave.sources.folders import list_files
-from tapweave.storage import Location, brief_scratch_folder
+from tapweave.storage import Location, staging_folder
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -29,30 +29,40 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFileAge", "36500d").option(*limit).parquet(folder)
 
 
-def _in_batches(folder: Location, schema: str, num_files: int, min_batches: int) -> DataFrame:
+def _in_batches(folder: Location, pattern: str, schema: str, min_batches: int) -> DataFrame:
     if folder.num_bytes() > min_batches * _batch_bytes(folder.spark):
-        return read_feed(folder.spark, folder.uri, schema)
+        return read_feed(folder.spark, pattern, schema)
+    num_files = len(folder.spark.read.schema(schema).parquet(pattern).inputFiles())
     even_share, most_allowed = math.ceil(num_files / min_batches), (num_files - 1) // max(min_batches - 1, 1)
-    return read_feed(folder.spark, folder.uri, schema, max(1, min(even_share, most_allowed)))
+    return read_feed(folder.spark, pattern, schema, max(1, min(even_share, most_allowed)))
 
 
-@contextmanager
-def backfill(spark: SparkSession, path: str, schema: str, min_batches: int = 3) -> Iterator[DataFrame]:
-    """Offer all rows of a stored Parquet table, unchanged, as a stream of several micro-batches.
+def _copy_in_parts(source: Location, copies: Location, schema: str, num_parts: int) -> None:
+    """Publish a file's rows as several files, in one step and only once."""
+    copy = copies / hashlib.md5(source.uri.encode()).hexdigest()
+    if copy.exists():
+        return
+    rows = source.spark.read.schema(schema).parquet(source.uri)
+    largest_split = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    with staging_folder(copies.parent) as staging:
+        rows.write.option("maxRecordsPerFile", math.ceil(largest_split / num_parts)).parquet(f"{staging.uri}/copy")
+        copies.make_folder()
+        (staging / "copy").move_to(copy)
+
 
-    A table of many files is streamed where it lies. A file stream cannot take part of a file, so a table with
-    fewer files than ``min_batches`` is first copied to smaller ones in scratch space. Such a copy ends with the
-    block, so a backfill from it can be resumed only within the block.
+def backfill(spark: SparkSession, path: str, schema: str, location: str, min_batches: int = 3) -> DataFrame:
+    """Offer all rows of a stored Parquet table, unchanged, in several micro-batches to the live table at ``location``.
+
+    A table of many files is streamed where it lies. A file stream cannot take part of a file, so the files of a table
+    with fewer than ``min_batches`` are first cut into smaller ones under ``location``. Those stay there, so after any
+    stop a new call gives the same stream, together with the files that the table has gained since.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if (num_files := len(table.inputFiles())) >= min_batches:
-        yield _in_batches(Location(spark, path), schema, num_files, min_batches)
-        return
-    largest_split = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
-    with brief_scratch_folder(spark) as scratch:
-        copy = scratch / "feed"
-        table.write.option("maxRecordsPerFile", math.ceil(largest_split / min_batches)).parquet(copy.uri)
-        yield _in_batches(copy, schema, sum(name.startswith("part-") for name in copy.names()), min_batches)
+    files, copies = spark.read.schema(schema).parquet(path).inputFiles(), Location(spark, f"{location}/backfill")
+    if not copies.exists() and not 0 < len(files) < min_batches:
+        return _in_batches(Location(spark, path), path, schema, min_batches)
+    for file in files:
+        _copy_in_parts(Location(spark, unquote(file)), copies, schema, min_batches)
+    return _in_batches(copies, f"{copies.uri}/*", schema, min_batches)
 
 
 def announce_new_files(spark: SparkSession, folder: str, feed: str) -> None:

@@ -33,6 +33,7 @@ class LiveSamples(LivePacketTable):
         samples = with_vector(each_packet(self._classes.label(blocks)), self.settings)
         rows = samples.selectExpr("path", "idx", "label", "if(label IS NULL, NULL, vector) AS vector")
         self._result.append(batch.id, rows, aside="label IS NULL")
+        self._result.compact(batch.id)
 
     def unlabelled_paths(self) -> DataFrame:
         """List the paths whose packets were not stored because they name no class, with how many those were."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from tapweave.functions import extend, times
 from tapweave.functions.addresses import endpoint_text
 from tapweave.operators.decode import decode
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sinks.upserts import Batch, KeyedTable
+from tapweave.sinks.upserts import DAY, Batch, KeyedTable
 from tapweave.streaming.ledger import each_packet
 from tapweave.streaming.live import LivePacketTable
 
 _CONNECTION = ("path", "transport", "endpoint_a", "endpoint_b")
+_CONNECTION_DAY = (DAY, *_CONNECTION)
 _SUMS = ("num_packets", "num_bytes", "packets_from_a")
 
 
@@ -22,13 +25,17 @@ class LiveSessions(LivePacketTable):
 
     A late packet can extend a stored session or join two, and then replaces them. Spark's ``session_window``
     would drop such a packet or hold every session in memory, and it rounds times to microseconds.
+
+    Sessions are stored cut at midnight and joined again when they are read. So a batch consults only the days that it
+    touches, and a connection has a bounded number of sessions in each.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, location, settings)
         texts = [f"{name} string" for name in _CONNECTION]
         numbers = [f"{name} bigint" for name in ("start_ns", "end_ns", *_SUMS)]
-        self._result = KeyedTable(spark, f"{location}/sessions", ", ".join(texts + numbers), [*_CONNECTION, "start_ns"])
+        schema = ", ".join([f"{DAY} int", *texts, *numbers])
+        self._result = KeyedTable(spark, f"{location}/sessions", schema, [*_CONNECTION_DAY, "start_ns"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         connected = decode(stream, self.settings).where("transport IS NOT NULL")
@@ -37,13 +44,15 @@ class LiveSessions(LivePacketTable):
     def _spans(self, packets: DataFrame) -> DataFrame:
         """Collapse packets by periods of the idle time. No session can end within one, however busy it is."""
         period = F.expr(times.period_start(self.settings.idle_seconds))
-        spans = packets.groupBy("path", "transport", "src_endpoint", "dst_endpoint", period).agg(
+        day = F.expr(times.CAPTURE_DAY).alias(DAY)
+        spans = packets.groupBy(day, "path", "transport", "src_endpoint", "dst_endpoint", period).agg(
             F.min("ts_ns").alias("start_ns"),
             F.max("ts_ns").alias("end_ns"),
             F.count("*").alias("num_packets"),
             F.sum("frame_len").alias("num_bytes"),
         )
         return extend(spans, {"src": endpoint_text("src_endpoint"), "dst": endpoint_text("dst_endpoint")}).selectExpr(
+            DAY,
             "path",
             "transport",
             "least(src, dst) AS endpoint_a",
@@ -55,30 +64,35 @@ class LiveSessions(LivePacketTable):
             "if(src <= dst, num_packets, 0) AS packets_from_a",
         )
 
-    def _changed_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """Chain new spans and stored sessions in time order, and keep the chains that have a new span."""
+    def _chained(self, spans: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+        """Join the spans of each key in time order, unless the connection idles between them."""
         idle_ns = self.settings.idle_seconds * times.SECOND_NS
-        in_time = f"PARTITION BY {', '.join(_CONNECTION)} ORDER BY start_ns"
+        in_time = f"PARTITION BY {', '.join(keys)} ORDER BY start_ns"
         reached = f"max(end_ns) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        totals = ("min(start_ns) AS first_ns", "max(end_ns) AS end_ns", *(f"sum({name}) AS {name}" for name in _SUMS))
         return (
-            arrived.selectExpr("*", "true AS is_new")
-            .unionByName(stored.selectExpr("*", "false AS is_new"))
-            .selectExpr("*", f"start_ns - {reached} > {idle_ns} AS follows_pause")
+            spans.selectExpr("*", f"start_ns - {reached} > {idle_ns} AS follows_pause")
             .selectExpr("*", f"count_if(follows_pause) OVER ({in_time}) AS session")
-            .groupBy(*_CONNECTION, "session")
-            .agg(
-                F.min("start_ns").alias("first_ns"),
-                F.max("end_ns").alias("end_ns"),
-                *(F.sum(name).alias(name) for name in _SUMS),
-                F.bool_or("is_new").alias("changed"),
-                F.expr("collect_list(start_ns) FILTER (WHERE NOT is_new) AS stored_starts"),
-            )
-            .where("changed")
+            .groupBy(*keys, "session")
+            .agg(*map(F.expr, (*totals, *more)))
         )
 
+    def _changed_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """Chain new spans and stored sessions, and keep the chains that have a new span."""
+        spans = arrived.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
+        swallowed = "collect_list(start_ns) FILTER (WHERE NOT is_new) AS stored_starts"
+        return self._chained(spans, _CONNECTION_DAY, "bool_or(is_new) AS changed", swallowed).where("changed")
+
     def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
-        with Batch.staged(batch.id, self._spans(each_packet(blocks)), _CONNECTION) as arrived:
-            sessions = self._changed_sessions(arrived.rows, self._result.lookup(arrived, on=_CONNECTION))
+        with Batch.staged(batch.id, self._spans(each_packet(blocks)), _CONNECTION_DAY) as arrived:
+            sessions = self._changed_sessions(arrived.rows, self._result.lookup(arrived, on=_CONNECTION_DAY))
             # A session is written under its start, and removes the stored sessions that it has swallowed.
             rows = sessions.selectExpr("*", "explode(array_union(array(first_ns), stored_starts)) AS start_ns")
             self._result.upsert(batch.id, extend(rows, {"removed": "start_ns != first_ns"}))
+
+    def read(self) -> DataFrame:
+        day_ns, idle_ns = (seconds * times.SECOND_NS for seconds in (times.DAY_SECONDS, self.settings.idle_seconds))
+        near_midnight = f"pmod(start_ns, {day_ns}) <= {idle_ns} OR pmod(end_ns, {day_ns}) >= {day_ns - idle_ns}"
+        stored = extend(self._result.read(), {"apart": f"if({near_midnight}, NULL, start_ns)"})
+        sessions = self._chained(stored, [*_CONNECTION, "apart"])
+        return sessions.selectExpr(*_CONNECTION, "first_ns AS start_ns", "end_ns", *_SUMS)

@@ -11,20 +11,21 @@ from pyspark.errors import StreamingQueryException
 
 from tapweave import joins, schemas
 from tapweave.plans import read_classes
-from tapweave.sinks import tables, upserts
+from tapweave.sinks import tables
 from tapweave.sinks.tables import BatchTable
 from tapweave.sinks.upserts import Batch, KeyedTable
 from tapweave.sources.tables import read_table, table_path
 from tapweave.streaming.captures import ArrivingFlows, FlowMirror, FolderMirror, LiveClassSummary
 from tapweave.streaming.feeds import backfill, read_feed
 from tapweave.streaming.flows import LiveFlows, LiveTlsMix
+from tapweave.streaming.ledger import PacketLedger
 from tapweave.streaming.packets import LiveSamples, LiveSizeHistogram, LiveTraffic
 from tapweave.streaming.sessions import LiveSessions
 from tests import wire
 from tests.brute_force import captures, packets
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
-from tests.rows import arrow_table, table
+from tests.rows import arrow_table, read_folder, table
 
 SECOND = 10**9
 FEEDS = {"packets": schemas.PACKETS, "captures": schemas.CAPTURES, "capture_changes": schemas.CAPTURE_CHANGES}
@@ -51,24 +52,30 @@ RESUMED = [
 @pytest.mark.parametrize(("kind", "feed", "expected", "commit"), RESUMED, ids=[case[0].__name__ for case in RESUMED])
 def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, odd, tmp_path, monkeypatch, kind, feed, expected, commit):
     """The tables are also compacted after every batch, and looked up without broadcasts, as large ones would be."""
-    monkeypatch.setattr(upserts, "COMPACT_AT", 2)
+    monkeypatch.setattr(tables, "COMPACT_AT", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     needs = [] if kind in (LiveTlsMix, LiveSessions) else [read_classes(spark, odd.folder)]
     live = kind(spark, str(tmp_path), *needs)
     if isinstance(live, FolderMirror):
         live.load(read_table(spark, odd.folder, "captures"))
-    with backfill(spark, table_path(odd.folder, feed), FEEDS[feed]) as stream:
-        with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
-            live.catch_up(stream)
-        assert_same_rows(kind(spark, str(tmp_path), *needs).catch_up(stream), expected(odd))
+
+    def run():
+        stream = backfill(spark, table_path(odd.folder, feed), FEEDS[feed], str(tmp_path))
+        return kind(spark, str(tmp_path), *needs).catch_up(stream)
+
+    with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    assert_same_rows(run(), expected(odd))
+    finished = read_folder(tmp_path)
+    run()
+    assert read_folder(tmp_path) == finished
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, tmp_path):
     read_table(spark, odd.folder, "packets").repartition(4).write.parquet(f"{tmp_path}/feed")
     live = LiveSizeHistogram(spark, f"{tmp_path}/live", read_classes(spark, odd.folder))
-    with backfill(spark, f"{tmp_path}/feed", schemas.PACKETS) as stream:
-        query = live.start(stream)
-        query.awaitTermination()
+    query = live.start(backfill(spark, f"{tmp_path}/feed", schemas.PACKETS, live.location))
+    query.awaitTermination()
     assert len(query.recentProgress) >= 3 and f"{tmp_path}/feed" in query.lastProgress.sources[0].description
     assert_same_rows(live.read(), packets.stream_class_size_histogram(odd))
 
@@ -98,6 +105,12 @@ def test_a_late_packet_joins_two_sessions(spark, tmp_path, deliver):
     assert_same_rows(joined.select(columns), [(0, 120 * SECOND, 3)])
 
 
+def test_a_session_goes_on_over_midnight(spark, tmp_path, deliver):
+    sent = [packet(idx, at * SECOND) for idx, at in enumerate([-200, -30, 30, 91])]
+    rows = deliver(LiveSessions(spark, f"{tmp_path}/live"), sent)
+    assert_same_rows(rows.selectExpr("start_ns div 1000000000", "num_packets"), [(-200, 1), (-30, 2), (91, 1)])
+
+
 def test_a_flow_leaves_its_old_tls_group(spark, tmp_path, deliver):
     live = LiveTlsMix(spark, f"{tmp_path}/live")
     assert_same_rows(deliver(live, list(map(packet, range(1, 11)))).drop("total_bytes"), [(0, 0, 0, 1, 10)])
@@ -152,11 +165,57 @@ def test_a_run_removes_only_old_copies_that_it_wrote_itself(spark, tmp_path, mon
 
 
 def test_compaction_keeps_the_rows_and_what_a_repeated_batch_sees(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_AT", 3)
+    monkeypatch.setattr(tables, "COMPACT_AT", 3)
     keyed = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     batches = [[("a", 1, False), (None, 1, False), ("b", 1, False)], [("b", 0, True)], [(None, 2, False)]]
     for batch_id, rows in enumerate(batches):
         keyed.upsert(batch_id, table(spark, rows, "key string, value int, removed boolean"))
-    assert keyed.versions.num_parts() == 1 and not keyed.versions.unused_folders()
+    assert len(keyed.versions.read().inputFiles()) == 1 and not keyed.versions.unused_folders()
     assert_same_rows(keyed.read(), [("a", 1), (None, 2)])
     assert_same_rows(keyed.lookup(Batch.of_stored(2, keyed.upserted(2), ["key"])), [(None, 1)])
+
+
+def test_a_batch_touches_only_its_own_day_and_the_ledger_stays_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AT", 8)
+    monkeypatch.setattr(tables, "KEPT_COPIES", 3)
+    ledger = PacketLedger(spark, str(tmp_path))
+
+    def admit(batch_id: int, *days: int) -> Batch:
+        sent = table(spark, [packet(batch_id, day * 86_400 * SECOND) for day in days], schemas.PACKETS)
+        ledger.admit(batch := Batch(batch_id, ledger.blocks_of(sent), {"day": days}))
+        return batch
+
+    def files_of_other_days() -> set[str]:
+        return {name for name in read_folder(tmp_path) if "section=" in name and "section=3/" not in name}
+
+    for batch_id in range(40):
+        admit(batch_id, batch_id // 8, batch_id // 8 + 1)
+    before = files_of_other_days()
+    for batch_id in range(40, 48):
+        read = ledger.lookup(admit(batch_id, 3)).inputFiles()
+        assert read and all("/section=3/" in name for name in read)
+    assert files_of_other_days() <= before
+    assert len(list(tmp_path.glob("commits/[!.]*"))) == 3 and len(list(tmp_path.glob("data/*/section=*"))) <= 24
+    assert ledger.read().selectExpr("sum(bit_count(bits))").first()[0] == 2 * 40 + 8
+
+
+def test_small_batches_leave_a_large_layer_alone_and_their_deletions_hold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AT", 3)
+    keyed = KeyedTable(spark, str(tmp_path), "day int, key bigint", ["day", "key"])
+    keyed.upsert(0, spark.range(50_000).selectExpr("0 AS day", "id AS key"))
+    base = set(keyed.versions.read().inputFiles())
+    for batch_id in range(1, 6):
+        keyed.upsert(batch_id, spark.sql(f"SELECT 0 AS day, {batch_id}L AS key, true AS removed"))
+    assert len(set(keyed.versions.read().inputFiles()) - base) == 1 and base < set(keyed.versions.read().inputFiles())
+    assert keyed.read().count() == 50_000 - 5
+
+
+def test_a_table_that_only_grows_is_compacted_with_its_rejects(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AT", 3)
+    growing = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(7):
+        growing.append(batch_id, spark.range(2 * batch_id, 2 * batch_id + 2, 1, 1), aside="id % 2 = 1")
+        growing.compact(batch_id)
+    assert len({name.rpartition("/")[0] for name in growing.read().inputFiles()}) < 3
+    assert_same_rows(growing.read(), spark.range(0, 14, 2))
+    assert_same_rows(growing.read_aside("id bigint"), spark.range(1, 14, 2))
