@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapweave.functions import extend, frames, tls
 from tapweave.functions.binary import between, literal
-from tapweave.joins import broadcast_if_small
+from tapweave.joins import is_small, narrowed_to, store_and_measure
 from tapweave.operators.decode import decode
 from tapweave.operators.ordering import scan, with_block
 from tapweave.settings import DEFAULTS, Settings
@@ -79,12 +79,26 @@ def _cut_at_multiples(rows: DataFrame, start: str, end: str, bits: int) -> DataF
     )
 
 
+def _near(segments: DataFrame, extents: DataFrame) -> DataFrame:
+    """Store the segments in the spans of ``extents``, and a few others, without shuffling any."""
+    in_spans = _cut_at_multiples(segments, "seq", "seq + payload_len", _SPAN_BITS).withColumnRenamed("unit", "span")
+    near = narrowed_to(in_spans, extents, ["path", "stream", "span"])
+    return materialize(near.select("path", "idx", "stream", "seq", "payload_len", "payload"), "segments")
+
+
 def _stream_pages(segments: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rebuild the wanted pages of TCP streams: their ``bytes``, and in ``known`` a 1 for each byte that was seen.
 
     Where segments overlap, the lowest ``idx`` wins. Resent segments collapse before the shuffle, and
     a page has a bounded number of different pieces, however busy its connection is.
     """
+    extents, num_bytes = store_and_measure(
+        wanted.groupBy("path", "stream", "span").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    )
+    if is_small(num_bytes):
+        extents = F.broadcast(extents)
+    else:
+        segments = _near(segments, extents)
     pieces = _cut_at_multiples(segments, "seq", "seq + payload_len", _PAGE_BITS).selectExpr(
         "path",
         "stream",
@@ -94,9 +108,6 @@ def _stream_pages(segments: DataFrame, wanted: DataFrame) -> DataFrame:
         "hi",
         f"struct(idx, lo, {between('payload', 'int(origin + lo - seq)', 'int(origin + hi - seq)')} AS data) AS piece",
     )
-    extents = broadcast_if_small(
-        wanted.groupBy("path", "stream", "span").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    )
     in_extent = F.expr(
         f"""pieces.path = extents.path AND pieces.stream = extents.stream AND pieces.span = extents.span
         AND page_at < extents.hi AND page_at + {_PAGE_LEN} > extents.lo"""

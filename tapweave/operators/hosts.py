@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.functions.addresses import address_text
-from tapweave.joins import broadcast_if_small, with_group_summary
-from tapweave.storage import materialize
+from tapweave.graphs import connected_components
+from tapweave.joins import is_small, salted_lookup, store_and_measure, with_group_summary
+from tapweave.storage import materialize, materialized
 
-_BATCHES_PER_CONTRACTION = 200
 _LINKS_PER_SALT = 100_000
 _STEPS_PER_CHECKPOINT = 5
 
@@ -22,65 +19,18 @@ _STEPS_PER_CHECKPOINT = 5
 _POOL = "x''"
 
 
-def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node of a bounded run of edges to the node with the lowest priority that they connect it to."""
-    while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        edges = pa.Table.from_batches(run)
-        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-        priority = np.empty(len(ends.dictionary), np.int64)
-        priority[ends.indices.to_numpy()] = np.concatenate([edges["a_priority"], edges["b_priority"]])
-        order = np.argsort(priority)
-        a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(order))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        nodes = ends.dictionary.take(order)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "priority": priority[order][root]})
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a leader in its component. With fresh random priorities, a constant share of nodes merges."""
-    return (
-        edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
-        .mapInArrow(_contract_locally, "node binary, root binary, priority bigint")
-        .groupBy("node")
-        .agg(F.min_by("root", "priority").alias("leader"))
-    )
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders. Adaptive execution splits the partition of a hub."""
-    followed = rows.join(leaders, F.col(column) == F.col("node"), "left")
-    return followed.withColumn(column, F.coalesce("leader", column)).drop("node", "leader")
-
-
 def components(traffic: DataFrame) -> DataFrame:
-    """Give each host its connected ``component`` (named by its first host), ``num_hosts`` and ``num_peers``.
-
-    The graph is contracted until no edge is left, which takes logarithmically many steps however long its
-    chains are (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018).
-    Every step is stored, and each is smaller than the one before.
-    """
+    """Give each host its connected ``component`` (named by its first host), ``num_hosts`` and ``num_peers``."""
     ends = ("least(src_address, dst_address) AS a", "greatest(src_address, dst_address) AS b")
-    links = materialize(traffic.selectExpr(*ends).distinct(), "links")
-    edges, steps = links.where("a != b"), []
-    while not edges.isEmpty():
-        steps.append(broadcast_if_small(_leaders(edges, seed=len(steps))))
-        merged = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-    # Going backwards, each step's leaders are replaced by their final ones, so the large first step is joined once.
-    while len(steps) > 1:
-        later, earlier = steps.pop(), steps.pop().toDF("member", "group")
-        steps.append(broadcast_if_small(_follow(earlier, "group", later).toDF("node", "leader")))
-    hosts = (
-        links.selectExpr("explode(array(a, b)) AS group", "int(a != b) AS is_peer")
-        .groupBy("group")
-        .agg(F.sum("is_peer").alias("num_peers"))
-        .selectExpr("*", f"{address_text('group')} AS host")
-    )
-    grouped = materialize(_follow(hosts, "group", steps[0]) if steps else hosts, "hosts")
+    with materialized(traffic.selectExpr(*ends).distinct()) as links:
+        hosts = (
+            links.selectExpr("explode(array(a, b)) AS node", "int(a != b) AS is_peer")
+            .groupBy("node")
+            .agg(F.sum("is_peer").alias("num_peers"))
+            .join(connected_components(links), "node", "left")
+            .selectExpr(f"{address_text('node')} AS host", "coalesce(component, node) AS group", "num_peers")
+        )
+        grouped = materialize(hosts, "hosts")
     named = with_group_summary(grouped, ["group"], ["min(host) AS component", "count(*) AS num_hosts"], "host", False)
     return named.select("host", "component", "num_hosts", "num_peers")
 
@@ -93,7 +43,7 @@ def _rank_graph(traffic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     to_others = "if(src_address = dst_address, 0, num_bytes) AS num_bytes"
     sent = materialize(traffic.selectExpr("src_address AS src", "dst_address AS dst", to_others), "sent")
-    hosts = broadcast_if_small(
+    hosts, num_bytes = store_and_measure(
         sent.selectExpr("stack(2, src, num_bytes, dst, 0L) AS (host, num_bytes)")
         .groupBy("host")
         .agg(F.sum("num_bytes").alias("total"), F.expr(f"1 + count_if(num_bytes > 0) div {_LINKS_PER_SALT} AS salts"))
@@ -102,37 +52,49 @@ def _rank_graph(traffic: DataFrame) -> tuple[DataFrame, DataFrame]:
     pool_weight, pool_salts = f"{num_silent}D / {num_hosts}", f"{1 + num_hosts // _LINKS_PER_SALT}L"
     to_host = ("host", f"1D / {num_hosts} AS weight", "salts")
     to_pool = (f"{_POOL} AS host", f"{pool_weight} AS weight", f"{pool_salts} AS salts")
-    direct = (
-        sent.where("num_bytes > 0")
-        .join(hosts, F.expr("src = host"))
-        .selectExpr("src", "pmod(xxhash64(dst), salts) AS salt", "num_bytes / total AS share", "dst")
-        .join(hosts, F.expr("dst = host"))
-    )
+
+    def with_host(rows: DataFrame, spread_by: str) -> DataFrame:
+        if is_small(num_bytes):
+            return rows.join(F.broadcast(hosts), "host")
+        return salted_lookup(rows, hosts, "host", spread_by)
+
+    from_host = with_host(sent.where("num_bytes > 0").withColumnRenamed("src", "host"), "dst")
+    shares = from_host.selectExpr("host src", "pmod(xxhash64(dst), salts) salt", "num_bytes / total share", "dst host")
+    targets = f"slice(array(struct({', '.join(to_host)}), struct({', '.join(to_pool)})), 1, 1 + int(total = 0))"
     pool = traffic.sparkSession.sql(f"SELECT {', '.join(to_pool)}")
     links = (
-        direct.selectExpr("src", "salt", "share", *to_host)
-        .union(direct.where("total = 0").selectExpr("src", "salt", "share", *to_pool))
+        with_host(materialize(shares, "shares"), "src")
+        .selectExpr("src", "salt", "share", f"inline({targets})")
         .union(hosts.selectExpr(_POOL, f"pmod(xxhash64(host), {pool_salts})", f"1D / {num_hosts}", *to_host))
         .union(pool.selectExpr("host AS src", "0L", "weight AS share", "*"))
     )
-    return hosts.selectExpr(*to_host).union(pool), broadcast_if_small(links)
+    return hosts.selectExpr(*to_host).union(pool), links
 
 
 def page_rank(traffic: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank hosts by PageRank over the bytes that they send each other. Scores add up to 1.
 
     The links of a host with very many peers are salted, and its score is copied to each salt. What a popular
-    host receives is summed within tasks first.
+    host receives is summed within tasks first. Links too many to broadcast are partitioned and sorted only once.
     """
     nodes, links = _rank_graph(traffic)
+    links, num_bytes = store_and_measure(links)
     scores = nodes.selectExpr("host", "salts", "weight AS score")
-    for step in range(iterations):
-        if step and step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-        scores = (
-            scores.selectExpr("host AS src", "explode(sequence(0, salts - 1)) AS salt", "score")
-            .join(links, ["src", "salt"])
-            .groupBy("host", "weight", "salts")
-            .agg(F.expr(f"{1 - damping}D * weight + {damping}D * sum(score * share) AS score"))
-        )
-    return scores.where(f"host != {_POOL}").selectExpr(f"{address_text('host')} AS host", "score")
+    with ExitStack() as held:
+        if is_small(num_bytes):
+            links = F.broadcast(links)
+        else:
+            num_tasks = int(traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            links = links.repartition(num_tasks, "src", "salt").sortWithinPartitions("src", "salt").persist()
+            held.callback(links.unpersist)
+        for step in range(iterations):
+            if step and step % _STEPS_PER_CHECKPOINT == 0:
+                scores = held.enter_context(materialized(scores))
+            scores = (
+                scores.selectExpr("host AS src", "explode(sequence(0, salts - 1)) AS salt", "score")
+                .join(links, ["src", "salt"])
+                .groupBy("host", "weight", "salts")
+                .agg(F.expr(f"{1 - damping}D * weight + {damping}D * sum(score * share) AS score"))
+            )
+        ranks = scores.where(f"host != {_POOL}").selectExpr(f"{address_text('host')} AS host", "score")
+        return materialize(ranks, "ranks")

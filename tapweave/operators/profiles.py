@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tapweave.arrays import flat_bytes, in_slices, pack, unpack
+from tapweave.arrays import flat_bytes, in_slices, map_rows, pack, unpack
 from tapweave.joins import with_group_summary
 from tapweave.operators.decode import decode
 from tapweave.operators.labels import Classes
@@ -23,8 +24,11 @@ from tapweave.settings import DEFAULTS, Settings
 # A KLL sketch of this size misplaces a rank by less than 0.1% of the values.
 _SKETCH_SIZE = 4096
 _BRACKET_ACCURACY = 10_000
-_VECTORS_AT_ONCE, _LABELS_AT_ONCE, _POSITIONS_AT_ONCE = 2048, 16, 8
+_VECTORS_AT_ONCE, _LABELS_AT_ONCE, _FAN_IN = 2048, 16, 32
 _BYTE_COUNTS = "position int, labels array<bigint>, counts binary"
+_BYTE_PROFILE = (
+    "position int, num_distinct int, num_nonzero bigint, mean_value double, byte_entropy double, label_entropy double"
+)
 
 
 def size_gap_quantiles(
@@ -126,46 +130,42 @@ def _surprise(counts: np.ndarray, totals: np.ndarray) -> float:
     return float(counts[seen] @ np.log2(np.broadcast_to(totals, counts.shape)[seen] / counts[seen]))
 
 
-def _describe_position(partial_counts: list[dict]) -> dict:
-    labels, rows = np.unique(np.concatenate([part["labels"] for part in partial_counts]), return_inverse=True)
-    counts = np.concatenate([unpack(part["counts"]) for part in partial_counts])
-    joint = np.bincount((rows[:, None] * 256 + np.arange(256)).ravel(), counts.ravel()).reshape(len(labels), 256)
-    by_value, total = joint.sum(axis=0), joint.sum()
-    return {
-        "position": np.int32(partial_counts[0]["position"]),
-        "num_distinct": np.int32(np.count_nonzero(by_value)),
-        "num_nonzero": int(total - by_value[0]),
-        "mean_value": by_value @ np.arange(256) / total,
-        "byte_entropy": _surprise(by_value, total) / total,
-        "label_entropy": _surprise(joint, by_value) / total,
-    }
+def _merge_counts(partial_counts: Iterator[dict]) -> Iterator[dict]:
+    """Add up the neighbouring rows of each position, a few at a time."""
+    for position, parts in groupby(partial_counts, key=itemgetter("position")):
+        labels, joint = np.zeros(0, np.int64), np.zeros((0, 256), np.int64)
+        while some := list(islice(parts, _FAN_IN)):
+            labels, rows = np.unique(np.concatenate([labels, *(part["labels"] for part in some)]), return_inverse=True)
+            counts = np.concatenate([joint, *(unpack(part["counts"]) for part in some)])
+            joint = np.bincount((rows[:, None] * 256 + np.arange(256)).ravel(), counts.ravel()).reshape(-1, 256)
+        yield {"position": position, "labels": labels, "counts": pack(joint)}
 
 
-def _describe_positions(partial_counts: pa.Table) -> pa.Table:
-    by_position = groupby(partial_counts.sort_by("position").to_pylist(), key=itemgetter("position"))
-    return pa.Table.from_pylist([_describe_position(list(parts)) for _, parts in by_position])
+def _describe_positions(partial_counts: Iterator[dict]) -> Iterator[dict]:
+    for merged in _merge_counts(partial_counts):
+        joint = unpack(merged["counts"])
+        by_value, total = joint.sum(axis=0), joint.sum()
+        yield {
+            "position": merged["position"],
+            "num_distinct": np.count_nonzero(by_value),
+            "num_nonzero": int(total - by_value[0]),
+            "mean_value": by_value @ np.arange(256) / total,
+            "byte_entropy": _surprise(by_value, total) / total,
+            "label_entropy": _surprise(joint, by_value) / total,
+        }
 
 
 def byte_profile(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure for each position of labelled ``vector``s how much it varies and how much it says about the label.
 
-    A row per byte would be 1500 times the input, so vectors (padded or not) are counted within tasks, and only
-    count matrices are merged. Samples are first ranged by label: a task then needs matrices for few labels, while
-    a large class still spreads over many tasks. Entropies are in bits; ``label_entropy`` is that of the label
-    given the byte.
+    A row per byte would be 1500 times the input, so vectors (padded or not) are counted where they lie, and only count
+    matrices are merged, in a tree. Entropies are in bits; ``label_entropy`` is that of the label given the byte.
     """
-    return (
-        samples.where("label IS NOT NULL")
-        .select("label", "vector", F.hash("path", "idx").alias("share"))
-        .repartitionByRange("label", "share")
-        .sortWithinPartitions("label")
-        .drop("share")
-        .mapInArrow(partial(_count_bytes, width=settings.vector_width), _BYTE_COUNTS)
-        .withColumn("stripe", F.expr(f"position div {_POSITIONS_AT_ONCE}"))
-        .groupBy("stripe")
-        .applyInArrow(
-            _describe_positions,
-            "position int, num_distinct int, num_nonzero bigint, "
-            "mean_value double, byte_entropy double, label_entropy double",
-        )
-    )
+    by_label = samples.where("label IS NOT NULL").select("label", "vector").sortWithinPartitions("label")
+    counts = by_label.mapInArrow(partial(_count_bytes, width=settings.vector_width), _BYTE_COUNTS)
+    branches = samples.sparkSession.sparkContext.defaultParallelism
+    while (branches := branches // _FAN_IN) > 1:
+        branched = counts.withColumn("branch", F.spark_partition_id() % branches).repartition("position", "branch")
+        counts = map_rows(branched.sortWithinPartitions("position"), _merge_counts, counts.schema, _FAN_IN)
+    by_position = counts.repartition("position").sortWithinPartitions("position")
+    return map_rows(by_position, _describe_positions, StructType.fromDDL(_BYTE_PROFILE))

@@ -12,16 +12,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave import joins
+from tapweave import graphs, joins
 from tapweave.arrays import sum_arrays
-from tapweave.operators import hosts
+from tapweave.operators import handshakes, hosts
 from tapweave.operators.ordering import packet_blocks, scan, with_block
 from tapweave.plans.catalog import find_query
 from tapweave.storage import materialize, materialized, scratch_folder
+from tests import wire
 from tests.brute_force import datasets, packets
 from tests.brute_force.frames import address_text
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import table
+from tests.rows import packet_table, table
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -101,7 +102,8 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     assert_same_rows(result, expected(odd))
 
 
-def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
+def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_RUN", 60)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pairs = [(at, at + 1) for at in range(300)] + [(1000, at) for at in range(1001, 1200)] + [(5000, 5000)]
@@ -110,6 +112,29 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
     assert_same_rows(found, packets.components_of([map(address_text, link) for link in links]))
 
 
+def test_unrelated_payloads_are_dropped_before_the_shuffle_of_hello_pages(spark, monkeypatch):
+    stored, near = [], handshakes._near
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(handshakes, "_near", lambda *rows: stored.append(near(*rows)) or stored[-1])
+    hello = wire.hello(wire.alpn(b"h2"))
+    frames = [wire.tcp_frame(hello[:20], True), wire.tcp_frame(hello[20:], True, seq=21)]
+    unrelated = [wire.tcp_frame(bytes(100), port=port) for port in range(1000, 6000)]
+    found = handshakes.reassemble_server_hellos(packet_table(spark, frames + unrelated))
+    assert found.first().chosen == "h2" and stored[0].count() == 2 and "frame#" not in plan_of(found)
+
+
+def test_the_byte_profile_shuffles_vectors_once(spark, recorded):
+    plan = plan_of(find_query("byte_position_profile")(spark, recorded.folder))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum(bool(re.search("aligned#|vector#", columns)) for columns in shuffled) == 1
+
+
+def test_the_links_of_host_rank_are_computed_once(spark):
+    traffic = table(spark, [(b"a", b"b", 1)], "src_address binary, dst_address binary, num_bytes bigint")
+    _, links = hosts._rank_graph(traffic)
+    assert plan_of(links, "simple").count("Join") == 1
+
+
 def test_arrays_are_summed_in_a_tree(spark):
     def terms(batches):
         return (("sum", np.full(300_000, batch["id"].to_numpy().sum())) for batch in batches)
