@@ -31,6 +31,11 @@ def uint(data: str, offset: Offset, width: int, usual: Sequence[int] = ()) -> st
     return f"CASE {field} {shortcuts} ELSE {converted} END" if usual else converted
 
 
+def uint_bytes(value: str, width: int) -> str:
+    """A number that fits ``width`` bytes as a big-endian unsigned field."""
+    return f"unhex(lpad(hex({value}), {2 * width}, '0'))"
+
+
 def field_end(data: str, at: Offset, width: int) -> str:
     """Where a field ends whose length is given by the ``width`` bytes at ``at``."""
     return f"({at} + {width} + {uint(data, at, width)})"

@@ -7,9 +7,11 @@ cut or malformed leaves its own columns and those of the layers inside it null.
 from __future__ import annotations
 
 from tapweave.functions.addresses import address_text
-from tapweave.functions.binary import between, cut, uint
+from tapweave.functions.binary import between, cut, literal, uint
 
 ETHERNET, RAW_IP = 1, 101
+# The further link types, which end hosts record: Linux cooked frames, loopback, and raw IP of one version.
+COOKED, COOKED_V2, LOOPBACK, RAW_IPV4, RAW_IPV6 = 113, 276, 0, 228, 229
 TCP, UDP = 6, 17
 
 _VLAN_TYPES = "(x'8100', x'88A8')"
@@ -18,16 +20,44 @@ _EXTENSION_HEADERS = f"(0, 43, {_FRAGMENT_HEADER}, 60)"
 _DONT_FRAGMENT = 0x4000
 _IPV4_FRAGMENT_OFFSET = f"({uint('frame', '_at + 6', 2, usual=[_DONT_FRAGMENT, 0])} & {0x1FFF})"
 
-# Untagged and singly tagged frames are settled by a comparison; only deeper stacks are measured.
-_TAG_BYTES = f"""CASE
-    WHEN {cut("frame", 12, 2)} NOT IN {_VLAN_TYPES} THEN 0
-    WHEN {cut("frame", 16, 2)} NOT IN {_VLAN_TYPES} THEN 4
-    ELSE shiftright(length(regexp_extract(hex(substring(frame, 13)), '^(?:(?:8100|88A8)....)*+', 0)), 1)
-END"""
+# What announces each IP version: an Ethernet type, the address families of loopback, and a link type of its own.
+_ANNOUNCEMENTS = {4: ("0800", (2,), RAW_IPV4), 6: ("86DD", (24, 28, 30), RAW_IPV6)}
 
 
-def _announces(ether_type: str) -> str:
-    return f"(link_type = {RAW_IP} OR {cut('frame', '_at - 2', 2)} = x'{ether_type}')"
+def readable_link_types(all_link_types: bool) -> tuple[int, ...]:
+    return (ETHERNET, RAW_IP, *((COOKED, COOKED_V2, LOOPBACK, RAW_IPV4, RAW_IPV6) if all_link_types else ()))
+
+
+def _tag_bytes(type_at: int) -> str:
+    """Untagged and singly tagged frames are settled by a comparison; only deeper stacks are measured."""
+    return f"""CASE
+        WHEN {cut("frame", type_at, 2)} NOT IN {_VLAN_TYPES} THEN 0
+        WHEN {cut("frame", type_at + 4, 2)} NOT IN {_VLAN_TYPES} THEN 4
+        ELSE shiftright(length(regexp_extract(hex(substring(frame, {type_at + 1})), '^(?:(?:8100|88A8)....)*+', 0)), 1)
+    END"""
+
+
+def _network_offset(all_link_types: bool) -> str:
+    offsets = {
+        ETHERNET: f"14 + {_tag_bytes(12)}",
+        COOKED: f"16 + {_tag_bytes(14)}",
+        COOKED_V2: f"20 + if({cut('frame', 0, 2)} IN {_VLAN_TYPES}, 4 + {_tag_bytes(22)}, 0)",
+        LOOPBACK: 4,
+    }
+    cases = (f"WHEN {link_type} THEN {offsets.get(link_type, 0)}" for link_type in readable_link_types(all_link_types))
+    return f"CASE link_type {' '.join(cases)} END"
+
+
+def _announces(version: int, all_link_types: bool) -> str:
+    ether_type, families, own_link_type = _ANNOUNCEMENTS[version]
+    if not all_link_types:
+        return f"(link_type = {RAW_IP} OR {cut('frame', '_at - 2', 2)} = x'{ether_type}')"
+    numbers = ", ".join(literal(family.to_bytes(4, order)) for family in families for order in ("big", "little"))
+    return f"""CASE
+        WHEN _at = 0 THEN link_type IN ({RAW_IP}, {own_link_type})
+        WHEN link_type = {LOOPBACK} THEN {cut("frame", 0, 4)} IN ({numbers})
+        ELSE {cut("frame", f"if(link_type = {COOKED_V2} AND _at = 20, 0, _at - 2)", 2)} = x'{ether_type}'
+    END"""
 
 
 def _header_after(header: str) -> str:
@@ -43,17 +73,7 @@ def _header_after(header: str) -> str:
         {header})"""
 
 
-# Each step may use the columns of the steps before it. Those starting with "_" are dropped afterwards.
-IP_STEPS = (
-    {"_at": f"CASE link_type WHEN {RAW_IP} THEN 0 WHEN {ETHERNET} THEN 14 + {_TAG_BYTES} END"},
-    {"_lead": uint("frame", "_at", 1, usual=[0x45])},
-    {
-        "ip_version": f"""CASE
-            WHEN _lead >= {0x45} AND _lead <= {0x4F} AND {_announces("0800")}
-                AND _at + 4 * (_lead & 15) <= length(frame) THEN 4
-            WHEN shiftright(_lead, 4) = 6 AND {_announces("86DD")} AND _at + 40 <= length(frame) THEN 6
-        END"""
-    },
+_IP_HEADER_STEPS = (
     {
         "ip_offset": "if(ip_version IS NULL, NULL, _at)",
         "ip_header_len": "CASE ip_version WHEN 4 THEN 4 * (_lead & 15) WHEN 6 THEN 40 END",
@@ -73,6 +93,19 @@ IP_STEPS = (
             'later_fragment', ip_version = 4 AND {_IPV4_FRAGMENT_OFFSET} > 0)""",
     },
 )
+
+
+def ip_steps(all_link_types: bool) -> tuple[dict[str, str], ...]:
+    """Each step may use the columns of the steps before it. Those starting with "_" are dropped afterwards."""
+    version = f"""CASE
+        WHEN _lead >= {0x45} AND _lead <= {0x4F} AND {_announces(4, all_link_types)}
+            AND _at + 4 * (_lead & 15) <= length(frame) THEN 4
+        WHEN shiftright(_lead, 4) = 6 AND {_announces(6, all_link_types)} AND _at + 40 <= length(frame) THEN 6
+    END"""
+    lead = uint("frame", "_at", 1, usual=[0x45])
+    return {"_at": _network_offset(all_link_types)}, {"_lead": lead}, {"ip_version": version}, *_IP_HEADER_STEPS
+
+
 EXTENSION_STEP = {
     "_last": f"""if(
         ip_version = 6 AND _next.protocol IN {_EXTENSION_HEADERS},
@@ -122,6 +155,12 @@ FIELDS = {
     "payload_len": "bigint(ip_end - payload_offset)",
 }
 
+# On the further link types with a header of their own, the outer addresses are still the IP addresses.
+_HOST_HEADER_LEN = f"CASE link_type WHEN {COOKED} THEN 16 WHEN {COOKED_V2} THEN 20 WHEN {LOOPBACK} THEN 4 END"
+FIELDS_OF_ALL_LINK_TYPES = FIELDS | {
+    "size": f"if(length(frame) >= {_HOST_HEADER_LEN}, length(frame) - {_HOST_HEADER_LEN}, {FIELDS['size']})"
+}
+
 SRC_IP = address_text("src_address")
 DST_IP = address_text("dst_address")
 TCP_SEQUENCE = uint("frame", "transport_offset + 4", 4)

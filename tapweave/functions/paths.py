@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tapweave.functions.binary import literal
 from tapweave.settings import SKIPPED_EXTENSIONS
 
 
@@ -14,6 +15,11 @@ def folder(path: str) -> str:
     return f"left({path}, length({path}) - length({file_name(path)}) - 1)"
 
 
+def under(root: str, path: str) -> str:
+    """The full path: the given text of a folder, a ``/`` and the path."""
+    return f"concat({literal(root.rstrip('/') + '/')}, {path})" if root else path
+
+
 def extension(path: str) -> str:
     """What follows the last ``.`` of the file name; null without one."""
     return f"if(contains({file_name(path)}, '.'), substring_index({path}, '.', -1), NULL)"

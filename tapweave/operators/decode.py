@@ -18,14 +18,14 @@ def decode(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     # A filter that was pushed below the steps would carry its own copy of each for every use of a column, which
     # grows exponentially. So they are kept apart, except for the one with a lambda, which would then not be compiled.
     located = packets
-    for step in frames.IP_STEPS:
+    for step in frames.ip_steps(settings.all_link_types):
         located = located.selectExpr("*", apart(step))
     located = extend(located, frames.EXTENSION_STEP).selectExpr("*", apart(frames.TRANSPORT_STEP))
     on_tls_port = frames.uses_port(settings.tls_ports) if settings.tls_ports else "true"
     return extend(
         located.selectExpr(*(f"`{name}`" for name in packets.columns), apart(frames.LAYOUT)),
         {
-            **frames.FIELDS,
+            **(frames.FIELDS_OF_ALL_LINK_TYPES if settings.all_link_types else frames.FIELDS),
             "is_dns": frames.uses_port(settings.dns_ports),
             "has_tls": f"{tls.IS_TLS} AND {on_tls_port}",
         },

@@ -29,21 +29,29 @@ class Classes:
     """A list of traffic classes (``label_id``, ``name``) and the rule that picks one for a path.
 
     Names match as plain, case-sensitive text. With the default rule the highest label wins, so a name that
-    contains a later name can never be given; ``label_match="longest"`` avoids that.
+    contains a later name can never be given; ``label_match="longest"`` avoids that. With ``label_from="full"``, names
+    are also looked for in the ``folder`` that the paths are relative to.
     """
 
-    def __init__(self, table: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, table: DataFrame, settings: Settings = DEFAULTS, folder: str = "") -> None:
         self._table = table.selectExpr("bigint(label_id) AS label_id", "name")
         self._rule = settings.label_match
-        self._text = "path" if settings.label_from == "path" else paths.file_name("path")
+        texts = {"path": "path", "name": paths.file_name("path"), "full": paths.under(folder, "path")}
+        self._text = texts[settings.label_from]
         head = self._table.take(INLINE_CLASSES + 1)
         self._inline = head if len(head) <= INLINE_CLASSES else None
 
     @classmethod
-    def of(cls, spark: SparkSession, names: Sequence[str] = DEFAULT_CLASSES, settings: Settings = DEFAULTS) -> Classes:
+    def of(
+        cls,
+        spark: SparkSession,
+        names: Sequence[str] = DEFAULT_CLASSES,
+        settings: Settings = DEFAULTS,
+        folder: str = "",
+    ) -> Classes:
         """Number ``names`` from 0."""
         columns = {"label_id": pa.array(range(len(names)), pa.int64()), "name": pa.array(names, pa.string())}
-        return cls(spark.createDataFrame(pa.table(columns)), settings)
+        return cls(spark.createDataFrame(pa.table(columns)), settings, folder)
 
     @property
     def table(self) -> DataFrame:

@@ -22,7 +22,7 @@ DEFAULT_CLASSES = (
 CHOICES = {
     "formats": ("pcap", "pcapng", "gzip"),
     "label_match": ("last", "longest"),
-    "label_from": ("path", "name"),
+    "label_from": ("path", "name", "full"),
     "direction_by": ("outer", "ip"),
 }
 
@@ -42,7 +42,8 @@ class Settings:
     partitions: int | None = _option(None, "shuffle the packets of a folder into this many tasks after reading")
     split_bytes: int = _option(128 << 20, "a larger pcap file is read by several tasks, one byte range each")
     label_match: str = _option("last", "which of several class names in a path wins: the last listed or the longest")
-    label_from: str = _option("path", "look for class names in the whole relative path, or in the file name only")
+    label_from: str = _option("path", "look for class names in the relative path, the file name, or the full path")
+    all_link_types: bool = _option(False, "also read Linux cooked, loopback and single-version raw IP frames")
     dns_ports: tuple[int, ...] = _option((53,), "a TCP or UDP packet is DNS if either of its ports is one of these")
     tls_ports: tuple[int, ...] = _option((), "recognise TLS on these ports only; none means on any port")
     count_padding: bool = _option(False, "let trailer padding count as payload when empty TCP packets are dropped")
@@ -50,6 +51,7 @@ class Settings:
     min_packets: int = _option(10, "flows with fewer packets are left out of the flow table")
     direction_by: str = _option("outer", "tell directions apart by the outermost (on Ethernet, MAC) or IP addresses")
     vector_width: int = _option(1500, "number of bytes to which a packet sample is cut or padded")
+    payload_width: int = _option(784, "number of bytes to which the payload sample of a flow is cut or padded")
     mask_ip: bool = _option(True, "blank the IP addresses in samples and copies")
     mask_port: bool = _option(True, "blank the TCP and UDP ports in samples and copies")
     num_shards: int = _option(16384, "number of shards over which packet samples are shuffled")
@@ -62,7 +64,8 @@ class Settings:
             value = getattr(self, name)
             if not set([value] if isinstance(value, str) else value) <= set(allowed):
                 raise ValueError(f"{name} must be among {allowed}, not {value!r}")
-        for name in ("split_bytes", "sequence_length", "vector_width", "num_shards", "window_seconds", "idle_seconds"):
+        sizes = ("split_bytes", "sequence_length", "vector_width", "payload_width", "num_shards")
+        for name in (*sizes, "window_seconds", "idle_seconds"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

@@ -31,6 +31,7 @@ from tapweave.sources.formats import FILE_HEADER_LEN, RECORD_HEADER_LEN, Packet,
 
 _RUN_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 200
+_PACKETS_PER_PART = 8192
 
 _RECORDS = "idx bigint, ts_ns bigint, link_type int, orig_len bigint, frame binary, file_header binary, problem string"
 _PACKET_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
@@ -184,6 +185,9 @@ def read_records(
         if settings.partitions:
             records = records.repartition(settings.partitions, "path", F.shiftright("idx", 8))
         return records.drop("file_header")
+    if settings.partitions:
+        parts = records.withColumn("part", F.expr(f"coalesce(idx div {_PACKETS_PER_PART}, 0)"))
+        records = parts.repartition(settings.partitions, "path", "part").sortWithinPartitions("path", "part", "idx")
     return records.withColumns(
         {
             "record_header": F.substring("frame", 1, RECORD_HEADER_LEN),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +16,47 @@ from tapweave.functions import paths
 from tapweave.storage import Location, materialize, task_filesystem
 
 _FAN_OUT_LEVELS = 3
+_ENTRIES_PER_PAGE = 10_000
 _ENTRIES = "path string, is_folder boolean, num_bytes bigint, modified_at timestamp_ntz"
 _ARROW_ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "num_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
 
 
+def _children(filesystem: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """Stream the entries of a mounted folder. Other stores hand over one folder's entries all at once."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(FileSelector(folder))
+
+
+def _walk(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[FileInfo]:
+    for info in _children(filesystem, folder):
+        if info.type == FileType.Directory and recursive:
+            yield from _walk(filesystem, info.path, recursive)
+        elif info.type in (FileType.File, FileType.Directory):
+            yield info
+
+
 def _open_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among the entries by what it holds."""
+    """Replace each folder among the entries by what it holds, a page at a time."""
     filesystem, root = task_filesystem(root_uri)
     for batch in batches:
         yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False)).cast(_ARROW_ENTRIES)
-        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            entries = [
-                {
-                    "path": info.path[len(root):].lstrip("/"),
-                    "is_folder": info.type == FileType.Directory,
-                    "num_bytes": info.size,
-                    "modified_at": info.mtime,
-                }
-                for info in filesystem.get_file_info(FileSelector(f"{root}/{folder}", recursive=recursive))
-                if info.is_file or (info.type == FileType.Directory and not recursive)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRIES)
+        entries = (
+            {
+                "path": info.path[len(root):].lstrip("/"),
+                "is_folder": info.type == FileType.Directory,
+                "num_bytes": info.size,
+                "modified_at": info.mtime,
+            }
+            for folder in batch.filter(batch["is_folder"])["path"].to_pylist()
+            for info in _walk(filesystem, f"{root}/{folder}", recursive)
+        )
+        while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+            yield pa.RecordBatch.from_pylist(page, _ARROW_ENTRIES)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ TABLES = {
     "captures": schemas.CAPTURES,
     "capture_changes": schemas.CAPTURE_CHANGES,
     "packets": schemas.PACKET_FEED,
+    "host_packets": schemas.PACKET_FEED,
     "feature_fragments": schemas.FEATURE_FRAGMENTS,
     "flow_dataset": schemas.FLOW_DATASET,
     "dataset_lines": schemas.DATASET_LINES,
