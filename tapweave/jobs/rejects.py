@@ -28,7 +28,7 @@ def fail_if_strict(
     return rows.where(f"if(problem IS NULL OR {unless}, true, raise_error({message}))")
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
+def write_rejects(rejects: DataFrame, path: str, what: str = "inputs were left out") -> None:
     """Write a list of rejects as a CSV file. A list from an earlier run stays; this one is then numbered."""
     target, attempt = path, 1
     while Location(rejects.sparkSession, target).exists():
@@ -37,7 +37,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     counted = Observation()
     write_csv(rejects.observe(counted, F.count("*").alias("num_rejects")), target)
     if num_rejects := counted.get.get("num_rejects"):
-        log.warning("%d inputs were left out; they are listed in %s", num_rejects, target)
+        log.warning("%d %s; they are listed in %s", num_rejects, what, target)
 
 
 def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:
@@ -45,6 +45,12 @@ def list_rejects(rows: DataFrame, path: str, columns: Sequence[str] = ("path",))
     write_rejects(rows.where("problem IS NOT NULL").selectExpr(*columns, "problem AS reason"), path)
 
 
+def list_renamed(written: DataFrame, path: str, columns: Sequence[str] = ("path",)) -> None:
+    """Write which results of ``write_files`` did not get the name meant for them, with their real name and a reason."""
+    renamed = written.where("renamed IS NOT NULL").selectExpr(*columns, "file_name", "renamed AS reason")
+    write_rejects(renamed, path, "files were written under another name")
+
+
 def screen(rows: DataFrame, rejects_path: str, settings: Settings, outputs: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, list those with a ``problem`` and return the others.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tapweave.functions.addresses import endpoint_text
-from tapweave.jobs.rejects import fail_if_strict, list_rejects
+from tapweave.jobs.rejects import fail_if_strict, list_rejects, list_renamed
 from tapweave.operators.decode import CONNECTION, decode
 from tapweave.operators.samples import mask_frames
 from tapweave.settings import DEFAULTS, Settings
@@ -17,16 +17,18 @@ _PART_BITS = 17
 
 
 def _list_and_drop_rejects(written: DataFrame, folder: str) -> DataFrame:
-    # The list lies beside the folder, which then holds nothing but captures and is the same after every run.
+    # The lists lie beside the folder, which then holds nothing but captures and is the same after every run.
     list_rejects(written, f"{folder.rstrip('/')}.rejected.csv")
-    return written.where("problem IS NULL")
+    list_renamed(written, f"{folder.rstrip('/')}.renamed.csv")
+    return written.where("problem IS NULL").drop("problem", "file_name", "renamed")
 
 
 def export_masked(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Copy each sound pcap file to its relative path in ``folder``, with IP addresses and ports blanked.
 
-    Records stream from the reader through the masking into the copy and are never shuffled. Unsound files are
-    listed in ``<folder>.rejected.csv``. Returns one row per copy.
+    Records stream from the reader through the masking into the copy and are shuffled only if
+    ``Settings.partitions`` asks for it. Unsound files are listed in ``<folder>.rejected.csv``, and copies whose name
+    had to change in ``<folder>.renamed.csv``. Returns one row per copy.
     """
     records = fail_if_strict(read_records(files, settings, raw=True), settings)
     pieces = mask_frames(decode(records, settings), settings).selectExpr(
@@ -38,15 +40,15 @@ def export_masked(files: DataFrame, folder: str, settings: Settings = DEFAULTS)
         "file_header AS header",
         "coalesce(concat(record_header, masked_frame), x'') AS data",
     )
-    written = write_files(pieces, folder, "{path}", by=["path"], totals=["num_packets", "num_masked"])
-    return _list_and_drop_rejects(written, folder).drop("problem")
+    written = write_files(pieces, folder, "{path}", ["path"], ["num_packets", "num_masked"], settings.strict)
+    return _list_and_drop_rejects(written, folder)
 
 
 def split_by_connection(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the records of each TCP or UDP connection as ``<folder>/<source path>/<transport>-<first_idx>.pcap``.
 
     The source path stays part of the name, so labels carry over. A long connection is sorted in parts.
-    Unsound files are listed in ``<folder>.rejected.csv``. Returns one row per written file.
+    Unsound files and changed names are listed as by ``export_masked``. Returns one row per written file.
     """
     records = fail_if_strict(read_records(files, settings, raw=True), settings)
     pieces = (
@@ -69,7 +71,7 @@ def split_by_connection(files: DataFrame, folder: str, settings: Settings = DEFA
         .sortWithinPartitions("path", "connection", "first_idx")
     )
     name = "{path}/{transport}-{first_idx:010d}.pcap"
-    written = write_files(pieces, folder, name, by=["path", "connection"], totals=["num_packets"])
+    written = write_files(pieces, folder, name, ["path", "connection"], ["num_packets"], settings.strict)
     return _list_and_drop_rejects(written, folder).selectExpr(
         "path",
         "first_idx",

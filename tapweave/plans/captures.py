@@ -4,18 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.jobs import flows, rewrite, samples
+from tapweave.functions.paths import under
+from tapweave.jobs import flows, rewrite, samples, sql
 from tapweave.jobs.ingest import PacketTable
 from tapweave.operators import labels
 from tapweave.operators.packets import fingerprints
 from tapweave.plans import read_classes
-from tapweave.settings import DEFAULTS, Settings
+from tapweave.schemas import FLOW_FIELDS, sequence_columns
+from tapweave.settings import CHOICES, DEFAULTS, Settings
 from tapweave.sinks.byte_csv import read_byte_csv
 from tapweave.sources.captures import audit_captures, in_format
 from tapweave.sources.folders import describe_captures, only_captures
 from tapweave.sources.tables import read_table
 from tapweave.storage import scratch_folder
 
+# The folder, named after a class, that ``class_folder_dataset_job`` takes the table to be the content of.
+CLASS_FOLDER = "data/mailhurl"
+
+_OPENING_SIZES = ", ".join(f"if({d} IN (1, -1), {p}, NULL)" for d, p in zip(*map(sequence_columns, "dp")))
+
+SIZE_USE_REPORT = f"""
+WITH sizes AS (
+    SELECT 'psizes' AS origin, size, bigint(NULL) AS label FROM psizes
+    UNION ALL SELECT 'flows', explode(array({_OPENING_SIZES})), NULL FROM flows
+    UNION ALL SELECT 'dataset', explode(array({_OPENING_SIZES})), label FROM dataset
+), counts AS (
+    SELECT origin, size, label, count(*) AS cnt FROM sizes WHERE size IS NOT NULL GROUP BY ALL
+)
+SELECT
+    size,
+    sum(if(origin = 'psizes', cnt, 0)) AS psizes_cnt,
+    sum(if(origin = 'flows', cnt, 0)) AS flows_cnt,
+    sum(if(origin = 'dataset', cnt, 0)) AS dataset_cnt,
+    min_by(name, struct(-cnt, label_id)) FILTER (WHERE label_id IS NOT NULL) AS top_class
+FROM counts LEFT JOIN names ON label = label_id
+GROUP BY size
+ORDER BY size
+"""
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "captures")
@@ -110,3 +136,29 @@ def masked_capture_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_captures_by_connection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one capture per TCP or UDP connection, and describe the new files."""
     return rewrite.split_by_connection(_files(spark, data_dir), f"{scratch_folder(spark, 'connections')}/captures")
+
+
+def class_folder_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flow data set of a class's folder of pcap, pcapng and gzip files, labelled by their full paths."""
+    settings = Settings(formats=CHOICES["formats"], label_from="full", all_link_types=True)
+    classes = labels.Classes(read_table(spark, data_dir, "class_names"), settings, CLASS_FOLDER)
+    output = f"{scratch_folder(spark, 'flows')}/output.csv"
+    rows = flows.write_flow_dataset(_files(spark, data_dir), output, classes, settings)
+    nested = rows.selectExpr("path", f"struct({', '.join(FLOW_FIELDS)}) AS flow")
+    relabelled = read_classes(spark, data_dir).label(nested)
+    full_path = under(CLASS_FOLDER, "path")
+    return relabelled.selectExpr(f"{full_path} AS full_path", "NOT label <=> flow.label AS from_folder", "flow.*")
+
+
+def flow_payload_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the first 784 payload bytes of each flow with its label, and give the MD5 of each stored sample."""
+    folder = scratch_folder(spark, "payloads")
+    stored = samples.write_payload_samples(_files(spark, data_dir), folder, read_classes(spark, data_dir))
+    return stored.selectExpr("* EXCEPT (vector)", "md5(vector) AS vector_md5")
+
+
+def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and give, by SQL over the four views, how often each packet size occurs and which class uses it most."""
+    files, dataset = _files(spark, data_dir), read_table(spark, data_dir, "flow_dataset")
+    output = f"{scratch_folder(spark, 'report')}/output.csv"
+    return sql.write_sql_report(files, dataset, SIZE_USE_REPORT, output, read_classes(spark, data_dir))

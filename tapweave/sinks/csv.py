@@ -1,15 +1,17 @@
 """Write one headered CSV file without funnelling the rows through one task.
 
 All tasks write parts at once. The parts are then joined as bytes: on a mounted file system each is copied to
-its final offset by its own task, and HDFS joins them without moving data.
+its final offset by its own task, and HDFS joins them without moving data. On a store that can do neither, one task
+streams the finished lines into the file. The result is the same everywhere and at every size.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 import re
-import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate
@@ -17,7 +19,10 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapweave.arrays import each_row
+from tapweave.sinks.files import place_part
 from tapweave.storage import Location, staging_folder, task_filesystem
 
 log = logging.getLogger(__name__)
@@ -29,21 +34,15 @@ _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 
 
 def _place(batches: Iterator[pa.RecordBatch], whole: str) -> Iterator[pa.RecordBatch]:
-    """Copy parts to their offsets in ``whole``. Doing so twice is harmless, so tasks may be retried."""
     for batch in batches:
-        with open(whole, "r+b") as target:
-            for placement in batch.to_pylist():
-                target.seek(placement["offset"])
-                with open(placement["part"], "rb") as part:
-                    shutil.copyfileobj(part, target, 1 << 20)
+        for placement in each_row([batch]):
+            place_part(placement["part"], 0, whole, placement["offset"])
         yield batch
 
 
 def _join_in_place(folder: Location, sizes: dict[str, int]) -> Location:
     spark, root = folder.spark, task_filesystem(folder.uri)[1]
     *offsets, total = accumulate(sizes.values(), initial=0)
-    with open(f"{root}/whole", "xb") as whole:
-        whole.truncate(total)
     placements = pa.table({"part": [f"{root}/{name}" for name in sizes], "offset": offsets})
     place = partial(_place, whole=f"{root}/whole")
     if total <= SMALL_FILE_BYTES:
@@ -53,6 +52,22 @@ def _join_in_place(folder: Location, sizes: dict[str, int]) -> Location:
     return folder / "whole"
 
 
+def _join_by_one_task(folder: Location) -> Location:
+    """Spark reads files in the order of their sizes, so the lines are put back in the order of their parts."""
+    lines = folder.spark.read.text(folder.uri, lineSep="\n").selectExpr(
+        "value",
+        "try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint) AS part",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS line",
+    )
+    joined = folder / "_joined"
+    in_order = lines.repartition(1).sortWithinPartitions(lines.columns[1:]).select("value")
+    in_order.write.option("maxRecordsPerFile", 0).text(joined.uri, lineSep="\n")
+    [name] = (name for name in joined.names() if name.startswith("part-"))
+    return joined / name
+
+
 def _join_remote(folder: Location, sizes: dict[str, int]) -> Location:
     spark, parts = folder.spark, [folder / name for name in sizes]
     hadoop = spark._jvm.org.apache.hadoop
@@ -65,41 +80,61 @@ def _join_remote(folder: Location, sizes: dict[str, int]) -> Location:
     try:
         folder.fs.concat(parts[0].path, rest)
     except UnsupportedOperationException:
-        log.warning("This file system cannot join files; the output is a folder with a header and the parts.")
-        return folder
+        return _join_by_one_task(folder)
     return parts[0]
 
 
+def _joined(folder: Location, columns: Sequence[str]) -> Location:
+    """Join a header and the headerless parts in ``folder`` into one file."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    (folder / "header").create(header.getvalue().encode())
+    sizes = {name: size for name, size in folder.sizes().items() if name.startswith(("header", "part-")) and size}
+    in_order = sorted(sizes, key=lambda name: [int(digits) for digits in re.findall(r"\d+", name)])
+    join = _join_in_place if folder.uri.startswith("file:") else _join_remote
+    return join(folder, {name: sizes[name] for name in in_order})
+
+
 @contextmanager
-def _one_file(spark: SparkSession, path: str, columns: list[str]) -> Iterator[str]:
-    """Offer a folder for headerless parts, then publish them under ``path`` in a single step."""
+def _published(spark: SparkSession, path: str, columns: Sequence[str] | None) -> Iterator[Location]:
+    """Offer a folder for parts, then publish it under ``path`` in a single step: as one file if there are columns."""
     target = Location(spark, path)
     target.require_absent()
     with staging_folder(target.parent) as staging:
-        folder, header = staging / "parts", f"{','.join(columns)}\n".encode()
-        yield folder.uri
-        written = {name: size for name, size in folder.sizes().items() if name.startswith("part-") and size}
-        in_order = sorted(written, key=lambda name: [int(digits) for digits in re.findall(r"\d+", name)])
-        (folder / "header").create(header)
-        join = _join_in_place if folder.uri.startswith("file:") else _join_remote
-        join(folder, {"header": len(header), **{name: written[name] for name in in_order}}).move_to(target)
+        parts = staging / "written/aside=false"
+        yield parts
+        parts.make_folder()
+        (parts if columns is None else _joined(parts, columns)).move_to(target)
     log.info("wrote %s", target.uri)
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write rows, in their order, as one new file or else as a new folder of headered parts."""
-    if not single_file:
-        rows.write.csv(path, header=True, **_CSV_OPTIONS)
-        return
-    with _one_file(rows.sparkSession, path, rows.columns) as parts:
-        rows.write.csv(parts, **_CSV_OPTIONS)
-
+def write_csv(rows: DataFrame, path: str, single_file: bool = True, header: Sequence[str] = ()) -> None:
+    """Write rows, in their order, as one new file or else as a new folder of headered parts.
 
-def write_csv_lines(lines: DataFrame, columns: list[str], path: str, single_file: bool = True) -> None:
-    """Like ``write_csv``, for lines that are already formatted and need no quoting. ``columns`` make the header."""
+    ``header`` gives the columns other names.
+    """
     if not single_file:
-        # As a single tab-separated column, the header and the lines pass through the writer unchanged.
-        lines.toDF(",".join(columns)).write.csv(path, header=True, sep="\t")
+        rows.toDF(*header or rows.columns).write.csv(path, header=True, **_CSV_OPTIONS)
         return
-    with _one_file(lines.sparkSession, path, columns) as parts:
-        lines.write.text(parts)
+    with _published(rows.sparkSession, path, header or rows.columns) as parts:
+        rows.write.csv(parts.uri, **_CSV_OPTIONS)
+
+
+def write_csv_lines(
+    lines: DataFrame, columns: list[str], path: str, single_file: bool, take_aside: Callable[[DataFrame], None]
+) -> None:
+    """Like ``write_csv``, for rows of a formatted ``line`` that needs no quoting. ``columns`` make the header.
+
+    Lines whose column ``aside`` is true are kept out of the output in the same pass, and given to ``take_aside``.
+    """
+    spark = lines.sparkSession
+    with _published(spark, path, columns if single_file else None) as parts:
+        writer = lines.select("line", "aside").toDF(",".join(columns), "aside").write.partitionBy("aside")
+        if single_file:
+            writer.text(parts.parent.uri)
+        else:
+            # As a single tab-separated column, the header and the lines pass through the writer unchanged.
+            writer.csv(parts.parent.uri, header=True, sep="\t", quote="")
+        aside = parts.parent / "aside=true"
+        aside.make_folder()
+        take_aside(spark.read.text(aside.uri).toDF("line").where(F.col("line") != ",".join(columns)))

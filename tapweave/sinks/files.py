@@ -1,18 +1,22 @@
 """Write many binary files from tasks, without ever holding one whole.
 
 Each *part* of a file is streamed to a draft by whichever task has its pieces. Most files have one part, whose draft
-is just moved into place. The drafts of a large file are joined as bytes, which its MD5 needs one pass for anyway.
+is just moved into place. On a mounted file system, each draft of a large file is copied to its offset by a task of its
+own, and only the MD5 reads them in order. Elsewhere they are joined during that read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
+import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -21,13 +25,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapweave.arrays import flat_bytes
-from tapweave.storage import Location, materialize, staging_folder, task_filesystem
+from tapweave.arrays import flat_bytes, map_rows, map_to_rows
+from tapweave.storage import Location, materialize, materialized, staging_folder, task_filesystem
 
-_FILES_PER_BATCH = 4096
 _CLASHES = "clashing-names"
 
 # Common file systems allow 255 bytes for a name and 4096 for a path, part of which the output folder takes.
@@ -62,23 +64,27 @@ def _runs(batches: Iterator[pa.RecordBatch], by: list[str], totals: list[str]) -
         yield from zip(firsts.to_pylist(), np.split(data, offsets[starts[1:]]))
 
 
+def _md5(filesystem: FileSystem, path: str) -> str:
+    with filesystem.open_input_file(path) as file:
+        return hashlib.file_digest(file, "md5").hexdigest()
+
+
 def _move_once(filesystem: FileSystem, draft: str, target: str, md5: str) -> None:
     """Move a finished file into place. One that a retry or an earlier run put there must be the same."""
     if not filesystem.get_file_info(target).is_file:
         filesystem.create_dir(posixpath.dirname(target))
         filesystem.move(draft, target)
         return
-    with filesystem.open_input_file(target) as existing:
-        if hashlib.file_digest(existing, "md5").hexdigest() != md5:
-            raise ValueError(f"{target} already exists with other content")
+    if _md5(filesystem, target) != md5:
+        raise ValueError(f"{target} already exists with other content")
 
 
-def _publish(filesystem: FileSystem, draft: str, folder: str, name: str, md5: str) -> None:
-    """On an object store, one path can be both a file and a folder. Where it cannot, the later file goes aside."""
-    try:
-        _move_once(filesystem, draft, f"{folder}/{_inside(name)}", md5)
-    except (FileExistsError, IsADirectoryError, NotADirectoryError):
-        _move_once(filesystem, draft, f"{folder}/{_CLASHES}/{_inside(quote(name, safe=''))}", md5)
+def place_part(source: str, skipped: int, whole: str, offset: int) -> None:
+    """Copy a mounted file, but for its first bytes, to an offset in another. Doing so twice is harmless."""
+    with open(source, "rb") as part, open(os.open(whole, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+        part.seek(skipped)
+        target.seek(offset)
+        shutil.copyfileobj(part, target, 1 << 20)
 
 
 def _draft(filesystem: FileSystem, staging: str, chunks: Iterable) -> dict:
@@ -92,12 +98,13 @@ def _draft(filesystem: FileSystem, staging: str, chunks: Iterable) -> dict:
 
 @dataclass(frozen=True)
 class _Writer:
-    """The two steps that tasks run for ``write_files``."""
+    """The steps that tasks run for ``write_files``."""
 
     staging_uri: str
     name: str
     by: list[str]
     totals: list[str]
+    strict: bool
 
     def _summed_into(self, row: dict, runs: Iterator[tuple[dict, np.ndarray]]) -> Iterator[np.ndarray]:
         for counts, data in runs:
@@ -113,7 +120,16 @@ class _Writer:
                 row |= _draft(filesystem, staging, chain([row["header"], data], self._summed_into(row, runs)))
             yield row
 
-    def publish_files(self, drafts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def place_parts(self, parts: Iterator[dict]) -> Iterator[dict]:
+        _, staging = task_filesystem(self.staging_uri)
+        for part in parts:
+            if part["whole"]:
+                skipped = len(part["header"]) if part["offset"] else 0
+                draft, whole = (f"{staging}/{part[name]}" for name in ("draft", "whole"))
+                place_part(draft, skipped, whole, skipped + part["offset"])
+            yield part
+
+    def join_parts(self, drafts: Iterator[dict]) -> Iterator[dict]:
         filesystem, staging = task_filesystem(self.staging_uri)
 
         def data_of(part: dict) -> Iterator[bytes]:
@@ -121,41 +137,70 @@ class _Writer:
                 stream.seek(len(part["header"]))
                 yield from iter(partial(stream.read, 1 << 22), b"")
 
-        for _, group in groupby((row for batch in drafts for row in batch.to_pylist()), key=itemgetter(*self.by)):
+        for _, group in groupby(drafts, key=itemgetter(*self.by)):
             parts = list(group)
             row = parts[0] | {total: sum(part[total] for part in parts) for total in self.totals}
-            if len(parts) > 1:
+            if whole := row.get("whole"):
+                placed = filesystem.get_file_info(f"{staging}/{whole}")
+                row |= {"draft": whole, "file_bytes": placed.size, "file_md5": _md5(filesystem, placed.path)}
+            elif len(parts) > 1:
                 row |= _draft(filesystem, staging, chain([row["header"]], *map(data_of, parts)))
-            if row["draft"]:
-                draft, folder = f"{staging}/{row['draft']}", posixpath.dirname(staging)
-                _publish(filesystem, draft, folder, self.name.format(**row), row["file_md5"])
             yield row
 
+    def publish_files(self, files: Iterator[dict]) -> Iterator[dict]:
+        filesystem, staging = task_filesystem(self.staging_uri)
+
+        def publish(row: dict, wanted: str, name: str, reason: str) -> dict:
+            if self.strict and name != wanted:
+                raise ValueError(f"{wanted}: {reason}")
+            _move_once(filesystem, f"{staging}/{row['draft']}", f"{posixpath.dirname(staging)}/{name}", row["file_md5"])
+            return row | {"file_name": name, "renamed": None if name == wanted else reason}
 
-def _map_to_rows(frame: DataFrame, step: Callable[..., Iterator[dict]], schema: StructType) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
+        for row in files:
+            if row["draft"]:
+                wanted = self.name.format(**row)
+                try:
+                    row = publish(row, wanted, _inside(wanted), "a file system would refuse or misread this name")
+                except (FileExistsError, IsADirectoryError, NotADirectoryError):
+                    # On an object store, one path can be both. Where it cannot, the later file goes aside.
+                    aside = f"{_CLASHES}/{_inside(quote(wanted, safe=''))}"
+                    row = publish(row, wanted, aside, "one name is needed for both a file and a folder")
+            yield row
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = step(batches)
-        while some := list(islice(rows, _FILES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return frame.mapInArrow(in_batches, schema)
+def _with_placed_parts(drafts: DataFrame, writer: _Writer) -> DataFrame:
+    """Name the ``whole`` file that each of several parts belongs to, and copy the parts there in parallel."""
+    by_file = f"PARTITION BY {', '.join(writer.by)}"
+    earlier = f"OVER ({by_file} ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    planned = drafts.selectExpr(
+        "*",
+        f"if(count(*) OVER ({by_file}) > 1, min(draft) OVER ({by_file}) || '.whole', NULL) AS whole",
+        f"coalesce(sum(file_bytes - length(header)) {earlier}, 0) AS offset",
+    )
+    dealt = planned.repartition(drafts.sparkSession.sparkContext.defaultParallelism, "draft")
+    return map_rows(dealt, writer.place_parts, planned.schema)
 
 
-def write_files(pieces: DataFrame, folder: str, name: str, by: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+def write_files(
+    pieces: DataFrame, folder: str, name: str, by: Sequence[str], totals: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Write one file per value of ``by``: the first piece's ``header``, then the ``data`` of all its pieces.
 
     The column ``part`` orders the parts of a file. A part's pieces must follow each other in one partition.
     ``name`` is a format string over the first piece's columns. Files appear whole or not at all. Returns a row per
-    file: the first piece's other columns, the sums of ``totals``, ``file_bytes`` and ``file_md5``. A lone piece
-    without a header is passed on unwritten.
+    file: the first piece's other columns, the sums of ``totals``, ``file_bytes``, ``file_md5`` and the ``file_name``
+    that was written. If that had to differ from ``name``, ``renamed`` tells why, or with ``strict`` the job fails.
+    A lone piece without a header is passed on unwritten.
     """
     spark = pieces.sparkSession
-    added = StructType.fromDDL("file_bytes bigint, file_md5 string, draft string")
-    schema = StructType([*pieces.drop("data").schema, *added])
-    with staging_folder(Location(spark, folder)) as staging:
-        writer = _Writer(staging.uri, name, list(by), list(totals))
-        drafts = _map_to_rows(pieces, writer.draft_parts, schema)
-        by_file = drafts.repartition(spark.sparkContext.defaultParallelism, *by).sortWithinPartitions(*by, "part")
-        return materialize(_map_to_rows(by_file, writer.publish_files, schema).drop("header", "part", "draft"), "files")
+    drafted = [*pieces.drop("data").schema, *StructType.fromDDL("file_bytes bigint, file_md5 string, draft string")]
+    published = StructType([*drafted, *StructType.fromDDL("file_name string, renamed string")])
+    with staging_folder(Location(spark, folder)) as staging, ExitStack() as steps:
+        writer = _Writer(staging.uri, name, list(by), list(totals), strict)
+        # Each step is stored, so that a retry of the next finds the same drafts and never needs one that has moved.
+        parts = steps.enter_context(materialized(map_to_rows(pieces, writer.draft_parts, StructType(drafted))))
+        if staging.uri.startswith("file:"):
+            parts = _with_placed_parts(parts, writer)
+        by_file = parts.repartition(spark.sparkContext.defaultParallelism, *by).sortWithinPartitions(*by, "part")
+        files = steps.enter_context(materialized(map_rows(by_file, writer.join_parts, StructType(drafted))))
+        return materialize(map_rows(files, writer.publish_files, published).drop("header", "part", "draft"), "files")

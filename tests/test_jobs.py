@@ -10,7 +10,7 @@ from hashlib import md5
 import numpy as np
 import pytest
 
-from tapweave.jobs import exports, flows, rewrite, samples
+from tapweave.jobs import exports, flows, rewrite, samples, sql
 from tapweave.jobs.ingest import PacketTable
 from tapweave.operators.flows import to_wide
 from tapweave.operators.labels import Classes
@@ -19,7 +19,7 @@ from tapweave.schemas import flow_columns
 from tapweave.settings import Settings
 from tapweave.sinks import csv
 from tapweave.sinks.byte_csv import read_byte_csv
-from tapweave.sources.csv_exports import read_flow_csv
+from tapweave.sources.csv_exports import read_flow_csv, read_lines
 from tapweave.sources.folders import list_files
 from tapweave.sources.tables import read_table
 from tests.brute_force import captures as expected_of_captures
@@ -57,7 +57,14 @@ def test_an_existing_output_is_never_replaced(files, classes, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [flows.write_flow_dataset, flows.write_class_summary, flows.write_tls_mix, samples.write_sample_csv]
+    "job",
+    [
+        flows.write_flow_dataset,
+        flows.write_class_summary,
+        flows.write_tls_mix,
+        samples.write_sample_csv,
+        samples.write_payload_samples,
+    ],
 )
 @pytest.mark.parametrize("bad", REJECTED)
 def test_strict_jobs_fail_and_name_the_file(spark, contents, classes, tmp_path, job, bad):
@@ -99,6 +106,7 @@ def test_the_sample_csv_has_its_columns_in_text_order(spark, files, classes, tmp
     assert len(by_name) == NUM_SAMPLES and all(vector[0] == 0x45 for _, vector in by_name)
     assert_same_rows(read_byte_csv(spark, f"{tmp_path}/one.csv"), by_name)
     assert_same_rows(read_byte_csv(spark, f"{tmp_path}/parts"), by_name)
+    assert reasons(tmp_path / "one.csv.rejected.csv") == reasons(tmp_path / "parts.rejected.csv") == REJECTED
 
 
 @pytest.mark.parametrize("line", ["1,256,0", "1,0", "1,-1,0"])
@@ -115,14 +123,43 @@ def test_tasks_join_large_csv_parts_in_order(spark, tmp_path, monkeypatch):
     assert list(read_folder(tmp_path)) == ["out.csv"]
 
 
-def test_csv_on_a_store_that_cannot_join_files(spark, tmp_path, monkeypatch):
+def test_a_store_that_cannot_join_files_gets_the_same_one_file_at_any_size(spark, odd, tmp_path, monkeypatch):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./out", tmp_path.as_uri())
-    numbers, text = spark.range(3, numPartitions=3), b"id\n0\n1\n2\n"
-    csv.write_csv(numbers, "viewfs://store/out/small.csv")
-    assert (tmp_path / "small.csv").read_bytes() == text
-    monkeypatch.setattr(csv, "SMALL_FILE_BYTES", 0)
-    csv.write_csv(numbers, "viewfs://store/out/large.csv")
-    assert b"".join(path.read_bytes() for path in sorted((tmp_path / "large.csv").glob("[hp]*"))) == text
+    dataset = read_table(spark, odd.folder, "flow_dataset").repartition(5, "flow_id").drop("flow_id")
+    texts = spark.range(5000, numPartitions=13).selectExpr("id", "repeat(' \\r\\n\\n,', int(id) div 700) AS `a,b`")
+    for size, limit in (("small", csv.SMALL_FILE_BYTES), ("large", 0)):
+        monkeypatch.setattr(csv, "SMALL_FILE_BYTES", limit)
+        csv.write_csv(dataset, f"viewfs://store/out/{size}.csv")
+        csv.write_csv(texts, f"viewfs://store/out/{size}.txt")
+    written = read_folder(tmp_path)
+    assert (written["small.csv"], written["small.txt"]) == (written["large.csv"], written["large.txt"])
+    assert read_csv(tmp_path / "large.txt") == [{"id": str(n), "a,b": " \r\n\n," * (n // 700)} for n in range(5000)]
+    assert_same_rows(read_flow_csv(spark, "viewfs://store/out/large.csv"), dataset)
+    small, large = (read_lines(spark, f"viewfs://store/out/{size}.csv") for size in ("small", "large"))
+    assert_same_rows(exports.log_tls_counts(large), dataset.groupBy("tls", "https", "http2").count())
+    merged = [exports.merge_datasets(lines, f"{tmp_path}/{name}").count() for name, lines in zip("ab", (small, large))]
+    assert merged[0] == merged[1] > 0
+
+
+def test_payload_samples_are_stored_with_the_chosen_width(spark, files, classes, tmp_path):
+    samples.write_payload_samples(files, str(tmp_path), classes, Settings(payload_width=50, partitions=3))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/samples").drop("path"),
+        [(0, 45, 9, b"x" * 45 + bytes(5)), (1, 780, 10, b"x" * 50)],
+    )
+    assert reasons(tmp_path / "rejected.csv") == REJECTED
+
+
+def test_any_statement_can_use_the_four_views(spark, files, classes, tmp_path):
+    statement = """
+        SELECT name, name, array(p_00002, d_00002),
+            (SELECT count(*) FROM psizes) sizes, (FROM dataset SELECT max(id)) id
+        FROM flows JOIN names ON label = label_id ORDER BY num_packets DESC"""
+    sql.write_sql_report(files, spark.range(4), statement, f"{tmp_path}/out.csv", classes)
+    assert (tmp_path / "out.csv").read_text().splitlines() == [
+        'name,name,"array(p_00002, d_00002)",sizes,id',
+        *(f'{name},{name},"[41, -1]",{NUM_SAMPLES + 11},3' for name in ("mail", "chat")),
+    ]
 
 
 def test_shards_hold_every_sample_and_are_drawn_evenly(spark, tables):
@@ -221,6 +258,9 @@ def test_large_captures_are_rewritten_in_parts_with_the_same_result(spark, folde
     monkeypatch.setattr(rewrite, "_PART_BITS", 2)
     assert_same_rows(job(list_files(spark, folder), f"{tmp_path}/parts", Settings(split_bytes=1024)), whole)
     assert read_folder(tmp_path / "parts") == read_folder(tmp_path / "whole")
+    monkeypatch.setattr("tapweave.sources.captures._PACKETS_PER_PART", 7)
+    assert_same_rows(job(files, f"{tmp_path}/spread", Settings(partitions=5)), whole)
+    assert read_folder(tmp_path / "spread") == read_folder(tmp_path / "whole")
 
 
 def test_copies_stay_inside_the_output_folder(spark, contents, tmp_path):
@@ -229,6 +269,15 @@ def test_copies_stay_inside_the_output_folder(spark, contents, tmp_path):
     paths += ["", "both", "both/file/and/folder", "nul\0"]
     rewrite.export_masked(capture_table(spark, dict.fromkeys(paths, contents["nameless.pcap"])), f"{tmp_path}/out")
     assert len(read_folder(tmp_path / "out")) == len(paths)
+    renamed = {row["path"]: row["file_name"] for row in read_csv(tmp_path / "out.renamed.csv") if row["reason"]}
+    assert set(read_folder(tmp_path / "out")) == {renamed.get(path, path) for path in paths}
+
+
+@pytest.mark.parametrize("job", [rewrite.export_masked, rewrite.split_by_connection])
+def test_a_strict_rewrite_fails_on_a_name_that_has_to_change(spark, contents, tmp_path, job):
+    with pytest.raises(Exception, match="n{300}.*would refuse"):
+        job(capture_table(spark, {"n" * 300: contents["nameless.pcap"]}), f"{tmp_path}/out", STRICT)
+    assert not read_folder(tmp_path)
 
 
 def test_a_copy_never_replaces_another_file(files, tmp_path):
@@ -275,3 +324,10 @@ def test_tls_counts_are_logged(spark, odd, caplog):
         exports.log_tls_counts(read_table(spark, odd.folder, "dataset_lines"))
     expected = {"tls={} https={} http2={}: {} flows".format(*row) for row in expected_of_datasets.tls_stats_job(odd)}
     assert expected <= set(caplog.messages)
+
+
+def test_every_group_of_damaged_flags_is_logged(spark, caplog):
+    lines = spark.range(151).selectExpr("'a' file_name", "id + 1 line_no", "if(id = 0, 'tls', string(id)) line")
+    with caplog.at_level(logging.INFO, "tapweave"):
+        exports.log_tls_counts(lines)
+    assert caplog.messages == [f"tls={flag} https=None http2=None: 1 flows" for flag in range(1, 151)]
