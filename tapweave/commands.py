@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import schemas
-from tapweave.jobs import exports, flows, models, rewrite, samples
+from tapweave.jobs import exports, feeds, flows, models, rewrite, samples, sql
 from tapweave.jobs.ingest import PacketTable
 from tapweave.jobs.rejects import write_rejects
 from tapweave.learning.flow_models import FlowModel
@@ -20,6 +19,7 @@ from tapweave.sinks.csv import write_csv
 from tapweave.sources.captures import audit_captures
 from tapweave.sources.csv_exports import read_flow_csv, read_lines
 from tapweave.sources.folders import describe_captures, list_files
+from tapweave.storage import Location
 from tapweave.streaming.captures import ArrivingFlows, FlowMirror, FolderMirror, LiveClassSummary
 from tapweave.streaming.feeds import announce_new_files, read_feed
 from tapweave.streaming.flows import LiveFlows, LiveTlsMix
@@ -36,9 +36,12 @@ class Commands:
     settings: Settings = DEFAULTS
     class_names: Sequence[str] = DEFAULT_CLASSES
 
-    @cached_property
-    def _classes(self) -> Classes:
-        return Classes.of(self.spark, self.class_names, self.settings)
+    def _classes(self, captures: str = "") -> Classes:
+        return Classes.of(self.spark, self.class_names, self.settings, captures)
+
+    def _packets(self, feed: str) -> DataFrame:
+        Location(self.spark, feed).require_present()
+        return self.spark.read.schema(schemas.PACKETS).parquet(feed)
 
     def _files(self, folder: str) -> DataFrame:
         return list_files(self.spark, folder)
@@ -59,19 +62,19 @@ class Commands:
 
     def flows(self, captures: str, output: str = "output.csv") -> None:
         """Write the flow data set: one CSV row per capture."""
-        flows.write_flow_dataset(self._files(captures), output, self._classes, self.settings)
+        flows.write_flow_dataset(self._files(captures), output, self._classes(captures), self.settings)
 
     def reports(self, captures: str, name: str = "output") -> None:
         """Write the class summary as NAME-1.csv and the TLS mix as NAME-2.csv, from one read of the captures."""
-        flows.write_flow_reports(self._files(captures), name, self._classes, self.settings)
+        flows.write_flow_reports(self._files(captures), name, self._classes(captures), self.settings)
 
     def class_summary(self, captures: str, name: str = "output") -> None:
         """Write the flows, bytes and packets of each class as NAME-1.csv."""
-        flows.write_class_summary(self._files(captures), name, self._classes, self.settings)
+        flows.write_class_summary(self._files(captures), name, self._classes(captures), self.settings)
 
     def tls_mix(self, captures: str, name: str = "output") -> None:
         """Write the flows, packets and bytes by TLS use and HTTP version as NAME-2.csv."""
-        flows.write_tls_mix(self._files(captures), name, self._classes, self.settings)
+        flows.write_tls_mix(self._files(captures), name, self._classes(captures), self.settings)
 
     def size_histogram(self, captures: str, folder: str) -> None:
         """Write the number of relevant packets of each size as FOLDER/hist-1.csv."""
@@ -79,17 +82,38 @@ class Commands:
 
     def sample_csv(self, captures: str, output: str = "output.csv") -> None:
         """Write the masked bytes and the label of every relevant packet as one wide CSV file."""
-        samples.write_sample_csv(self._files(captures), output, self._classes, self.settings)
+        samples.write_sample_csv(self._files(captures), output, self._classes(captures), self.settings)
 
     def sample_shards(self, captures: str, folder: str) -> None:
         """Shuffle the masked, labelled samples of all captures not yet in FOLDER into its shards."""
-        shards = samples.SampleShards(self.spark, folder, self._classes, self.settings)
+        shards = samples.SampleShards(self.spark, folder, self._classes(captures), self.settings)
         shards.add(self._files(captures))
         write_rejects(shards.rejected(), f"{folder}/rejected.csv")
 
     def export_shards(self, shards: str, folder: str) -> None:
         """Write each stored shard as a raw matrix file, for training code that does not read Parquet."""
-        samples.SampleShards(self.spark, shards, self._classes, self.settings).export(folder)
+        samples.SampleShards(self.spark, shards, self._classes(), self.settings).export(folder)
+
+    def payload_samples(self, captures: str, folder: str) -> None:
+        """Store the opening payload bytes and the label of every flow as the Parquet table FOLDER/samples."""
+        samples.write_payload_samples(self._files(captures), folder, self._classes(captures), self.settings)
+
+    def sql(self, captures: str, dataset: str, statement: str, output: str = "output.csv") -> None:
+        """Write the answer to a statement over the views flows, names, psizes and dataset, a CSV data set."""
+        stored, classes = read_flow_csv(self.spark, dataset, self.settings), self._classes(captures)
+        sql.write_sql_report(self._files(captures), stored, statement, output, classes, self.settings)
+
+    def feed_flows(self, feed: str, output: str) -> None:
+        """Store the flow rows of a Parquet packet feed, and list the link types that could not be read."""
+        feeds.write_feed_flows(self._packets(feed), output, self._classes(), self.settings)
+
+    def reassemble(self, feed: str, output: str) -> None:
+        """Store the byte streams of all TCP connections in a Parquet packet feed."""
+        feeds.write_byte_streams(self._packets(feed), output, self.settings)
+
+    def rebuild(self, feed: str, folder: str) -> None:
+        """Write a Parquet packet feed back into pcap files."""
+        feeds.write_captures(self._packets(feed), folder, self.settings)
 
     def mask(self, captures: str, folder: str) -> None:
         """Copy the captures with their IP addresses and ports blanked."""
@@ -114,12 +138,13 @@ class Commands:
     def train(self, dataset: str, model: str) -> None:
         """Learn the classes of a CSV data set that the flows or merge command wrote, and save the model."""
         examples = read_flow_csv(self.spark, dataset, self.settings)
-        models.train_capture_model(examples, self._classes, model, self.settings)
+        models.train_capture_model(examples, self._classes(), model, self.settings)
 
     def classify(self, captures: str, model: str, output: str = "output.csv") -> None:
         """Predict the class of each capture with a saved model."""
         saved, rejects = FlowModel.load(self.spark, model), f"{output}.rejected.csv"
-        write_csv(models.classify_files(self._files(captures), saved, self._classes, rejects, self.settings), output)
+        predicted = models.classify_files(self._files(captures), saved, self._classes(captures), rejects, self.settings)
+        write_csv(predicted, output)
 
     def _follow(self, live: LiveTable, feed: str, snapshot: str | None, schema: str = schemas.PACKETS) -> None:
         """Take in what is new in the feed. ``snapshot`` names a new folder for a plain Parquet copy of the result."""
@@ -135,22 +160,24 @@ class Commands:
 
     def watch(self, captures: str, table: str, snapshot: str | None = None) -> None:
         """Append a flow row for each capture that has arrived since the last run."""
-        live, arrivals = ArrivingFlows(self.spark, table, self._classes, self.settings), f"{table}/arrivals"
+        live, arrivals = ArrivingFlows(self.spark, table, self._classes(captures), self.settings), f"{table}/arrivals"
         announce_new_files(self.spark, captures, arrivals)
         self._follow(live, arrivals, snapshot, schemas.FILE_LISTING)
         write_rejects(live.rejected(), f"{table}/rejected.csv")
 
     def mirror_flows(self, captures: str, changes: str, table: str, snapshot: str | None = None) -> None:
         """Keep a flow table in step with a capture folder, given a feed of its uploads and deletions."""
-        self._mirror(FlowMirror(self.spark, table, self._classes, self.settings), captures, changes, snapshot)
+        mirror = FlowMirror(self.spark, table, self._classes(captures), self.settings)
+        self._mirror(mirror, captures, changes, snapshot)
 
     def mirror_class_summary(self, captures: str, changes: str, table: str, snapshot: str | None = None) -> None:
         """Keep the class summary in step with a capture folder, given a feed of its uploads and deletions."""
-        self._mirror(LiveClassSummary(self.spark, table, self._classes, self.settings), captures, changes, snapshot)
+        mirror = LiveClassSummary(self.spark, table, self._classes(captures), self.settings)
+        self._mirror(mirror, captures, changes, snapshot)
 
     def follow_flows(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring each flow's row up to date with a packet feed."""
-        self._follow(LiveFlows(self.spark, table, self._classes, self.settings), feed, snapshot)
+        self._follow(LiveFlows(self.spark, table, self._classes(), self.settings), feed, snapshot)
 
     def follow_tls_mix(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring the TLS report up to date with a packet feed."""
@@ -158,17 +185,17 @@ class Commands:
 
     def follow_samples(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Store the samples of the new packets in a feed."""
-        live = LiveSamples(self.spark, table, self._classes, self.settings)
+        live = LiveSamples(self.spark, table, self._classes(), self.settings)
         self._follow(live, feed, snapshot)
         write_rejects(live.unlabelled_paths(), f"{table}/unlabelled.csv")
 
     def follow_size_histogram(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring each class's size histogram up to date with a packet feed."""
-        self._follow(LiveSizeHistogram(self.spark, table, self._classes, self.settings), feed, snapshot)
+        self._follow(LiveSizeHistogram(self.spark, table, self._classes(), self.settings), feed, snapshot)
 
     def follow_traffic(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring each class's traffic windows up to date with a packet feed."""
-        self._follow(LiveTraffic(self.spark, table, self._classes, self.settings), feed, snapshot)
+        self._follow(LiveTraffic(self.spark, table, self._classes(), self.settings), feed, snapshot)
 
     def follow_sessions(self, feed: str, table: str, snapshot: str | None = None) -> None:
         """Bring the sessions of each connection up to date with a packet feed."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from tapweave.functions.binary import cut, field, field_end, latin1, let, uint
 from tapweave.functions.frames import TCP
 
@@ -27,7 +29,8 @@ HELLO_SIDE = f"""CASE {HANDSHAKE_TYPE}
 END"""
 
 _SERVER_NAME_EXTENSION, _ALPN_EXTENSION = "x'0000'", "x'0010'"
-_NO_NAMES = "cast(array() AS array<string>)"
+_GROUPS_EXTENSION, _FORMATS_EXTENSION = "x'000A'", "x'000B'"
+_NO_ITEMS = "cast(array() AS array<binary>)"
 
 
 def _items(data: str, lead: int, width: int) -> str:
@@ -44,7 +47,7 @@ def _items(data: str, lead: int, width: int) -> str:
         walk)"""
     return f"""aggregate(
         array_repeat(0, int(length({data}) div {lead + width})),
-        named_struct('items', cast(array() AS array<binary>), 'rest', {data}),
+        named_struct('items', {_NO_ITEMS}, 'rest', {data}),
         (walk, step) -> if(walk.rest = x'', walk, {let("item_len", field_end("walk.rest", lead, width), take_item)}))"""
 
 
@@ -58,25 +61,65 @@ def _extensions(hello: str, kind: str) -> str:
     return f"filter({extensions}, extension -> substring(extension, 1, 2) = {kind})"
 
 
+def _entries(hello: str, kind: str, lead: int, width: int) -> str:
+    """The entries of the lists in all extensions of one type. Reading ends at the first that overruns what holds it."""
+    one_list = let("listed", field("extension", 4, 2), _items("listed", lead, width))
+    add_list = "named_struct('items', found.items || coalesce(list.items, array()), 'goes_on', list.rest <=> x'')"
+    return f"""coalesce(
+        aggregate(
+            transform({_extensions(hello, kind)}, extension -> {one_list}),
+            named_struct('items', {_NO_ITEMS}, 'goes_on', true),
+            (found, list) -> if(found.goes_on, {add_list}, found)
+        ).items,
+        {_NO_ITEMS})"""
+
+
 def alpn_names(hello: str) -> str:
     """The ALPN names, in wire order, of the bytes of a whole client or server hello.
 
     Reading ends at the first item that overruns what holds it; the names before it count.
     """
-    name_list = let("listed", field("extension", 4, 2), _items("listed", 0, 1))
-    names = f"coalesce(transform(list.items, item -> {latin1('substring(item, 2)')}), array())"
-    return f"""coalesce(
-        aggregate(
-            transform({_extensions(hello, _ALPN_EXTENSION)}, extension -> {name_list}),
-            named_struct('names', {_NO_NAMES}, 'goes_on', true),
-            (found, list) -> if(
-                found.goes_on, named_struct('names', found.names || {names}, 'goes_on', list.rest <=> x''), found)
-        ).names,
-        {_NO_NAMES})"""
+    return f"transform({_entries(hello, _ALPN_EXTENSION, 0, 1)}, item -> {latin1('substring(item, 2)')})"
+
+
+def server_names(hello: str) -> str:
+    """All host names that a whole client hello asks for (RFC 6066), with A-Z in lower case."""
+    named = f"filter({_entries(hello, _SERVER_NAME_EXTENSION, 1, 2)}, item -> item < x'01' AND length(item) > 3)"
+    name = latin1("substring(item, 4)")
+    return f"transform({named}, item -> translate({name}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
+
+
+def _numbers(data: str, width: int) -> str:
+    """Values of one width as decimals joined by ``-``, but for the fillers of RFC 8701; null if one is cut."""
+    digits = f"regexp_extract_all(hex(listed), '{'..' * width}', 0)"
+    real = f"filter({digits}, value -> NOT (substr(value, 1, 2) = substr(value, 3) AND endswith(value, 'A')))"
+    text = f"array_join(transform({real}, value -> conv(value, 16, 10)), '-')"
+    return let("listed", data, f"if(length(listed) % {width} = 0, {text}, NULL)")
+
+
+def client_fingerprint(hello: str) -> str:
+    """The version, ciphers, extension types, groups and point formats of a whole client hello; null if malformed."""
+
+    def first_list(kind: str, width: int) -> str:
+        lists = f"transform(filter(parts.items, item -> startswith(item, {kind})), item -> {field('item', 4, width)})"
+        return _numbers(f"({lists} || array(x''))[0]", width)
+
+    fields = (
+        _numbers(cut("body", 0, 2), 2),
+        _numbers(field("body", "ciphers_at", 2), 2),
+        _numbers("aggregate(parts.items, x'', (kinds, item) -> concat(kinds, substring(item, 1, 2)))", 2),
+        first_list(_GROUPS_EXTENSION, 2),
+        first_list(_FORMATS_EXTENSION, 1),
+    )
+    joined = " || ',' || ".join(fields)
+    block = f"if(block_at = length(body), x'', {field('body', 'block_at', 2)})"
+    text = let("parts", let("block", block, _items("block", 2, 2)), f"if(parts.rest = x'', {joined}, NULL)")
+    block_at = field_end("body", field_end("body", "ciphers_at", 2), 1)
+    return let("body", field(hello, 6, 3), let("ciphers_at", field_end("body", 34, 1), let("block_at", block_at, text)))
 
 
 def server_name(hello: str) -> str:
-    """The host name that a whole client hello asks for (RFC 6066); null without one."""
+    """The first host name that a whole client hello asks for, as it is spelled there; null without one."""
     name = let("listed", field("extension", 4, 2), f"if({cut('listed', 0, 1)} = x'00', {field('listed', 1, 2)}, NULL)")
     return latin1(f"get(transform({_extensions(hello, _SERVER_NAME_EXTENSION)}, extension -> {name}), 0)")
 

@@ -1,47 +1,69 @@
-"""How completely TCP connections were recorded."""
+"""TCP connections: where each begins, and how completely it was recorded.
+
+A pair of endpoints can be used again and again. A new connection starts at each *opener*, a SYN without ACK, unless
+it only repeats the opener before it. Time, FIN and RST end none, since late segments may still follow them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.functions import frames
+from tapweave.functions import extend, frames
 from tapweave.operators.decode import decode, with_connection
-from tapweave.operators.ordering import distinct_packets
+from tapweave.operators.ordering import distinct_packets, scan
 from tapweave.settings import DEFAULTS, Settings
+from tapweave.storage import materialize
 
 # Bits of the TCP flags byte.
-_FIN, _SYN, _RST, _ACK = 0x01, 0x02, 0x04, 0x10
+FIN, SYN, RST, ACK = 0x01, 0x02, 0x04, 0x10
+_IS_OPENER, _IS_ANSWER = (f"flags & {SYN | ACK} = {flags}" for flags in (SYN, SYN | ACK))
+
+
+def capture_keys(packets: DataFrame) -> list[str]:
+    """Name the columns that tell captures apart. Where feeds are combined, the same path may occur in each."""
+    return [name for name in ("feed", "path") if name in packets.columns]
+
+
+def tcp_packets(decoded: DataFrame) -> DataFrame:
+    """Store the header fields of each distinct TCP packet. ``connection`` and ``reuse`` name its connection."""
+    keys = [*capture_keys(decoded), "connection"]
+    columns = ["ts_ns", "src_endpoint", "dst_endpoint", "payload_len"]
+    fields = [f"{frames.TCP_SEQUENCE} AS seq", f"{frames.TCP_FLAGS} AS flags"]
+    packets = distinct_packets(with_connection(decoded.where("transport = 'tcp'")), [*columns, *fields], keys)
+    openers = extend(packets, {"opener": f"if({_IS_OPENER}, struct(src_endpoint, seq), NULL)"})
+    opens = "int(opener IS NOT NULL AND NOT opener <=> previous_opener)"
+    marked = extend(scan(openers, keys, previous=["opener"]), {"opens": opens})
+    counted = scan(marked.drop("position"), keys, running=["opens"])
+    return materialize(counted.selectExpr(*packets.columns, "running_opens AS reuse"), "tcp-packets")
 
 
 def tcp_states(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each TCP connection whether its opening and its end were seen, and how many segments were resent.
 
     Flow features describe a flow's first packets, so they mislead where a capture starts in mid-connection or
-    resent segments shift the positions. ``handshake_ns`` is the time from the earliest SYN to the earliest
-    SYN-ACK. A segment with payload is resent if another has the same sender, sequence number and length.
+    resent segments shift the positions. ``handshake_ns`` is the time from the opener to the first SYN-ACK recorded
+    after it. A segment with payload is resent if another has the same sender, sequence number and length.
     """
-    keys, segment = ["path", "connection"], ["src_endpoint", "seq", "payload_len"]
-    columns = ["ts_ns", "src_endpoint", "payload_len", f"{frames.TCP_SEQUENCE} AS seq", f"{frames.TCP_FLAGS} AS flags"]
-    tcp = with_connection(decode(packets, settings).where("transport = 'tcp'"))
+    keys, segment = [*capture_keys(packets), "connection", "reuse"], ["src_endpoint", "seq", "payload_len"]
     return (
-        distinct_packets(tcp, columns, keys)
+        tcp_packets(decode(packets, settings))
         .groupBy(*keys, *segment)
         .agg(
             F.min("idx").alias("idx"),
             F.count("*").alias("times_sent"),
             F.bit_or("flags").alias("any_flags"),
-            F.expr(f"min(ts_ns) FILTER (WHERE flags & {_SYN | _ACK} = {_SYN}) AS syn_ns"),
-            F.expr(f"min(ts_ns) FILTER (WHERE flags & {_SYN | _ACK} = {_SYN | _ACK}) AS syn_ack_ns"),
+            F.expr(f"min(struct(idx, ts_ns)) FILTER (WHERE {_IS_OPENER}) AS opener"),
+            F.expr(f"min(struct(idx, ts_ns)) FILTER (WHERE {_IS_ANSWER}) AS answer"),
         )
         .groupBy(*keys)
         .agg(
             F.min("idx").alias("first_idx"),
             F.sum("times_sent").alias("num_packets"),
-            F.expr("count(syn_ns) > 0 AS opened"),
-            F.expr(f"bit_or(any_flags) & {_FIN | _RST} != 0 AS closed"),
-            F.expr("min(syn_ack_ns) - min(syn_ns) AS handshake_ns"),
+            F.expr("count(opener) > 0 AS opened"),
+            F.expr(f"bit_or(any_flags) & {FIN | RST} != 0 AS closed"),
+            F.expr("min(answer).ts_ns - min(opener).ts_ns AS handshake_ns"),
             F.expr("sum(if(payload_len > 0, times_sent - 1, 0)) AS num_resent"),
         )
-        .drop("connection")
+        .drop("connection", "reuse")
     )

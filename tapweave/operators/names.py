@@ -1,7 +1,8 @@
-"""Host names that travel in the clear, and how far they give a flow's class away.
+"""What travels in the clear, and how far it gives a flow's class away.
 
-Masking hides addresses and ports only. A model can still read the server's name in a TLS client hello, and in DNS
-queries unless those are filtered out, and then learns the recording rather than the application.
+Masking hides addresses and ports only. A model can still read the server's name and the client's TLS software in a
+client hello, and host names in DNS queries unless those are filtered out. It then learns the recording rather than the
+application. Host names do not depend on case, so A-Z are put in lower case.
 """
 
 from __future__ import annotations
@@ -9,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.functions import dns, tls
+from tapweave.functions import apart, tls
+from tapweave.functions.addresses import endpoint_address
+from tapweave.operators import dns
+from tapweave.operators.byte_streams import joined_client_hellos
+from tapweave.operators.connections import capture_keys
 from tapweave.operators.decode import decode
 from tapweave.operators.labels import Classes
-from tapweave.operators.ordering import distinct_packets
 from tapweave.settings import DEFAULTS, Settings
 
 
-def _by_class(decoded: DataFrame, name: str, classes: Classes) -> DataFrame:
+def _by_class(packets: DataFrame, names: str, classes: Classes) -> DataFrame:
     """Count packets and flows per label and name. ``class_share`` is the label's share of the flows with that name."""
-    per_flow = distinct_packets(decoded, [f"{name} AS name"]).groupBy("path", "name").count()
+    named = packets.selectExpr(*capture_keys(packets), "idx", f"explode_outer({names}) AS name").distinct()
+    per_flow = named.where("name IS NOT NULL").groupBy(*capture_keys(packets), "name").count()
     return (
-        classes.label(per_flow.where("name IS NOT NULL"))
+        classes.label(per_flow)
         .groupBy("label", "name")
         .agg(F.sum("count").alias("num_packets"), F.count("*").alias("num_flows"))
         .selectExpr("*", "num_flows / sum(num_flows) OVER (PARTITION BY name) AS class_share")
@@ -28,11 +33,27 @@ def _by_class(decoded: DataFrame, name: str, classes: Classes) -> DataFrame:
 
 
 def server_names(packets: DataFrame, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the server names in whole client hellos by label."""
-    hellos = decode(packets, settings).where(f"{tls.HELLO_SIDE} = 'client'")
-    return _by_class(hellos, tls.server_name("payload"), classes)
+    """Count the server names in client hellos by label, also in those that are split over segments."""
+    return _by_class(joined_client_hellos(decode(packets, settings)), tls.server_names("hello"), classes)
 
 
 def dns_names(packets: DataFrame, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the names that DNS queries ask for by label."""
-    return _by_class(decode(packets, settings).where("is_dns"), dns.question_name(dns.MESSAGE), classes)
+    return _by_class(dns.messages(decode(packets, settings)).where("NOT is_response"), "questions", classes)
+
+
+def client_fingerprints(packets: DataFrame, classes: Classes, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the hellos and clients of each label by the fingerprint of their TLS software.
+
+    ``class_share`` is the label's share of the hellos with that fingerprint. Unlabelled paths and malformed hellos are
+    left out.
+    """
+    hellos = classes.label(joined_client_hellos(decode(packets, settings))).where("label IS NOT NULL")
+    client = endpoint_address("src_endpoint")
+    return (
+        hellos.selectExpr("label", apart({"client": client, "fingerprint": tls.client_fingerprint("hello")}))
+        .where("fingerprint IS NOT NULL")
+        .groupBy("label", "fingerprint")
+        .agg(F.count("*").alias("num_hellos"), F.countDistinct("client").alias("num_clients"))
+        .selectExpr("*", "num_hellos / sum(num_hellos) OVER (PARTITION BY fingerprint) AS class_share")
+    )

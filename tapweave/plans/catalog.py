@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.plans import captures, datasets, models, packets, streams
+from tapweave.plans import captures, datasets, feeds, models, packets, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     return {
         name: function
-        for module in (captures, packets, datasets, streams, models)
+        for module in (captures, packets, feeds, datasets, streams, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

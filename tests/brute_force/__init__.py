@@ -48,6 +48,15 @@ class Tables:
         distinct = {(row.path, row.idx): row for row in self.rows("packets")}
         return [Packet(**vars(row), label=self.label(row.path)) for _, row in sorted(distinct.items())]
 
+    @cached_property
+    def both_feeds(self) -> list[Packet]:
+        """The same for the two feeds together, read with all link types."""
+        distinct = {(feed, row.path, row.idx): row for feed in ("packets", "host_packets") for row in self.rows(feed)}
+        return [
+            Packet(**vars(row), feed=feed, label=self.label(path), all_link_types=True)
+            for (feed, path, _), row in sorted(distinct.items())
+        ]
+
     @cached_property
     def flows(self) -> dict[str, list[Packet]]:
         return grouped(self.packets, lambda packet: packet.path)

@@ -77,14 +77,18 @@ def capture_ingest_job(tables):
     return [_fingerprint(packet) for _, flow in sound_files(tables) for packet in flow]
 
 
-def gzip_capture_packets(tables):
+def _unpacked(tables) -> list:
     archives = [row for row in tables.rows("captures") if (row.content or b"")[:2] == b"\x1f\x8b"]
     for row in archives:
         try:
             row.content = gzip.decompress(row.content)
         except (OSError, EOFError, zlib.error):
             row.content = None
-    return [_fingerprint(packet) for _, flow in sound_files(tables, archives) for packet in flow]
+    return archives
+
+
+def gzip_capture_packets(tables):
+    return [_fingerprint(packet) for _, flow in sound_files(tables, _unpacked(tables)) for packet in flow]
 
 
 def _pcapng(rest: bytes):
@@ -108,16 +112,50 @@ def _pcapng(rest: bytes):
             (link_type, tick), (frame,) = interfaces[interface], struct.unpack_from(f"{length}s", body, 20)
             ts_ns = int((high * 2**32 + low) * tick * 10**9)
             struct.pack("q", ts_ns)
-            yield ts_ns, link_type, length, orig_len, md5(frame).hexdigest()
+            yield {"ts_ns": ts_ns, "link_type": link_type, "orig_len": orig_len, "frame": frame}
+
+
+def _pcapng_flow(content: bytes | None, **columns) -> list[Packet]:
+    try:
+        packets = list(_pcapng(content)) if (content or b"")[:4].hex() == "0a0d0d0a" else []
+    except (LookupError, ValueError, struct.error):
+        packets = []
+    return [Packet(**packet, idx=idx, **columns) for idx, packet in enumerate(packets)]
 
 
 def pcapng_packets(tables):
     for row in _listed(tables.rows("captures")):
-        try:
-            packets = list(_pcapng(row.content)) if (row.content or b"")[:4].hex() == "0a0d0d0a" else []
-        except (LookupError, ValueError, struct.error):
-            packets = []
-        yield from ((row.path, idx, *packet) for idx, packet in enumerate(packets))
+        yield from map(_fingerprint, _pcapng_flow(row.content, path=row.path))
+
+
+def class_folder_dataset_job(tables):
+    unpacked = {row.path: row.content for row in _unpacked(tables)}
+    for row in _listed(tables.rows("captures")):
+        label = tables.label(full_path := f"data/mailhurl/{row.path}")
+        walked = _walk(unpacked.get(row.path, row.content), label=label, all_link_types=True)
+        flow = walked[0] if walked and not walked[1] else _pcapng_flow(row.content, label=label, all_link_types=True)
+        if len(flow) >= 10 and label is not None:
+            yield full_path, label != tables.label(row.path), *flow_row(flow)
+
+
+def flow_payload_matrix_job(tables):
+    for row, flow in _flows(tables):
+        joined, num_used = b"", 0
+        for p in (p for p in flow if p.payload and not p.is_dns):
+            joined, num_used = joined + p.payload, num_used + (len(joined) < 784)
+        yield row.path, flow[0].label, len(joined), num_used, md5(joined[:784].ljust(784, b"\0")).hexdigest()
+
+
+def sql_report_job(tables):
+    relevant = dict(size_histogram_job(tables))
+    opening = Counter(p.size for _, flow in _flows(tables) for p in flow[:30])
+    cells = [(vars(row), f"{position:05d}") for row in tables.rows("flow_dataset") for position in range(1, 31)]
+    stored = [(row[f"p_{k}"], row["label"]) for row, k in cells if row[f"d_{k}"] in (1, -1)]
+    by_size = grouped(stored, lambda pair: pair[0])
+    for size in {*relevant, *opening, *by_size} - {None}:
+        named = Counter(label for _, label in by_size[size] if label in tables.names)
+        top = tables.names.get(min(named, key=lambda label: (-named[label], label), default=None))
+        yield size, relevant.get(size, 0), opening[size], len(by_size[size]), top
 
 
 def path_labels(tables):

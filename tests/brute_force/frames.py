@@ -15,7 +15,7 @@ def address_text(address: bytes) -> str:
     return address.hex(":", 1 if len(address) == 6 else 2)
 
 
-class _Cursor:
+class Cursor:
     def __init__(self, data: bytes) -> None:
         self.rest = data
 
@@ -25,12 +25,12 @@ class _Cursor:
         taken, self.rest = self.rest[:length], self.rest[length:]
         return taken
 
-    def field(self, width: int) -> _Cursor:
-        return _Cursor(self.take(number(self.take(width))))
+    def field(self, width: int) -> Cursor:
+        return Cursor(self.take(number(self.take(width))))
 
 
 def _extensions_of(hello: bytes):
-    body = _Cursor(hello[6:]).field(3)
+    body = Cursor(hello[6:]).field(3)
     body.take(34)
     body.field(1)
     if hello[5] == 1:
@@ -47,7 +47,7 @@ def alpn_of(hello: bytes) -> list[str]:
     names = []
     with suppress(IndexError):
         for kind, content in _extensions_of(hello):
-            listed = content.field(2) if kind == 16 else _Cursor(b"")
+            listed = content.field(2) if kind == 16 else Cursor(b"")
             while listed.rest:
                 names.append(listed.field(1).rest.decode("latin-1"))
     return names
@@ -61,22 +61,21 @@ def server_name_of(hello: bytes) -> str | None:
     return None
 
 
-def question_of(message: bytes) -> str | None:
+def server_names_of(hello: bytes) -> list[str]:
+    names = []
     with suppress(IndexError):
-        cursor, labels = _Cursor(message), []
-        header = cursor.take(12)
-        while label := cursor.field(1).rest:
-            labels.append(label)
-        if header[2] < 128 and number(header[4:6]) and all(len(label) < 64 for label in labels):
-            return b".".join(labels).decode("latin-1")
-    return None
+        for kind, content in _extensions_of(hello):
+            listed = content.field(2) if kind == 0 else Cursor(b"")
+            while listed.rest:
+                names.append((listed.take(1), listed.field(2).rest))
+    return [name.lower().decode("latin-1") for kind, name in names if name and kind == b"\0"]
 
 
 class Packet:
     version = ip_offset = header_len = protocol = src_ip = dst_ip = outer_src = outer_dst = None
-    transport = src_port = dst_port = payload = src = dst = side = None
+    transport = src_port = dst_port = payload = src = dst = side = feed = None
 
-    def __init__(self, frame: bytes, link_type: int, **columns) -> None:
+    def __init__(self, frame: bytes, link_type: int, all_link_types: bool = False, **columns) -> None:
         vars(self).update(columns, frame=frame, link_type=link_type, size=0)
         if link_type == 101:
             self._read_ip(0, (4, 6))
@@ -89,6 +88,8 @@ class Packet:
             while frame[at:at + 2].hex() in ("8100", "88a8"):
                 at += 4
             self._read_ip(at + 2, {"0800": (4,), "86dd": (6,)}.get(frame[at:at + 2].hex(), ()))
+        elif all_link_types and link_type in (0, 113, 228, 229, 276):
+            self._read_host_frame()
         payload = self.payload or b""
         self.is_dns = 53 in (self.src_port, self.dst_port)
         self.is_empty_tcp = self.transport == "tcp" and not payload
@@ -103,6 +104,23 @@ class Packet:
         self.heading = (self.outer_src, self.outer_dst, self.src_port, self.dst_port)
         self.connection = self.transport and (self.transport, *sorted([self.src, self.dst]))
 
+    def _read_host_frame(self) -> None:
+        frame = self.frame
+        outer = at = {0: 4, 113: 16, 276: 20}.get(self.link_type, 0)
+        if self.link_type == 0:
+            family = min(int.from_bytes(frame[:4], order) for order in ("big", "little"))
+            version = {2: 4, 24: 6, 28: 6, 30: 6}.get(family)
+        elif outer:
+            kind = frame[14:16] if self.link_type == 113 else frame[:2]
+            while kind.hex() in ("8100", "88a8"):
+                kind, at = frame[at + 2:at + 4], at + 4
+            version = {"0800": 4, "86dd": 6}.get(kind.hex())
+        else:
+            version = 4 if self.link_type == 228 else 6
+        self._read_ip(at, (version,))
+        self.size = max(len(frame) - (outer or self.header_len or len(frame)), 0)
+        self.outer_src, self.outer_dst = self.src_ip, self.dst_ip
+
     def _read_ip(self, at: int, announced: tuple[int, ...]) -> None:
         data = self.frame[at:]
         if not data or data[0] >> 4 not in announced:
@@ -130,7 +148,7 @@ class Packet:
         length, least = {17: (8, 8), 6: (number(inner[12:13]) // 16 * 4, 20)}.get(self.protocol, (0, 1))
         if not later and least <= length <= len(inner):
             self.transport = "tcp" if self.protocol == 6 else "udp"
-            self.payload, self.seq = inner[length:], number(inner[4:8])
+            self.payload, self.seq, self.flags = inner[length:], number(inner[4:8]), number(inner[13:14])
             self.src_port, self.dst_port = number(inner[:2]), number(inner[2:4])
             self.src, self.dst = f"{self.src_ip}:{self.src_port}", f"{self.dst_ip}:{self.dst_port}"
 

@@ -10,7 +10,7 @@ from statistics import fmean, pstdev
 
 import numpy as np
 
-from tests.brute_force import grouped, lower_median
+from tests.brute_force import grouped, lower_median, streams
 from tests.brute_force.captures import tls_mix
 from tests.brute_force.frames import (
     alpn_of,
@@ -20,8 +20,8 @@ from tests.brute_force.frames import (
     num_bytes,
     number,
     padded,
-    question_of,
     server_name_of,
+    server_names_of,
 )
 
 
@@ -230,29 +230,28 @@ def flow_feature_columns(tables):
 
 
 def _names_by_class(named):
-    for name, found in grouped(((name, p) for name, p in named if name is not None), lambda pair: pair[0]).items():
+    for name, found in grouped(set(named), lambda pair: pair[0]).items():
         for label, own in grouped((p for _, p in found), lambda p: p.label).items():
             num_flows = len({p.path for p in own})
             yield label, name, len(own), num_flows, num_flows / len({p.path for _, p in found})
 
 
 def server_names_by_class(tables):
-    return _names_by_class((server_name_of(p.payload), p) for p in tables.packets if p.side == "client")
+    hellos = streams.complete_client_hellos(tables.packets)
+    return _names_by_class((name, p) for p, hello in hellos for name in server_names_of(hello))
 
 
 def dns_names_by_class(tables):
-    return _names_by_class((question_of(p.payload[2 * (p.transport == "tcp"):]), p) for p in tables.packets if p.is_dns)
+    messages = streams.dns_messages(tables.packets)
+    return _names_by_class((name, p) for p, is_response, names, _ in messages if not is_response for name in names)
 
 
 def tcp_connection_states(tables):
-    for (path, transport, *_), flow in _connections(tables).items():
-        if transport == "tcp":
-            flags = [p.datagram[p.inner_at + 13] for p in flow]
-            syns, answers = ([p.ts_ns for p, bits in zip(flow, flags) if bits & 0x12 == kind] for kind in (0x02, 0x12))
-            segments = [(p.src, p.seq, len(p.payload)) for p in flow if p.payload]
-            handshake_ns = min(answers) - min(syns) if syns and answers else None
-            closed = any(bits & 0x05 for bits in flags)
-            yield path, flow[0].idx, len(flow), bool(syns), closed, handshake_ns, len(segments) - len(set(segments))
+    for flow in streams.connections([p for p in tables.packets if p.transport == "tcp"]):
+        syns, answers = ([p.ts_ns for p in flow if p.flags & 0x12 == kind] for kind in (0x02, 0x12))
+        segments = [(p.src, p.seq, len(p.payload)) for p in flow if p.payload]
+        state = bool(syns), any(p.flags & 0x05 for p in flow), answers[0] - syns[0] if syns and answers else None
+        yield flow[0].path, flow[0].idx, len(flow), *state, len(segments) - len(set(segments))
 
 
 def approx_heavy_host_pairs(tables):

@@ -123,6 +123,46 @@ def _names_and_flags() -> list[bytes]:
     return list(map(wire.ethernet, datagrams))
 
 
+def _host_frame(rng: random.Random, link_type: int, frame: bytes) -> bytes:
+    """Give an Ethernet frame the header of another link type."""
+    family = rng.choice([2, 2, 24, 28, 30, 7]).to_bytes(4, rng.choice(["big", "little"]))
+    headers = {0: family, 1: frame[:14], 113: bytes(2) + frame[:14], 276: frame[12:14] + bytes(18)}
+    return headers.get(link_type, b"") + frame[14:]
+
+
+def _lookups_and_clients(rng: random.Random) -> list[bytes]:
+    """DNS answers over UDP and TCP among reused ports, and client hellos with sound and malformed lists."""
+    lists = [wire.extension(10, wire.sized(b"\x0a\x0a\x00\x1d", 2)), wire.extension(11, b"\x02\x00\x0a"), b""]
+    lists += [wire.extension(0xFAFA, b""), wire.extension(10, b"\0\0x"), wire.extension(10, b"\0\1x"), b"\0"]
+    frames = []
+    for number in range(150):
+        answers = [(rng.choice([1, 1, 5, 28]), rng.choice([0, 1, 2**32 - 1]), bytes([10, 0, 0, 2]))] * rng.randrange(3)
+        message = wire.dns_response(rng.choice([b"a", b"B", b"\xc9"]), *answers)[: rng.choice([None] * 3 + [-1, 11])]
+        sent = wire.sized(message, 2) * 2
+        bodies = [(wire.tcp(sent[at : at + 30], 53, number, at - 20), 6) for at in range(0, len(sent), 25)]
+        bodies = rng.choice([[(wire.udp(message, 53, 999), 17)], rng.choices(bodies, k=2 * len(bodies))])
+        frames += [wire.ethernet(wire.ipv4(*body, "10.0.0.9", "10.0.0.1")) for body in bodies]
+        hello = wire.hello(rng.choice([None, *[b"".join(rng.choices(lists, k=3))] * 5]), server=False)
+        port, seq = rng.randrange(1, 4), rng.choice([-9, 65_500])
+        frames.append(wire.tcp_frame(hello[:20], seq=seq, port=port, flags=0x02))
+        frames += [wire.tcp_frame(hello[20:], seq=seq + 21, port=port)] * rng.choice([0, 1, 1, 2])
+    return frames
+
+
+def _host_packets(rng: random.Random) -> list[dict]:
+    packets = []
+    for number in range(30):
+        path, link_types = f"tap/{rng.choice(STEMS)}{number}.pcap", rng.sample([0, 1, 113, 228, 229, 276, -1, 2**16], 2)
+        for idx, (frame, time) in enumerate(zip(*_flow(rng, rng.choice([9, 40]), 1))):
+            link_type = rng.choice(link_types)
+            packets.append((path, idx, rng.choice([time] * 30 + [-1]), link_type, _host_frame(rng, link_type, frame)))
+    named = enumerate(_lookups_and_clients(rng))
+    packets += [("tap/named_chat.pcap", 700 * at, START_NS + at // 9 * 3 * 10**9, 1, frame) for at, frame in named]
+    others = [{"orig_len": orig_len, "exported_at": START} for orig_len in (None, -1, 60, 2**32)]
+    rows = [dict(zip(("path", "idx", "ts_ns", "link_type", "frame"), one)) | rng.choice(others) for one in packets]
+    return rng.sample(rows + rows[::7], len(rows) + len(rows[::7]))
+
+
 def _packets(rng: random.Random) -> list[dict]:
     flows = [("gateway/vpn_chat.pcap", 1, *_flow(rng, 900, 1))]
     for number in range(70):
@@ -304,4 +344,5 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         "feature_fragments": _fragments(rng),
         "flow_dataset": _dataset(rng),
         "dataset_lines": _lines(rng),
+        "host_packets": _host_packets(rng),
     }

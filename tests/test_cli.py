@@ -60,6 +60,7 @@ def test_from_captures_to_a_data_set_a_model_and_predictions(run, folder, tmp_pa
         ("size-histogram", "out/hist-1.csv", 39),
         ("sample-csv", "out", 56),
         ("sample-shards", "out/rejected.csv", 2),
+        ("payload-samples", "out/rejected.csv", 2),
         ("mask", "out.rejected.csv", 1),
         ("split", "out.rejected.csv", 1),
     ],
@@ -69,6 +70,14 @@ def test_folder_commands_write_their_output(run, folder, tmp_path, command, writ
     assert len(read_csv(tmp_path / written)) == num_rows
 
 
+def test_the_input_folder_labels_its_files_only_on_request(run, contents, tmp_path):
+    root = write_folder(tmp_path / "mail", {"a.pcap": contents["nameless.pcap"]})
+    assert run("flows", root, f"{tmp_path}/a") == run("flows", root, f"{tmp_path}/b", "--label-from", "full") == 0
+    assert read_csv(tmp_path / "a") == [] and [row["label"] for row in read_csv(tmp_path / "b")] == ["1"]
+    assert run("sql", root, f"{tmp_path}/b", "SELECT num_packets FROM dataset", f"{tmp_path}/c") == 0
+    assert read_csv(tmp_path / "c") == [{"num_packets": "12"}]
+
+
 def test_later_runs_add_only_new_files(spark, run, contents, classes, tmp_path):
     for arrivals in ({}, contents, {"chat_new.pcap": wire.pcap(wire.conversation(11))}):
         (tmp_path / "in").mkdir(exist_ok=True)
@@ -87,6 +96,8 @@ def test_feeds_are_followed(spark, run, folder, classes, tmp_path):
     pq.write_table(arrow_table(rows, schemas.PACKETS), tmp_path / "packets/0.parquet")
     assert run("follow-size-histogram", f"{tmp_path}/packets", f"{tmp_path}/sizes", f"{tmp_path}/snapshot") == 0
     assert pq.read_table(tmp_path / "snapshot").to_pylist() == [{"label": 1, "size": 41, "cnt": 1}]
+    for command in ("feed-flows", "reassemble", "rebuild"):
+        assert run(command, f"{tmp_path}/packets", f"{tmp_path}/{command}") == 0 and (tmp_path / command).is_dir()
     assert run("mirror-class-summary", folder, f"{tmp_path}/changes", f"{tmp_path}/summary") == 0
     summary = LiveClassSummary(spark, f"{tmp_path}/summary", classes).read()
     assert_same_rows(summary.select("name", "total_packets"), [("chat", 10), ("mail", 40)])

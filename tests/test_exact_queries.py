@@ -7,13 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tapweave.plans.catalog import all_queries
-from tests.brute_force import captures, datasets, packets
+from tests.brute_force import captures, datasets, feeds, packets
 from tests.compare import assert_same_rows
 
 CASES = [
     pytest.param(query, getattr(expectations, name), id=name)
     for name, query in all_queries().items()
-    for expectations in (captures, packets, datasets)
+    for expectations in (captures, packets, feeds, datasets)
     if hasattr(expectations, name)
 ]
 

@@ -42,11 +42,11 @@ def ethernet(body: bytes, ether_type=None, tags=(), reply=False, padding=0) -> b
     return addresses + stack + struct.pack(">H", ether_type) + body + bytes(padding)
 
 
-def tcp_frame(payload=b"", reply=False, seq=1, port=40000) -> bytes:
+def tcp_frame(payload=b"", reply=False, seq=1, port=40000, flags=0x18) -> bytes:
     """A frame of one ordinary connection, in either direction."""
     if reply:
-        return ethernet(ipv4(tcp(payload, 443, port, seq), src="10.0.0.2", dst="10.0.0.1"), reply=True)
-    return ethernet(ipv4(tcp(payload, port, 443, seq)))
+        return ethernet(ipv4(tcp(payload, 443, port, seq, flags=flags), src="10.0.0.2", dst="10.0.0.1"), reply=True)
+    return ethernet(ipv4(tcp(payload, port, 443, seq, flags=flags)))
 
 
 def extension(kind: int, content: bytes) -> bytes:
@@ -65,6 +65,12 @@ def dns_query(*labels: bytes, flags=0x0100, questions=1) -> bytes:
     return struct.pack(">6H", 7, flags, questions, 0, 0, 0) + b"".join(sized(label, 1) for label in labels) + bytes(5)
 
 
+def dns_response(name: bytes, *answers: tuple[int, int, bytes]) -> bytes:
+    """``answers`` are a type, a lifetime and data each. They point back to the question's name."""
+    records = (struct.pack(">3HI", 0xC00C, kind, 1, ttl) + sized(data, 2) for kind, ttl, data in answers)
+    return struct.pack(">6H", 7, 0x8180, 1, len(answers), 0, 0) + sized(name, 1) + bytes(5) + b"".join(records)
+
+
 def hello(extensions: bytes | None, server=True, session=b"") -> bytes:
     middle = b"\x13\x01\x00" if server else sized(b"\x13\x01\x13\x02", 2) + sized(b"\x00", 1)
     body = b"\x03\x03" + bytes(range(32)) + sized(session, 1) + middle
