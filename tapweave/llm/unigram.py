@@ -30,7 +30,7 @@ UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 
 # A character that is spelled in bytes scores this much less than the rarest piece.
 _FALLBACK_PENALTY = 10.0
-_LATTICE_BYTES = 1 << 19
+_LATTICE_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
