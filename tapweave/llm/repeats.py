@@ -12,7 +12,7 @@ everywhere reaches its group once per half a million units.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -140,12 +140,30 @@ def _repeated_spans(docs: DataFrame, rank: Column | None, min_line_bytes: int, p
     )
 
 
+def _of_bytes(spans: Column, compute: Callable[[Column], Column]) -> Column:
+    """Null without spans. The one-element array makes the bytes of a text once, however many spans it has."""
+    return F.when(spans.isNotNull(), F.transform(F.array(F.col("text").cast("binary")), compute)[0])
+
+
+def _with_line_breaks(spans: Column, data: Column) -> Column:
+    """A line that several passages cover together loses its line break too."""
+
+    def follows_break(offset: Column) -> Column:
+        return (offset == 0) | (data.substr(offset, F.lit(1)) == F.lit(b"\n"))
+
+    def widened(span: Column) -> Column:
+        empties_line = follows_break(span["start"]) & ~follows_break(span["end"]) & follows_break(span["end"] + 1)
+        return span.withField("end", span["end"] + empties_line.cast("int"))
+
+    return F.transform(spans, widened)
+
+
 def _remaining_text(spans: Column) -> Column:
     def rest(data: Column) -> Column:
-        return F.concat_ws("", gaps(spans, F.length(data), lambda at, length: data.substr(at, length).cast("string")))
+        pieces = gaps(_with_line_breaks(spans, data), F.length(data), lambda at, length: data.substr(at, length))
+        return F.concat_ws("", pieces.cast("array<string>"))
 
-    # The one-element array makes the bytes of a text once, however many spans it has.
-    return F.when(spans.isNull(), F.col("text")).otherwise(F.transform(F.array(F.col("text").cast("binary")), rest)[0])
+    return F.coalesce(_of_bytes(spans, rest), "text")
 
 
 def remove_repeats(
@@ -162,7 +180,8 @@ def remove_repeats(
     result. A column ``removed`` is replaced and all others stay. An empty table gives no rows.
     """
     joined, spans = with_findings(docs, _repeated_spans(docs, rank, min_line_bytes, passage_words))
-    return joined.withColumns({"text": _remaining_text(spans), "removed": F.coalesce(spans, F.array())}).drop(spans)
+    removed = F.coalesce(_of_bytes(spans, lambda data: _with_line_breaks(spans, data)), F.array())
+    return joined.withColumns({"text": _remaining_text(spans), "removed": removed}).drop(spans)
 
 
 def drop_repeats(
