@@ -149,7 +149,7 @@ def _close_blocks(blocks: DataFrame, id_bits: int, epsilon: float) -> DataFrame:
     sides = blocks.selectExpr("block", "struct(label, dimensions) AS kind", "posexplode(arrays_zip(low, high))")
     gaps = "zip_with(a_box, b_box, (a, b) -> greatest(0D, a.low - b.high, b.low - a.high))"
     close = f"a <= b AND a_last >= b_first AND aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) <= {epsilon**2}D"
-    pairs = blocks.sparkSession.sql("SELECT 0L AS a, 0L AS b")
+    pairs = None
     for shift in reversed(range(0, max(id_bits, 1), _FAN_OUT_BITS)):
         intervals = materialize(
             sides.groupBy(F.shiftright("block", shift).alias("id"), "pos")
@@ -158,7 +158,9 @@ def _close_blocks(blocks: DataFrame, id_bits: int, epsilon: float) -> DataFrame:
             .agg(F.min("first"), F.max("last"), F.expr("sort_array(collect_list((pos, low, high)))")),
             "intervals",
         )
-        pairs = pairs.toDF("a_parent", "b_parent")
+        # The descent starts from the whole sequence, paired with itself.
+        parents = intervals.select("parent", "parent").distinct() if pairs is None else pairs
+        pairs = parents.toDF("a_parent", "b_parent")
         for side in "ab":
             named = intervals.toDF(f"{side}_parent", side, f"{side}_first", f"{side}_last", f"{side}_box")
             pairs = pairs.join(named, f"{side}_parent")
