@@ -113,6 +113,8 @@ def write_token_files(
     """Write rows of ``doc_id`` and ``ids`` (bytes of ``id_type``, as from ``packed_ids``) into a new folder.
 
     The ids are computed once, and are coded before they are shuffled into order. File names sort in that order too.
+    There is a file per shuffle partition, or more if they would exceed ``file_bytes``.
+
     Null ``ids`` make a document of no tokens. A row without ``doc_id`` has no place in the order and is left out.
     Rows that share one are all written, ordered by their content. An empty table gives a folder without files.
     Other columns are not read.
@@ -124,7 +126,8 @@ def write_token_files(
         stretches = sum_arrays(stored.select("ids"), partial(_count_ids, id_type=id_type))
         counts = np.concatenate([np.zeros(0, np.int64), *(stretches[str(number)] for number in range(len(stretches)))])
         lengths = code_lengths(counts, max_bits)
-        num_shards = max(2, spark.sparkContext.defaultParallelism, int(counts @ lengths) // 8 // file_bytes + 1)
+        num_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_shards = max(2, num_tasks, int(counts @ lengths) // 8 // file_bytes + 1)
         borders = _shard_borders(stored, num_shards)
         encode = partial(_encode, lengths=lengths, borders=borders, id_type=id_type, block_ids=block_ids)
         shards = stored.mapInArrow(encode, _CODED).repartitionById(num_shards, "shard")
