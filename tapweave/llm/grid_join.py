@@ -5,6 +5,8 @@ only brings them closer. Vectors are sorted by their cells in a grid of that wid
 Two intervals of this sequence are joined by splitting them again and again, and skipped as soon as the boxes around
 their projections are farther apart than epsilon. Spark joins do that down to blocks of bounded size, and a task goes on
 within a pair of blocks. No link is missed; how much is skipped depends on how far the data spreads in few dimensions.
+Two blocks that fit together into a ball of diameter epsilon, as those of a large group of near copies do, are linked
+as wholes, without comparing their vectors.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from tapweave.storage import materialize
 
 # The grid is laid over at most this many leading components of a vector; cosines use all of them.
 _PROJECTED_COMPONENTS = 1024
-_BLOCK_BYTES = 2 << 20
+_BLOCK_COMPONENTS = 1 << 20
 _LEAF_ROWS = 256
 _FAN_OUT_BITS = 6
 _ROUNDING = 1e-9
@@ -39,21 +41,25 @@ _USABLE = (
 )
 
 
-def _unit_vectors(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, give the rows that have it and their vectors scaled to length 1."""
+def _matrices(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, give the rows that have it and their vectors, in the precision they came in."""
     lengths = embeddings.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = embeddings.take(rows).flatten().to_numpy().astype(np.float64).reshape(len(rows), length)
-        # Scaling by a power of two first is exact, and keeps the squares from overflowing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield rows, embeddings.take(rows).flatten().to_numpy().reshape(len(rows), length)
+
+
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    matrix = vectors.astype(np.float64)
+    # Scaling by a power of two first is exact, and keeps the squares from overflowing.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _leading_components(embeddings: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(embeddings), width))
-    for rows, units in _unit_vectors(embeddings):
-        matrix[rows, : units.shape[1]] = units[:, :width]
+    for rows, vectors in _matrices(embeddings):
+        matrix[rows, : vectors.shape[1]] = _unit_vectors(vectors)[:, :width]
     return matrix
 
 
@@ -94,14 +100,14 @@ class _Grid:
         for batch in filter(len, batches):
             differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("label", "dimensions")))
             for start, end in pairwise([0, *(np.flatnonzero(differs) + 1).tolist(), len(batch)]):
-                size = max(1, min(block_rows, _BLOCK_BYTES // (8 * batch["dimensions"][start].as_py())))
+                size = max(1, min(block_rows, _BLOCK_COMPONENTS // batch["dimensions"][start].as_py()))
                 for rows in in_slices([batch[start:end]], size):
-                    [(_, units)] = _unit_vectors(rows["embedding"])
-                    points = self.project(units)
+                    [(_, vectors)] = _matrices(rows["embedding"])
+                    points = self.project(_unit_vectors(vectors))
                     yield pa.record_batch(
                         {name: rows[name][:1] for name in ("label", "dimensions", "part")}
                         | {"number": [number], "low": [points.min(axis=0)], "high": [points.max(axis=0)]}
-                        | {"members": [pack(np.array([rows["vec_id"], rows["copies"]]))], "units": [pack(units)]}
+                        | {"members": [pack(np.array([rows["vec_id"], rows["copies"]]))], "vectors": [pack(vectors)]}
                     )
                     number += 1
 
@@ -118,21 +124,35 @@ class _Grid:
                 if left.start <= right.start:
                     yield from self.close_leaves(points, left, right)
 
+    def all_linked(self, units: np.ndarray) -> bool:
+        """Whether the vectors lie so near their mean that any two are linked, with a margin for rounding."""
+        diameter = 2 * np.linalg.norm(units - units.mean(axis=0), axis=1).max()
+        return diameter**2 <= 2 - 2 * self.threshold - _ROUNDING
+
+    def link(self, units: np.ndarray, copies: np.ndarray, first: slice, second: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Give each row's number of links and root, for two blocks that make up ``units`` or one block twice."""
+        links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+        if self.all_linked(units):
+            links[first], links[second] = copies[second].sum(), copies[first].sum()
+            return links - copies * (first == second), np.zeros_like(roots)
+        for a, b in self.close_leaves(self.project(units), first, second):
+            linked = units[a] @ units[b].T >= self.threshold
+            if (linked := np.triu(linked, 1) if a == b else linked).any():
+                links[a] += linked @ copies[b]
+                links[b] += copies[a] @ linked
+                left, right = np.nonzero(linked & (roots[a, None] != roots[b]))
+                if len(left):
+                    roots = smallest_reachable(len(units), roots[a][left], roots[b][right])[roots]
+        return links, roots
+
     def join_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each pair of blocks, count each vector's links and point it to a root that they connect it to."""
         for pair in (row for batch in in_slices(batches, 1) for row in batch.to_pylist()):
             sides = "a" if pair["a"] == pair["b"] else "ab"
-            blocks = [unpack(pair[f"{side}_units"]) for side in sides]
+            blocks = [unpack(pair[f"{side}_vectors"]) for side in sides]
             ids, copies = np.concatenate([unpack(pair[f"{side}_members"]) for side in sides], axis=1)
-            units, links, roots = np.concatenate(blocks), np.zeros(len(ids), np.int64), np.arange(len(ids))
             whole = slice(0, len(blocks[0])), slice(len(ids) - len(blocks[-1]), len(ids))
-            for a, b in self.close_leaves(self.project(units), *whole):
-                linked = units[a] @ units[b].T >= self.threshold
-                if (linked := np.triu(linked, 1) if a == b else linked).any():
-                    links[a] += linked @ copies[b]
-                    links[b] += copies[a] @ linked
-                    left, right = np.nonzero(linked)
-                    roots = smallest_reachable(len(ids), roots[a][left], roots[b][right])[roots]
+            links, roots = self.link(_unit_vectors(np.concatenate(blocks)), copies, *whole)
             yield pa.record_batch({"vec_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
@@ -178,7 +198,7 @@ def _links(vectors: DataFrame, threshold: float, grid_dimensions: int, block_row
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id().cast("bigint"))
     )
-    packed = "number bigint, low array<double>, high array<double>, members binary, units binary"
+    packed = "number bigint, low array<double>, high array<double>, members binary, vectors binary"
     schema = f"label {vectors.schema['label'].dataType.simpleString()}, dimensions int, part bigint, {packed}"
     blocks = materialize(ordered.mapInArrow(partial(grid.cut_blocks, block_rows=block_rows), schema), "blocks")
     part_bits, number_bits = ((most or 0).bit_length() for most in blocks.agg(F.max("part"), F.max("number")).first())
@@ -186,7 +206,7 @@ def _links(vectors: DataFrame, threshold: float, grid_dimensions: int, block_row
     num_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = _close_blocks(blocks, part_bits + number_bits, grid.epsilon)
     for side in "ab":
-        content = blocks.select("block", "members", "units").toDF(side, f"{side}_members", f"{side}_units")
+        content = blocks.select("block", "members", "vectors").toDF(side, f"{side}_members", f"{side}_vectors")
         pairs = pairs.repartition(num_tasks, side).join(content.hint("merge"), side)
     return materialize(pairs.mapInArrow(grid.join_blocks, "vec_id bigint, root bigint, links bigint"), "links")
 
@@ -196,7 +216,7 @@ def link_embeddings(
     threshold: float = 0.93,
     within: str | None = "label",
     grid_dimensions: int = 8,
-    block_rows: int = 2048,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """Link rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, is at least ``threshold``.
 

@@ -58,5 +58,17 @@ def test_distant_intervals_are_skipped_and_no_link_is_lost(spark, monkeypatch):
     assert compared[0] < 0.2
 
 
+def test_a_tight_group_is_linked_block_by_block_with_the_same_counts(spark):
+    draw = np.random.default_rng(3)
+    centre = draw.normal(size=32)
+    tight, fringe = (centre + draw.normal(scale=scale, size=(400, 32)) for scale in (0.02, 0.3))
+    grid = grid_join._Grid(np.eye(32), 0.93)
+    assert grid.all_linked(grid_join._unit_vectors(tight)) and not grid.all_linked(grid_join._unit_vectors(fringe))
+    vectors = np.concatenate([tight, tight[:70], fringe]).astype(np.float32).tolist()
+    rows = [(at, vector, "x") for at, vector in enumerate(vectors)]
+    given = table(spark, rows, SCHEMA.replace("double", "float"))
+    assert_same_rows(link_embeddings(given, block_rows=50), link_by_hand(rows))
+
+
 def test_an_empty_table_has_no_links(spark):
     assert link_embeddings(table(spark, [], SCHEMA)).collect() == []
