@@ -10,8 +10,11 @@ A document gets only a few *half keys* of several minhashes each, and every pair
 4. Neighbourhoods are cut into bounded *tiles*. A task compares the sets in a tile exactly and reports a spanning
    forest of the links, never the pairs. That settles small neighbourhoods, and ties a dense one together.
 5. What is left outside the largest component of a neighbourhood is compared with all the rest of it, tile by tile.
+   Where much is left, as with the pages of one template, the neighbourhood is first divided by its members' rarest
+   shingles, of which linked documents always share one (the prefix and positional filters of Xiao et al., 2008).
 
-So no bucket or candidate is capped, and the work for a group of copies grows only in proportion to its size.
+So no bucket or candidate is capped, and the work for a group of copies, or for pages that only share their template,
+grows in proportion to their number.
 """
 
 from __future__ import annotations
@@ -40,6 +43,9 @@ _LEAST_WEIGHT = 512
 _FIRST_BLOCK_WEIGHT, _SECOND_BLOCK_WEIGHT = 1 << 15, 1 << 19
 _GUEST_SHARE = 8
 
+# Counting the shingles of a neighbourhood costs about as much as sending each member to this many tiles.
+_CROWDED_BLOCKS = 8
+
 # Shingles in up to this many documents of a tile are counted pair by pair, the others by matrix products.
 _RARE = 8
 _MATRIX_CELLS = 1 << 22
@@ -62,6 +68,11 @@ class Similarity:
         if min(self.shingle_words, self.hashes_per_half_key) < 1 or not 0 < self.threshold <= 1 or self.miss_rate <= 0:
             raise ValueError(f"sizes and rates must be positive, and the threshold at most 1: {self}")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that sets exactly at it are compared without rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
     @property
     def num_half_keys(self) -> int:
         """The fewest half keys of which two agree often enough."""
@@ -111,14 +122,10 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(docs.mapInArrow(sign, _SIGNATURES), "signatures")
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """Give the ``doc_id`` and ``weight`` of the members of each neighbourhood, which is named by its ``centre``.
-
-    A bucket goes where its first document's earliest bucket mate is. That is a fixed number of hops, so
-    neighbourhoods cannot chain up through passages that unrelated documents share.
-    """
+def _table_keys(originals: DataFrame) -> DataFrame:
+    """Give each document a ``key`` for every two of its half keys that other documents have too."""
     halves = originals.selectExpr("doc_id", "explode(half_keys) AS half")
-    table_keys = (
+    return (
         sharing(halves, "half", "doc_id")
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(half)) AS halves"))
@@ -128,7 +135,48 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "half", "explode(slice(halves, 1, i)) AS other")
         .selectExpr("doc_id", "xxhash64(half, other) AS key")
     )
-    mates = sharing(table_keys, "key", "doc_id").select("doc_id", "first").distinct()
+
+
+def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each document some of its shingles as ``key``, so that any two linked documents have one in common.
+
+    That one is the rarest shingle they share, so all their others are more frequent. A shingle is therefore a key only
+    if it and the document's more frequent ones, its ``reach``, would be enough for a link with the key's smallest
+    holder. A page with too much text of its own gets no key from its template.
+    """
+    above, below = similarity.ratio
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_text_slices(batches):
+            hashes, offsets = _shingle_sets(batch["text"], similarity.shingle_words)
+            sizes, digests = np.diff(offsets), range_sums(hashes, offsets[:-1], offsets[1:]).view(np.int64)
+            sets = pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "size": sizes})
+            yield sets.take(np.repeat(np.arange(len(sets)), sizes)).append_column("key", hashes.view(np.int64))
+
+    shingles = docs.mapInArrow(list_shingles, "doc_id bigint, digest bigint, size bigint, key bigint")
+    prefixes = materialize(
+        sharing(shingles, "key", "doc_id", count_as="holders")
+        .groupBy("doc_id", "digest", "size")
+        .agg(F.expr("array_distinct(sort_array(collect_list((holders, key)), false).key) AS keys"))
+        .selectExpr("doc_id", "size", "posexplode(keys) AS (more_frequent, key)")
+        .selectExpr("doc_id", "size", "key", "more_frequent + 1L AS reach")
+        .where(f"reach * {below} >= size * {above}"),
+        "prefixes",
+    )
+    return (
+        salted_lookup(prefixes, prefixes.groupBy("key").agg(F.min("size").alias("smallest")), "key", "doc_id")
+        .where(f"reach * {below} >= (size + smallest - reach) * {above}")
+        .select("doc_id", "key")
+    )
+
+
+def _neighbourhoods(keys: DataFrame, originals: DataFrame) -> DataFrame:
+    """Give the ``doc_id`` and ``weight`` of the members of each neighbourhood, which is named by its ``centre``.
+
+    The bucket of a ``key`` goes where its first document's earliest bucket mate is. That is a fixed number of hops, so
+    neighbourhoods cannot chain up through passages that unrelated documents share.
+    """
+    mates = sharing(keys, "key", "doc_id").select("doc_id", "first").distinct()
     mates = materialize(mates.groupBy("doc_id").agg(F.collect_list("first").alias("firsts")), "bucket-mates")
     centres = mates.selectExpr("doc_id AS first", "array_min(firsts) AS centre")
     weights = originals.selectExpr("doc_id", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight")
@@ -161,7 +209,7 @@ def _intersections(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _link_tiles(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For rows of ``tile`` and ``doc_id``, give edges that connect exactly what the links within each tile connect."""
-    above, below = Fraction(similarity.threshold).limit_denominator(10_000).as_integer_ratio()
+    above, below = similarity.ratio
 
     def link(tile: pa.Table) -> pa.Table:
         hashes, offsets = _shingle_sets(tile["text"], similarity.shingle_words)
@@ -192,8 +240,12 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _second_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair each block of the members outside a neighbourhood's largest component, its core, with every other block."""
+def _second_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal the members of unsettled neighbourhoods into blocks: the loose ones, and then the largest component's.
+
+    A loose block has to meet all other blocks, and a block of that *core* only the loose ones. Either way these are
+    the blocks numbered below ``partners``.
+    """
     placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = placed.selectExpr("centre", "doc_id", "weight", "coalesce(component, doc_id) AS component")
     layout = (
@@ -208,27 +260,45 @@ def _second_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
         .where("loose_blocks > 0")
     )
     draw = "xxhash64(doc_id, centre)"
+    dealt = salted_lookup(placed, layout, "centre", "doc_id").selectExpr(
+        "centre",
+        "doc_id",
+        "weight",
+        f"if(component = core, loose_blocks + pmod({draw}, core_blocks), pmod({draw}, loose_blocks)) AS block",
+        "loose_blocks + if(component = core, 0, core_blocks) AS partners",
+        f"loose_blocks > {_CROWDED_BLOCKS} AS crowded",
+    )
+    return materialize(dealt, "blocks")
+
+
+def _divide_crowds(blocks: DataFrame, finer: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace the crowded neighbourhoods by the ``finer`` ones, or if those overlap too much, only thin them out."""
+    thinned = blocks.where("crowded").join(finer.select("doc_id"), "doc_id", "left_semi")
+    choices = [_second_blocks(members, components) for members in (finer, thinned)]
+    lightest = min(choices, key=lambda dealt: dealt.selectExpr("sum(double(weight) * (partners - 1))").first()[0] or 0)
+    return blocks.where("NOT crowded").union(lightest)
+
+
+def _second_tiles(blocks: DataFrame) -> DataFrame:
     return (
-        salted_lookup(placed, layout, "centre", "doc_id")
-        .selectExpr(
-            "centre",
-            "doc_id",
-            f"if(component = core, loose_blocks + pmod({draw}, core_blocks), pmod({draw}, loose_blocks)) AS block",
-            "explode(sequence(0, loose_blocks - 1 + if(component = core, 0, core_blocks))) AS other",
-        )
+        blocks.selectExpr("centre", "doc_id", "block", "explode(sequence(0, partners - 1)) AS other")
         .where("block != other")
         .selectExpr("xxhash64(centre, least(block, other), greatest(block, other)) AS tile", "doc_id")
     )
 
 
 def _components(originals: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    blocks = f"least(ceil(sum(weight) / {_FIRST_BLOCK_WEIGHT}), ceil(count(*) / 2)) AS blocks"
-    members = with_group_summary(_neighbourhoods(originals), ["centre"], [blocks], "doc_id")
+    num_blocks = f"least(ceil(sum(weight) / {_FIRST_BLOCK_WEIGHT}), ceil(count(*) / 2)) AS blocks"
+    members = with_group_summary(_neighbourhoods(_table_keys(originals), originals), ["centre"], [num_blocks], "doc_id")
     components = connected_components(_link_tiles(_first_tiles(members), docs, similarity))
-    unsettled = materialize(_second_tiles(members.where("blocks > 1"), components), "tiles")
+    unsettled = _second_blocks(members.where("blocks > 1"), components)
+    if not (crowds := unsettled.where("crowded")).isEmpty():
+        texts = docs.join(broadcast_if_small(crowds.select("doc_id").distinct()), "doc_id", "left_semi")
+        finer = _neighbourhoods(_rarest_shingles(texts, similarity), originals)
+        unsettled = _divide_crowds(unsettled, finer, components)
     if unsettled.isEmpty():
         return components
-    return connected_components(_link_tiles(unsettled, docs, similarity).union(components))
+    return connected_components(_link_tiles(_second_tiles(unsettled), docs, similarity).union(components))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -46,6 +46,36 @@ def test_large_groups_chains_and_odd_texts_lose_no_link_in_small_tiles(spark, mo
     assert_same_rows(found.drop("n_rows"), group_by_hand(by_id, 2))
 
 
+def test_pages_of_one_template_meet_only_their_near_copies(spark, monkeypatch):
+    visits, second_tiles = [], near_duplicates._second_tiles
+
+    def counting(blocks):
+        visits.append(second_tiles(blocks).count())
+        return second_tiles(blocks)
+
+    monkeypatch.setattr(near_duplicates, "_second_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "_FIRST_BLOCK_WEIGHT", 4 * 512)
+    monkeypatch.setattr(near_duplicates, "_SECOND_BLOCK_WEIGHT", 8 * 512)
+    pages = [f"{prose(0, 140)} {prose(seed, 21)}" for seed in range(1, 301)]
+    # A page has 160 shingles, so 40 more words leave it exactly at the threshold and 41 just below.
+    longer = [f"{page} {prose(-at, 39 + at % 3)}" for at, page in enumerate(pages[:90], 1)]
+    texts = dict(enumerate([*pages, *longer, *(f"{page} again" for page in pages[60:])]))
+    rows = [*texts.items(), (5, texts[5]), (6, prose(-999, 20))]
+    found = find_near_duplicates(table(spark, rows), Similarity(shingle_words=2))
+    assert_same_rows(found.drop("n_rows"), group_by_hand(texts, 2))
+    assert visits[0] < 3 * len(texts)
+
+
+def test_a_crowd_without_rare_shingles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FIRST_BLOCK_WEIGHT", 4 * 512)
+    monkeypatch.setattr(near_duplicates, "_SECOND_BLOCK_WEIGHT", 12 * 512)
+    draw = np.random.default_rng(2)
+    texts = {doc_id: " ".join(map(str, draw.choice(60, 42, replace=False))) for doc_id in range(400)}
+    texts |= {400 + doc_id: " ".join(texts[doc_id].split()[7 + doc_id % 3 :]) for doc_id in range(60)}
+    found = find_near_duplicates(table(spark, texts.items()), Similarity(shingle_words=1))
+    assert_same_rows(found.drop("n_rows"), group_by_hand(texts, 1))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     stay = [(first, 1), (second, 4), (third, 6), (None, 7), (None, 8), (first, None), (first, None)]
