@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapweave.arrays import in_runs
 from tapweave.joins import salted_lookup, with_group_summary
-from tapweave.storage import materialize, materialized
+from tapweave.storage import materialize, materialize_alone, materialized
 
 # The most edges that a task contracts at a time.
 EDGES_PER_RUN = 1_000_000
@@ -62,18 +62,20 @@ def _relabel(rows: DataFrame, column: str, groups: DataFrame, spread_by: str) ->
     return found.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    if edges.count() <= EDGES_PER_RUN:
+        return _local_roots(edges.coalesce(1), "{}").selectExpr("node", "root AS component")
+    groups = _merge_neighbours(edges, seed)
+    between_groups = _relabel(_relabel(edges, "a", groups, "b"), "b", groups, "a")
+    return _relabel(groups, "component", connected_components(between_groups, seed + 1), "node")
+
+
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give each ``node`` that has an edge to another its ``component``: the smallest node that it can reach.
 
     Tasks contract bounded runs of edges, and what remains is contracted again until it is a single run. That takes
     logarithmically many steps however long the chains are (Łącki, Mirrokni and Włodarczyk, "Connected components
-    at scale via local contractions", 2018). Every step is stored, and hubs are salted.
+    at scale via local contractions", 2018). Every step is stored while it is needed, and hubs are salted.
     """
     with materialized(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()) as edges:
-        if edges.count() <= EDGES_PER_RUN:
-            components = _local_roots(edges.coalesce(1), "{}").selectExpr("node", "root AS component")
-        else:
-            groups = _merge_neighbours(edges, seed)
-            between_groups = _relabel(_relabel(edges, "a", groups, "b"), "b", groups, "a")
-            components = _relabel(groups, "component", connected_components(between_groups, seed + 1), "node")
-        return materialize(components, "components")
+        return materialize_alone(edges.sparkSession, partial(_contract, edges, seed), "components")

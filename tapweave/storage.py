@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder on any file system that the Spark session can reach."""
@@ -93,13 +96,24 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as its scope or the application."""
     folder = Location(spark, f"{_shared_root(spark)}/tapweave-{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
-    folder.fs.deleteOnExit(folder.path)
+    if scope := _SCOPE.get():
+        scope.callback(folder.fs.delete, folder.path, True)
+    else:
+        folder.fs.deleteOnExit(folder.path)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, give back the scratch folders that this thread made in it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def staging_folder(parent: Location) -> Iterator[Location]:
     """Make a new hidden folder for unfinished output, and remove that same folder afterwards."""
@@ -130,6 +144,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like ``materialize``, but keep only the result, and none of the tables that ``compute`` stores on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return store(compute(), f"{folder}/rows")
+
+
 @contextmanager
 def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but give the space back when the block ends."""

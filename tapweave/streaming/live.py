@@ -13,7 +13,7 @@ from tapweave.operators.labels import Classes
 from tapweave.settings import DEFAULTS, Settings
 from tapweave.sinks.tables import BatchTable
 from tapweave.sinks.upserts import Batch, FoldingTable
-from tapweave.storage import Location
+from tapweave.storage import Location, scratch_scope
 from tapweave.streaming.ledger import PacketLedger
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ class LiveTable(ABC):
         # Batch 0 is left for what a table holds before its stream starts.
         batch_id = stream_batch_id + 1
         if not self._result.has(batch_id):
-            self._merge(rows, batch_id)
+            with scratch_scope():
+                self._merge(rows, batch_id)
             log.info("%s: batch %d is stored", self.location, batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
