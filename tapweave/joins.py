@@ -90,16 +90,16 @@ def fetch(requests: DataFrame, table: DataFrame, key: str, spread_by: str) -> Da
     return table.join(F.broadcast(stored), key) if is_small(num_bytes) else salted_lookup(stored, table, key, spread_by)
 
 
-def sharing(rows: DataFrame, key: str, member: str, count_as: str | None = None) -> DataFrame:
+def sharing(rows: DataFrame, key: str, member: str, **summaries: str) -> DataFrame:
     """Keep the rows whose ``key`` occurs more than once, and add its smallest ``member`` as the column ``first``.
 
-    ``count_as`` names a further column for the number of rows with that key. Keys are counted within tasks before the
-    shuffle, and the way back to the rows is salted by ``member``.
+    ``summaries`` add further columns, each an SQL aggregate over the rows with that key. Keys are counted within tasks
+    before the shuffle, and the way back to the rows is salted by ``member``.
     """
     salted = _with_salt(rows, member)
-    groups = salted.groupBy(key).agg(F.min(member).alias("first"), F.count("*").alias("_size"), F.expr(_USED_SALTS))
-    counted = [f"_size AS {count_as}"] if count_as else []
-    shared = groups.where("_size > 1").selectExpr(key, "first", *counted, _EACH_SALT)
+    added = [F.min(member).alias("first"), *(F.expr(summary).alias(name) for name, summary in summaries.items())]
+    groups = salted.groupBy(key).agg(*added, F.count("*").alias("_size"), F.expr(_USED_SALTS))
+    shared = groups.where("_size > 1").selectExpr(key, "first", *summaries, _EACH_SALT)
     return salted.join(shared, [key, "_salt"]).drop("_salt")
 
 
