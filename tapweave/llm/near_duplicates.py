@@ -123,16 +123,21 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _table_keys(originals: DataFrame) -> DataFrame:
-    """Give each document a ``key`` for every two of its half keys that other documents have too."""
+    """Give each document a ``key`` for every two of its half keys that other documents have too.
+
+    Half keys that the very same documents have would fill equal buckets, so each is renamed after its holders. Two
+    near copies then meet in one bucket instead of hundreds.
+    """
     halves = originals.selectExpr("doc_id", "explode(half_keys) AS half")
     return (
-        sharing(halves, "half", "doc_id")
+        sharing(halves, "half", "doc_id", holders="sum(hash(doc_id))")
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(half)) AS halves"))
+        .agg(F.expr("sort_array(collect_list(xxhash64(first, holders))) AS halves"))
         .where("size(halves) > 1")
         .transform(materialize, "half-keys")
         .selectExpr("doc_id", "halves", "posexplode(halves) AS (i, half)")
-        .selectExpr("doc_id", "half", "explode(slice(halves, 1, i)) AS other")
+        .where("NOT half <=> get(halves, i + 1)")
+        .selectExpr("doc_id", "half", "explode(array_distinct(slice(halves, 1, i))) AS other")
         .selectExpr("doc_id", "xxhash64(half, other) AS key")
     )
 
@@ -155,7 +160,7 @@ def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     shingles = docs.mapInArrow(list_shingles, "doc_id bigint, digest bigint, size bigint, key bigint")
     prefixes = materialize(
-        sharing(shingles, "key", "doc_id", count_as="holders")
+        sharing(shingles, "key", "doc_id", holders="count(*)")
         .groupBy("doc_id", "digest", "size")
         .agg(F.expr("array_distinct(sort_array(collect_list((holders, key)), false).key) AS keys"))
         .selectExpr("doc_id", "size", "posexplode(keys) AS (more_frequent, key)")
