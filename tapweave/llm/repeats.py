@@ -2,8 +2,9 @@
 
 Two kinds of *unit* are hashed. One is the line. The other is the paragraph that text extraction has run into its
 neighbours: each shortest run of whole sentences with ``passage_words`` words, so that a repeated passage of at least
-that length is found wherever in a line it stands. Units are compared by their words, in lower case and without the
-white space and ASCII punctuation around them.
+that length is found wherever in a line it stands. Where sentence borders are too scarce, the words themselves decide
+where such a paragraph starts, so that any passage of twice that length holds one. Units are compared by their words, in
+lower case and without the white space and ASCII punctuation around them.
 
 Only digests and offsets are shuffled. A task first settles the repeats among its own units, so a line that is
 everywhere reaches its group once per half a million units.
@@ -29,6 +30,9 @@ _UNITS = "rank double, doc_id bigint, version int, start int, end int, digest bi
 _ORDER = ("rank", "doc_id", "version", "start")
 _UNITS_PER_RUN = 1 << 19
 
+# In text without sentences, about one in this many words starts a unit.
+_WORDS_PER_START = 4
+
 
 def _normalise(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the hash and the length in bytes of each word's normal form, and whether it starts with a capital."""
@@ -55,6 +59,43 @@ def _sentence_runs(opens: np.ndarray, closes: np.ndarray, num_words: int) -> tup
     return np.append(opens[fits], opens[backward[is_new]]), np.append(closes[forward[fits]], closes[is_new])
 
 
+def _starts_in_long_sentences(draws: np.ndarray, borders: np.ndarray, num_words: int) -> np.ndarray:
+    """Choose by their ``draws`` the words that start a run of ``num_words`` within a sentence over twice as long."""
+    lengths = np.diff(borders)
+    starts = np.flatnonzero(np.repeat(lengths > 2 * num_words, lengths))
+    fits = starts + num_words <= borders[np.searchsorted(borders, starts, "right")]
+    return starts[fits & (draws[starts] % _WORDS_PER_START == 0)]
+
+
+def _starts_between_units(
+    draws: np.ndarray, row_of: np.ndarray, first: np.ndarray, stop: np.ndarray, num_words: int
+) -> np.ndarray:
+    """In each stretch of twice ``num_words`` that encloses no unit, start a run at the word with the lowest draw."""
+    span, next_stop = 2 * num_words, np.full(len(draws) + 1, len(draws))
+    np.minimum.at(next_stop, first, stop)
+    next_stop = np.minimum.accumulate(next_stop[::-1])[::-1]
+    count = max(len(draws) - span + 1, 0)
+    is_bare = next_stop[1 : count + 1] >= np.arange(count) + span
+    lowest = stretches = np.flatnonzero(is_bare & (row_of[:count] == row_of[span - 1 :]))
+    for step in range(1, num_words + 1):
+        lowest = np.where(draws[stretches + step] < draws[lowest], stretches + step, lowest)
+    return lowest[np.diff(lowest, prepend=-1) > 0]
+
+
+def _paragraphs(
+    is_border: np.ndarray, is_capital: np.ndarray, draws: np.ndarray, row_of: np.ndarray, num_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the word ranges of all units other than lines. The same words give the same ranges wherever they stand."""
+    borders = np.flatnonzero(is_border)
+    # Where a passage was pasted into a sentence, only its capital shows where it starts.
+    opens = np.flatnonzero(is_border[:-1] | (is_capital & ~np.roll(is_capital, 1)))
+    first, stop = _sentence_runs(opens, borders, num_words)
+    drawn = _starts_in_long_sentences(draws, borders, num_words)
+    first, stop = np.append(first, drawn), np.append(stop, drawn + num_words)
+    drawn = _starts_between_units(draws, row_of, first, stop, num_words)
+    return np.append(first, drawn), np.append(stop, drawn + num_words)
+
+
 def _find_units(batch: pa.RecordBatch, words: Words, min_line_bytes: int, passage_words: int | None) -> pa.RecordBatch:
     hashes, lengths, is_capital = _normalise(words)
     row_of = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
@@ -64,11 +105,10 @@ def _find_units(batch: pa.RecordBatch, words: Words, min_line_bytes: int, passag
     lines = np.flatnonzero(opens_line)
     long_enough = range_sums(lengths, lines[:-1], lines[1:]) >= max(min_line_bytes, 1)
     first, stop = lines[:-1][long_enough], lines[1:][long_enough]
+    pairs = mix(hashes + 3 * np.roll(hashes, -1))
     if passage_words:
         is_border = opens_line | np.append(False, np.isin(words.data[words.ends - 1], list(b".!?")))
-        # Where a passage was pasted into a sentence, only its capital shows where it starts.
-        opens = np.flatnonzero(is_border[:-1] | (is_capital & ~np.roll(is_capital, 1)))
-        run_first, run_stop = _sentence_runs(opens, np.flatnonzero(is_border), passage_words)
+        run_first, run_stop = _paragraphs(is_border, is_capital, pairs, row_of, passage_words)
         wanted = (row_of[run_first] == row_of[run_stop - 1]) & (range_sums(lengths, run_first, run_stop) > 0)
         first, stop = np.append(first, run_first[wanted]), np.append(stop, run_stop[wanted])
     # Whole lines go with their indentation and line break, a passage within a line with the space after it.
@@ -76,7 +116,6 @@ def _find_units(batch: pa.RecordBatch, words: Words, min_line_bytes: int, passag
     line_end = line_offsets[np.searchsorted(line_offsets, words.ends[stop - 1])]
     whole = opens_line[first] & opens_line[stop]
     inner_end = np.where(opens_line[stop], words.ends[stop - 1], words.starts.take(stop, mode="clip"))
-    pairs = mix(hashes + 3 * np.roll(hashes, -1))
     return pa.record_batch(
         {name: batch[name].take(row_of[first]) for name in ("rank", "doc_id", "version")}
         | {

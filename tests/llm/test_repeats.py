@@ -63,6 +63,26 @@ def test_a_passage_is_removed_from_the_middle_of_a_line_with_its_offsets(spark):
     )
 
 
+def test_no_passage_of_fifty_words_stays_twice_wherever_it_starts_and_ends(spark):
+    sentences, unpunctuated = prose(1, 3000).split(), prose(2, 3000).lower().replace(".", "").split()
+    long_sentences = [f"{word}x{'.' * (at % 41 == 0)}" for at, word in enumerate(unpunctuated)]
+    originals = dict(enumerate(map(" ".join, (sentences, unpunctuated, long_sentences))))
+    passages = [text.split()[at : at + 50] for text in originals.values() for at in range(0, 2900, 53)]
+    frames = {doc_id: (f"{prose(doc_id, 30)} own", f"own {prose(-doc_id - 1000, 30)}") for doc_id in range(10, 175)}
+    pasted = [(doc_id, " ".join([head, *passages.pop(), tail])) for doc_id, (head, tail) in frames.items()]
+    texts = {row.doc_id: row.text for row in remove_repeats(table(spark, [*originals.items(), *pasted])).collect()}
+    assert {doc_id: texts[doc_id] for doc_id in originals} == originals
+    for doc_id, (head, tail) in frames.items():
+        assert texts[doc_id].startswith(head) and texts[doc_id].endswith(tail)
+        assert len(texts[doc_id][len(head) : -len(tail)].split()) <= 25
+
+
+def test_nearly_all_of_a_passage_without_punctuation_is_removed(spark):
+    passage = prose(1, 400).lower().replace(".", "")
+    first, second = sorted(remove_repeats(table(spark, [(1, f"one {passage} two"), (2, f"3 {passage} 4")])).collect())
+    assert first.removed == [] and len(second.removed) == 1 and len(second.text.split()) < 20
+
+
 def test_rank_comes_before_id_and_repeated_rows_are_one_document(spark):
     line, other = prose(1, 10), prose(2, 10)
     stay = [(9, line, 1.0), (9, line, 1.0), (4, other, None), (5, None, None), (6, " ", 0.0)]
