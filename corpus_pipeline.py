@@ -7,6 +7,8 @@ Documents with a null or empty text pass through every stage and end with no ids
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tapweave.llm.repeats import drop_repeats
 from tapweave.llm.tokenizing import tokenizer_file
 from tapweave.llm.toxicity import drop_toxic
 from tapweave.llm.unigram import Vocabulary, encode_pieces
-from tapweave.storage import materialize
+from tapweave.storage import materialize_alone
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet under ``spark.checkpoint.dir`` and reread."""
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet under ``spark.checkpoint.dir`` and reread. A stage's working tables are given back
+    before the next one starts.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
