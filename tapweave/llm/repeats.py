@@ -136,8 +136,18 @@ def _differs_from_previous(table: pa.Table, names: tuple[str, ...]) -> np.ndarra
     return differs
 
 
+def _merge_overlapping(units: pa.Table) -> pa.Table:
+    """Replace the units of a document that overlap or touch by the first of them, stretched to their end."""
+    units = units.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
+    document = np.cumsum(_differs_from_previous(units, ("doc_id", "version"))) << 32
+    reached = np.maximum.accumulate(document + units["end"].to_numpy())
+    opens = document + units["start"].to_numpy() > np.append(0, reached)[:-1]
+    ends = (reached - document)[np.roll(opens, -1)].astype(np.int32)
+    return units.filter(opens).set_column(units.column_names.index("end"), "end", pa.array(ends))
+
+
 def _settle_locally(units: pa.Table) -> pa.Table:
-    """Mark the units that an earlier one of these repeats. They need not meet the others of their digest."""
+    """Mark and merge the units that repeat an earlier one of these. They need not meet the others of their digest."""
     digests = units["digest"].to_numpy()
     by_digest = np.argsort(digests)
     same = np.flatnonzero(np.diff(digests[by_digest]) == 0)
@@ -148,7 +158,9 @@ def _settle_locally(units: pa.Table) -> pa.Table:
     place = np.cumsum(opens_group | _differs_from_previous(rivals, _ORDER))
     repeated = np.zeros(len(units), bool)
     repeated[rivals["row"].to_numpy()] = place > np.maximum.accumulate(place * opens_group)
-    return units.append_column("repeated", pa.array(repeated))
+    undecided = units.filter(~repeated)
+    settled = pa.concat_tables([undecided, _merge_overlapping(units.filter(repeated))])
+    return settled.append_column("repeated", pa.array(np.arange(len(settled)) >= len(undecided)))
 
 
 def _hash_units(
