@@ -7,7 +7,7 @@ where such a paragraph starts, so that any passage of twice that length holds on
 lower case and without the white space and ASCII punctuation around them.
 
 Only digests and offsets are shuffled. A task first settles the repeats among its own units, so a line that is
-everywhere reaches its group once per half a million units.
+everywhere reaches its group once per 130,000 units.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tapweave.llm.words import Words, binary_array, hash_sequences, hash_spans,
 
 _UNITS = "rank double, doc_id bigint, version int, start int, end int, digest bigint, check int, repeated boolean"
 _ORDER = ("rank", "doc_id", "version", "start")
-_UNITS_PER_RUN = 1 << 19
+_UNITS_PER_RUN = 1 << 17
 
 # In text without sentences, about one in this many words starts a unit.
 _WORDS_PER_START = 4
