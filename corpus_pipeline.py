@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``.
 Documents with a null or empty text pass through every stage and end with no ids.
+
+The stages that read texts in Python limit the bytes of the session's Arrow batches, unless it has its own limit.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from tapweave.llm.decontamination import drop_contaminated
 from tapweave.llm.near_duplicates import Similarity, drop_near_duplicates
 from tapweave.llm.queries import PIECE_MODEL, lexicon_from_labels, read_corpus_table
 from tapweave.llm.repeats import drop_repeats
+from tapweave.llm.tasks import limit_batches
 from tapweave.llm.tokenizing import tokenizer_file
 from tapweave.llm.toxicity import drop_toxic
 from tapweave.llm.unigram import Vocabulary, encode_pieces
@@ -24,16 +27,19 @@ from tapweave.storage import materialize_alone
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon learned from the labels rejects. Without labels the starter lexicon decides."""
+    limit_batches(spark)
     return drop_toxic(docs, lexicon_from_labels(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies, and one of any rows that share an id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines and passages that occurred before, drop documents with nothing else, and recount ``n_chars``."""
+    limit_batches(spark)
     kept = drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -47,6 +53,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, SentencePiece ``ids``, ``n_tokens`` and ``round_trip``."""
+    limit_batches(spark)
     return encode_pieces(docs, Vocabulary.read(tokenizer_file(PIECE_MODEL)))
 
 

@@ -1,4 +1,4 @@
-"""Support for Python tasks: objects that are built once per worker, and files that survive retries."""
+"""Support for Python tasks: small batches, objects that are built once per worker, and files that survive retries."""
 
 from __future__ import annotations
 
@@ -22,6 +22,18 @@ Write = Callable[[Iterator[pa.RecordBatch], Create], None]
 
 _DRAFTS = "draft string, name string"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, num_bytes: int = 3 << 20) -> None:
+    """Make the session hand rows to Python in batches of about ``num_bytes``, unless it has a limit of its own.
+
+    By default a batch of texts has tens of megabytes. It is copied several times on its way, all outside the heap,
+    where an executor has little room. No row is cut, so a batch ends with its long row.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, num_bytes)
+
 
 class PerWorker(Generic[T]):
     """Broadcasts how to build an object, such as a matcher. Tasks that follow each other in a worker share it."""

@@ -56,6 +56,8 @@ def in_text_slices(
     for batch in filter(len, batches):
         for rows in sized_slices(flat_bytes(batch[column])[1], num_bytes):
             yield batch[rows]
+    # A worker outlives its task, and Arrow's allocator would keep all that the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

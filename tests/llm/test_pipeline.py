@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tapweave.llm.queries import PIECE_MODEL
+from tapweave.llm.tasks import BATCH_BYTES_SETTING, limit_batches
 from tapweave.llm.tokenizing import tokenizer_file
 from tapweave.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
@@ -13,6 +15,12 @@ from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 PASSAGE, QUESTION = prose(-1, 60), prose(-2, 30)
 
 
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     def write(texts: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -51,3 +59,21 @@ def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark, st
 def test_empty_tables_pass_through_all_stages(spark, store):
     encoded = corpus_pipeline.run(spark, store([], [], []))
     assert encoded.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and encoded.isEmpty()
+
+
+def test_limited_batches_are_small_and_cut_no_text(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"lengths": [list(map(len, batch["text"].to_pylist()))]})
+
+    limit_batches(spark, 100_000)
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', if(id = 55, 300000, 10000)) AS text")
+    batches = [row.lengths for row in texts.mapInArrow(measure, "lengths array<bigint>").collect()]
+    assert sum(batches, []) == [10_000] * 55 + [300_000] + [10_000] * 44
+    assert all(sum(lengths[:-1]) <= 100_000 for lengths in batches)
+
+
+def test_the_batch_limit_of_a_session_is_left_alone(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "16m")
+    limit_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "16m"
