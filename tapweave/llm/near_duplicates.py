@@ -337,11 +337,21 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
+def _first_row_of_each_id(docs: DataFrame) -> DataFrame:
+    order = F.struct(F.isnull("text"), "text", F.to_json(F.struct("*")))
+    rows = docs.select("doc_id", F.struct("*").alias("row"), order.alias("order"))
+    return rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row")).select("row.*")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, one row of each group: that with the smallest id. Rows without an id all stay."""
+    """Keep, with all its columns, one row of each group: that with the smallest id. Rows without an id all stay.
+
+    Of rows that share that id, the one with the smallest text stays, null last. The row as JSON breaks ties, so
+    neither the order of the input nor a retried task changes the choice.
+    """
     verdicts = materialize(find_near_duplicates(docs, similarity).where("NOT kept OR n_rows > 1"), "verdicts")
     unique = docs.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
     repeated = verdicts.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        unique = unique.union(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return unique.to(docs.schema)
+        unique = unique.union(_first_row_of_each_id(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")))
+    return unique.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

@@ -96,3 +96,11 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised():
     a, b = (near_duplicates._half_keys(sets.ravel(), starts, similarity) for sets in (unions[:, 2:], unions[:, :-2]))
     assert (a == b).mean() == pytest.approx(0.8**4, abs=0.005)
     assert ((a == b).sum(axis=1) < 2).mean() <= 0.02
+
+
+def test_the_row_that_stays_of_a_repeated_id_does_not_depend_on_the_order_of_rows(spark):
+    rivals = [("a", None), ("a", "beta"), ("c", "alpha"), ("b", "alpha")]
+    both_ways = {1: rivals, 2: rivals[::-1]}
+    rows = [(tag, doc_id, text and f"{text}{doc_id}") for doc_id, some in both_ways.items() for tag, text in some]
+    kept = drop_near_duplicates(table(spark, rows, "row string, doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == [("b", 1, "alpha1"), ("b", 2, "alpha2")]
