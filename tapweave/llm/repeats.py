@@ -7,7 +7,8 @@ where such a paragraph starts, so that any passage of twice that length holds on
 lower case and without the white space and ASCII punctuation around them.
 
 Only digests and offsets are shuffled. A task first settles the repeats among its own units, so a line that is
-everywhere reaches its group once per 130,000 units.
+everywhere reaches its group once per 130,000 units. Short lines of one or two words also recur by chance, so their
+repeats are counted over the whole corpus before any is cut.
 """
 
 from __future__ import annotations
@@ -23,16 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.arrays import flat_bytes, in_runs
+from tapweave.joins import with_group_summary
 from tapweave.llm.documents import gaps, merged_spans, text_version, with_findings
 from tapweave.llm.words import Words, binary_array, hash_sequences, hash_spans, in_text_slices, mix, range_sums
+from tapweave.storage import materialize
 
-_UNITS = "rank double, doc_id bigint, version int, start int, end int, digest bigint, check int, repeated boolean"
+_UNITS = (
+    "rank double, doc_id bigint, version int, start int, end int, digest bigint, check int, few_words tinyint,"
+    " repeated boolean"
+)
 _ORDER = ("rank", "doc_id", "version", "start")
 _UNITS_PER_RUN = 1 << 17
 
 # In text without sentences, about one in this many words starts a unit.
 _WORDS_PER_START = 4
 
+# By its number of words, the repeats that chance explains for a short line: as a count, and as a share of documents.
+_BY_CHANCE = {1: (10, 0.01), 2: (2, 0.001)}
+
 
 def _normalise(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the hash and the length in bytes of each word's normal form, and whether it starts with a capital."""
@@ -103,8 +112,10 @@ def _find_units(batch: pa.RecordBatch, words: Words, min_line_bytes: int, passag
     opens_line = np.zeros(len(hashes) + 1, bool)
     opens_line[np.searchsorted(words.starts, line_offsets)] = True
     lines = np.flatnonzero(opens_line)
-    long_enough = range_sums(lengths, lines[:-1], lines[1:]) >= max(min_line_bytes, 1)
-    first, stop = lines[:-1][long_enough], lines[1:][long_enough]
+    num_bytes, num_words = (range_sums(sizes, lines[:-1], lines[1:]) for sizes in (lengths, np.sign(lengths)))
+    # Only lines that may recur by chance keep their number of words; all other units get 0.
+    few_words = np.where((num_bytes < min_line_bytes) & (num_words <= max(_BY_CHANCE)), num_words, 0)
+    first, stop, few_words = (values[num_words > 0] for values in (lines[:-1], lines[1:], few_words))
     pairs = mix(hashes + 3 * np.roll(hashes, -1))
     if passage_words:
         is_border = opens_line | np.append(False, np.isin(words.data[words.ends - 1], list(b".!?")))
@@ -123,6 +134,7 @@ def _find_units(batch: pa.RecordBatch, words: Words, min_line_bytes: int, passag
             "end": (np.where(whole, line_end, inner_end) - words.offsets[row_of[first]]).astype(np.int32),
             "digest": hash_sequences(hashes, first, stop).view(np.int64),
             "check": (hashes[first] + range_sums(pairs, first, stop - 1)).astype(np.int32),
+            "few_words": np.pad(few_words, (0, len(first) - len(few_words))).astype(np.int8),
         }
     )
 
@@ -158,8 +170,9 @@ def _settle_locally(units: pa.Table) -> pa.Table:
     place = np.cumsum(opens_group | _differs_from_previous(rivals, _ORDER))
     repeated = np.zeros(len(units), bool)
     repeated[rivals["row"].to_numpy()] = place > np.maximum.accumulate(place * opens_group)
-    undecided = units.filter(~repeated)
-    settled = pa.concat_tables([undecided, _merge_overlapping(units.filter(repeated))])
+    undecided, is_short = units.filter(~repeated), units["few_words"].to_numpy() > 0
+    to_count, certain = units.filter(repeated & is_short), units.filter(repeated & ~is_short)
+    settled = pa.concat_tables([undecided, to_count, _merge_overlapping(certain)])
     return settled.append_column("repeated", pa.array(np.arange(len(settled)) >= len(undecided)))
 
 
@@ -172,6 +185,20 @@ def _hash_units(
         yield from _settle_locally(run).to_batches()
 
 
+def _beyond_chance(repeats: DataFrame, num_documents: int) -> DataFrame:
+    """Keep the repeats of those short lines that too many documents repeat, or that their own repeats too often."""
+    line = ["digest", "check"]
+    by_document = repeats.groupBy(*line, "few_words", "rank", "doc_id", "version").agg(
+        F.expr("collect_set(struct(start, `end`)) AS spans")
+    )
+    too_often = " OR ".join(
+        f"few_words = {words} AND (documents > {max(count, int(share * num_documents))} OR size(spans) > {count})"
+        for words, (count, share) in _BY_CHANCE.items()
+    )
+    counted = with_group_summary(by_document, line, ["count(*) AS documents"], "doc_id, version")
+    return counted.where(too_often).selectExpr("doc_id", "version", "inline(spans)")
+
+
 def _repeated_spans(docs: DataFrame, rank: Column | None, min_line_bytes: int, passage_words: int | None) -> DataFrame:
     rows = docs.select(
         F.nanvl(F.lit(rank).cast("double"), F.lit(None)).alias("rank"),
@@ -181,10 +208,19 @@ def _repeated_spans(docs: DataFrame, rank: Column | None, min_line_bytes: int, p
     )
     units = rows.mapInArrow(partial(_hash_units, min_line_bytes=min_line_bytes, passage_words=passage_words), _UNITS)
     order = ", ".join(f"{name} NULLS LAST" for name in _ORDER)
-    return (
-        units.withColumn("digest", F.expr("if(repeated, xxhash64(doc_id, version, start), digest)"))
-        .withColumn("place", F.expr(f"rank() OVER (PARTITION BY digest, check ORDER BY {order})"))
+    repeats = materialize(
+        units.withColumn("salt", F.expr("if(repeated, hash(doc_id, version, start), NULL)"))
+        .withColumn("place", F.expr(f"rank() OVER (PARTITION BY digest, check, salt ORDER BY {order})"))
         .where("repeated OR place > 1")
+        .withColumns({name: F.expr(f"if(few_words > 0, {name}, NULL)") for name in ("digest", "check")})
+        .drop("salt", "place", "repeated"),
+        "repeats",
+    )
+    num_documents = rows.drop("text").distinct().count()
+    return (
+        repeats.where("few_words = 0")
+        .select("doc_id", "version", "start", "end")
+        .union(_beyond_chance(repeats.where("few_words > 0"), num_documents))
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_list(start)) AS starts"), F.expr("sort_array(collect_list(`end`)) AS ends"))
         .selectExpr("doc_id", "version", f"{merged_spans('starts', 'ends')} AS found")
@@ -224,8 +260,12 @@ def remove_repeats(
 
     ``removed`` lists what was cut as (``start``, ``end``) byte offsets in the original UTF-8 text, the end excluded.
     The occurrence that stays is the first by the numeric ``rank`` of its row, then by ``doc_id``, then by offset; nulls
-    come last. Lines whose words have under ``min_line_bytes`` recur by chance and are no units. ``passage_words=None``
-    hashes lines only.
+    come last. ``passage_words=None`` hashes lines only.
+
+    Every line with a word is a unit. One or two words of under ``min_line_bytes`` in all can recur by chance, so they
+    must recur more often to be cut. One word goes if over 10 documents and over 1% of all repeat it, and from any
+    document that repeats it over 10 times. For two words the figures are 2 and 0.1%. ``min_line_bytes=0`` cuts every
+    repeated line.
 
     Null, empty and blank texts stay as they are. Rows equal in rank, id and text are one document, and get the same
     result. A column ``removed`` is replaced and all others stay. An empty table gives no rows.

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -16,16 +17,26 @@ def normal_words(line: bytes) -> tuple[str, ...]:
 
 
 def lines_by_hand(texts: dict[int, str | None]) -> list[tuple]:
-    seen, rows = set(), []
+    seen, lines, repeats = set(), defaultdict(list), defaultdict(Counter)
     for doc_id, text in sorted(texts.items()):
-        kept = []
         for line in (text or "").encode().replace(b"\n", b"\n\xff").split(b"\xff"):
             words = normal_words(line)
-            if words not in seen or len("".join(words).encode()) < 20:
-                kept.append(line)
+            lines[doc_id].append((line, words, words in seen))
+            if words in seen:
+                repeats[words][doc_id] += 1
             seen.add(words)
-        rows.append((doc_id, text and b"".join(kept).decode()))
-    return rows
+
+    def by_chance(words: tuple[str, ...], doc_id: int) -> bool:
+        num_words = sum(map(bool, words))
+        if num_words > 2 or len("".join(words).encode()) >= 20:
+            return False
+        count, documents = (10, len(texts) / 100) if num_words == 1 else (2, len(texts) / 1000)
+        return not num_words or (len(repeats[words]) <= max(count, documents) and repeats[words][doc_id] <= count)
+
+    def kept(doc_id: int) -> bytes:
+        return b"".join(line for line, words, is_later in lines[doc_id] if not is_later or by_chance(words, doc_id))
+
+    return [(doc_id, text and kept(doc_id).decode()) for doc_id, text in texts.items()]
 
 
 def without(text: str, spans: list[dict]) -> str:
@@ -48,6 +59,16 @@ def test_lines_are_removed_as_by_reading_all_documents_in_order(spark, no_broadc
     assert_same_rows(cleaned.select("doc_id", "text"), lines_by_hand(by_id))
 
 
+def test_short_boilerplate_is_removed_and_a_chance_word_stays(spark):
+    own = {doc_id: prose(doc_id, 8) + "\nThe." * (doc_id % 20 == 0) + "\n" for doc_id in range(60)}
+    footers = {doc_id: "Share\nRead more\n" + "Go to the top." * (doc_id in (0, 59)) for doc_id in own}
+    rows = [(doc_id, own[doc_id] + footers[doc_id]) for doc_id in own]
+    docs = table(spark, [*rows, *[rows[20]] * 15, (60, "The.\n" * 12)])
+    expected = [rows[0], *list(own.items())[1:], *[(20, own[20])] * 15]
+    for dealt in (docs.coalesce(1), docs.repartition(16)):
+        assert_same_rows(drop_repeats(dealt), expected)
+
+
 def test_a_passage_is_removed_from_the_middle_of_a_line_with_its_offsets(spark):
     passage, short = prose(1, 60), prose(2, 20)
     rows = [(1, f"first words {passage} and {short}"), (2, f"Ünrelated start {passage} then {short}"), (3, passage)]
