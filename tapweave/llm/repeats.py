@@ -2,9 +2,9 @@
 
 Two kinds of *unit* are hashed. One is the line. The other is the paragraph that text extraction has run into its
 neighbours: each shortest run of whole sentences with ``passage_words`` words, so that a repeated passage of at least
-that length is found wherever in a line it stands. Where sentence borders are too scarce, the words themselves decide
-where such a paragraph starts, so that any passage of twice that length holds one. Units are compared by their words, in
-lower case and without the white space and ASCII punctuation around them.
+that length is found wherever in a line it stands. In every text, further runs of that length start where the words
+alone decide, so that all copies of a passage of twice that length share one, whatever their sentence and line borders.
+Units are compared by their words, in lower case and without the white space and ASCII punctuation around them.
 
 Only digests and offsets are shuffled. A task first settles the repeats among its own units, so a line that is
 everywhere reaches its group once per 130,000 units. Short lines of one or two words also recur by chance, so their
@@ -76,19 +76,16 @@ def _starts_in_long_sentences(draws: np.ndarray, borders: np.ndarray, num_words:
     return starts[fits & (draws[starts] % _WORDS_PER_START == 0)]
 
 
-def _starts_between_units(
-    draws: np.ndarray, row_of: np.ndarray, first: np.ndarray, stop: np.ndarray, num_words: int
-) -> np.ndarray:
-    """In each stretch of twice ``num_words`` that encloses no unit, start a run at the word with the lowest draw."""
-    span, next_stop = 2 * num_words, np.full(len(draws) + 1, len(draws))
-    np.minimum.at(next_stop, first, stop)
-    next_stop = np.minimum.accumulate(next_stop[::-1])[::-1]
+def _starts_in_every_stretch(draws: np.ndarray, row_of: np.ndarray, num_words: int) -> np.ndarray:
+    """In each stretch of twice ``num_words``, start a run at the first word with the lowest draw that leaves room."""
+    span = 2 * num_words
+    # The low half of each number holds its position, and every step doubles the width that a minimum is taken over.
+    lowest, width = draws >> 32 << 32 | np.arange(len(draws), dtype=np.uint64), 1
+    while step := min(width, num_words + 1 - width):
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     count = max(len(draws) - span + 1, 0)
-    is_bare = next_stop[1 : count + 1] >= np.arange(count) + span
-    lowest = stretches = np.flatnonzero(is_bare & (row_of[:count] == row_of[span - 1 :]))
-    for step in range(1, num_words + 1):
-        lowest = np.where(draws[stretches + step] < draws[lowest], stretches + step, lowest)
-    return lowest[np.diff(lowest, prepend=-1) > 0]
+    starts = (lowest[:count][row_of[:count] == row_of[span - 1 :]] & 0xFFFFFFFF).view(np.int64)
+    return starts[np.diff(starts, prepend=-1) > 0]
 
 
 def _paragraphs(
@@ -100,8 +97,7 @@ def _paragraphs(
     opens = np.flatnonzero(is_border[:-1] | (is_capital & ~np.roll(is_capital, 1)))
     first, stop = _sentence_runs(opens, borders, num_words)
     drawn = _starts_in_long_sentences(draws, borders, num_words)
-    first, stop = np.append(first, drawn), np.append(stop, drawn + num_words)
-    drawn = _starts_between_units(draws, row_of, first, stop, num_words)
+    drawn = np.union1d(drawn, _starts_in_every_stretch(draws, row_of, num_words))
     return np.append(first, drawn), np.append(stop, drawn + num_words)
 
 

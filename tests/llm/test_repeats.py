@@ -98,6 +98,22 @@ def test_no_passage_of_fifty_words_stays_twice_wherever_it_starts_and_ends(spark
         assert len(texts[doc_id][len(head) : -len(tail)].split()) <= 25
 
 
+def test_copies_with_other_sentence_and_line_borders_lose_half_of_fifty_words(spark):
+    originals = {doc_id: prose(doc_id, 50) for doc_id in range(60)}
+    # The junk signs and misplaced borders are made up for the test.
+    marks = (lambda at: "### ", lambda at: ". " if at % 9 == 4 else " ", lambda at: "\n" if at % 11 == 2 else " ")
+    copies = [
+        (100 + doc_id, "".join(word + marks[doc_id % 3](at) for at, word in enumerate(normal_words(text.encode()))))
+        for doc_id, text in originals.items()
+    ]
+    framed = [(doc_id, f"start{doc_id} {text}end{doc_id}") for doc_id, text in copies]
+    texts = {row.doc_id: row.text for row in remove_repeats(table(spark, [*originals.items(), *framed])).collect()}
+    assert {doc_id: texts[doc_id] for doc_id in originals} == originals
+    for doc_id, _ in framed:
+        head, *left, tail = texts[doc_id].split()
+        assert (head, tail) == (f"start{doc_id}", f"end{doc_id}") and len(left) <= 25
+
+
 def test_nearly_all_of_a_passage_without_punctuation_is_removed(spark):
     passage = prose(1, 400).lower().replace(".", "")
     first, second = sorted(remove_repeats(table(spark, [(1, f"one {passage} two"), (2, f"3 {passage} 4")])).collect())
