@@ -1,8 +1,8 @@
 """Write one headered CSV file without funnelling the rows through one task.
 
 All tasks write parts at once. The parts are then joined as bytes: on a mounted file system each is copied to
-its final offset by its own task, and HDFS joins them without moving data. On a store that can do neither, one task
-streams the finished lines into the file. The result is the same everywhere and at every size.
+its final offset by its own task, and HDFS joins them without moving data. On a store that can do neither, the
+bytes of the finished parts are streamed into the file in order. The result is the same everywhere and at every size.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import io
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from itertools import accumulate
 
@@ -52,35 +52,26 @@ def _join_in_place(folder: Location, sizes: dict[str, int]) -> Location:
     return folder / "whole"
 
 
-def _join_by_one_task(folder: Location) -> Location:
-    """Spark reads files in the order of their sizes, so the lines are put back in the order of their parts."""
-    lines = folder.spark.read.text(folder.uri, lineSep="\n").selectExpr(
-        "value",
-        "try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint) AS part",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS line",
-    )
-    joined = folder / "_joined"
-    in_order = lines.repartition(1).sortWithinPartitions(lines.columns[1:]).select("value")
-    in_order.write.option("maxRecordsPerFile", 0).text(joined.uri, lineSep="\n")
-    [name] = (name for name in joined.names() if name.startswith("part-"))
-    return joined / name
+def _join_by_copying(parts: Sequence[Location], whole: Location) -> Location:
+    """The bytes pass through a small buffer in the session's JVM, and are never read as lines."""
+    with closing(whole.fs.create(whole.path, False)) as target:
+        for part in parts:
+            with closing(part.fs.open(part.path)) as source:
+                source.transferTo(target)
+    return whole
 
 
 def _join_remote(folder: Location, sizes: dict[str, int]) -> Location:
     spark, parts = folder.spark, [folder / name for name in sizes]
     hadoop = spark._jvm.org.apache.hadoop
     if sum(sizes.values()) <= SMALL_FILE_BYTES:
-        whole = folder / "whole"
-        whole.create(b"".join(part.read() for part in parts))
-        return whole
+        return _join_by_copying(parts, folder / "whole")
     rest = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
     rest[:] = [part.path for part in parts[1:]]
     try:
         folder.fs.concat(parts[0].path, rest)
     except UnsupportedOperationException:
-        return _join_by_one_task(folder)
+        return _join_by_copying(parts, folder / "whole")
     return parts[0]
 
 

@@ -141,6 +141,20 @@ def test_a_store_that_cannot_join_files_gets_the_same_one_file_at_any_size(spark
     assert merged[0] == merged[1] > 0
 
 
+def test_a_store_that_cannot_join_files_needs_no_tasks_but_those_that_write_the_parts(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.plain.link./out", tmp_path.as_uri())
+    monkeypatch.setattr(csv, "SMALL_FILE_BYTES", 0)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        csv.write_csv(spark.range(100_000, numPartitions=13), "viewfs://plain/out/ids.csv")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert (tmp_path / "ids.csv").read_text().split("\n") == ["id", *map(str, range(100_000)), ""]
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 1
+
+
 def test_payload_samples_are_stored_with_the_chosen_width(spark, files, classes, tmp_path):
     samples.write_payload_samples(files, str(tmp_path), classes, Settings(payload_width=50, partitions=3))
     assert_same_rows(
