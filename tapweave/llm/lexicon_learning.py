@@ -1,6 +1,7 @@
 """Learn a toxicity lexicon from labelled texts: which words and stems mark the toxic ones, and how dense they must be.
 
-All counts are taken by Spark over all examples. Only the chosen terms and a histogram of densities are fetched.
+All counts are taken by Spark over all examples but the confirmed copies of one that is counted. Only the chosen terms
+and a histogram of densities are fetched.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.arrays import as_lists
-from tapweave.joins import broadcast_if_small
+from tapweave.joins import broadcast_if_small, fetch, salted_lookup, sharing
 from tapweave.llm.folding import Folding
 from tapweave.llm.tasks import PerWorker
 from tapweave.llm.toxicity import STARTER, Lexicon, Matcher, fold_term
 from tapweave.llm.words import Words, as_bytes, in_text_slices, mix
-from tapweave.storage import materialized
+from tapweave.storage import materialize, materialized, scratch_scope
 
 _SKETCHES, _SKETCH_WORDS = 4, 4
 _STEM_LENGTHS = range(4, 9)
 
+# Two examples are near copies if the Jaccard similarity of their sets of shingles reaches this.
+_NEAR_COPY = 0.5
+
 # A term must be this many times as frequent among toxic words as among clean ones.
 _LEAST_LIFT = 20
 
@@ -47,16 +52,44 @@ def _fold_examples(batches: Iterator[pa.RecordBatch], folding: PerWorker[Folding
         yield examples.filter(worded).append_column("sketches", sketches)
 
 
+def _distinct_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+    for batch in in_text_slices([pa.record_batch({"text": texts})]):
+        hashes, offsets = Words.of(batch["text"]).shingles(_SKETCH_WORDS)
+        yield from (np.unique(hashes[start:end]) for start, end in pairwise(offsets.tolist()))
+
+
+def _confirm_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def are_near(own: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        return shared >= _NEAR_COPY * (len(own) + len(other) - shared)
+
+    for batch in filter(len, batches):
+        near = list(map(are_near, _distinct_shingles(batch["text"]), _distinct_shingles(batch["leader_text"])))
+        yield batch.select(["example", "leader"]).filter(near)
+
+
 def _originals(folded: DataFrame) -> DataFrame:
-    """Keep the examples that are first for each of their minhashes, or a much-copied text would teach its words."""
-    firsts = (
-        folded.selectExpr("toxic", "example", "draw", "explode(sketches) AS sketch")
-        .groupBy("toxic", "sketch")
-        .agg(F.expr("min(struct(draw, example)).example AS example"))
-        .groupBy("example")
-        .count()
+    """Drop the copies and near copies of a kept example with their label, or a much-copied text would teach its words.
+
+    Of the examples that share a minhash, or all of them, the most copied leads. The rest are compared with it in full.
+    """
+    distinct = materialize(
+        folded.groupBy("toxic", "draw", "sketches").agg(F.min("example").alias("example"), F.count("*").alias("rows")),
+        "examples",
     )
-    return folded.join(broadcast_if_small(firsts.where(f"count = {_SKETCHES}").select("example")), "example")
+    keys = "transform(array_append(sketches, xxhash64(sketches)), sketch -> xxhash64(toxic, sketch))"
+    members = distinct.selectExpr("example", "struct(-rows, draw, example) AS place", f"explode({keys}) AS key")
+    led = sharing(members, "key", "example", leader="min(place).example")
+    pairs = materialize(led.where("example != leader").select("example", "leader").distinct(), "pairs")
+    leaders = folded.selectExpr("example AS leader", "text AS leader_text")
+    leaders = leaders.join(broadcast_if_small(pairs.select("leader").distinct()), "leader")
+    followers = fetch(pairs, folded.select("example", "text"), "example", "leader")
+    texts = salted_lookup(followers, leaders, "leader", "example")
+    near = materialize(texts.mapInArrow(_confirm_copies, "example bigint, leader bigint"), "copies")
+    leading_copies = near.selectExpr("example AS leader").intersect(near.select("leader").distinct())
+    of_kept = near.join(broadcast_if_small(leading_copies), "leader", "left_anti")
+    kept = distinct.select("example").join(of_kept, "example", "left_anti")
+    return folded.join(broadcast_if_small(kept), "example")
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -164,16 +197,18 @@ def _calibrate(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
 def learn_lexicon(examples: DataFrame, start: Lexicon = STARTER, max_terms: int = 50_000) -> Lexicon:
     """Extend and re-weigh ``start`` by rows of ``text`` and ``toxic`` (0 or 1), adding at most ``max_terms``.
 
-    Rows without a label or without words teach nothing, copies and near copies count once, and other columns are not
-    read. Terms tied for the last place are taken in alphabetical order. Unless there are both toxic and clean
-    examples, the result scores like ``start``.
+    Rows without a label or without words teach nothing, and other columns are not read. Copies count once. So do the
+    near copies that minhashes point to: those whose runs of four words have a Jaccard similarity of a half or more
+    with those of a counted example of their label. Terms tied for the last place are taken in alphabetical order.
+    Unless there are both toxic and clean examples, the result scores like ``start``.
     """
     fold = Folding()
     given = {fold_term(term, fold): weight for term, weight in start.terms.items()}
     labelled = examples.selectExpr("boolean(toxic) AS toxic", "string(text) AS text").dropna()
     step = partial(_fold_examples, folding=PerWorker(examples.sparkSession, Folding))
     folded = labelled.mapInArrow(step, "toxic boolean, text string, sketches array<bigint>")
-    with materialized(folded.selectExpr("*", "monotonically_increasing_id() example", "xxhash64(text) draw")) as stored:
+    numbered = folded.selectExpr("*", "monotonically_increasing_id() example", "xxhash64(text) draw")
+    with scratch_scope(), materialized(numbered) as stored:
         originals = _originals(stored)
         with materialized(_word_counts(originals)) as words:
             terms = _weigh(_telling_terms(words, list(given), max_terms), given)

@@ -75,6 +75,14 @@ def test_words_and_stems_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert learned.score(density(clean[0])) < 0.1 and learned.score(density(f"{prose(999, 50)} z0rbqq GNARF")) > 0.7
 
 
+def test_examples_that_only_share_a_passage_all_count_and_their_copies_do_not(spark, no_broadcasts):
+    toxic = [f"{prose(-1, 50)} {prose(seed, 40)} gnarf" for seed in range(10, 50)]
+    copies = [*toxic * 2, *(f"{toxic[0]} {word}" for word in ("again", "anew")), toxic[0]]
+    rows = [*((text, 1) for text in toxic + copies), *((prose(seed, 50), 0) for seed in range(100, 200)), (toxic[1], 0)]
+    learned = learn_lexicon(table(spark, rows, EXAMPLES), Lexicon({"gnarf": 0.5}))
+    assert learned.terms["gnarf"] == (40 + 0.5) / (40 + 1 + 1)
+
+
 @pytest.mark.parametrize("rows", [[], [("only toxic examples", 1)]], ids=len)
 def test_without_both_kinds_of_example_nothing_is_learned(spark, rows):
     learned = learn_lexicon(table(spark, rows, EXAMPLES))
