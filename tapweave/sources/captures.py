@@ -5,7 +5,7 @@
 
 A listed file may have any size: a large one is read by many tasks, in byte ranges. A ``content`` value is at most
 2 GiB and is split by the task that scans it; ``Settings.partitions`` then spreads its packets before they are decoded.
-Either way, packets leave Python in batches of a few megabytes.
+Either way, Python never holds a large file whole, and packets leave it in batches of a few megabytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tapweave.functions import extend
 from tapweave.functions.binary import literal
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.sources import formats, ranges
+from tapweave.sources import cells, formats, ranges
 from tapweave.sources.folders import only_captures
 from tapweave.sources.formats import FILE_HEADER_LEN, RECORD_HEADER_LEN, Packet, UnsoundCapture
 
@@ -128,12 +128,23 @@ def _to_batch(kept: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=[*kept.schema.names, *(field.split()[0] for field in _RECORDS.split(","))])
 
 
+def _with_pieces(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
+    """Turn the rows of ``_pieces`` into batches of the columns in ``keep``, each with a piece for each of its rows."""
+    if (first := next(batches, None)) is None:
+        return
+    batches = chain([first], batches)
+    listed = ((batch, batch["source"].to_pylist()) for batch in batches)
+    for batch, sources in cells.join_chunks(batches) if cells.IS_LAST in first.schema.names else listed:
+        rows = batch.drop_columns([*keep, "source"]).to_pylist()
+        yield batch.select(keep), [row | {"source": source} for row, source in zip(rows, sources)]
+
+
 def _split(
     batches: Iterator[pa.RecordBatch], keep: list[str], accepted: tuple[str, ...], raw: bool
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, runs, room = batch.select(keep), [], _RUN_BYTES
-        for row, piece in enumerate(batch.drop_columns(keep).to_pylist()):
+    for kept, pieces in _with_pieces(batches, keep):
+        runs, room = [], _RUN_BYTES
+        for row, piece in enumerate(pieces):
             for run in _read_piece(piece, accepted, raw):
                 runs.append((row, *run))
                 room -= sum([len(packet[3] or b"") + _ROW_OVERHEAD_BYTES for packet in run[1]])
@@ -145,7 +156,10 @@ def _split(
 
 
 def _pieces(files: DataFrame, settings: Settings, keep: list[str]) -> DataFrame:
-    """Give the columns in ``keep``, then what ``_read_piece`` needs. Listed files are dealt out to tasks."""
+    """Give the columns in ``keep``, then what ``_read_piece`` needs.
+
+    Listed files are dealt out to tasks, and contents are cut into chunks.
+    """
     files = only_captures(files)
     if "problem" not in files.columns:
         files = extend(files, {"problem": "string(NULL)"})
@@ -154,7 +168,8 @@ def _pieces(files: DataFrame, settings: Settings, keep: list[str]) -> DataFrame:
     else:
         source, pieces = "uri", ranges.deal_ranges(files, settings.split_bytes)
     extent = ("start", "coalesce(first_idx, 0) AS first_idx", "num_records")
-    return pieces.selectExpr(*keep, f"{source} AS source", "problem", *extent)
+    pieces = pieces.selectExpr(*keep, f"{source} AS source", "problem", *extent)
+    return cells.in_chunks(pieces) if source == "content" else pieces
 
 
 def read_records(
@@ -197,16 +212,16 @@ def read_records(
 
 
 def _count(batches: Iterator[pa.RecordBatch], keep: list[str], accepted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        (num_packets, num_bytes), problems = np.zeros((2, len(batch)), np.int64), [None] * len(batch)
-        for row, piece in enumerate(batch.drop_columns(keep).to_pylist()):
+    for kept, pieces in _with_pieces(batches, keep):
+        (num_packets, num_bytes), problems = np.zeros((2, len(pieces)), np.int64), [None] * len(pieces)
+        for row, piece in enumerate(pieces):
             for run in _read_piece(piece, accepted, raw=False):
                 problems[row] = run.problem
                 if run.first_idx is not None:
                     num_packets[row] += len(run.packets)
                     num_bytes[row] += sum([len(frame) for _, _, _, frame in run.packets])
         counts = {"problem": pa.array(problems, pa.string()), "num_packets": num_packets, "num_bytes": num_bytes}
-        yield pa.record_batch({**{name: batch[name] for name in keep}, **counts})
+        yield pa.record_batch({**{name: kept[name] for name in keep}, **counts})
 
 
 def count_records(files: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -248,8 +263,8 @@ def _audit_file(last_piece: dict) -> dict:
 
 
 def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(_audit_file, batch.to_pylist())), _ARROW_AUDIT)
+    for _, pieces in _with_pieces(batches, []):
+        yield pa.RecordBatch.from_pylist(list(map(_audit_file, pieces)), _ARROW_AUDIT)
 
 
 def audit_captures(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
