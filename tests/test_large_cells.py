@@ -63,3 +63,8 @@ def test_the_live_summary_takes_a_large_capture_in_small_batches(spark, large, c
     summary = LiveClassSummary(spark, str(tmp_path), classes)
     summary.load(capture_table(spark, {"chat.pcap": large}))
     assert_same_rows(summary.read(), [(0, "chat", 1, NUM_PACKETS * len(FRAME), NUM_PACKETS)])
+
+
+def test_splitting_takes_a_large_capture_in_small_batches(spark, large, tmp_path):
+    written = split_by_connection(capture_table(spark, {"chat.pcap": large}), f"{tmp_path}/out")
+    assert_same_rows(written.select("num_packets", "file_md5"), [(NUM_PACKETS, hashlib.md5(large).hexdigest())])
