@@ -68,3 +68,10 @@ def test_the_live_summary_takes_a_large_capture_in_small_batches(spark, large, c
 def test_splitting_takes_a_large_capture_in_small_batches(spark, large, tmp_path):
     written = split_by_connection(capture_table(spark, {"chat.pcap": large}), f"{tmp_path}/out")
     assert_same_rows(written.select("num_packets", "file_md5"), [(NUM_PACKETS, hashlib.md5(large).hexdigest())])
+
+
+def test_sql_views_take_a_large_capture_in_small_batches(spark, large, classes, tmp_path):
+    files = capture_table(spark, {"chat.pcap": large})
+    statement = "SELECT num_packets FROM flows UNION ALL SELECT count(*) FROM psizes"
+    answer = write_sql_report(files, spark.range(0), statement, f"{tmp_path}/out.csv", classes)
+    assert_same_rows(answer, [(NUM_PACKETS,)] * 2)
