@@ -54,7 +54,8 @@ def write_byte_streams(packets: DataFrame, output: str, settings: Settings = DEF
     decoded = decode(packets, settings)
     ends = (f"{endpoint_text(f'{side}_endpoint')} AS {side}" for side in ("src", "dst"))
     pieces = byte_streams.rebuild(byte_streams.place_segments(decoded), decoded)
-    return store(pieces.selectExpr(*capture_keys(packets), "stream_idx", *ends, "stream_offset", "data"), output)
+    described = pieces.selectExpr(*capture_keys(packets), "stream_idx", *ends, "stream_offset", "data")
+    return store(described, output, "zstd")
 
 
 def write_captures(packets: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Segments are first placed in their *byte stream* by their headers alone. Only then are payloads fetched, and painted
 into *units* of 64 KiB of the stream, each independent of the others. So a stream may have any length.
+
+Payloads are shuffled once. A unit is painted in the *zone* of sequence numbers that its first byte lies in, and a
+packet's own header tells which zones can need it.
 """
 
 from __future__ import annotations
@@ -12,12 +15,13 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapweave.arrays import map_rows
-from tapweave.functions import extend, tls
+from tapweave.functions import extend, frames, tls
 from tapweave.functions.binary import between
 from tapweave.joins import narrowed_to, with_group_summary
 from tapweave.operators.connections import SYN, capture_keys, tcp_packets
@@ -26,6 +30,11 @@ from tapweave.operators.ordering import scan
 from tapweave.storage import materialize
 
 UNIT_BYTES = 1 << 16
+_ZONE_BITS = 22
+
+# A task gets about this many bytes of segments, each counted with its keys, so that its two sorts fit in memory.
+_TASK_BYTES = 64 << 20
+_KEY_BYTES = 400
 
 _PIECE = "stream_offset bigint, data binary, suppliers array<struct<end: bigint, idx: bigint, ts_ns: bigint>>"
 
@@ -35,20 +44,26 @@ def stream_keys(rows: DataFrame) -> list[str]:
     return [*capture_keys(rows), "stream_idx", "src_endpoint", "dst_endpoint"]
 
 
+def _number(seq: str, flags: str) -> str:
+    """SQL for the sequence number of a segment's first payload byte."""
+    return f"{seq} + int({flags} & {SYN} != 0)"
+
+
 def place_segments(decoded: DataFrame) -> DataFrame:
-    """Give each TCP segment its stream, ``idx``, ``ts_ns``, ``payload_len`` and ``stream_offset``.
+    """Give each TCP segment its stream, ``idx``, ``ts_ns``, ``payload_len``, sequence ``number`` and ``stream_offset``.
 
     Sequence numbers wrap around, so each segment is placed within 2 GiB of the one before it.
     """
     keys = [*capture_keys(decoded), "connection", "reuse", "src_endpoint"]
     segments = tcp_packets(decoded).where("payload_len > 0").repartition(*keys, "block")
-    numbered = scan(extend(segments, {"number": f"seq + int(flags & {SYN} != 0)"}), keys, previous=["number"])
+    numbered = scan(extend(segments, {"number": _number("seq", "flags")}), keys, previous=["number"])
     step = f"coalesce(pmod(number - previous_number + {2**31}, {2**32}) - {2**31}, 0)"
     walked = scan(extend(numbered, {"step": step}).drop("position"), keys, running=["step"])
-    placed = materialize(walked.select(*keys, "dst_endpoint", "idx", "ts_ns", "payload_len", "running_step"), "placed")
+    fields = ["idx", "ts_ns", "payload_len", "number"]
+    placed = materialize(walked.select(*keys, "dst_endpoint", *fields, "running_step"), "placed")
     origin = ["min(idx) AS stream_idx", "min(running_step) AS origin"]
     return with_group_summary(placed, keys, origin, "shiftright(idx, 12)").selectExpr(
-        *stream_keys(decoded), "idx", "ts_ns", "payload_len", "running_step - origin AS stream_offset"
+        *stream_keys(decoded), *fields, "running_step - origin AS stream_offset"
     )
 
 
@@ -59,6 +74,57 @@ def _in_units(rows: DataFrame, start: str, end: str) -> DataFrame:
     return extend(units, {"lo": f"greatest({start}, {origin})", "hi": f"least({end}, {origin} + {UNIT_BYTES})"})
 
 
+def _zone(number: str) -> str:
+    """SQL for the zone of a sequence number. Borders avoid 0, where all streams with relative numbers start."""
+    return f"shiftright({number} + {1 << _ZONE_BITS - 1}, {_ZONE_BITS})"
+
+
+def _meeting_place(zone: str) -> str:
+    """SQL for a number that all packets of one direction and zone share. Zones wrap around as sequence numbers do."""
+    return f"hash(src_endpoint, dst_endpoint, pmod({zone}, {1 << 32 - _ZONE_BITS}))"
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Keep each batch's first row per key, so that a much repeated packet cannot flood one task. Nothing is sorted."""
+    for batch in filter(len, batches):
+        numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(batch))})
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())
+
+
+def _zoned_payloads(decoded: DataFrame) -> DataFrame:
+    """Offer each TCP ``payload`` at the ``place`` of every zone in which a unit that it overlaps can start."""
+    packet, number = [*capture_keys(decoded), "idx"], _number(frames.TCP_SEQUENCE, frames.TCP_FLAGS)
+    earliest, latest = f"number - {UNIT_BYTES - 1}", "number + length(payload) - 1"
+    zones = (
+        decoded.where("transport = 'tcp' AND payload_len > 0 AND idx IS NOT NULL")
+        .selectExpr(*packet, "src_endpoint", "dst_endpoint", "payload", f"{number} AS number")
+        .selectExpr("*", f"explode(sequence({_zone(earliest)}, {_zone(latest)})) AS zone")
+        .selectExpr(*packet, f"{_meeting_place('zone')} AS place", "payload")
+    )
+    return zones.mapInArrow(partial(_drop_copies, keys=[*packet, "place"]), zones.schema)
+
+
+def _num_tasks(parts: DataFrame) -> int:
+    """Spark would size tasks by compressed bytes, but payloads may be many times larger when they are sorted."""
+    num_bytes = parts.selectExpr(f"sum(payload_len + {_KEY_BYTES})").first()[0] or 0
+    return max(parts.sparkSession.sparkContext.defaultParallelism, 1 + num_bytes // _TASK_BYTES)
+
+
+def _with_payloads(parts: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Add its packet's ``payload`` to each stored part of a segment, and leave all parts of a unit in one partition."""
+    capture = capture_keys(decoded)
+    packet, zone = [*capture, "idx"], _zone(f"number - stream_offset + unit * {UNIT_BYTES}")
+    others = "stream_idx, src_endpoint, dst_endpoint, ts_ns, stream_offset, unit, lo, hi"
+    asked = parts.selectExpr(*packet, f"{_meeting_place(zone)} AS place", f"struct({others}) AS part")
+    # A join would shuffle by packet, and so tear the units apart.
+    both = asked.unionByName(_zoned_payloads(decoded), allowMissingColumns=True)
+    met = both.repartition(_num_tasks(parts), "place", *capture)
+    payload = f"first(payload, true) OVER (PARTITION BY place, {', '.join(packet)}) AS payload"
+    answered = met.selectExpr(*packet, "part", payload).where("part IS NOT NULL AND payload IS NOT NULL")
+    return answered.select(*packet, "part.*", "payload")
+
+
 def _paint(parts: Iterator[dict], keys: list[str]) -> Iterator[dict]:
     """Lay the parts of each unit over each other, the lowest ``idx`` last, and give the stretches that they cover."""
     data, held, senders = bytearray(UNIT_BYTES), np.zeros(UNIT_BYTES + 2, bool), np.zeros((2, UNIT_BYTES), np.int64)
@@ -80,20 +146,16 @@ def rebuild(segments: DataFrame, decoded: DataFrame) -> DataFrame:
 
     A piece has its stream, ``stream_offset`` and ``data``. Where segments overlap, the lowest ``idx`` supplies the
     byte; ``suppliers`` tells which packet that is up to each stream offset ``end``. Segments resent with the same
-    range are dropped before any payload moves.
+    range are painted once.
     """
-    keys, packet = stream_keys(decoded), [*capture_keys(decoded), "idx"]
+    keys = stream_keys(decoded)
     firsts = segments.groupBy(*keys, "stream_offset", "payload_len").agg(
-        F.min("idx").alias("idx"), F.min_by("ts_ns", "idx").alias("ts_ns")
+        F.min("idx").alias("idx"), F.min_by("ts_ns", "idx").alias("ts_ns"), F.min("number").alias("number")
     )
-    payloads = decoded.where("transport = 'tcp' AND payload_len > 0").select(*packet, "payload").dropDuplicates(packet)
-    parts = _in_units(firsts.join(payloads, packet), "stream_offset", "stream_offset + payload_len")
+    parts = _in_units(materialize(firsts, "segments"), "stream_offset", "stream_offset + payload_len")
     data = between("payload", "int(lo - stream_offset)", "int(hi - stream_offset)")
-    ordered = (
-        parts.selectExpr(*keys, "unit", "lo", "hi", "idx", "ts_ns", f"{data} AS data")
-        .repartition(*keys, "unit")
-        .sortWithinPartitions(*keys, "unit", F.desc("idx"))
-    )
+    layers = _with_payloads(parts, decoded).selectExpr(*keys, "unit", "lo", "hi", "idx", "ts_ns", f"{data} AS data")
+    ordered = layers.sortWithinPartitions(*keys, "unit", F.desc("idx"))
     schema = StructType([*ordered.select(keys).schema, *StructType.fromDDL(_PIECE)])
     return map_rows(ordered, partial(_paint, keys=keys), schema, rows_per_batch=256)
 

@@ -29,8 +29,11 @@ def tcp_packets(decoded: DataFrame) -> DataFrame:
     """Store the header fields of each distinct TCP packet. ``connection`` and ``reuse`` name its connection."""
     keys = [*capture_keys(decoded), "connection"]
     columns = ["ts_ns", "src_endpoint", "dst_endpoint", "payload_len"]
-    fields = [f"{frames.TCP_SEQUENCE} AS seq", f"{frames.TCP_FLAGS} AS flags"]
-    packets = distinct_packets(with_connection(decoded.where("transport = 'tcp'")), [*columns, *fields], keys)
+    # The fields are read first, since an aggregate that has to sort its input would otherwise sort whole frames.
+    fields = {"seq": frames.TCP_SEQUENCE, "flags": frames.TCP_FLAGS}
+    headers = extend(with_connection(decoded.where("transport = 'tcp'")), fields)
+    # With the connection known not to be null, the joins below infer no filter and share one scan and shuffle.
+    packets = distinct_packets(headers.where("connection IS NOT NULL"), [*columns, *fields], keys)
     openers = extend(packets, {"opener": f"if({_IS_OPENER}, struct(src_endpoint, seq), NULL)"})
     opens = "int(opener IS NOT NULL AND NOT opener <=> previous_opener)"
     marked = extend(scan(openers, keys, previous=["opener"]), {"opens": opens})
