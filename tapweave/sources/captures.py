@@ -77,10 +77,10 @@ def _in_runs(packets: Iterator[Packet]) -> Iterator[list[Packet]]:
 
 
 def _sound_runs(stream, accepted: tuple[str, ...], raw: bool) -> Iterator[list[Packet]]:
-    """Hand out a file's packets only once all of it is known to be sound. A long file is read twice for that."""
-    runs = _in_runs(formats.read_packets(stream, accepted, raw))
-    held = list(islice(runs, 16))
-    if deque(runs, maxlen=1):
+    """Hand out a file's packets only once all of it is known to be sound. A file of several runs is read twice."""
+    packets = formats.read_packets(stream, accepted, raw)
+    held = list(islice(_in_runs(packets), 1))
+    if deque(packets, maxlen=1):
         return _in_runs(formats.read_packets(stream, accepted, raw))
     return iter(held)
 
