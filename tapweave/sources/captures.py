@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -130,13 +130,11 @@ def _to_batch(kept: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
 
 def _with_pieces(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
     """Turn the rows of ``_pieces`` into batches of the columns in ``keep``, each with a piece for each of its rows."""
-    if (first := next(batches, None)) is None:
-        return
-    batches = chain([first], batches)
-    listed = ((batch, batch["source"].to_pylist()) for batch in batches)
-    for batch, sources in cells.join_chunks(batches) if cells.IS_LAST in first.schema.names else listed:
-        rows = batch.drop_columns([*keep, "source"]).to_pylist()
-        yield batch.select(keep), [row | {"source": source} for row, source in zip(rows, sources)]
+    for is_chunked, alike in groupby(batches, lambda batch: cells.IS_LAST in batch.schema.names):
+        listed = ((batch.drop_columns("source"), batch["source"].to_pylist()) for batch in alike)
+        for batch, sources in cells.join_chunks(alike) if is_chunked else listed:
+            rows = batch.drop_columns(keep).to_pylist()
+            yield batch.select(keep), [row | {"source": source} for row, source in zip(rows, sources)]
 
 
 def _split(

@@ -37,9 +37,10 @@ def in_chunks(files: DataFrame) -> DataFrame:
 
 
 def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Source]]]:
-    """Give a row for each file that ends in a batch, and the contents of those files.
+    """Give a row without ``source`` for each file that ends in a batch, and the contents of those files.
 
-    A file that spans batches is gathered in a temporary file, which lasts until the next batch is asked for.
+    Contents are views of the batch, so a file is copied only while it is read. One that spans batches is gathered in a
+    temporary file, which lasts until the next batch is asked for.
     """
     with ExitStack() as temporary:
         begun = None
@@ -48,9 +49,9 @@ def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             lasts = np.flatnonzero(batch[IS_LAST].to_numpy(zero_copy_only=False))
             *ended, rest = np.split(data, offsets[lasts + 1])
             if ended:
-                files = batch.take(lasts)
-                missing = files["source"].is_null().to_pylist()
-                contents = [None if is_missing else part.tobytes() for part, is_missing in zip(ended, missing)]
+                files = batch.drop_columns("source").take(lasts)
+                missing = batch["source"].is_null().take(lasts).to_pylist()
+                contents = [None if is_missing else part.data for part, is_missing in zip(ended, missing)]
                 if begun:
                     begun.write(contents[0])
                     begun.seek(0)

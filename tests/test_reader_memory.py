@@ -1,4 +1,4 @@
-"""What the capture reader holds does not grow with a file. All traffic and damage here is made up for the tests."""
+"""What the capture reader holds does not grow with its input. All traffic and damage is made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ import tracemalloc
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 
-from tapweave.sources import captures, formats
+from tapweave.sources import captures, cells, formats
 from tests import wire
 
 FRAME, NUM_PACKETS = wire.tcp_frame(bytes(range(250)) * 100), 2000
@@ -54,3 +55,16 @@ def test_a_large_capture_is_judged_and_read_without_being_held(kind, damage):
 def test_frames_of_megabytes_are_read_whole(kind):
     frames = [(bytes(range(251)) * 20_000)[:length] for length in (1 << 20, (1 << 20) + 1, 0, 2 << 20, 5_000_000, 60)]
     assert [frame for *_, frame in formats.read_packets(capture(kind, frames), (kind,))] == frames
+
+
+def test_a_task_holds_two_batches_of_captures_however_many_it_reads():
+    content, num_files, num_batches = wire.pcap([FRAME] * 4), 160, 6
+    chunks = [content[at:at + 1024] for at in range(0, len(content), 1024)]
+    piece = {"path": "chat.pcap", "problem": None, "start": None, "first_idx": 0}
+    rows = [piece | {"source": chunk, cells.IS_LAST: chunk is chunks[-1]} for chunk in chunks]
+    batch = pa.RecordBatch.from_pylist(rows * num_files)
+    sent = batch.serialize()
+    received = (pa.ipc.read_record_batch(sent.to_pybytes(), batch.schema) for _ in range(num_batches))
+    with memory_below(3 * sent.size):
+        counts = [len(found["idx"].drop_null()) for found in captures._split(received, ["path"], ("pcap",), raw=False)]
+    assert sum(counts) == 4 * num_files * num_batches
