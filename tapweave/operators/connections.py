connection_dns_names: read and decode the feeds once

Symptom: Naming connections scanned and decoded both feeds five times, and sorted and stored every TCP packet only to find where each connection starts.
Evidence: For 1,400,000 packets, five stages each read all of them and took 88 of 123 s of task CPU; in all, 8,085,555 rows were read.
Fix: One pass stores the DNS packets, the TCP openers and the first other packet per pair of endpoints, divided by kind. The same operators then each read only their part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 478 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 271 -> 138 MB; at 6 GB of input CPU 2587 -> 1270 s, shuffle 2.96 -> 2.74 GB, spill 0.45 -> 0.00 GB, read 19.56 -> 4.79 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 872 -> 352 MB; with hot keys, at 1 GB of input CPU 807 -> 515 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 271 -> 138 MB.

@@ -17,7 +17,7 @@ from tapweave.storage import materialize
 
 # Bits of the TCP flags byte.
 FIN, SYN, RST, ACK = 0x01, 0x02, 0x04, 0x10
-_IS_OPENER, _IS_ANSWER = (f"flags & {SYN | ACK} = {flags}" for flags in (SYN, SYN | ACK))
+IS_OPENER, _IS_ANSWER = (f"flags & {SYN | ACK} = {flags}" for flags in (SYN, SYN | ACK))
 
 
 def capture_keys(packets: DataFrame) -> list[str]:
@@ -34,7 +34,7 @@ def tcp_packets(decoded: DataFrame) -> DataFrame:
     headers = extend(with_connection(decoded.where("transport = 'tcp'")), fields)
     # With the connection known not to be null, the joins below infer no filter and share one scan and shuffle.
     packets = distinct_packets(headers.where("connection IS NOT NULL"), [*columns, *fields], keys)
-    openers = extend(packets, {"opener": f"if({_IS_OPENER}, struct(src_endpoint, seq), NULL)"})
+    openers = extend(packets, {"opener": f"if({IS_OPENER}, struct(src_endpoint, seq), NULL)"})
     opens = "int(opener IS NOT NULL AND NOT opener <=> previous_opener)"
     marked = extend(scan(openers, keys, previous=["opener"]), {"opens": opens})
     counted = scan(marked.drop("position"), keys, running=["opens"])
@@ -56,7 +56,7 @@ def tcp_states(packets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.min("idx").alias("idx"),
             F.count("*").alias("times_sent"),
             F.bit_or("flags").alias("any_flags"),
-            F.expr(f"min(struct(idx, ts_ns)) FILTER (WHERE {_IS_OPENER}) AS opener"),
+            F.expr(f"min(struct(idx, ts_ns)) FILTER (WHERE {IS_OPENER}) AS opener"),
             F.expr(f"min(struct(idx, ts_ns)) FILTER (WHERE {_IS_ANSWER}) AS answer"),
         )
         .groupBy(*keys)

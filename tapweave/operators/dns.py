@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.arrays import map_rows
-from tapweave.functions import extend, times
+from tapweave.functions import extend, frames, times
 from tapweave.functions.addresses import address_text, endpoint_address
+from tapweave.functions.binary import between
 from tapweave.operators.byte_streams import place_segments, rebuild, stream_keys
-from tapweave.operators.connections import capture_keys, tcp_packets
+from tapweave.operators.connections import IS_OPENER, capture_keys, tcp_packets
 from tapweave.operators.decode import decode, with_connection
 from tapweave.operators.ordering import scan
 from tapweave.settings import DEFAULTS, Settings
-from tapweave.storage import materialize
+from tapweave.storage import materialize, materialize_by
 
 # The types of the answers that hold an IPv4 or IPv6 address, each with the length of its data.
 _ADDRESS_ANSWERS = ((1, 4), (28, 16))
@@ -105,6 +106,27 @@ def messages(decoded: DataFrame) -> DataFrame:
     return over_udp.union(over_tcp).select(*packet, F.inline(F.array(content("message"))))
 
 
+def _starts_and_dns(decoded: DataFrame) -> DataFrame:
+    """Store the packets that can start or name a connection, each ``frame`` cut down to its transport header.
+
+    A connection starts with an opener or with the first packet between its endpoints. So all openers and DNS packets
+    stay, as do packets whose position is unknown, but of the others only the first per pair of endpoints.
+    """
+    kinds, capture = ["is_dns", "transport"], capture_keys(decoded)
+    packet = "struct(idx, ts_ns, src_endpoint, dst_endpoint) AS packet"
+    header = between("frame", "transport_offset", "payload_offset")
+    details = f"struct({packet}, {header} AS frame, payload_len, if(is_dns, payload, NULL) AS payload)"
+    stays = f"is_dns OR idx IS NULL OR (transport = 'tcp' AND {IS_OPENER})"
+    firsts = (
+        extend(with_connection(decoded), {"flags": frames.TCP_FLAGS})
+        .selectExpr("connection", *capture, *kinds, packet, f"if({stays}, {details}, NULL) AS details")
+        .groupBy("connection", *capture, *kinds, "details")
+        .agg(F.min("packet").alias("packet"))
+        .select(*capture, *kinds, "packet.*", "details.frame", "details.payload_len", "details.payload")
+    )
+    return extend(materialize_by(firsts, "starts-and-dns", *kinds), {"transport_offset": "0"})
+
+
 def _connection_starts(decoded: DataFrame) -> DataFrame:
     keys, first = [*capture_keys(decoded), "connection"], "struct(idx, ts_ns, src_endpoint, dst_endpoint) AS first"
     others = decoded.where("NOT is_dns")
@@ -136,7 +158,7 @@ def name_connections(packets: DataFrame, settings: Settings = DEFAULTS) -> DataF
     The lookup may be in any capture. ``age_ns`` is how long before the connection it was answered, and ``expired``
     whether that exceeds its lifetime. This is an as-of join, done as one walk in time, so it makes no pairs.
     """
-    decoded = decode(packets, settings)
+    decoded = _starts_and_dns(decode(packets, settings))
     events = materialize(_connection_starts(decoded).unionByName(_lookups(decoded), allowMissingColumns=True), "events")
     in_time = extend(events, {"idx": "struct(ts_ns, lookup IS NULL)", "block": f"shiftright(ts_ns, {_PERIOD_BITS})"})
     in_time = in_time.withColumn("lookup", F.col("lookup").withField("ts_ns", F.col("ts_ns")))

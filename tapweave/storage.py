@@ -144,6 +144,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def materialize_by(rows: DataFrame, purpose: str, *columns: str) -> DataFrame:
+    """Like ``materialize``, but divided by ``columns`` of few values, so that a filter on them reads no other rows."""
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.partitionBy(*columns).parquet(path)
+    # Files forget which columns are never null. A join would then filter one branch, which could not share a shuffle.
+    never_null = " AND ".join(f"`{field.name}` IS NOT NULL" for field in rows.schema if not field.nullable)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).where(never_null or "true")
+
+
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Like ``materialize``, but keep only the result, and none of the tables that ``compute`` stores on the way."""
     folder = scratch_folder(spark, purpose)

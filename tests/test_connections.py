@@ -20,6 +20,10 @@ def udp_frame(message: bytes, sport: int, dport: int, src: str = "10.0.0.1", dst
     return wire.ethernet(wire.ipv4(wire.udp(message, sport, dport), 17, src, dst))
 
 
+def answer(name: bytes, ttl: int) -> bytes:
+    return udp_frame(wire.dns_response(name, (1, ttl, bytes([10, 0, 0, 2]))), 53, 999, "10.0.0.9", "10.0.0.1")
+
+
 def test_the_name_in_a_split_hello_is_found_in_any_case(spark, classes):
     split = wire.hello(wire.server_name(b"www.example.org") + wire.extension(21, bytes(1600)), server=False)
     whole = wire.hello(wire.server_name(b"WWW.Example.org") + wire.server_name(b"second"), server=False)
@@ -55,9 +59,6 @@ def test_a_stream_of_over_4_gib_is_stored_with_its_holes(spark, tmp_path):
 
 
 def test_a_connection_is_named_by_the_latest_lookup_before_it(spark):
-    def answer(name: bytes, ttl: int) -> bytes:
-        return udp_frame(wire.dns_response(name, (1, ttl, bytes([10, 0, 0, 2]))), 53, 999, "10.0.0.9", "10.0.0.1")
-
     frames = [wire.tcp_frame(port=1), answer(b"Old", 1), wire.tcp_frame(port=2), wire.tcp_frame(port=3)]
     named = dns.name_connections(packet_table(spark, [*frames, answer(b"new", 9), wire.tcp_frame(port=4)]))
     assert_same_rows(
@@ -66,6 +67,50 @@ def test_a_connection_is_named_by_the_latest_lookup_before_it(spark):
     )
 
 
+def test_naming_reads_the_feed_once_and_walks_only_the_starts_of_connections(spark, monkeypatch):
+    num_read, walked = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            num_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(dns, "tcp_packets", lambda rows: walked.append(connections.tcp_packets(rows)) or walked[-1])
+    opener, talk = wire.tcp_frame(seq=500, flags=SYN), wire.conversation(5000)
+    frames = [*talk, answer(b"name", 1), opener, *talk, opener, wire.tcp_frame(seq=900, flags=SYN), *talk]
+    named = dns.name_connections(packet_table(spark, frames).mapInArrow(counted, schemas.PACKETS))
+    assert_same_rows(named.select("first_idx", "name"), [(0, None), (5001, "name"), (10_003, "name")])
+    assert num_read.value == len(frames) and walked[0].count() == 4
+
+
+def test_connections_are_named_among_repeated_and_incomplete_rows(spark):
+    response = wire.sized(wire.dns_response(b"split", (1, 9, bytes([10, 0, 0, 2]))), 2)
+    halves = [wire.tcp(response[:9], 53, 999, seq=0), wire.tcp(response[9:], 53, 999, seq=9)]
+    rows = [
+        *(("a", at, at, wire.ethernet(wire.ipv4(half, 6, "10.0.0.9", "10.0.0.1"))) for at, half in enumerate(halves)),
+        ("a", 2, 30, wire.tcp_frame(port=1)),
+        ("a", 2, 20, wire.tcp_frame(port=1)),
+        ("a", 3, 10, wire.tcp_frame(port=1, reply=True)),
+        ("a", None, 40, wire.tcp_frame(port=2)),
+        ("a", -2, 50, wire.tcp_frame(port=2)),
+        ("a", -1, 60, wire.tcp_frame(port=2, flags=SYN)),
+        ("a", 4, None, wire.tcp_frame(port=3)),
+        ("a", 5, 70, wire.tcp_frame(port=3)),
+        ("a", 6, 70, None),
+        ("a", 7, 70, b""),
+        (None, 8, 80, wire.tcp_frame(port=4)),
+        (None, 9, 90, udp_frame(b"", 5, 6, dst="10.0.0.2")),
+        ("b", None, 99, udp_frame(b"", 5, 6, dst="10.0.0.2")),
+        ("b", 0, 0, udp_frame(b"", 5, 6, dst="10.0.0.2")),
+    ]
+    packets = table(spark, [(path, idx, at, 1, None, frame) for path, idx, at, frame in rows] * 2, schemas.PACKETS)
+    ages = [("a", 2, 19), ("a", -2, 49), ("a", None, 39), (None, 9, 89), ("b", None, 98)]
+    assert_same_rows(
+        dns.name_connections(packets).select("path", "first_idx", "age_ns", "name"),
+        [*((*row, "split") for row in ages), ("a", 4, None, None)],
+    )
+
+
 def test_a_feed_is_written_back_as_pcap_with_its_rejects_and_changed_names(spark, tmp_path):
     rows = [("a", 7, 5, 1, None, b"late"), ("a", 2, SECOND + 1, 1, -1, b"first"), ("a", 3, -1, 1, 0, b"")] * 2
     packets = table(spark, [*rows, ("b", 0, 0, 70_000, 0, b""), ("c" * 300, 0, 0, 0, 0, b"")], schemas.PACKETS)

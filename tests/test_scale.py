@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tapweave import graphs, joins
 from tapweave.arrays import sum_arrays
 from tapweave.operators import handshakes, hosts
-from tapweave.operators.ordering import packet_blocks, scan, with_block
+from tapweave.operators.ordering import distinct_packets, packet_blocks, scan, with_block
 from tapweave.plans.catalog import find_query
-from tapweave.storage import materialize, materialized, scratch_folder
+from tapweave.storage import materialize, materialize_by, materialized, scratch_folder
 from tests import wire
 from tests.brute_force import datasets, packets
 from tests.brute_force.frames import address_text
@@ -82,6 +82,14 @@ def test_a_walk_carries_over_many_blocks(spark):
     assert walked.where(right).count() == 50_000
 
 
+def test_a_walk_over_a_divided_table_reads_its_part_once(spark):
+    rows = spark.range(100).selectExpr("'probe' AS feed", "'gateway' AS path", "id AS idx", "id < 10 AS is_early")
+    early = materialize_by(rows, "packets", "is_early").where("is_early")
+    walked = scan(distinct_packets(early, [], ["feed", "path"]), ["feed", "path"])
+    scans = re.findall(r"PartitionFilters: .*is_early.*\n(PushedFilters: .*)", plan_of(walked))
+    assert len(scans) == 2 and len(set(scans)) == 1 and walked.where("position = idx + 1").count() == 10
+
+
 @pytest.mark.parametrize(
     "expected",
     [
