@@ -16,6 +16,9 @@ from tapweave.sinks.upserts import DAY, Batch, KeyedTable, TotalsTable
 from tapweave.streaming.ledger import each_packet
 from tapweave.streaming.live import LivePacketTable
 
+# A task writes labelled and unlabelled rows to a file each. Unless it may open more files than that, it sorts them all.
+_OPEN_FILES = 3
+
 
 class LiveSamples(LivePacketTable):
     """The masked vector and label of every relevant packet, each stored exactly once."""
@@ -32,6 +35,8 @@ class LiveSamples(LivePacketTable):
     def _merge_new(self, blocks: DataFrame, batch: Batch) -> None:
         samples = with_vector(each_packet(self._classes.label(blocks)), self.settings)
         rows = samples.selectExpr("path", "idx", "label", "if(label IS NULL, NULL, vector) AS vector")
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         self._result.append(batch.id, rows, aside="label IS NULL")
         self._result.compact(batch.id)
 

@@ -88,7 +88,7 @@ def deliver(spark, tmp_path):
 
     def send(live, rows, schema=schemas.PACKETS):
         pq.write_table(arrow_table(rows, schema), feed / f"{len(list(feed.iterdir()))}.parquet")
-        return live.catch_up(read_feed(spark, str(feed), schema))
+        return live.catch_up(read_feed(live.spark, str(feed), schema))
 
     return send
 
@@ -125,6 +125,41 @@ def test_unlabelled_paths_are_listed_and_a_batch_may_bring_nothing(spark, classe
     assert_same_rows(live.unlabelled_paths(), [("other.pcap", 2)])
 
 
+class SampleWrites:
+    """Listen to a session for the plans that write to a table of samples."""
+
+    class Java:
+        implements = ("org.apache.spark.sql.util.QueryExecutionListener",)
+
+    def __init__(self, session) -> None:
+        self._events, self._plans = session.sparkContext._jsc.sc().listenerBus(), []
+        self.onSuccess = self.onFailure = lambda _, query, __: self._plans.append(query.executedPlan().toString())
+        session._jsparkSession.listenerManager().register(self)
+
+    def plans(self) -> list[str]:
+        self._events.waitUntilEmpty()
+        return [plan for plan in self._plans if "WriteFiles" in plan and "vector#" in plan]
+
+
+def test_samples_are_stored_without_sorting_them(spark, classes, tmp_path, deliver):
+    writes = SampleWrites(session := spark.newSession())
+    deliver(LiveSamples(session, f"{tmp_path}/live", classes), [packet(0), packet(0, path="other.pcap")])
+    [plan] = writes.plans()
+    assert "Sort [" not in plan
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_repeated_and_incomplete_rows_give_each_sample_once(spark, classes, tmp_path, deliver):
+    live = LiveSamples(spark, f"{tmp_path}/live", classes)
+    whole = [packet(0), packet(0, path="other.pcap"), packet(64)]
+    incomplete = [packet(None), packet(1, ts_ns=None), packet(2, path=None), (*packet(3)[:-1], None)]
+    deliver(live, (whole + incomplete) * 2)
+    stored = deliver(live, [*whole, *incomplete, packet(4)])
+    # A packet without its path, position or time cannot be recognised in a later batch.
+    assert_same_rows(stored.select("idx"), [(idx,) for idx in (0, 4, 64, None, None, 1, 1)])
+    assert_same_rows(live.unlabelled_paths(), [("other.pcap", 1), (None, 2)])
+
+
 def test_a_table_without_its_checkpoint_refuses_new_batches(spark, classes, tmp_path, deliver):
     deliver(LiveSizeHistogram(spark, f"{tmp_path}/live", classes), [packet(0)])
     shutil.copytree(tmp_path / "live", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
