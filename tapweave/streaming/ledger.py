@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave import joins
 from tapweave.functions.times import CAPTURE_DAY
 from tapweave.sinks.upserts import DAY, Batch, FoldingTable
 
@@ -40,12 +41,20 @@ class PacketLedger(FoldingTable):
             F.expr(f"bit_or({_bit('idx')}) AS bits"), F.expr(f"collect_set(struct({fields})) AS packets")
         )
 
+    def _seen_before(self, batch: Batch) -> DataFrame:
+        """Give the bits ``seen`` earlier in the batch's blocks; if few, as a broadcast, so no packet is shuffled again.
+
+        Spark would judge them by the size of all days read, though there is at most one row per key of the batch.
+        """
+        seen = self.lookup(batch).withColumnRenamed("bits", "seen")
+        return F.broadcast(seen) if joins.is_small(batch.measures.get("num_bytes")) else joins.broadcast_if_small(seen)
+
     def admit(self, batch: Batch) -> DataFrame:
         """Record a batch of blocks, and give them without the packets of earlier batches. A repeat gives the same."""
         self._add(batch.id, batch.rows)
         unseen = f"filter(packets, packet -> seen & {_bit('packet.idx')} = 0)"
         return (
-            batch.rows.join(self.lookup(batch).withColumnRenamed("bits", "seen"), self.keys, "left")
+            batch.rows.join(self._seen_before(batch), self.keys, "left")
             .where("seen IS NULL OR bits & ~seen != 0")
             .selectExpr("path", "block", f"if(bits & seen != 0, {unseen}, packets) AS packets")
         )

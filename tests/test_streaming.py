@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import datetime
 
@@ -149,6 +150,19 @@ def test_samples_are_stored_without_sorting_them(spark, classes, tmp_path, deliv
     assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHash"), (200, "BroadcastHash"), (0, "SortMerge")])
+def test_samples_meet_few_copies_without_another_shuffle(spark, classes, tmp_path, deliver, monkeypatch, limit, join):
+    """The limits allow a broadcast of all the batch's keys, of only those that were seen before, and of none."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    writes = SampleWrites(session := spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    live, later = LiveSamples(session, f"{tmp_path}/live", classes), range(0, 640, 32)
+    deliver(live, [packet(0)])
+    assert_same_rows(deliver(live, list(map(packet, later))).select("idx"), zip(later))
+    plan = writes.plans()[-1]
+    assert re.search(f"{join}Join .*LeftOuter", plan) and ("SortMergeJoin" in plan) == (join == "SortMerge")
+
+
 def test_repeated_and_incomplete_rows_give_each_sample_once(spark, classes, tmp_path, deliver):
     live = LiveSamples(spark, f"{tmp_path}/live", classes)
     whole = [packet(0), packet(0, path="other.pcap"), packet(64)]
