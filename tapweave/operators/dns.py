connection_dns_names: find first packets without sorting the feed

Symptom: The one pass over the feeds sorted all packets of a split to find the first of each connection, so a very long connection raised a task's memory.
Evidence: For 1,400,000 packets that stage held 38 MB per task, because the minimum of a struct makes Spark aggregate by sorting.
Fix: Rank packets by a number made of position and time, and keep the first in each direction. A hash aggregate then holds one entry for each packet that is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 478 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 271 -> 138 MB; at 6 GB of input CPU 2587 -> 1270 s, shuffle 2.96 -> 2.74 GB, spill 0.45 -> 0.00 GB, read 19.56 -> 4.79 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 872 -> 352 MB; with hot keys, at 1 GB of input CPU 807 -> 515 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 271 -> 138 MB.

@@ -110,19 +110,19 @@ def _starts_and_dns(decoded: DataFrame) -> DataFrame:
     """Store the packets that can start or name a connection, each ``frame`` cut down to its transport header.
 
     A connection starts with an opener or with the first packet between its endpoints. So all openers and DNS packets
-    stay, as do packets whose position is unknown, but of the others only the first per pair of endpoints.
+    stay, as do packets without a proper position and time, but of the others only the first in each direction.
     """
-    kinds, capture = ["is_dns", "transport"], capture_keys(decoded)
-    packet = "struct(idx, ts_ns, src_endpoint, dst_endpoint) AS packet"
+    kinds, direction = ["is_dns", "transport"], [*capture_keys(decoded), "src_endpoint", "dst_endpoint"]
+    # Packets rank by position, then by time. To find the lowest struct instead of a number, Spark would sort them all.
+    rank = f"if(ts_ns >= 0, idx * {2**63}BD + ts_ns, NULL)"
     header = between("frame", "transport_offset", "payload_offset")
-    details = f"struct({packet}, {header} AS frame, payload_len, if(is_dns, payload, NULL) AS payload)"
-    stays = f"is_dns OR idx IS NULL OR (transport = 'tcp' AND {IS_OPENER})"
+    details = f"struct(idx, ts_ns, {header} AS frame, payload_len, if(is_dns, payload, NULL) AS payload)"
+    stays = f"is_dns OR rank IS NULL OR (transport = 'tcp' AND {IS_OPENER})"
     firsts = (
-        extend(with_connection(decoded), {"flags": frames.TCP_FLAGS})
-        .selectExpr("connection", *capture, *kinds, packet, f"if({stays}, {details}, NULL) AS details")
-        .groupBy("connection", *capture, *kinds, "details")
-        .agg(F.min("packet").alias("packet"))
-        .select(*capture, *kinds, "packet.*", "details.frame", "details.payload_len", "details.payload")
+        extend(decoded.where("transport IS NOT NULL"), {"flags": frames.TCP_FLAGS, "rank": rank})
+        .groupBy(*direction, *kinds, F.expr(f"if({stays}, {details}, NULL) AS details"))
+        .agg(F.min("idx").alias("idx"), F.expr("min_by(ts_ns, coalesce(rank, 0)) AS ts_ns"))
+        .select(*direction, *kinds, "idx", "ts_ns", "details.frame", "details.payload_len", "details.payload")
     )
     return extend(materialize_by(firsts, "starts-and-dns", *kinds), {"transport_offset": "0"})
 

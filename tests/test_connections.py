@@ -7,10 +7,12 @@ import pytest
 from tapweave import schemas
 from tapweave.jobs import feeds
 from tapweave.operators import connections, dns, names
+from tapweave.operators.decode import decode
 from tapweave.settings import Settings
 from tests import wire
 from tests.compare import assert_same_rows
 from tests.rows import packet_table, read_csv, read_folder, table
+from tests.test_scale import plan_of
 
 SECOND = 10**9
 SYN, SYN_ACK, FIN = 0x02, 0x12, 0x11
@@ -83,6 +85,11 @@ def test_naming_reads_the_feed_once_and_walks_only_the_starts_of_connections(spa
     assert num_read.value == len(frames) and walked[0].count() == 4
 
 
+def test_the_starts_of_connections_are_found_without_sorting_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(dns, "materialize_by", lambda rows, *_: rows)
+    assert "Sort" not in plan_of(dns._starts_and_dns(decode(packet_table(spark, wire.conversation(3)))))
+
+
 def test_connections_are_named_among_repeated_and_incomplete_rows(spark):
     response = wire.sized(wire.dns_response(b"split", (1, 9, bytes([10, 0, 0, 2]))), 2)
     halves = [wire.tcp(response[:9], 53, 999, seq=0), wire.tcp(response[9:], 53, 999, seq=9)]
@@ -90,12 +97,15 @@ def test_connections_are_named_among_repeated_and_incomplete_rows(spark):
         *(("a", at, at, wire.ethernet(wire.ipv4(half, 6, "10.0.0.9", "10.0.0.1"))) for at, half in enumerate(halves)),
         ("a", 2, 30, wire.tcp_frame(port=1)),
         ("a", 2, 20, wire.tcp_frame(port=1)),
+        ("a", 2, 25, wire.tcp_frame(port=1)),
+        ("a", 10, -5, wire.tcp_frame(port=1)),
         ("a", 3, 10, wire.tcp_frame(port=1, reply=True)),
         ("a", None, 40, wire.tcp_frame(port=2)),
         ("a", -2, 50, wire.tcp_frame(port=2)),
         ("a", -1, 60, wire.tcp_frame(port=2, flags=SYN)),
         ("a", 4, None, wire.tcp_frame(port=3)),
         ("a", 5, 70, wire.tcp_frame(port=3)),
+        ("a", 2**63 - 1, 2**63 - 1, wire.tcp_frame(port=3)),
         ("a", 6, 70, None),
         ("a", 7, 70, b""),
         (None, 8, 80, wire.tcp_frame(port=4)),
