@@ -82,7 +82,9 @@ def test_naming_reads_the_feed_once_and_walks_only_the_starts_of_connections(spa
     frames = [*talk, answer(b"name", 1), opener, *talk, opener, wire.tcp_frame(seq=900, flags=SYN), *talk]
     named = dns.name_connections(packet_table(spark, frames).mapInArrow(counted, schemas.PACKETS))
     assert_same_rows(named.select("first_idx", "name"), [(0, None), (5001, "name"), (10_003, "name")])
-    assert num_read.value == len(frames) and walked[0].count() == 4
+    assert num_read.value == len(frames)
+    first_each_way, openers = [0, 1], [5001, 10_002, 10_003]
+    assert_same_rows(walked[0].select("idx"), zip(first_each_way + openers))
 
 
 def test_the_starts_of_connections_are_found_without_sorting_the_feed(spark, monkeypatch):
